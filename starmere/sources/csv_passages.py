@@ -117,14 +117,13 @@ def _summarise_blocks(lines: DataFrame) -> DataFrame:
 
 def _link_blocks(summaries: DataFrame) -> DataFrame:
     """Chain the summaries of each file: which blocks start inside a record, and in which block it began."""
-    in_file = Window.partitionBy("file_path").orderBy("block")
-    earlier = in_file.rowsBetween(Window.unboundedPreceding, -1)
-    flips_so_far = F.col("flips_so_far")
-    last_forced = F.last(F.col("forced") - flips_so_far, ignorenulls=True).over(earlier)
-    starts_open = F.pmod(F.zeroifnull(last_forced) + flips_so_far - F.col("flips"), F.lit(2)) == 1
+    earlier = Window.partitionBy("file_path").orderBy("block").rowsBetween(Window.unboundedPreceding, -1)
+    earlier_flips = F.col("earlier_flips")
+    last_forced = F.last(F.col("forced") - earlier_flips, ignorenulls=True).over(earlier)
+    starts_open = F.pmod(F.zeroifnull(last_forced) + earlier_flips, F.lit(2)) == 1
     can_start_records = ~F.col("starts_open") | F.col("first_close").isNotNull()
     return (
-        summaries.withColumn("flips_so_far", F.sum("flips").over(in_file))
+        summaries.withColumn("earlier_flips", F.coalesce(F.sum("flips").over(earlier), F.lit(0)))
         .withColumn("starts_open", starts_open)
         .withColumn("home", F.max(F.when(can_start_records, F.col("block"))).over(earlier))
     )
