@@ -90,7 +90,7 @@ class CuratedTable:
     name: str
     build: Callable[[DataFrame], DataFrame]
     column_types: Mapping[str, str]
-    order_by: str
+    order_by: tuple[str, ...]
 
     @property
     def ddl(self) -> str:
@@ -101,18 +101,18 @@ YEARLY_TRENDS = CuratedTable(
     "yearly_review_trends",
     yearly_trends,
     {"review_year": "INT", "total_reviews": "BIGINT", "avg_score": "DOUBLE", "unique_reviewers": "BIGINT"},
-    order_by="review_year",
+    order_by=("review_year",),
 )
 HELPFULNESS_BY_BAND = CuratedTable(
     "helpfulness_by_score_band",
     helpfulness_by_band,
     {"sentiment_band": "STRING", "score": "INT", "total_reviews": "BIGINT", "avg_helpfulness_ratio": "DOUBLE"},
-    order_by="score, sentiment_band",
+    order_by=("score", "sentiment_band"),
 )
 REVIEWER_COHORT = CuratedTable(
     "top_reviewer_cohort",
     reviewer_cohort,
     {"user_id": "STRING", "review_count": "BIGINT", "avg_score": "DOUBLE", "vs_overall_avg": "DOUBLE"},
-    order_by="review_count DESC, user_id",
+    order_by=("review_count DESC", "user_id"),
 )
 CURATED_TABLES = (YEARLY_TRENDS, HELPFULNESS_BY_BAND, REVIEWER_COHORT)

@@ -1,12 +1,14 @@
-"""Checks of delivered CSV files, to run before loading them. All take passages."""
+"""Checks of delivered CSV files, to run before loading them."""
 
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from starmere.functions.csv_text import cell_value
+from starmere.functions.hashing import text_digest
 from starmere.functions.numbers import cell_type_index, cell_type_name, is_integer_text, strict_integer
+from starmere.operators.skew import find_hot_keys
 from starmere.schema import REVIEWS, Layout
 from starmere.sources.csv_records import HEADER_OK, explode_records, header_is_mappable, header_verdict
+from starmere.storage.scratch import Scratch
 
 
 def header_report(passages: DataFrame, layout: Layout = REVIEWS) -> DataFrame:
@@ -32,7 +34,7 @@ def inferred_types(passages: DataFrame) -> DataFrame:
         "file_path",
         (F.col("index") + 1).alias("column_position"),
         F.col("name").alias("column_name"),
-        cell_value(F.get("cells", "index")).alias("value"),
+        F.get("cells", "index").alias("value"),
     )
     return values.groupBy("file_path", "column_position", "column_name").agg(
         cell_type_name(F.max(cell_type_index(F.col("value")))).alias("inferred_type"),
@@ -45,7 +47,7 @@ def cast_failures(passages: DataFrame, layout: Layout = REVIEWS) -> DataFrame:
     failures = []
     for index, field in enumerate(layout.fields):
         if not field.is_text:
-            text = cell_value(F.get("cells", index))
+            text = F.get("cells", index)
             failed = F.when(strict_integer(text, field.data_type).isNull(), text)
             failures.append(failed.alias(field.delivered_as))
     reason = F.when(is_integer_text(F.col("cell_text")), "out_of_range").otherwise("not_integer")
@@ -73,3 +75,25 @@ def record_counts(passages: DataFrame, layout: Layout = REVIEWS) -> DataFrame:
             F.count_if((surplus == 0) & ~F.col("refused")).alias("copied_records"),
         )
     )
+
+
+def resent_files(archive: DataFrame) -> DataFrame:
+    """The archived files that repeat an earlier one byte for byte, each with the `first_path` of that content.
+
+    Empty files are left out. Only a digest of each file is shuffled.
+    """
+    files, counted = Scratch(archive.sparkSession).keep_measured(
+        archive.where(F.col("file_text") != "").select(
+            "file_path",
+            "modified_at",
+            F.octet_length("file_text").cast("bigint").alias("size_bytes"),
+            text_digest(F.col("file_text")).alias("digest"),
+        )
+    )
+    firsts = files.groupBy("digest").agg(F.min(F.struct("modified_at", "file_path"))["file_path"].alias("first_path"))
+    return (
+        find_hot_keys(files, ["digest"], counted["rows"])
+        .join(files, firsts)
+        .where(F.col("file_path") != F.col("first_path"))
+        .drop("digest")
+    )

@@ -1,9 +1,9 @@
-"""Reports on a feed of deliveries: drift, changes, edit history and the fate of rejected rows."""
+"""Reports on a feed of deliveries: drift, delays, changes, edit history and the fate of rejected rows."""
 
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-from starmere.functions.dates import epoch_seconds
+from starmere.functions.dates import DAY_SECONDS, epoch_seconds
 from starmere.functions.hashing import text_digest
 from starmere.functions.reviews import has_star_score
 from starmere.operators.features import to_processed_form
@@ -11,6 +11,7 @@ from starmere.operators.ordered import Nearest, Total, scan_in_order
 from starmere.operators.quality import duplicate_count, is_valid
 from starmere.operators.skew import find_hot_keys, lookup_join
 from starmere.schema import BEFORE_THE_FEED
+from starmere.storage.scratch import Scratch
 
 _VOTES = ("helpfulness_numerator", "helpfulness_denominator")
 _TEXTS = ("summary", "review_text")
@@ -45,6 +46,24 @@ def profile_drift(feed: DataFrame, stored: DataFrame) -> DataFrame:
     )
 
 
+def arrival_delays(feed: DataFrame) -> DataFrame:
+    """For each batch, how long after their writing its valid rows arrived, to choose the delay that streams allow."""
+    delay = F.col("delay")
+    classes = {
+        "undated_rows": delay.isNull(),
+        "future_rows": delay < 0,
+        "within_one_day": delay.between(0, DAY_SECONDS),
+        "within_three_days": delay.between(DAY_SECONDS + 1, 3 * DAY_SECONDS),
+        "later_rows": delay > 3 * DAY_SECONDS,
+    }
+    return (
+        feed.where(is_valid())
+        .withColumn("delay", epoch_seconds(F.col("arrived_at")) - F.col("review_time"))
+        .groupBy("batch_id")
+        .agg(*(F.count_if(rows).alias(name) for name, rows in classes.items()), F.max(delay).alias("max_delay_seconds"))
+    )
+
+
 def change_report(feed: DataFrame, stored: DataFrame, salt: str) -> DataFrame:
     """For each batch, how many rows are invalid, new, unchanged or changed, and how many moved to another year.
 
@@ -98,7 +117,7 @@ def version_history(feed: DataFrame) -> DataFrame:
     compared = scan_in_order(rows, ["id"], "feed_id", hot_keys=hot_ids, previous=Nearest(F.col("content")))
     starts = compared.where(~F.col("content").eqNullSafe(F.col("previous"))).drop("content", "previous")
     versions = scan_in_order(
-        starts,
+        Scratch(feed.sparkSession).keep(starts) if hot_ids else starts,
         ["id"],
         "feed_id",
         hot_keys=hot_ids,

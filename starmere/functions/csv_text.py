@@ -10,7 +10,7 @@ many cells a record had, rewrites line breaks inside quotes, and reads a multi-l
 from pyspark.sql import Column
 from pyspark.sql import functions as F
 
-BYTE_ORDER_MARK = "﻿"
+BYTE_ORDER_MARK = "\ufeff"
 
 # The patterns never backtrack, so their time is linear and their stack flat whatever the size of a cell.
 _QUOTED = r'"(?>[^"]*)(?:""(?>[^"]*))*+"'
@@ -32,19 +32,14 @@ def split_records(text: Column) -> Column:
 
 
 def header_names(text: Column) -> Column:
-    """The cells of the first record; an empty array if the text has none."""
+    """The cells of the first record, with '' for an empty one; an empty array if the text has no record."""
     first = F.nullif(F.regexp_extract(text, _RECORD, 0), F.lit(""))
-    return F.coalesce(F.transform(split_cells(first), _unquoted), F.array().cast("array<string>"))
+    return F.coalesce(F.transform(_written_cells(first), _unquoted), F.array().cast("array<string>"))
 
 
 def split_cells(record: Column) -> Column:
-    """The cells of a record as written, quotes included. `cell_value` reads one of them."""
-    return F.regexp_extract_all(F.concat(record, F.lit(",")), F.lit(_CELL_AND_COMMA), 1)
-
-
-def cell_value(cell: Column) -> Column:
-    """The text of a cell. An empty cell, quoted or not, is null."""
-    return F.when(~cell.isin("", '""'), _unquoted(cell))
+    """The text of each cell of a record. An empty cell, quoted or not, is null."""
+    return F.transform(_written_cells(record), lambda cell: F.when(~cell.isin("", '""'), _unquoted(cell)))
 
 
 def ends_inside_quotes(line: Column, *, starts_inside: bool) -> Column:
@@ -53,6 +48,10 @@ def ends_inside_quotes(line: Column, *, starts_inside: bool) -> Column:
     return F.when(line.contains('"'), ~text.rlike(_CLOSED_LINE)).otherwise(starts_inside)
 
 
+def _written_cells(record: Column) -> Column:
+    return F.regexp_extract_all(F.concat(record, F.lit(",")), F.lit(_CELL_AND_COMMA), 1)
+
+
 def _unquoted(cell: Column) -> Column:
     inner = F.replace(F.substr(cell, F.lit(2), F.length(cell) - 2), F.lit('""'), F.lit('"'))
     return F.when(cell.startswith('"') & cell.endswith('"') & (cell != '"'), inner).otherwise(cell)

@@ -29,12 +29,9 @@ def cell_type_index(text: Column) -> Column:
 
     The type of a whole column is the maximum over its cells, which Spark can combine in any order.
     """
-    whole = F.when(text.try_cast("int").isNotNull(), 0).when(text.try_cast("bigint").isNotNull(), 1)
-    return (
-        F.when(is_integer_text(text), whole.otherwise(2))
-        .when(text.rlike(_DECIMAL), 2)
-        .when(text.isNotNull(), 3)
-    )
+    number = text.try_cast("bigint")
+    whole = F.when(number.between(-(2**31), 2**31 - 1), 0).when(number.isNotNull(), 1).otherwise(2)
+    return F.when(is_integer_text(text), whole).when(text.rlike(_DECIMAL), 2).when(text.isNotNull(), 3)
 
 
 def cell_type_name(index: Column) -> Column:

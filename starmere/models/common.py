@@ -1,11 +1,16 @@
 """What several models share: the holdout, the words of a review, and clamping."""
 
-from pyspark.sql import Column
+from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
+from starmere.settings import shuffle_partitions
+
 SEED = 7
 HOLDOUT_ONE_IN = 5
 
+# Below this many reviews a table has too few Parquet row groups to keep a cluster busy.
+_FEW_REVIEWS = 1_000_000
+
 
 def is_holdout() -> Column:
     """True for the reviews that no model learns from, so that its quality can be measured on them.
@@ -15,10 +20,15 @@ def is_holdout() -> Column:
     return F.col("id") % HOLDOUT_ONE_IN == 0
 
 
-def review_words() -> Column:
-    """All words of the headline and the body, in order, with letter case folded."""
+def with_words(reviews: DataFrame, review_count: int) -> DataFrame:
+    """Add all `words` of the headline and the body, in order and with letter case folded.
+
+    Splitting text costs far more than moving it, so a small table is first dealt to all tasks.
+    """
+    if review_count < _FEW_REVIEWS:
+        reviews = reviews.repartition(shuffle_partitions(reviews.sparkSession), "id")
     text = F.lower(F.upper(F.concat_ws(" ", "summary", "review_text")))
-    return F.regexp_extract_all(text, F.lit(r"[\p{L}\p{M}\p{N}']+"), 0)
+    return reviews.withColumn("words", F.regexp_extract_all(text, F.lit(r"[\p{L}\p{M}\p{N}']+"), 0))
 
 
 def clamp(value: Column, lowest: float, highest: float) -> Column:

@@ -1,42 +1,64 @@
-"""Predicting the sentiment band from the words of a review, to spot scores that contradict their text."""
+"""Predicting the sentiment band from the words of a review, to spot scores that contradict their text.
 
-from pyspark.ml.classification import NaiveBayes
-from pyspark.ml.feature import HashingTF, NGram
-from pyspark.ml.functions import vector_to_array
-from pyspark.sql import DataFrame
+The model is multinomial naive Bayes over words and word pairs; the pairs catch negations. Fitting it is one
+count and applying it is one join and one sum. Both stay in generated code, where building a feature
+vector for each review would cost three times as much.
+"""
+
+from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from starmere.functions.reviews import NEUTRAL
-from starmere.models.common import is_holdout, review_words
+from starmere.models.common import is_holdout, with_words
+from starmere.operators.skew import lookup_join
+from starmere.storage.scratch import Scratch
+
+_REVIEW = ("id", "sentiment_band", "is_holdout")
 
+# Log-probabilities are held as whole millionths, so that their sum does not depend on its order.
+_UNITS_PER_NAT = 1_000_000
 
-def predict_bands(reviews: DataFrame, hashed_terms: int = 1 << 17) -> DataFrame:
+
+def predict_bands(reviews: DataFrame, hashed_terms: int = 1 << 18) -> DataFrame:
     """Each review's `predicted_band` and the `confidence` of the model in it.
 
-    The model is naive Bayes over the presence of words and word pairs; the pairs catch negations. It is
-    fitted in one pass, and its size is fixed by `hashed_terms`. Reviews are weighted so that every band
-    counts the same, or the few neutral ones would never be predicted.
+    The size of the model is fixed by `hashed_terms`. Every band is given the same weight, or the few
+    neutral reviews would never be predicted.
     """
     labelled = reviews.withColumn("is_holdout", is_holdout())
-    kept = ["id", "sentiment_band", "is_holdout"]
-    sizes = dict(labelled.where(~F.col("is_holdout")).groupBy("sentiment_band").count().collect())
-    bands = sorted(sizes)
-    if len(bands) < 2:
-        band, confidence = (bands[0], 1.0) if bands else (NEUTRAL, 0.0)
-        return labelled.select(*kept, F.lit(band).alias("predicted_band"), F.lit(confidence).alias("confidence"))
-
-    label = (F.array_position(F.lit(bands), F.col("sentiment_band")) - 1).cast("int")
-    weight = F.get(F.lit([min(sizes.values()) / sizes[band] for band in bands]), label)
-    examples = _with_features(labelled, hashed_terms).withColumns({"label": label, "weight": weight})
-    model = NaiveBayes(weightCol="weight").fit(examples.where(~F.col("is_holdout")))
-    return model.transform(examples).select(
-        *kept,
-        F.get(F.lit(bands), F.col("prediction").cast("int")).alias("predicted_band"),
-        F.array_max(vector_to_array("probability")).alias("confidence"),
+    terms = _terms(with_words(labelled, reviews.count()), hashed_terms)
+    scratch = Scratch(reviews.sparkSession)
+    counts = scratch.keep(terms.where(~F.col("is_holdout")).groupBy("term", "sentiment_band").count())
+    totals = dict(counts.groupBy("sentiment_band").sum("count").collect())
+    if not totals:
+        return labelled.select(*_REVIEW, F.lit(NEUTRAL).alias("predicted_band"), F.lit(0.0).alias("confidence"))
+
+    bands = sorted(totals)
+    weights = [_weight(band, min(totals.values()) / totals[band]) for band in bands]
+    names = [f"evidence_{index}" for index in range(len(bands))]
+    model = counts.groupBy("term").agg(*weights).toDF("term", *names)
+    evidence = F.array(*(F.zeroifnull(F.sum(name)) for name in names)).alias("evidence")
+    summed = lookup_join(terms, model, ["term"], "left", scratch=scratch).groupBy(*_REVIEW).agg(evidence)
+
+    strongest = F.array_max("evidence")
+    odds = (F.exp((F.get("evidence", index) - strongest) / _UNITS_PER_NAT) for index in range(len(bands)))
+    return summed.select(
+        *_REVIEW,
+        F.element_at(F.lit(bands), F.array_position("evidence", strongest).cast("int")).alias("predicted_band"),
+        (1 / sum(odds)).alias("confidence"),
     )
 
 
-def _with_features(reviews: DataFrame, hashed_terms: int) -> DataFrame:
-    paired = NGram(n=2, inputCol="words", outputCol="pairs").transform(reviews.withColumn("words", review_words()))
-    hashing = HashingTF(inputCol="terms", outputCol="features", numFeatures=hashed_terms, binary=True)
-    return hashing.transform(paired.withColumn("terms", F.concat("words", "pairs")))
+def _terms(reviews: DataFrame, hashed_terms: int) -> DataFrame:
+    """One row per word and per pair of neighbouring words, hashed to a `term`. Having no words is a term too."""
+    neighbours = F.arrays_zip("words", F.slice("words", 2, F.size("words")))
+    pairs = reviews.select(*_REVIEW, F.inline_outer(neighbours).alias("word", "next_word"))
+    hashes = F.hash("word"), F.hash("word", F.lit(" "), "next_word")
+    terms = F.array(*(F.pmod(value, F.lit(hashed_terms)) for value in hashes))
+    return pairs.select(*_REVIEW, F.explode_outer(terms).alias("term"))
+
+
+def _weight(band: str, scale: float) -> Column:
+    """An aggregate: the logarithm of a term's smoothed count in a band, scaled to the smallest band."""
+    count = F.zeroifnull(F.sum(F.when(F.col("sentiment_band") == band, F.col("count"))))
+    return (F.log1p(count * scale) * _UNITS_PER_NAT).cast("bigint")

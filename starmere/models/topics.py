@@ -8,13 +8,16 @@ from pyspark.sql import functions as F
 
 from starmere.analytics.curated import score_totals
 from starmere.functions.reviews import NEGATIVE, in_band
-from starmere.models.common import SEED, review_words
+from starmere.models.common import SEED, with_words
 from starmere.settings import shuffle_partitions
 from starmere.storage.scratch import Scratch
 
 # Negative reviews that use no word of complaint are counted under this topic.
 NO_TOPIC = 0
 
+# A word of complaint occurs in this many negative reviews, and this many times as often as in others.
+_FEWEST_REVIEWS, _LEAST_LIFT = 3, 1.5
+
 _PASSES = 20
 _REVIEWS_PER_PASS = 5_000
 
@@ -26,8 +29,10 @@ def negative_topics(reviews: DataFrame, topics: int = 8, terms: int = 6, vocabul
     likely one. `topic_terms` are the topic's leading words. `score_drag` is how much higher the product's
     mean score of that year would be without these reviews; it is null if there are no others.
     """
-    negative = reviews.where(in_band(NEGATIVE)).select("id", "review_year", "product_id", "score", review_words().alias("words"))
-    vocabulary = complaint_words(reviews, vocabulary_size)
+    review_count, negative_count = reviews.agg(F.count("*"), F.count_if(in_band(NEGATIVE))).first()
+    worded = with_words(reviews, review_count)
+    negative = worded.where(in_band(NEGATIVE)).select("id", "review_year", "product_id", "score", "words")
+    vocabulary = _complaint_words(worded, negative_count, review_count - negative_count, vocabulary_size)
     if len(vocabulary) < 2:
         themed, labels = negative.withColumn("topic", F.lit(NO_TOPIC)), []
     else:
@@ -48,32 +53,33 @@ def negative_topics(reviews: DataFrame, topics: int = 8, terms: int = 6, vocabul
     )
 
 
-def complaint_words(reviews: DataFrame, size: int, min_lift: float = 1.5, min_reviews: int = 3) -> list[str]:
-    """The vocabulary of the model: the commonest words that are `min_lift` times as usual in negative reviews.
+def _complaint_words(reviews: DataFrame, negative_reviews: int, other_reviews: int, size: int) -> list[str]:
+    """The vocabulary of the model: the commonest words among those that are typical of negative reviews.
 
     Without this, the topics would describe what is being sold rather than what is wrong with it.
     """
     negative = in_band(NEGATIVE)
-    in_negative, in_others = F.count_if(negative), F.count_if(~negative)
-    negative_reviews, other_reviews = reviews.agg(in_negative, in_others).first()
+    stop_words = F.split(F.lit(" ".join(StopWordsRemover.loadDefaultStopWords("english"))), " ")
     words = (
-        reviews.select("sentiment_band", F.explode(F.array_distinct(review_words())).alias("word"))
+        reviews.select("sentiment_band", F.explode_outer(F.array_distinct("words")).alias("word"))
         .groupBy("word")
-        .agg(in_negative.alias("negative"), in_others.alias("others"))
-        .where(F.col("negative") >= min_reviews)
-        .where(F.col("negative") * float(other_reviews) >= F.col("others") * (min_lift * negative_reviews))
-        .where(~F.col("word").isin(StopWordsRemover.loadDefaultStopWords("english")))
+        .agg(F.count_if(negative).alias("negative"), F.count_if(~negative).alias("others"))
+        .where(F.col("negative") >= _FEWEST_REVIEWS)
+        .where(F.col("negative") * float(other_reviews) >= F.col("others") * (_LEAST_LIFT * negative_reviews))
+        .withColumn("is_stop_word", F.array_contains(stop_words, F.col("word")))
     )
-    return [row["word"] for row in words.orderBy(F.desc("negative"), "word").limit(size).collect()]
+    commonest = words.orderBy(F.asc_nulls_last("is_stop_word"), F.desc("negative"), "word").limit(size)
+    return [row["word"] for row in commonest.where(~F.col("is_stop_word")).collect()]
 
 
 def _assign_topics(negative: DataFrame, vocabulary: list[str], topics: int, terms: int) -> tuple[DataFrame, list[str]]:
     """The reviews with their `topic`, counted from 1, and the leading words of each topic."""
     spark = negative.sparkSession
     counter = CountVectorizerModel.from_vocabulary(vocabulary, inputCol="words", outputCol="features")
-    counted_words = counter.transform(negative).withColumn("complains", F.exists("words", lambda w: w.isin(vocabulary)))
+    complains = F.size(F.unwrap_udt("features")["values"]) > 0
+    counted_words = counter.transform(negative).withColumn("complains", complains).drop("words")
     documents, counted = Scratch(spark).keep_measured(
-        counted_words.drop("words").repartition(shuffle_partitions(spark), "id").sortWithinPartitions("id")
+        counted_words.repartition(shuffle_partitions(spark), "id").sortWithinPartitions("id")
     )
     share_per_pass = min(1.0, max(1 / _PASSES, _REVIEWS_PER_PASS / counted["rows"]))
     model = LDA(k=topics, maxIter=_PASSES, subsamplingRate=share_per_pass, learningOffset=2.0, seed=SEED).fit(

@@ -61,7 +61,7 @@ def scan_in_order(
 
     `order` names a number that is not null and does not repeat within a key. Ordinary keys get a plain
     window. A hot key is cut into slices of `order`: the window runs per slice, and one summary row per
-    slice carries what the other slices contribute.
+    slice carries what the other slices contribute. That reads `rows` three times, so store them if they are costly.
     """
     hot = find_hot_keys(rows, keys) if hot_keys is None else hot_keys
     if not hot:

@@ -1,15 +1,22 @@
-"""Pseudonymisation, and a check of what it leaves behind."""
+"""Pseudonymisation, and what it leaves behind: names in free text, and reviews that point to their author."""
 
 from collections.abc import Sequence
 
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-from starmere.functions.columns import any_of
+from starmere.functions.columns import any_of, filled
 from starmere.functions.hashing import pseudonym
+from starmere.operators.skew import find_hot_keys
 
-# What stands in place of a display name.
-REDACTED = "REDACTED"
+# What stands in place of a display name, and of an identifier inside free text.
+REDACTED, MASK = "REDACTED", "***"
+
+IDENTIFIERS = ("user_id", "profile_name")
+FREE_TEXTS = ("summary", "review_text")
+
+# A shorter identifier would match text by chance, and is not searched for.
+_SHORTEST_IDENTIFIER = 4
 
 
 def pseudonymise(
@@ -20,32 +27,62 @@ def pseudonymise(
 ) -> DataFrame:
     """Replace the `hashed` columns by salted pseudonyms and blank out the `redacted` ones.
 
-    Free text is left as it is; `identifier_leaks` finds the rows in which it names its author.
+    Free text is left as it is: see `identifier_leaks` and `mask_identifiers`.
     """
     pseudonyms = {name: pseudonym(F.col(name), salt) for name in hashed}
     return rows.withColumns(pseudonyms | {name: F.lit(REDACTED) for name in redacted})
 
 
 def identifier_leaks(
-    rows: DataFrame,
-    key: str = "id",
-    identifiers: Sequence[str] = ("user_id", "profile_name"),
-    texts: Sequence[str] = ("summary", "review_text"),
-    min_length: int = 4,
+    rows: DataFrame, key: str = "id", identifiers: Sequence[str] = IDENTIFIERS, texts: Sequence[str] = FREE_TEXTS
 ) -> DataFrame:
-    """The keys whose text holds one of the row's own identifiers, with a `leaks_<identifier>` flag for each.
+    """The keys whose text holds one of the row's own identifiers, with a `leaks_<identifier>` flag for each."""
+    flags = {f"leaks_{name}": any_of(_mentions(text, name) for text in texts) for name in identifiers}
+    return (
+        rows.where(F.col(key).isNotNull() & any_of(flags.values()))
+        .groupBy(key)
+        .agg(*(F.bool_or(flag).alias(name) for name, flag in flags.items()))
+    )
 
-    Case is ignored. Identifiers shorter than `min_length` would match by chance and are not searched for.
+
+def mask_identifiers(
+    rows: DataFrame, identifiers: Sequence[str] = IDENTIFIERS, texts: Sequence[str] = FREE_TEXTS
+) -> DataFrame:
+    """Mask each row's own identifiers in its texts. Run this before `pseudonymise` removes them.
+
+    A pattern is compiled only for the few texts that hold the identifier.
     """
+    for name in identifiers:
+        literal = F.concat(F.lit("(?iu)"), F.regexp_replace(F.trim(name), r"\p{Punct}", r"\\$0"))
+        masked = {text: F.when(_mentions(text, name), F.regexp_replace(text, literal, MASK)) for text in texts}
+        rows = rows.withColumns({text: value.otherwise(F.col(text)) for text, value in masked.items()})
+    return rows
+
 
-    def leaks(identifier: str) -> Column:
-        needle = F.trim(identifier)
-        found = any_of(F.lower(text).contains(F.lower(needle)) for text in texts)
-        return ((F.length(needle) >= min_length) & found).eqNullSafe(True)
+def anonymity_levels(
+    reviews: DataFrame, public: Sequence[str] = ("product_id", "review_date", "score"), safe_crowd: int = 5
+) -> DataFrame:
+    """How well the pseudonyms hide their reviewers from someone who knows the `public` columns of a review.
 
-    flags = {f"leaks_{name}": leaks(name) for name in identifiers}
+    A review's crowd is all reviewers with a review that is equal in those columns. One review in a crowd
+    of 1 gives away the pseudonym, and with it all of that reviewer's reviews. So reviewers are counted by
+    their `smallest_crowd`, where `safe_crowd` stands for that size or more.
+    """
+    authored = reviews.where(filled("user_id"))
+    appearances = authored.groupBy("user_id", *public).count()
+    crowds = appearances.groupBy(*public).agg(F.count("*").alias("crowd")).where(F.col("crowd") < safe_crowd)
+    smallest = F.coalesce(F.min("crowd"), F.lit(safe_crowd)).cast("int")
     return (
-        rows.where(F.col(key).isNotNull() & any_of(flags.values()))
-        .groupBy(key)
-        .agg(*(F.bool_or(flag).alias(name) for name, flag in flags.items()))
+        find_hot_keys(authored, public)
+        .join(appearances, crowds, "left", match_nulls=True)
+        .groupBy("user_id")
+        .agg(smallest.alias("smallest_crowd"), F.sum("count").alias("reviews"))
+        .groupBy("smallest_crowd")
+        .agg(F.count("*").alias("reviewer_count"), F.sum("reviews").alias("review_count"))
     )
+
+
+def _mentions(text: str, identifier: str) -> Column:
+    """Whether a text holds an identifier, whatever the case of either. Never null."""
+    needle = F.trim(identifier)
+    return ((F.length(needle) >= _SHORTEST_IDENTIFIER) & F.lower(text).contains(F.lower(needle))).eqNullSafe(True)

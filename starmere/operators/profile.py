@@ -8,7 +8,6 @@ from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from starmere.functions.columns import named
-from starmere.functions.csv_text import cell_value
 from starmere.functions.dates import iso_utc
 from starmere.functions.numbers import cell_type_index, cell_type_name, strict_integer
 from starmere.operators.quality import duplicate_count, null_counts
@@ -56,7 +55,7 @@ def digest_csv(passages: DataFrame, header: Sequence[str], roles: Roles, scratch
     """The digest of the CSV files with exactly this header. Types are inferred from every cell."""
     matching = passages.where(F.col("header") == F.lit(list(header)))
     texts = explode_records(matching).where(F.col("record").isNotNull())
-    texts = texts.select(*(cell_value(F.get("cells", i)).alias(f"cell_{i}") for i in range(len(header))))
+    texts = texts.select(*(F.get("cells", i).alias(f"cell_{i}") for i in range(len(header))))
     cells = list(zip(header, texts.columns, strict=True))
     role_columns = _role_columns({name: F.col(cell) for name, cell in cells}, roles, "int")
     parsed = scratch.keep(

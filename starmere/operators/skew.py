@@ -75,13 +75,30 @@ def find_hot_keys(rows: DataFrame, columns: Sequence[str], row_count: int | None
     return HotKeys(tuple(columns), tuple(hot), math.ceil(max(hot.values(), default=1) / limit))
 
 
-def salted_join(
-    rows: DataFrame, lookup: DataFrame, on: Sequence[str], how: JoinType = "inner"
-) -> DataFrame:
+def salted_join(rows: DataFrame, lookup: DataFrame, on: Sequence[str], how: JoinType = "inner") -> DataFrame:
     """Join to a lookup that grows with the data, splitting the hot keys of `rows`."""
     return find_hot_keys(rows, on).join(rows, lookup, how)
 
 
+class Lookup:
+    """A table that is usually small, so that the rows joined to it are usually not shuffled at all.
+
+    It is stored and measured once. It is broadcast if it is within the configured size, and joined with
+    salting if it is not.
+    """
+
+    def __init__(self, table: DataFrame, on: Sequence[str], scratch: Scratch | None = None):
+        spark = table.sparkSession
+        self._on = on
+        self._stored, measured = (scratch or Scratch(spark)).keep_measured(table, size=F.sum(_row_bytes(table)))
+        self._is_small = (measured["size"] or 0) <= settings.BROADCAST_BYTES.get(spark)
+
+    def join(self, rows: DataFrame, how: JoinType = "inner", *, match_nulls: bool = False) -> DataFrame:
+        if self._is_small:
+            return _join_on(rows, F.broadcast(self._stored), self._on, how, match_nulls)
+        return find_hot_keys(rows, self._on).join(rows, self._stored, how, match_nulls=match_nulls)
+
+
 def lookup_join(
     rows: DataFrame,
     lookup: DataFrame,
@@ -91,16 +108,8 @@ def lookup_join(
     match_nulls: bool = False,
     scratch: Scratch | None = None,
 ) -> DataFrame:
-    """Join to a lookup that is usually small, so that `rows` is usually not shuffled at all.
-
-    The lookup is stored and measured first. It is broadcast if it is within the configured size, and
-    joined with salting if it is not.
-    """
-    spark = rows.sparkSession
-    stored, measured = (scratch or Scratch(spark)).keep_measured(lookup, size=F.sum(_row_bytes(lookup)))
-    if (measured["size"] or 0) <= settings.BROADCAST_BYTES.get(spark):
-        return _join_on(rows, F.broadcast(stored), on, how, match_nulls)
-    return find_hot_keys(rows, on).join(rows, stored, how, match_nulls=match_nulls)
+    """Join to a `Lookup` that is needed only once."""
+    return Lookup(lookup, on, scratch).join(rows, how, match_nulls=match_nulls)
 
 
 def _row_bytes(table: DataFrame) -> Column:

@@ -11,7 +11,7 @@ from starmere.schema import REVIEWS
 from starmere.storage.quarantine import quarantine_batches
 from starmere.storage.scratch import Scratch
 from starmere.storage.tables import concurrently, evenly_sized, read_table, write_table
-from starmere.storage.zone import as_years, distinct_years
+from starmere.storage.zone import as_years, by_year, distinct_years
 
 
 def publish_gated_batches(lake: Lake, feed: DataFrame, salt: str, gate: RowLossGate = DEFAULT_GATE) -> DataFrame:
@@ -64,7 +64,7 @@ def upsert_reviews(lake: Lake, feed: DataFrame, salt: str, gate: RowLossGate = D
         )
         zone.rewrite(
             as_years(counted["years"]) | as_years(old_years),
-            lambda stored: stored.join(changes, "id", "left_anti").unionByName(changes),
+            lambda stored: stored.join(changes, "id", "left_anti").unionByName(by_year(changes)),
         )
     lake.audit.record("upsert", {"inserted": counted["rows"] - replaced, "replaced": replaced})
 

@@ -4,7 +4,6 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 from pyspark.sql.types import StringType, StructField, StructType
 
-from starmere.functions.csv_text import cell_value
 from starmere.functions.numbers import strict_integer
 from starmere.lake import Lake
 from starmere.schema import REVIEWS, Layout
@@ -70,16 +69,12 @@ def read_typed_raw_zone(lake: Lake, layout: Layout = REVIEWS) -> DataFrame:
 
 def _map_columns(passages: DataFrame, layout: Layout) -> DataFrame:
     """One row per record or refused passage: its `outcome`, the `detail` to log, and the mapped cells."""
-    mapped = passages.withColumns(
-        {
-            "mappable": header_is_mappable(layout),
-            "positions": F.array(*(F.array_position("header", name).cast("int") - 1 for name in layout.header)),
-        }
-    )
+    positions = F.transform(F.lit(layout.header), lambda name: F.array_position("header", name).cast("int") - 1)
+    mapped = passages.withColumns({"mappable": header_is_mappable(layout), "positions": positions})
     is_refused, is_malformed = ~F.col("mappable"), F.array_size("cells") != F.size("header")
     outcome = F.when(is_refused, REFUSED_FILE).when(is_malformed, MALFORMED_ROW).when(~is_malformed, COPIED)
     detail = F.when(is_refused, F.array_join("header", ",")).when(is_malformed, F.col("record"))
-    cells = [cell_value(F.get("cells", F.get("positions", i))).alias(name) for i, name in enumerate(layout.columns)]
+    cells = [F.get("cells", F.get("positions", index)).alias(name) for index, name in enumerate(layout.columns)]
     return explode_records(mapped, only_if=F.col("mappable")).select(
         "file_path", outcome.alias("outcome"), detail.alias("detail"), *cells
     )

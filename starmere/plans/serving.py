@@ -1,11 +1,15 @@
-"""Serving the curated tables: as external SQL tables, and as CSV files for reports."""
+"""Serving the curated tables: as external SQL tables, and as views and CSV files for reports."""
+
+from functools import partial
 
 from pyspark.sql import DataFrame
 
-from starmere.analytics.curated import HELPFULNESS_BY_BAND, YEARLY_TRENDS, CuratedTable
+from starmere.analytics.curated import CURATED_TABLES, HELPFULNESS_BY_BAND, YEARLY_TRENDS, CuratedTable
 from starmere.lake import Lake
+from starmere.plans.curation import read_curated
 from starmere.storage import files
-from starmere.storage.export import export_csv
+from starmere.storage.export import export_csv, report_title
+from starmere.storage.tables import concurrently
 
 # The tables whose size is bounded by the calendar and the score scale, and which so fit in one file.
 REPORT_TABLES = (YEARLY_TRENDS, HELPFULNESS_BY_BAND)
@@ -28,13 +32,23 @@ def register(lake: Lake, table: CuratedTable) -> str:
 def serve(lake: Lake, table: CuratedTable) -> DataFrame:
     """Register a curated table and answer its query by SQL, in the order that readers expect."""
     name = register(lake, table)
-    return lake.spark.sql(f"SELECT {', '.join(table.column_types)} FROM {name} ORDER BY {table.order_by}")
+    return lake.spark.sql(f"SELECT {', '.join(table.column_types)} FROM {name} ORDER BY {', '.join(table.order_by)}")
+
+
+def register_report_views(lake: Lake) -> None:
+    """Give each curated table a session view of the same name whose columns carry their report titles."""
+    for table in CURATED_TABLES:
+        titled = lake.spark.table(register(lake, table)).toDF(*map(report_title, table.column_types))
+        titled.createOrReplaceTempView(table.name)
 
 
 def export_reports(lake: Lake, folder: str) -> None:
-    """Write the answer to each report table's query as one ordered CSV file in `folder`."""
-    for table in REPORT_TABLES:
-        export_csv(serve(lake, table), f"{folder}/{table.name}.csv")
+    """Write each report table as one ordered CSV file in `folder`."""
+    exports = [
+        partial(export_csv, read_curated(lake, table), f"{folder}/{table.name}.csv", table.order_by)
+        for table in REPORT_TABLES
+    ]
+    concurrently(lake.spark, *exports)
 
 
 def _location(lake: Lake, folder: str) -> str:

@@ -1,10 +1,10 @@
-"""Validating, deduplicating and pseudonymising raw reviews, step by step and as whole runs."""
+"""Validating, deduplicating and converting raw reviews, step by step and as whole runs."""
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from starmere.analytics.curated import YEARLY_TRENDS
-from starmere.operators import dedup, features, privacy, quality
+from starmere.operators import dedup, features, quality
 from starmere.plans import curation, full_run, processing, serving
 from starmere.queries import sql_parts as sql
 from starmere.queries.sandbox import empty_lake, restored_landing_folder
@@ -88,31 +88,6 @@ DUPLICATE_ID_CONFLICTS_SQL = f"""
     FROM reviews_raw WHERE id IS NOT NULL GROUP BY id HAVING count(*) > 1"""
 
 
-def pseudonymise_reviews(spark: SparkSession, data_dir: str) -> DataFrame:
-    """The raw export with accounts replaced by salted hashes and display names redacted."""
-    snapshot = Snapshot(spark, data_dir)
-    return privacy.pseudonymise(snapshot.raw, snapshot.salt)
-
-
-PSEUDONYMISE_REVIEWS_SQL = f"SELECT * FROM {sql.pseudonymised('reviews_raw')}"
-
-
-def identifier_leak_audit(spark: SparkSession, data_dir: str) -> DataFrame:
-    """The reviews whose text would still give away their author after pseudonymisation."""
-    return privacy.identifier_leaks(Snapshot(spark, data_dir).raw)
-
-
-_LEAKS = ", ".join(
-    f"""bool_or(coalesce(length(trim({name}, ' ')) >= 4 AND (
-        contains(lower(summary), lower(trim({name}, ' ')))
-        OR contains(lower(review_text), lower(trim({name}, ' ')))), false)) AS leaks_{name}"""
-    for name in ("user_id", "profile_name")
-)
-IDENTIFIER_LEAK_AUDIT_SQL = f"""
-    SELECT id, {_LEAKS} FROM reviews_raw WHERE id IS NOT NULL
-    GROUP BY id HAVING leaks_user_id OR leaks_profile_name"""
-
-
 def derive_review_features(spark: SparkSession, data_dir: str) -> DataFrame:
     """The raw export with its date, year, month, helpfulness ratio and sentiment band."""
     return features.derive_features(Snapshot(spark, data_dir).raw)

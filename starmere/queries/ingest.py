@@ -7,7 +7,7 @@ from starmere.plans import landing, processing
 from starmere.queries import sql_parts as sql
 from starmere.queries.sandbox import empty_lake, restored_landing_folder
 from starmere.schema import REVIEWS, Field
-from starmere.sources.csv_passages import passages_of_texts
+from starmere.sources.csv_passages import passages_of_archive
 from starmere.sources.json_lines import typed_objects
 from starmere.sources.landing import manifest
 from starmere.sources.snapshot import Snapshot
@@ -123,6 +123,17 @@ LANDING_ROW_COUNT_CHECK_SQL = f"""
     GROUP BY file_path, refused"""
 
 
+def resent_landing_files(spark: SparkSession, data_dir: str) -> DataFrame:
+    """The files whose whole content had been delivered before."""
+    return deliveries.resent_files(Snapshot(spark, data_dir).landing_archive)
+
+
+RESENT_LANDING_FILES_SQL = """
+    SELECT file_path, modified_at, strlen(file_text) AS size_bytes,
+        first_value(file_path) OVER (PARTITION BY file_text ORDER BY modified_at, file_path) AS first_path
+    FROM landing_files WHERE file_text <> '' QUALIFY file_path <> first_path"""
+
+
 def read_json_reviews(spark: SparkSession, data_dir: str) -> DataFrame:
     """The reviews of the JSON Lines export, with damaged lines and values marked."""
     return typed_objects(Snapshot(spark, data_dir).json_lines)
@@ -146,4 +157,4 @@ READ_JSON_REVIEWS_SQL = rf"""
 
 
 def _archived_passages(spark: SparkSession, data_dir: str) -> DataFrame:
-    return passages_of_texts(Snapshot(spark, data_dir).landing_archive)
+    return passages_of_archive(Snapshot(spark, data_dir).landing_archive)

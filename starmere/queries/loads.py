@@ -91,6 +91,20 @@ BATCH_PROFILE_DRIFT_SQL = """
           FROM review_feed GROUP BY batch_id)"""
 
 
+def feed_arrival_delays(spark: SparkSession, data_dir: str) -> DataFrame:
+    """How long after their writing the reviews of each delivery arrived."""
+    return feed.arrival_delays(Snapshot(spark, data_dir).feed)
+
+
+FEED_ARRIVAL_DELAYS_SQL = f"""
+    SELECT batch_id, count(*) - count(delay) AS undated_rows, count(*) FILTER (delay < 0) AS future_rows,
+        count(*) FILTER (delay >= 0 AND delay <= 86400) AS within_one_day,
+        count(*) FILTER (delay > 86400 AND delay <= 259200) AS within_three_days,
+        count(*) FILTER (delay > 259200) AS later_rows, max(delay) AS max_delay_seconds
+    FROM (SELECT batch_id, floor(epoch(arrived_at))::BIGINT - review_time AS delay FROM review_feed WHERE {sql.VALID})
+    GROUP BY batch_id"""
+
+
 def feed_change_report(spark: SparkSession, data_dir: str) -> DataFrame:
     """How many rows of each delivery are invalid, new, unchanged or changed."""
     snapshot = Snapshot(spark, data_dir)

@@ -6,6 +6,8 @@ from starmere.sources.snapshot import SAMPLE_SALT
 RAW_COLUMNS = ", ".join(REVIEWS.columns)
 EXPECTED_HEADER = str(REVIEWS.header)
 VALID = "(id IS NOT NULL AND score IS NOT NULL)"
+RATIO = "(helpfulness_numerator / nullif(helpfulness_denominator, 0))"
+BAND = "(CASE WHEN score >= 4 THEN 'Positive' WHEN score = 3 THEN 'Neutral' ELSE 'Negative' END)"
 LATEST_FIRST = ", ".join(f"{name} DESC NULLS LAST" for name in ["review_time", *REVIEWS.columns])
 
 # The lines of each delivered file, split into cells. Record 1 is the header.
@@ -74,9 +76,8 @@ def with_features(source: str) -> str:
         SELECT * EXCLUDE (review_time),
             make_timestamp(review_time::BIGINT * 1000000)::DATE AS review_date,
             month(review_date)::INT AS review_month,
-            helpfulness_numerator / nullif(helpfulness_denominator, 0) AS helpfulness_ratio,
-            CASE WHEN score >= 4 THEN 'Positive' WHEN score = 3 THEN 'Neutral' ELSE 'Negative' END
-                AS sentiment_band,
+            {RATIO} AS helpfulness_ratio,
+            {BAND} AS sentiment_band,
             year(review_date)::INT AS review_year
         FROM {source})"""
 

@@ -1,5 +1,7 @@
 """Settings that the library reads from the Spark session."""
 
+from collections.abc import Iterator
+from contextlib import contextmanager
 from dataclasses import dataclass
 
 from pyspark.sql import SparkSession
@@ -35,14 +37,29 @@ NEXT_SALT = Secret("spark.starmere.secret.nextSalt")
 # A lookup table is broadcast up to this measured size, and joined by a salted shuffle beyond it.
 BROADCAST_BYTES = Limit("spark.starmere.broadcastBytes", 32 << 20)
 # A key with no more rows than this is never split over several tasks.
-HOT_KEY_ROWS = Limit("spark.starmere.hotKeyRows", 100_000)
+HOT_KEY_ROWS = Limit("spark.starmere.hotKeyRows", 25_000)
 # The members of a group are compared in tiles of about this many on each side.
 TILE_ROWS = Limit("spark.starmere.tileRows", 500)
 # A CSV file up to this size is parsed by one task; a larger one is cut into passages.
 WHOLE_FILE_BYTES = Limit("spark.starmere.csv.wholeFileBytes", 32 << 20)
+# A CSV file that a table holds in one row has its records shared out to all tasks beyond this size.
+WHOLE_TEXT_BYTES = Limit("spark.starmere.csv.wholeTextBytes", 4 << 20)
 # The number of lines in one passage of a large CSV file.
 PASSAGE_LINES = Limit("spark.starmere.csv.passageLines", 4096)
 
 
 def shuffle_partitions(spark: SparkSession) -> int:
     return int(spark.conf.get("spark.sql.shuffle.partitions"))
+
+
+@contextmanager
+def default_setting(spark: SparkSession, key: str, value: object) -> Iterator[None]:
+    """Within the block, give `value` to a setting that the session does not set itself."""
+    if spark.conf.get(key, None) is not None:
+        yield
+        return
+    spark.conf.set(key, str(value))
+    try:
+        yield
+    finally:
+        spark.conf.unset(key)

@@ -26,14 +26,26 @@ _ALL_REMAINING = 1 << 30
 
 def read_passages(spark: SparkSession, folder: str, scratch: Scratch | None = None) -> DataFrame:
     """The passages of all files under `folder`, at any depth. Folder names add no columns."""
-    overlooked = passages_of_texts(read_overlooked(list_files(spark, folder), folder))
-    return passages_of_scan(scan_text(spark, folder), scratch).unionByName(overlooked)
+    return passages_of_scan(scan_text(spark, folder), read_overlooked(list_files(spark, folder), folder), scratch)
 
 
-def passages_of_texts(files: DataFrame) -> DataFrame:
-    """The passages of files that are held whole in the columns `file_path` and `file_text`."""
-    text = without_byte_order_mark(F.col("file_text"))
-    return files.select("file_path", header_names(text).alias("header"), _data_records(text, F.lit(True)))
+def passages_of_archive(archive: DataFrame) -> DataFrame:
+    """The passages of files that a table holds whole, in the columns `file_path` and `file_text`.
+
+    Only the records of large files are shuffled, so that splitting their cells is not left to one task.
+    """
+    spark = archive.sparkSession
+    files = archive.select("file_path", F.col("file_text").alias("text"))
+    is_large = F.octet_length("text") > settings.WHOLE_TEXT_BYTES.get(spark)
+    length = settings.PASSAGE_LINES.get(spark)
+    starts = F.sequence(F.lit(1), F.greatest(F.size("records"), F.lit(1)), F.lit(length))
+    pieces = F.transform(starts, lambda start: F.slice("records", start, length))
+    shared_out = (
+        _passages_of_texts(files.where(is_large))
+        .select("file_path", "header", F.posexplode_outer(pieces).alias("piece", "records"))
+        .repartition(settings.shuffle_partitions(spark), "file_path", "piece")
+    )
+    return _passages_of_texts(files.where(~is_large)).unionByName(shared_out.drop("piece"))
 
 
 def scan_text(spark: SparkSession, folder: str, *, streaming: bool = False) -> DataFrame:
@@ -51,16 +63,21 @@ def scan_text(spark: SparkSession, folder: str, *, streaming: bool = False) -> D
     return whole_files.unionByName(scan(size > limit, F.col("_metadata.file_block_start"), lineSep="\n"))
 
 
-def passages_of_scan(scan: DataFrame, scratch: Scratch | None = None) -> DataFrame:
-    """The passages of a `scan_text`, or of one micro-batch of it."""
+def passages_of_scan(scan: DataFrame, overlooked: DataFrame, scratch: Scratch | None = None) -> DataFrame:
+    """The passages of a `scan_text`, or of one micro-batch of it, and of the files that it `overlooked`."""
     is_line = F.col("split_start").isNotNull()
-    passages = passages_of_texts(scan.where(~is_line).withColumnRenamed("text", "file_text"))
+    passages = _passages_of_texts(scan.where(~is_line).drop("split_start").unionByName(overlooked))
     lines = scan.where(is_line)
     if lines.isEmpty():
         return passages
     return passages.unionByName(_passages_of_lines(lines, scratch or Scratch(scan.sparkSession)))
 
 
+def _passages_of_texts(files: DataFrame) -> DataFrame:
+    text = without_byte_order_mark(F.col("text"))
+    return files.select("file_path", header_names(text).alias("header"), _data_records(text, F.lit(True)))
+
+
 def _passages_of_lines(lines: DataFrame, scratch: Scratch) -> DataFrame:
     """Group lines into blocks, and move the lines that finish an earlier block's record back to it."""
     line_no, text = F.col("line_no"), F.col("text")

@@ -4,7 +4,7 @@ from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from starmere.functions.columns import any_of
-from starmere.functions.csv_text import cell_value, split_cells
+from starmere.functions.csv_text import split_cells
 from starmere.functions.numbers import strict_integer
 from starmere.schema import REVIEWS, Layout
 
@@ -52,7 +52,7 @@ def typed_records(passages: DataFrame, layout: Layout = REVIEWS) -> DataFrame:
         "verdict",
         F.col("record").isNotNull().alias("is_record"),
         F.array_size("cells").alias("cell_count"),
-        *(cell_value(F.get("cells", index)).alias(name) for index, name in enumerate(layout.columns)),
+        *(F.get("cells", index).alias(name) for index, name in enumerate(layout.columns)),
     )
     numbers = {
         field.name: strict_integer(F.col(field.name), field.data_type)

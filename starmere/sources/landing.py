@@ -80,7 +80,7 @@ def manifest(spark: SparkSession, folder: str, arrival_log: DataFrame | None = N
 
 
 def read_overlooked(listing: DataFrame, folder: str) -> DataFrame:
-    """The `file_path` and `file_text` of the listed deliveries that Spark's own readers would skip.
+    """The `file_path` and `text` of the listed deliveries that Spark's own readers would skip.
 
     These are the empty files, and the .csv and .txt files whose path has a part starting with '_' or '.'.
     Other files with such paths are markers, checksums or unfinished uploads.
@@ -93,12 +93,12 @@ def read_overlooked(listing: DataFrame, folder: str) -> DataFrame:
             for path in batch["file_path"].to_pylist():
                 with file_system.open_input_file(f"{root}/{path}") as source:
                     text = source.read().decode(errors="replace")
-                yield pa.record_batch({"file_path": [path], "file_text": [text]})
+                yield pa.record_batch({"file_path": [path], "text": [text]})
 
     path = F.col("file_path")
     empty = (F.col("size_bytes") == 0) & ~path.rlike(r"(\A|/)[_.]")
     overlooked = listing.where(empty | path.rlike(_HIDDEN_DELIVERY)).select(path)
-    return overlooked.mapInArrow(read, "file_path string, file_text string")
+    return overlooked.mapInArrow(read, "file_path string, text string")
 
 
 def unpack_archive(archive: DataFrame, folder: str) -> None:

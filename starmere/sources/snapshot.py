@@ -1,8 +1,10 @@
 """A snapshot: one folder that holds each table of a lake as `<name>.parquet`."""
 
 from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql.types import StructType
 
 from starmere import settings
+from starmere.schema import FEED_SCHEMA, PROCESSED_SCHEMA, REVIEWS
 
 # The salt of the pseudonyms in the sample snapshots, and the one that they are rotated to. A session that
 # configures its own salts overrides both.
@@ -18,37 +20,39 @@ class Snapshot:
     def path(self, name: str) -> str:
         return f"{self.folder}/{name}.parquet"
 
-    def table(self, name: str) -> DataFrame:
-        return self.spark.read.parquet(self.path(name))
+    def table(self, name: str, schema: StructType | str | None = None) -> DataFrame:
+        """Giving the `schema` saves the Spark job that would look it up."""
+        return self.spark.read.load(self.path(name), format="parquet", schema=schema)
 
     @property
     def raw(self) -> DataFrame:
         """A typed export of reviews that has not been validated."""
-        return self.table("reviews_raw")
+        return self.table("reviews_raw", REVIEWS.schema)
 
     @property
     def processed(self) -> DataFrame:
         """The processed zone: one pseudonymised row per review."""
-        return self.table("reviews_processed")
+        return self.table("reviews_processed", PROCESSED_SCHEMA)
 
     @property
     def feed(self) -> DataFrame:
         """Later deliveries of new, resent and edited raw reviews."""
-        return self.table("review_feed")
+        return self.table("review_feed", FEED_SCHEMA)
 
     @property
     def landing_archive(self) -> DataFrame:
         """Delivered CSV files, one per row: `file_path`, `modified_at` and `file_text`."""
-        return self.table("landing_files")
+        return self.table("landing_files", "file_path string, modified_at timestamp_ntz, file_text string")
 
     @property
     def json_lines(self) -> DataFrame:
         """A JSON Lines export, one line per row: `line_id` and `json_line`."""
-        return self.table("review_json")
+        return self.table("review_json", "line_id bigint, json_line string")
 
     @property
     def erasure_requests(self) -> DataFrame:
-        return self.table("erasure_requests")
+        """The accounts, in clear, whose owners ask to be removed."""
+        return self.table("erasure_requests", "request_id bigint, user_id string, requested_at timestamp_ntz")
 
     @property
     def salt(self) -> str:

@@ -1,6 +1,8 @@
 """Report files that a spreadsheet opens as they are."""
 
-from pyspark.sql import DataFrame, SparkSession
+from collections.abc import Sequence
+
+from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from starmere.functions.csv_text import BYTE_ORDER_MARK, split_records, without_byte_order_mark
@@ -18,17 +20,23 @@ VERBATIM_CSV = {
 }
 
 
-def export_csv(rows: DataFrame, target: str) -> None:
-    """Write a small, ordered result as the single UTF-8 file `target`, with a byte-order mark and a header.
+def report_title(column: str) -> str:
+    """The name under which reports know a column: `review_year` is `ReviewYear`."""
+    return column.title().replace("_", "")
+
+
+def export_csv(rows: DataFrame, target: str, order: Sequence[Column | str]) -> None:
+    """Write a small result in `order` as the single UTF-8 file `target`, with a byte-order mark and a header.
 
-    Column names are written in PascalCase, and numbers as plain decimals without trailing zeros.
+    Columns get their report titles, and numbers are plain decimals without trailing zeros.
     """
-    titles = [name.title().replace("_", "") for name in rows.columns]
+    titles = [report_title(name) for name in rows.columns]
     titles[0] = BYTE_ORDER_MARK + titles[0]
     cells = [plain_decimal(F.col(name)) if data_type == "double" else name for name, data_type in rows.dtypes]
+    lines = rows.coalesce(1).sortWithinPartitions(*order).select(*cells).toDF(*titles)
     with Scratch(rows.sparkSession) as scratch:
         folder = scratch.new_path()
-        rows.select(*cells).toDF(*titles).coalesce(1).write.csv(folder, **VERBATIM_CSV)
+        lines.write.csv(folder, **VERBATIM_CSV)
         copy_single_part(rows.sparkSession, folder, target)
 
 

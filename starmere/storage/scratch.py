@@ -8,8 +8,10 @@ import atexit
 import shutil
 import tempfile
 import uuid
+from contextlib import suppress
 from typing import Any, Self
 
+from py4j.protocol import Py4JError
 from pyspark.sql import Column, DataFrame, SparkSession
 
 from starmere.storage.files import OwnFolder
@@ -22,7 +24,7 @@ def shared_folder(spark: SparkSession) -> str:
     folder = spark.conf.get("spark.checkpoint.dir", None) or context.getCheckpointDir()
     if folder:
         return folder.rstrip("/")
-    if context.master != "local" and not context.master.startswith("local["):
+    if not context.master.startswith("local"):
         raise ValueError("Set spark.checkpoint.dir to a folder that all executors share")
     temporary = tempfile.mkdtemp(prefix="starmere-")
     atexit.register(shutil.rmtree, temporary, ignore_errors=True)
@@ -33,13 +35,14 @@ def shared_folder(spark: SparkSession) -> str:
 class Scratch:
     """A new folder for intermediate tables.
 
-    In a `with` block the folder is removed at the end. Otherwise it stays, which is what a lazy
-    DataFrame that still reads from it needs.
+    In a `with` block the folder is removed at the end. Otherwise it stays until the program exits, which is
+    what a lazy DataFrame that still reads from it needs.
     """
 
     def __init__(self, spark: SparkSession):
         self.spark = spark
         self._folder = OwnFolder(spark, f"{shared_folder(spark)}/starmere-{uuid.uuid4().hex}")
+        atexit.register(self._remove_at_exit)
 
     def __enter__(self) -> Self:
         return self
@@ -48,6 +51,7 @@ class Scratch:
         self.remove()
 
     def remove(self) -> None:
+        atexit.unregister(self._remove_at_exit)
         self._folder.remove()
 
     def new_path(self) -> str:
@@ -62,3 +66,8 @@ class Scratch:
         path = self.new_path()
         observed = write_table(rows, path, **measures)
         return read_table(self.spark, path, rows.schema), observed
+
+    def _remove_at_exit(self) -> None:
+        """The JVM may be gone by then, in which case the folder has to stay."""
+        with suppress(Py4JError, OSError):
+            self._folder.remove()

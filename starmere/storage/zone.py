@@ -32,6 +32,11 @@ def as_years(collected: list) -> set[Year]:
     return {entry[YEAR] for entry in collected}
 
 
+def by_year(reviews: DataFrame) -> DataFrame:
+    """Gather the reviews of each year into few files of similar size."""
+    return evenly_sized(reviews, YEAR)
+
+
 @dataclass(frozen=True)
 class ProcessedZone:
     """Reviews in processed form, changed by one job at a time.
@@ -58,19 +63,26 @@ class ProcessedZone:
         reviews = self._read_folders(settled)
         return reviews.unionByName(self._staged.read(pending)) if pending else reviews
 
+    def read_with_files(self) -> DataFrame:
+        """All reviews, each with the `file_path` and `file_size` of the file that holds it."""
+        self.recover()
+        if not self.years():
+            return self.read().withColumns({"file_path": F.lit(""), "file_size": F.lit(0)})
+        return self.read().select("*", "_metadata.file_path", "_metadata.file_size")
+
     def append(self, reviews: DataFrame) -> int:
         self.recover()
-        return self._write(evenly_sized(reviews, YEAR), "append")["rows"]
+        return self._write(by_year(reviews), "append")["rows"]
 
     def replace(self, reviews: DataFrame) -> int:
         """Make `reviews` the whole zone. The old files stay until all the new ones are written."""
         self.recover()
-        return self._publish(evenly_sized(reviews, YEAR), self.years())
+        return self._publish(by_year(reviews), self.years())
 
     def replace_years(self, reviews: DataFrame) -> int:
         """Replace the years that occur in `reviews`, and leave the files of all others alone."""
         self.recover()
-        return self._publish(evenly_sized(reviews, YEAR), set())
+        return self._publish(by_year(reviews), set())
 
     def rewrite(
         self,
@@ -83,23 +95,26 @@ class ProcessedZone:
         """Replace the reviews of `years` by `change` of them, so that a stop at any point loses nothing.
 
         The old files are replaced only if the new ones hold `expected_rows`. `arrange` decides which
-        rows share a file; by default Spark evens the files out. Returns the rows written.
+        rows share a file. By default nothing is shuffled, unless the change scattered the rows over many
+        more files than before. Returns the rows written.
         """
         self.recover()
         if not years:
             return 0
-        staged = self._staged._write(change(self.read(years)), "replace")
+        stored = self.read(years)
+        staged = self._staged._write(change(stored), "replace")
         if expected_rows is not None and staged["rows"] != expected_rows:
             self._clear_staged()
             raise RowCountMismatch(f"Expected {expected_rows} rows but staged {staged['rows']}")
         affected = set(years) | as_years(staged["years"])
+        is_scattered = len(self._staged.read().inputFiles()) > 2 * (len(stored.inputFiles()) + len(affected))
         files.write_marker(self.spark, self._pending_marker, json.dumps(list(affected)))
-        return self._publish_staged(affected, arrange)
+        return self._publish_staged(affected, arrange or (by_year if is_scattered else None))
 
     def recover(self) -> None:
         """Finish a rewrite that was stopped. Call it before reading the zone in order to change it."""
         if years := self._pending_years():
-            self._publish_staged(years, None)
+            self._publish_staged(years, by_year)
 
     @property
     def _staged(self) -> "ProcessedZone":
@@ -116,7 +131,7 @@ class ProcessedZone:
 
     def _publish_staged(self, years: set[Year], arrange: Callable[[DataFrame], DataFrame] | None) -> int:
         reviews = read_table(self.spark, self._staged.path, PROCESSED_SCHEMA)
-        written = self._publish(arrange(reviews) if arrange else evenly_sized(reviews, YEAR), years)
+        written = self._publish(arrange(reviews) if arrange else reviews, years)
         files.write_marker(self.spark, self._pending_marker, "[]")
         self._clear_staged()
         return written

@@ -21,6 +21,7 @@ from starmere.operators.quality import is_valid
 from starmere.plans.curation import publish, read_curated
 from starmere.schema import BEFORE_THE_FEED
 from starmere.storage.scratch import Scratch
+from starmere.storage.tables import concurrently
 from starmere.streaming.epoch_table import EpochTable, summed_by
 from starmere.streaming.job import StreamJob, file_sink, first_arrivals
 
@@ -42,8 +43,11 @@ class YearlyTrends(StreamJob):
         )
 
     def prepare(self) -> None:
-        self._stored_ids.seed(self._stored)
-        self._totals.seed(curated.yearly_totals(self._stored))
+        concurrently(
+            self.spark,
+            lambda: self._stored_ids.seed(self._stored),
+            lambda: self._totals.seed(curated.yearly_totals(self._stored)),
+        )
 
     def plan(self, source: DataFrame) -> DataFrame:
         some_reviewer = F.when(filled("user_id"), REDACTED).alias("user_id")
@@ -83,8 +87,11 @@ class HelpfulnessByBand(StreamJob):
         )
 
     def prepare(self) -> None:
-        self._versions.seed(self._stored.withColumn("feed_id", F.lit(BEFORE_THE_FEED)))
-        self._totals.seed(curated.helpfulness_totals(self._stored))
+        concurrently(
+            self.spark,
+            lambda: self._versions.seed(self._stored.withColumn("feed_id", F.lit(BEFORE_THE_FEED))),
+            lambda: self._totals.seed(curated.helpfulness_totals(self._stored)),
+        )
 
     def plan(self, source: DataFrame) -> DataFrame:
         return derive_features(source.where(is_valid())).select("id", *self._VERSION)

@@ -4,21 +4,25 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from starmere.lake import Lake
-from starmere.operators.dedup import keep_greatest, not_yet_stored
+from starmere.operators.dedup import not_yet_stored
 from starmere.operators.features import to_processed_form
 from starmere.operators.quality import DEFAULT_GATE, RowLossGate, is_valid, rejected_rows
-from starmere.operators.skew import lookup_join
+from starmere.operators.ranking import top_per_group
 from starmere.schema import REVIEWS
-from starmere.sources.csv_passages import passages_of_scan, passages_of_texts, scan_text
+from starmere.settings import default_setting, shuffle_partitions
+from starmere.sources.csv_passages import passages_of_scan, scan_text
 from starmere.sources.csv_records import HEADER_OK, accepted_records, typed_records
 from starmere.sources.landing import list_files, read_overlooked, with_logged_arrivals
 from starmere.storage.scratch import Scratch
-from starmere.storage.tables import write_table
+from starmere.storage.tables import concurrently, write_table
 from starmere.streaming.epoch_table import EpochTable
 from starmere.streaming.job import StreamJob
 
 ACCEPTED, BAD_HEADER, TOO_MANY_ROWS_LOST = "accepted", "bad_header", "too_many_rows_lost"
 
+# Left at its default, this makes Spark start one task per file of a backlog just to look up its size.
+_LISTING_TASKS = "spark.sql.sources.parallelPartitionDiscovery.parallelism"
+
 
 class LandingStream(StreamJob):
     """Validates and gates each landed file on its own, and appends its new reviews to the processed zone.
@@ -42,13 +46,18 @@ class LandingStream(StreamJob):
         self.file_log = EpochTable(
             self.spark,
             lake.report("landed_files"),
-            "file_path string, verdict string, raw_rows bigint, valid_rows bigint, outcome string",
+            "file_path string, modified_at timestamp_ntz, verdict string, raw_rows bigint, valid_rows bigint,"
+            " outcome string",
         )
 
     def source(self) -> DataFrame:
         """The stream of the landing folder. A trigger takes all new files, so it never splits equal times."""
         return scan_text(self.spark, self.landing_folder, streaming=True)
 
+    def catch_up(self, source: DataFrame) -> None:
+        with default_setting(self.spark, _LISTING_TASKS, shuffle_partitions(self.spark)):
+            super().catch_up(source)
+
     def plan(self, source: DataFrame) -> DataFrame:
         return source
 
@@ -58,23 +67,18 @@ class LandingStream(StreamJob):
         with Scratch(self.spark) as scratch:
             listing = with_logged_arrivals(list_files(self.spark, self.landing_folder), self._arrival_log)
             arrivals = scratch.keep(listing.join(self.file_log.read(before=epoch), "file_path", "left_anti"))
-            overlooked = passages_of_texts(read_overlooked(arrivals, self.landing_folder))
-            typed = scratch.keep(typed_records(passages_of_scan(batch, scratch).unionByName(overlooked)))
-            outcomes = self.file_log.commit(epoch, self._judge_files(typed))
+            overlooked = read_overlooked(arrivals, self.landing_folder)
+            typed = scratch.keep(typed_records(passages_of_scan(batch, overlooked, scratch)))
+            outcomes = self.file_log.commit(epoch, self._judge_files(typed).join(arrivals, "file_path", "left"))
 
             records = accepted_records(typed).drop("is_corrupt")
             quarantine = f"{self.lake.quarantine('landing_stream')}/epoch={epoch}"
-            write_table(rejected_rows(records), quarantine, partition_by=["rule"])
-
-            precedence = (
-                arrivals.join(outcomes.where(F.col("outcome") == ACCEPTED), "file_path", "right")
-                .orderBy(F.desc("modified_at"), F.desc("file_path"))
-                .select("file_path", F.monotonically_increasing_id().alias("precedence"))
+            chosen, _ = concurrently(
+                self.spark,
+                lambda: scratch.keep(_first_offers(records, outcomes)),
+                lambda: write_table(rejected_rows(records), quarantine, partition_by=["rule"]),
             )
-            offered = lookup_join(records.where(is_valid()), precedence, ["file_path"], scratch=scratch)
-            chosen = keep_greatest(offered.drop("file_path"), ["id"], ["precedence", "review_time"])
-            new = not_yet_stored(scratch.keep(chosen.select(*REVIEWS.columns)), zone.read())
-            zone.append(to_processed_form(new, self._salt))
+            zone.append(to_processed_form(not_yet_stored(chosen, zone.read()), self._salt))
 
     def result(self) -> DataFrame:
         return self.lake.processed.read()
@@ -90,3 +94,11 @@ class LandingStream(StreamJob):
             .agg(F.count_if("is_record").alias("raw_rows"), F.count_if(is_valid()).alias("valid_rows"))
             .withColumn("outcome", outcome)
         )
+
+
+def _first_offers(records: DataFrame, outcomes: DataFrame) -> DataFrame:
+    """One valid row per id: the one written last, in the first accepted file that holds the id."""
+    accepted = outcomes.where(F.col("outcome") == ACCEPTED).select("file_path", "modified_at")
+    order = ["modified_at", "file_path", *map(F.desc, ["review_time", *REVIEWS.columns])]
+    offered = records.where(is_valid()).join(accepted, "file_path")
+    return top_per_group(offered, ["id"], order, 1, "rank").select(*REVIEWS.columns)

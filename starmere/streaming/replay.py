@@ -10,7 +10,8 @@ from starmere.sources.landing import unpack_archive
 from starmere.streaming.job import StreamJob, read_feed
 from starmere.streaming.landing import LandingStream
 
-WAVES = 3
+# The fewest waves with which a job has to continue from its checkpoint.
+WAVES = 2
 
 
 def replay_feed(job: StreamJob, feed: DataFrame, waves: int = WAVES) -> DataFrame:

@@ -14,6 +14,7 @@ from starmere.operators.dedup import keep_greatest, not_yet_stored
 from starmere.operators.quality import is_valid
 from starmere.operators.ranking import top_per_group
 from starmere.storage.scratch import Scratch
+from starmere.storage.tables import concurrently
 from starmere.streaming.epoch_table import EpochTable, summed_by
 from starmere.streaming.job import StreamJob, first_arrivals
 
@@ -41,9 +42,12 @@ class CohortEntries(StreamJob):
         )
 
     def prepare(self) -> None:
-        self._stored_ids.seed(self._stored)
         totals = score_totals(self._stored.where(filled("user_id")), "user_id")
-        self._reviewers.seed(totals.withColumn("stored_reviews", F.col("review_count")))
+        concurrently(
+            self.spark,
+            lambda: self._stored_ids.seed(self._stored),
+            lambda: self._reviewers.seed(totals.withColumn("stored_reviews", F.col("review_count"))),
+        )
 
     def plan(self, source: DataFrame) -> DataFrame:
         reviewer = pseudonym(F.col("user_id"), self._salt).alias("user_id")
@@ -53,9 +57,13 @@ class CohortEntries(StreamJob):
     def apply(self, batch: DataFrame, epoch: int) -> None:
         with Scratch(self.spark) as scratch:
             new = scratch.keep(not_yet_stored(scratch.keep(batch), self._stored_ids.read()))
-            gains = self._reviewers.commit(epoch, score_totals(new, "user_id").withColumn("stored_reviews", F.lit(0)))
-            standing = self._reviewers.read(before=epoch, matching=gains.select("user_id"))
-            self._entries.commit(epoch, self._entering(new, standing))
+            gains = score_totals(new, "user_id").withColumn("stored_reviews", F.lit(0))
+            standing = self._reviewers.read(before=epoch, matching=new.select("user_id"))
+            concurrently(
+                self.spark,
+                lambda: self._reviewers.commit(epoch, gains),
+                lambda: self._entries.commit(epoch, self._entering(new, standing)),
+            )
 
     def result(self) -> DataFrame:
         return self._entries.read()

@@ -7,6 +7,8 @@ from pathlib import Path
 import duckdb
 from pyspark.sql import DataFrame
 
+Rows = DataFrame | Iterable[Sequence]
+
 _SPARK_TYPE_NAMES = {"INTEGER": "int", "VARCHAR": "string", "TIMESTAMP": "timestamp_ntz"}
 
 
@@ -19,7 +21,7 @@ def connect(data_dir: str) -> duckdb.DuckDBPyConnection:
     return connection
 
 
-def assert_same_rows(actual: DataFrame | Iterable[Sequence], expected: DataFrame | Iterable[Sequence]) -> None:
+def assert_same_rows(actual: Rows, expected: Rows) -> None:
     """The same rows, as often and in any order. Doubles may differ in their last digits."""
     found, wanted = _sorted_rows(actual), _sorted_rows(expected)
     for left, right in zip(found, wanted, strict=False):
@@ -37,7 +39,7 @@ def assert_matches_sql(result: DataFrame, statement: str, data_dir: str) -> None
         assert_same_rows(result, expected.fetchall())
 
 
-def _sorted_rows(rows: DataFrame | Iterable[Sequence]) -> list[tuple]:
+def _sorted_rows(rows: Rows) -> list[tuple]:
     def order(row: tuple) -> tuple:
         exact = [repr(value) for value in row if not isinstance(value, float)]
         return exact, [round(value, 6) for value in row if isinstance(value, float)]
