@@ -36,7 +36,8 @@ def iso_utc(epoch: Column) -> Column:
     cycles = ((epoch.cast("decimal(25,0)") - within_cycle) / _CYCLE_SECONDS).cast("bigint")
     moment = utc_timestamp(within_cycle)
     year = F.year(moment) + cycles * _CYCLE_YEARS
-    text = F.format_string("%04d-%s", year, F.date_format(moment, "MM-dd'T'HH:mm:ss"))
+    parts = (part(moment) for part in (F.month, F.day, F.hour, F.minute, F.second))
+    text = F.format_string("%04d-%02d-%02dT%02d:%02d:%02d", year, *parts)
     return F.when(epoch.isNotNull(), text)
 
 

@@ -27,7 +27,8 @@ def with_words(reviews: DataFrame, review_count: int) -> DataFrame:
     """
     if review_count < _FEW_REVIEWS:
         reviews = reviews.repartition(shuffle_partitions(reviews.sparkSession), "id")
-    text = F.lower(F.upper(F.concat_ws(" ", "summary", "review_text")))
+    # Upper case first makes 'ß' and 'SS' equal. Spark would drop an `upper` that stood directly inside `lower`.
+    text = F.lower(F.concat_ws(" ", F.upper("summary"), F.upper("review_text")))
     return reviews.withColumn("words", F.regexp_extract_all(text, F.lit(r"[\p{L}\p{M}\p{N}']+"), 0))
 
 

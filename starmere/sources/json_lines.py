@@ -1,5 +1,7 @@
 """Reading JSON Lines strictly, keeping damaged lines visible."""
 
+import uuid
+
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql.types import ArrayType, DataType, MapType, StringType, StructField, StructType, VariantType
@@ -9,6 +11,9 @@ from starmere.schema import REVIEWS, Layout
 
 _STRICT = {"allowSingleQuotes": "false", "allowNonNumericNumbers": "false", "columnNameOfCorruptRecord": "damage"}
 
+# A key that no delivered line can know.
+_END_KEY = f"end_{uuid.uuid4().hex}"
+
 
 def read_lines(spark: SparkSession, path: str) -> DataFrame:
     """The lines of all files under `path`, in the column `json_line`."""
@@ -22,7 +27,7 @@ def typed_objects(lines: DataFrame, layout: Layout = REVIEWS) -> DataFrame:
     column null and the row corrupt. A line that is not one JSON object is corrupt and null throughout.
     """
     fields = [StructField(f.delivered_as, StringType() if f.is_text else VariantType()) for f in layout.fields]
-    parsed = _with_object(lines, StructType(fields))
+    parsed = _with_object(lines, StructType(fields).add(_END_KEY, StringType()))
     columns, misfits = {}, []
     for field in layout.fields:
         value = F.col("object").getField(field.delivered_as)
@@ -64,11 +69,12 @@ def _with_object(lines: DataFrame, shape: DataType) -> DataFrame:
     """Parse each line that is not blank into the column `object`, which is null unless it is one object.
 
     `from_json` stops after the first value and ignores whatever follows it. Embedding the line in an
-    array, ahead of a second element, turns such trailing text into a syntax error or an extra element.
+    array, ahead of an object with `_END_KEY`, turns such trailing text into a syntax error or an extra
+    element. The `shape` must be able to hold that key.
     """
     envelope = StructType().add("items", ArrayType(shape)).add("damage", StringType())
-    embedded = F.concat(F.lit('{"items":['), "json_line", F.lit(",{}]}"))
-    is_one_object = F.col("envelope.damage").isNull() & (F.array_size("envelope.items") == 2)
+    embedded = F.concat(F.lit('{"items":['), "json_line", F.lit(',{"' + _END_KEY + '":""}]}'))
+    is_one_object = F.col("envelope.damage").isNull() & F.get("envelope.items", 1)[_END_KEY].isNotNull()
     return (
         lines.where(F.col("json_line").rlike(r"(?U)\S"))
         .withColumn("envelope", F.from_json(embedded, envelope, _STRICT))

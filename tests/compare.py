@@ -29,14 +29,20 @@ def assert_same_rows(actual: Rows, expected: Rows) -> None:
     assert len(found) == len(wanted), f"{len(found)} rows instead of {len(wanted)}"
 
 
+def sql_columns(statement: str, data_dir: str) -> list[tuple[str, str]]:
+    """The column names and types of a statement, spelled as Spark does."""
+    with connect(data_dir) as connection:
+        relation = connection.sql(statement)
+        types = [_SPARK_TYPE_NAMES.get(str(name), str(name).lower()) for name in relation.types]
+        return list(zip(relation.columns, types, strict=True))
+
+
 def assert_matches_sql(result: DataFrame, statement: str, data_dir: str) -> None:
     """The same column names, column types and rows as the statement gives."""
+    columns = sql_columns(statement, data_dir)
+    assert result.dtypes == columns, f"{result.dtypes} != {columns}"
     with connect(data_dir) as connection:
-        expected = connection.sql(statement)
-        types = [_SPARK_TYPE_NAMES.get(str(name), str(name).lower()) for name in expected.types]
-        columns = list(zip(expected.columns, types, strict=True))
-        assert result.dtypes == columns, f"{result.dtypes} != {columns}"
-        assert_same_rows(result, expected.fetchall())
+        assert_same_rows(result, connection.sql(statement).fetchall())
 
 
 def _sorted_rows(rows: Rows) -> list[tuple]:

@@ -2,14 +2,12 @@
 
 import os
 from collections.abc import Callable, Iterator
-from contextlib import ExitStack
 from pathlib import Path
 
 import pytest
 from pyspark.sql import SparkSession
 
 from starmere import Lake, build_session
-from starmere.settings import Limit, default_setting
 from tests import odd_snapshot
 
 
@@ -38,10 +36,20 @@ def lake(spark: SparkSession, tmp_path: Path) -> Lake:
 
 
 @pytest.fixture
-def set_limit(spark: SparkSession) -> Iterator[Callable[[Limit, int], None]]:
-    """Lowers a size limit for one test, so that a few rows take the path meant for large data."""
-    with ExitStack() as stack:
-        yield lambda limit, value: stack.enter_context(default_setting(spark, limit.key, value))
+def set_setting(spark: SparkSession) -> Iterator[Callable[[str, object], None]]:
+    """Changes settings for one test, such as a limit, so that a few rows take the path meant for large data."""
+    before = {}
+
+    def change(key: str, value: object) -> None:
+        before.setdefault(key, spark.conf.get(key, None))
+        spark.conf.set(key, str(value))
+
+    yield change
+    for key, value in before.items():
+        if value is None:
+            spark.conf.unset(key)
+        else:
+            spark.conf.set(key, value)
 
 
 @pytest.fixture(scope="session")
