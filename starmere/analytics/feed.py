@@ -10,11 +10,10 @@ from starmere.operators.features import to_processed_form
 from starmere.operators.ordered import Nearest, Total, scan_in_order
 from starmere.operators.quality import duplicate_count, is_valid
 from starmere.operators.skew import find_hot_keys, lookup_join
-from starmere.schema import BEFORE_THE_FEED
+from starmere.schema import BEFORE_THE_FEED, FREE_TEXTS
 from starmere.storage.scratch import Scratch
 
 _VOTES = ("helpfulness_numerator", "helpfulness_denominator")
-_TEXTS = ("summary", "review_text")
 
 
 def profile_drift(feed: DataFrame, stored: DataFrame) -> DataFrame:
@@ -74,9 +73,8 @@ def change_report(feed: DataFrame, stored: DataFrame, salt: str) -> DataFrame:
     ).alias("version")
     valid = feed.where(is_valid())
     delivered = to_processed_form(valid, salt).select("id", "feed_id", "batch_id", version)
-    known = lookup_join(stored, valid.select("id").distinct(), ["id"], "left_semi").select(
-        "id", F.lit(BEFORE_THE_FEED).alias("feed_id"), version
-    )
+    before = stored.select("id", F.lit(BEFORE_THE_FEED).alias("feed_id"), version)
+    known = lookup_join(before, valid.select("id").distinct(), ["id"], "left_semi")
     history = scan_in_order(
         delivered.unionByName(known, allowMissingColumns=True),
         ["id"],
@@ -163,4 +161,4 @@ def quarantine_resolution(feed: DataFrame, stored: DataFrame) -> DataFrame:
 
 def _content(*columns: str) -> Column:
     """The columns and the digests of both texts, as one value in which null equals null."""
-    return F.struct(*columns, *(text_digest(F.col(name)).alias(name) for name in _TEXTS))
+    return F.struct(*columns, *(text_digest(F.col(name)).alias(name) for name in FREE_TEXTS))

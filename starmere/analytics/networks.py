@@ -11,8 +11,6 @@ from starmere.operators.overlap import overlapping_pairs
 from starmere.operators.skew import find_hot_keys
 from starmere.storage.scratch import Scratch
 
-_POSTING = ["user_id", "review_date", "text_digest"]
-
 
 def co_reviewed_products(reviews: DataFrame, min_shared: int = 3) -> DataFrame:
     """Pairs of products with at least `min_shared` reviewers in common, and the Jaccard `overlap` of those."""
@@ -63,12 +61,12 @@ def reviewer_rings(reviews: DataFrame, min_products: int = 3) -> DataFrame:
 def cross_posts(reviews: DataFrame) -> DataFrame:
     """Texts that one reviewer posted on one day under several products."""
     return (
-        _postings(reviews)
-        .groupBy(*_POSTING)
+        _comparable(reviews)
+        .groupBy("user_id", "review_date", text_digest(F.col("review_text")))
         .agg(
-            F.min("first_id").alias("first_id"),
-            F.sum("copies").alias("review_count"),
-            F.count("*").alias("product_count"),
+            F.min("id").alias("first_id"),
+            F.count("*").alias("review_count"),
+            F.count_distinct("product_id").alias("product_count"),
         )
         .where(F.col("product_count") > 1)
         .select("first_id", "user_id", "review_date", "review_count", "product_count")
@@ -82,13 +80,14 @@ def variant_groups(reviews: DataFrame) -> DataFrame:
     link per product rather than one per pair.
     """
     scratch = Scratch(reviews.sparkSession)
-    postings, counted = scratch.keep_measured(_postings(reviews).select(*_POSTING, "product_id"))
+    posting = text_digest(F.concat_ws(":", "review_date", F.length("user_id"), "user_id", "review_text"))
+    postings, counted = scratch.keep_measured(_comparable(reviews).select(posting.alias("posting"), "product_id"))
     anchors = (
-        postings.groupBy(*_POSTING)
-        .agg(F.min("product_id").alias("anchor"), F.count("*").alias("products"))
-        .where(F.col("products") > 1)
+        postings.groupBy("posting")
+        .agg(F.min("product_id").alias("anchor"), F.count("*").alias("copies"))
+        .where(F.col("copies") > 1)
     )
-    links = find_hot_keys(postings, _POSTING, counted["rows"]).join(postings, anchors)
+    links = find_hot_keys(postings, ["posting"], counted["rows"]).join(postings, anchors)
     linked = connected_components(links, "product_id", "anchor").toDF("product_id", "group_id")
 
     members, counted = scratch.keep_measured(
@@ -106,11 +105,6 @@ def variant_groups(reviews: DataFrame) -> DataFrame:
     )
 
 
-def _postings(reviews: DataFrame) -> DataFrame:
-    """One row per reviewer, day, whole text and product."""
-    return (
-        reviews.where(filled("user_id", "product_id", "review_date") & has_text())
-        .withColumn("text_digest", text_digest(F.col("review_text")))
-        .groupBy(*_POSTING, "product_id")
-        .agg(F.min("id").alias("first_id"), F.count("*").alias("copies"))
-    )
+def _comparable(reviews: DataFrame) -> DataFrame:
+    """The reviews that have all that it takes to recognise a cross-post."""
+    return reviews.where(filled("user_id", "product_id", "review_date") & has_text())

@@ -1,6 +1,6 @@
 """How reviewers score and post."""
 
-from pyspark.sql import DataFrame, Window
+from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
 from starmere.analytics.curated import reviewer_cohort, score_totals
@@ -118,10 +118,15 @@ def posting_bursts(raw: DataFrame, salt: str, window_seconds: int = 3600, min_re
     length = window_seconds * _WINDOWS_PER_STRETCH
     own_stretch = F.floor(second / length)
     seen_by = F.sequence(F.floor((second - window_seconds + 1) / length), own_stretch)
-    ahead = Window.partitionBy("user_id", "stretch").orderBy(second).rangeBetween(0, window_seconds - 1)
+    in_time = Window.partitionBy("user_id", "stretch").orderBy(second)
+
+    def posts_until(seconds_later: int) -> Column:
+        """A running total. Spark would add up a sliding frame anew for every row."""
+        return F.sum("count").over(in_time.rangeBetween(Window.unboundedPreceding, seconds_later))
+
     return (
         posts.withColumn("stretch", F.explode(seen_by))
-        .withColumn("in_window", F.sum("count").over(ahead))
+        .withColumn("in_window", posts_until(window_seconds - 1) - F.zeroifnull(posts_until(-1)))
         .where(F.col("stretch") == own_stretch)
         .groupBy("user_id")
         .agg(F.sum("count").alias("review_count"), F.max(F.struct("in_window", (-second).alias("lead"))).alias("peak"))

@@ -18,8 +18,9 @@ def pseudonym(account: Column, salt: str) -> Column:
 
 
 def text_digest(text: Column) -> Column:
-    """The 32 bytes of the SHA-256 of a whole text; null stays null.
+    """128 bits of the SHA-256 of a whole text; null stays null.
 
-    Jobs that only ask whether texts are equal shuffle this in their place.
+    Jobs that only ask whether texts are equal shuffle this in their place. Among a trillion texts, the
+    chance that any two different ones share a digest is below 1 in 10^14.
     """
-    return F.unhex(F.sha2(text, 256))
+    return F.unhex(F.left(F.sha2(text, 256), F.lit(32)))

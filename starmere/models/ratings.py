@@ -4,6 +4,7 @@ from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from starmere.functions.columns import filled
+from starmere.functions.hashing import text_digest
 from starmere.functions.reviews import HIGHEST_SCORE, LOWEST_SCORE, NEUTRAL_SCORE, has_star_score
 from starmere.models.common import clamp, is_holdout
 from starmere.operators.skew import find_hot_keys
@@ -11,6 +12,9 @@ from starmere.storage.scratch import Scratch
 
 USER, PRODUCT = "user_id", "product_id"
 
+# A digest that stands for the reviewer in the repeated steps, at a quarter of the length of a pseudonym.
+REVIEWER = "reviewer"
+
 # Steps within one plan share the shuffles of the matrix. Storing the values every so often bounds the
 # size of the plan and the work that a lost executor causes.
 _STEPS_PER_PLAN = 7
@@ -26,23 +30,27 @@ class RatingMatrix:
     def __init__(self, reviews: DataFrame):
         self._scratch, self._steps = Scratch(reviews.sparkSession), 0
         score = F.col("score")
-        cells = star_ratings(reviews).groupBy(USER, PRODUCT).agg(
-            F.count("*").alias("reviews"), F.sum(score).alias("score_sum"), F.sum(score * score).alias("square_sum")
+        cells = (
+            star_ratings(reviews)
+            .groupBy(USER, PRODUCT)
+            .agg(F.count("*"), F.sum(score), F.sum(score * score))
+            .toDF(USER, PRODUCT, "reviews", "score_sum", "square_sum")
+            .withColumn(REVIEWER, text_digest(F.col(USER)))
         )
         self._cells, counted = self._scratch.keep_measured(cells, mean=F.sum("score_sum") / F.sum("reviews"))
         self.mean = counted["mean"] or float(NEUTRAL_SCORE)
-        self.hot_keys = {key: find_hot_keys(self._cells, [key], counted["rows"]) for key in (USER, PRODUCT)}
+        self._hot = {key: find_hot_keys(self._cells, [key], counted["rows"]) for key in (REVIEWER, PRODUCT)}
 
     def per_product(self, reviewer_values: DataFrame | None, **measures: Column) -> DataFrame:
         """Aggregate each product's cells, with the columns of `reviewer_values` joined to them."""
-        return self._step(PRODUCT, USER, reviewer_values, measures)
+        return self._step(PRODUCT, REVIEWER, reviewer_values, measures)
 
-    def per_reviewer(self, product_values: DataFrame, **measures: Column) -> DataFrame:
-        """Aggregate each reviewer's cells, with the columns of `product_values` joined to them."""
-        return self._step(USER, PRODUCT, product_values, measures)
+    def per_reviewer(self, product_values: DataFrame, key: str = REVIEWER, **measures: Column) -> DataFrame:
+        """Aggregate each reviewer's cells, with `product_values` joined to them. A last step has the `key` USER."""
+        return self._step(key, PRODUCT, product_values, measures)
 
     def _step(self, by: str, other: str, values: DataFrame | None, measures: dict[str, Column]) -> DataFrame:
-        cells = self._cells if values is None else self.hot_keys[other].join(self._cells, values.hint("shuffle_hash"))
+        cells = self._cells if values is None else self._hot[other].join(self._cells, values.hint("shuffle_hash"))
         result = cells.groupBy(by).agg(*(measure.alias(name) for name, measure in measures.items()))
         self._steps += 1
         return self._scratch.keep(result) if self._steps % _STEPS_PER_PLAN == 0 else result
@@ -69,7 +77,7 @@ def fit_offsets(matrix: RatingMatrix, iterations: int, damping: float) -> tuple[
     for _ in range(iterations - 1):
         reviewers = matrix.per_reviewer(products, reviewer_offset=reviewer_offset)
         products = matrix.per_product(reviewers, product_offset=product_offset, **plain)
-    return products, matrix.per_reviewer(products, reviewer_offset=reviewer_offset)
+    return products, matrix.per_reviewer(products, USER, reviewer_offset=reviewer_offset)
 
 
 def debiased_scores(reviews: DataFrame, iterations: int = 10, damping: float = 5) -> DataFrame:
@@ -88,10 +96,10 @@ def trust_scores(reviews: DataFrame, iterations: int = 10) -> DataFrame:
     trust = {"review_count": F.sum(count), "trust": 1 / (1 + F.sum(squared_error) / F.sum(count))}
     weighted_mean = F.sum(F.col("trust") * total) / F.sum(F.col("trust") * count)
 
-    reviewers = matrix.per_reviewer(matrix.per_product(None, consensus=F.sum(total) / F.sum(count)), **trust)
+    products = matrix.per_product(None, consensus=F.sum(total) / F.sum(count))
     for _ in range(iterations - 1):
-        reviewers = matrix.per_reviewer(matrix.per_product(reviewers, consensus=weighted_mean), **trust)
-    return reviewers
+        products = matrix.per_product(matrix.per_reviewer(products, **trust), consensus=weighted_mean)
+    return matrix.per_reviewer(products, USER, **trust)
 
 
 def predict_scores(reviews: DataFrame, iterations: int = 3, damping: float = 3) -> DataFrame:

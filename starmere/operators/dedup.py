@@ -8,8 +8,9 @@ from collections.abc import Callable, Sequence
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-from starmere.functions.columns import names_where
+from starmere.functions.columns import filled, names_where
 from starmere.functions.hashing import text_digest
+from starmere.operators.skew import lookup_join
 
 
 def keep_greatest(
@@ -60,22 +61,18 @@ def not_yet_stored(rows: DataFrame, stored: DataFrame, key: str = "id") -> DataF
 def key_conflicts(rows: DataFrame, key: str, long_texts: Sequence[str] = ()) -> DataFrame:
     """For each repeated key: its rows, its distinct versions and the columns in which they differ.
 
-    Null differs from every value. The `long_texts` are compared by digest, to keep the shuffle narrow.
+    Null differs from every value. The repeated keys are found from the key column alone, and the
+    `long_texts` of their rows are compared by digest, so every shuffle is narrow.
     """
     others = [name for name in rows.columns if name != key]
-    versions = (
-        rows.where(F.col(key).isNotNull())
-        .withColumns({name: text_digest(F.col(name)) for name in long_texts})
-        .groupBy(key, *others)
-        .agg(F.count("*").alias("_copies"))
-    )
+    keyed = rows.where(filled(key))
+    repeated = keyed.groupBy(key).count().where(F.col("count") > 1).select(key)
+    digested = keyed.withColumns({name: text_digest(F.col(name)) for name in long_texts})
+    copies = lookup_join(digested, repeated, [key], "left_semi")
+    versions = copies.groupBy(key, *others).agg(F.count("*").alias("_rows"))
     differs = {name: F.min(F.struct(name)) != F.max(F.struct(name)) for name in others}
-    return (
-        versions.groupBy(key)
-        .agg(
-            F.sum("_copies").alias("row_count"),
-            F.count("*").alias("version_count"),
-            names_where(differs).alias("differing_columns"),
-        )
-        .where(F.col("row_count") > 1)
+    return versions.groupBy(key).agg(
+        F.sum("_rows").alias("row_count"),
+        F.count("*").alias("version_count"),
+        names_where(differs).alias("differing_columns"),
     )

@@ -8,13 +8,11 @@ from pyspark.sql import functions as F
 from starmere.functions.columns import any_of, filled
 from starmere.functions.hashing import pseudonym
 from starmere.operators.skew import find_hot_keys
+from starmere.schema import FREE_TEXTS, IDENTIFIERS
 
 # What stands in place of a display name, and of an identifier inside free text.
 REDACTED, MASK = "REDACTED", "***"
 
-IDENTIFIERS = ("user_id", "profile_name")
-FREE_TEXTS = ("summary", "review_text")
-
 # A shorter identifier would match text by chance, and is not searched for.
 _SHORTEST_IDENTIFIER = 4
 

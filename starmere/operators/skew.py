@@ -6,6 +6,7 @@ themselves.
 """
 
 import math
+from collections import Counter
 from collections.abc import Sequence
 from dataclasses import dataclass
 from typing import Literal
@@ -22,7 +23,8 @@ JoinType = Literal["inner", "left", "left_semi", "left_anti"]
 
 # A key outside the thousand most frequent holds under 0.1% of the rows and needs no splitting.
 _MOST_FREQUENT = 1000
-_SKETCH_ENTRIES = 10_000
+_SKETCH_ENTRIES_PER_KEY = 10
+_MERGING_TASKS = 100
 _SHARD = "_shard"
 
 
@@ -57,21 +59,26 @@ class HotKeys:
 
 
 def find_hot_keys(rows: DataFrame, columns: Sequence[str], row_count: int | None = None) -> HotKeys:
-    """Find the keys with more rows than half a shuffle partition should get, in one pass without a shuffle.
+    """Find the keys with more rows than half a shuffle partition should get. Only sketches are shuffled.
 
     A caller that knows the `row_count`, or a bound on it, saves the pass when the table is small.
     """
     spark = rows.sparkSession
-    least = settings.HOT_KEY_ROWS.get(spark)
+    least, shares = settings.HOT_KEY_ROWS.get(spark), 2 * settings.shuffle_partitions(spark)
     if row_count is not None and row_count <= least:
         return HotKeys(tuple(columns), (), 1)
-    total, frequent = (
-        rows.select(F.xxhash64(*columns).alias("key"))
-        .agg(F.count("*"), F.expr(f"approx_top_k(key, {_MOST_FREQUENT}, {_SKETCH_ENTRIES})"))
-        .first()
+    wanted = min(shares, _MOST_FREQUENT)
+    parts = (
+        rows.select((F.spark_partition_id() % _MERGING_TASKS).alias("part"), F.xxhash64(*columns).alias("key"))
+        .groupBy("part")
+        .agg(F.count("*"), F.expr(f"approx_top_k(key, {wanted}, {wanted * _SKETCH_ENTRIES_PER_KEY})"))
+        .collect()
     )
-    limit = max(least, total / (2 * settings.shuffle_partitions(spark)), 1)
-    hot = {key: count for key, count in frequent if count > limit}
+    frequent = Counter()
+    for _, _, leaders in parts:
+        frequent.update(dict(leaders))
+    limit = max(least, sum(count for _, count, _ in parts) / shares, 1)
+    hot = {key: count for key, count in frequent.most_common(wanted) if count > limit}
     return HotKeys(tuple(columns), tuple(hot), math.ceil(max(hot.values(), default=1) / limit))
 
 

@@ -39,13 +39,15 @@ def append_new_reviews(lake: Lake, feed: DataFrame, salt: str) -> DataFrame:
     """
     zone = lake.processed
     zone.recover()
-    quarantined = quarantine_batches(feed, lake.quarantine("feed"))
-    with Scratch(lake.spark) as scratch:
-        firsts = scratch.keep(keep_least(_reviews(feed.where(is_valid())), ["id"], ["feed_id"]).drop("feed_id"))
-        new = to_processed_form(not_yet_stored(firsts, zone.read()), salt)
-        new, counted = Scratch(lake.spark).keep_measured(new, years=distinct_years())
-    lake.audit.record("append", {"quarantined": quarantined, "appended": zone.append(new)})
-    return zone.read(as_years(counted["years"])).join(new, "id", "left_semi")
+    valid = _reviews(feed.where(is_valid()))
+    quarantined, new_ids = concurrently(
+        lake.spark,
+        lambda: quarantine_batches(feed, lake.quarantine("feed")),
+        lambda: Scratch(lake.spark).keep(not_yet_stored(valid.select("id").distinct(), zone.read())),
+    )
+    new = keep_least(valid, ["id"], ["feed_id"]).drop("feed_id").join(new_ids, "id", "left_semi")
+    lake.audit.record("append", {"quarantined": quarantined, "appended": zone.append(to_processed_form(new, salt))})
+    return zone.read().join(new_ids, "id", "left_semi")
 
 
 def upsert_reviews(lake: Lake, feed: DataFrame, salt: str, gate: RowLossGate = DEFAULT_GATE) -> None:

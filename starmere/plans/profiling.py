@@ -6,6 +6,7 @@ from datetime import UTC, datetime
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
+from starmere.lake import new_run_id
 from starmere.operators import profile
 from starmere.operators.profile import DELIVERED_ROLES, LAKE_ROLES, Digest, Roles
 from starmere.sources.csv_passages import read_passages
@@ -20,12 +21,12 @@ def profile_dataset(
     spark: SparkSession,
     path: str,
     file_format: str,
-    report_path: str,
+    report_folder: str,
     *,
     roles: Roles | None = None,
     csv_header: Sequence[str] | None = None,
 ) -> DataFrame:
-    """Profile the dataset at `path`, write the JSON report, and return its metrics.
+    """Profile the dataset at `path`, add a JSON report to those in `report_folder`, and return its metrics.
 
     The report has one JSON object per metric, each with the input path, format and UTC time of the run.
     `roles` names the key, score and time columns if they are not those of reviews. Of CSV files, those
@@ -33,6 +34,7 @@ def profile_dataset(
     """
     if file_format not in FORMATS:
         raise ValueError(f"Unsupported file_format: {file_format}")
+    report_path = f"{report_folder}/run_id={new_run_id()}"
     with Scratch(spark) as scratch:
         metrics = profile.profile_metrics(_digest(path, file_format, roles, csv_header, scratch))
         report = evenly_sized(metrics).sortWithinPartitions("metric", "item").select(
@@ -41,7 +43,7 @@ def profile_dataset(
             F.lit(f"{datetime.now(UTC):%Y-%m-%dT%H:%M:%S}").alias("profiled_at_utc"),
             *metrics.columns,
         )
-        report.write.mode("overwrite").json(report_path)
+        report.write.json(report_path)
     return spark.read.schema(metrics.schema).json(report_path)
 
 

@@ -62,6 +62,10 @@ REVIEWS = Layout(
     )
 )
 
+# The columns that identify a reviewer, and those that hold what they wrote.
+IDENTIFIERS = ("user_id", "profile_name")
+FREE_TEXTS = ("summary", "review_text")
+
 PROCESSED_SCHEMA = StructType(
     [
         *(field for field in REVIEWS.schema if field.name != "review_time"),

@@ -31,6 +31,8 @@ class Secret:
         return value
 
 
+SHUFFLE_PARTITIONS = "spark.sql.shuffle.partitions"
+
 SALT = Secret("spark.starmere.secret.salt")
 NEXT_SALT = Secret("spark.starmere.secret.nextSalt")
 
@@ -49,17 +51,18 @@ PASSAGE_LINES = Limit("spark.starmere.csv.passageLines", 4096)
 
 
 def shuffle_partitions(spark: SparkSession) -> int:
-    return int(spark.conf.get("spark.sql.shuffle.partitions"))
+    return int(spark.conf.get(SHUFFLE_PARTITIONS))
 
 
 @contextmanager
-def default_setting(spark: SparkSession, key: str, value: object) -> Iterator[None]:
-    """Within the block, give `value` to a setting that the session does not set itself."""
-    if spark.conf.get(key, None) is not None:
-        yield
-        return
+def overridden(spark: SparkSession, key: str, value: object) -> Iterator[None]:
+    """Give a setting of the session another value within the block."""
+    before = spark.conf.get(key, None)
     spark.conf.set(key, str(value))
     try:
         yield
     finally:
-        spark.conf.unset(key)
+        if before is None:
+            spark.conf.unset(key)
+        else:
+            spark.conf.set(key, before)

@@ -46,8 +46,8 @@ def typed_records(passages: DataFrame, layout: Layout = REVIEWS) -> DataFrame:
     records and those with too few or too many cells. It is null on the rows that only stand for a file:
     see `accepted_records` and `refused_files`.
     """
-    judged = passages.withColumn("verdict", header_verdict(layout))
-    texts = explode_records(judged, only_if=F.col("verdict") == HEADER_OK).select(
+    checked = passages.withColumn("verdict", header_verdict(layout))
+    texts = explode_records(checked, only_if=F.col("verdict") == HEADER_OK).select(
         "file_path",
         "verdict",
         F.col("record").isNotNull().alias("is_record"),

@@ -2,6 +2,7 @@
 
 from abc import ABC, abstractmethod
 from collections.abc import Sequence
+from threading import Lock
 from typing import Any, ClassVar
 
 from pyspark.sql import DataFrame, SparkSession
@@ -10,6 +11,10 @@ from pyspark.sql.streaming import DataStreamWriter, StreamingQuery
 
 from starmere.lake import Lake
 from starmere.schema import FEED_SCHEMA
+from starmere.settings import SHUFFLE_PARTITIONS, overridden, shuffle_partitions
+
+# A query copies the session's settings as it starts, so jobs that override one start in turn.
+_STARTING = Lock()
 
 
 class StreamJob(ABC):
@@ -44,21 +49,26 @@ class StreamJob(ABC):
         """Further sinks, by name, for the rows that the job sets aside."""
         return {}
 
-    def start(self, source: DataFrame, **trigger: Any) -> list[StreamingQuery]:
-        """Start from the checkpoint, with a trigger such as `processingTime="5 minutes"`."""
+    def start(self, source: DataFrame, state_partitions: int | None = None, **trigger: Any) -> list[StreamingQuery]:
+        """Start from the checkpoint, with a trigger such as `processingTime="5 minutes"`.
+
+        The first start fixes the number of `state_partitions`, by default at the session's shuffle
+        partitions. Every one of them writes to the checkpoint in every trigger, however few rows arrive.
+        """
         self.prepare()
         main = self.plan(source).writeStream.outputMode("update").foreachBatch(self.apply)
         writers = {"main": main, **self.side_outputs(source)}
-        return [
-            (writer.trigger(**trigger) if trigger else writer).start(
-                checkpointLocation=f"{self.folder}/checkpoints/{name}"
-            )
-            for name, writer in writers.items()
-        ]
-
-    def catch_up(self, source: DataFrame) -> None:
+        with _STARTING, overridden(self.spark, SHUFFLE_PARTITIONS, state_partitions or shuffle_partitions(self.spark)):
+            return [
+                (writer.trigger(**trigger) if trigger else writer).start(
+                    checkpointLocation=f"{self.folder}/checkpoints/{name}"
+                )
+                for name, writer in writers.items()
+            ]
+
+    def catch_up(self, source: DataFrame, state_partitions: int | None = None) -> None:
         """Process everything that has arrived since the checkpoint, then stop."""
-        queries = self.start(source, availableNow=True)
+        queries = self.start(source, state_partitions, availableNow=True)
         try:
             for query in queries:
                 query.awaitTermination()

@@ -9,7 +9,7 @@ from starmere.operators.features import to_processed_form
 from starmere.operators.quality import DEFAULT_GATE, RowLossGate, is_valid, rejected_rows
 from starmere.operators.ranking import top_per_group
 from starmere.schema import REVIEWS
-from starmere.settings import default_setting, shuffle_partitions
+from starmere.settings import overridden, shuffle_partitions
 from starmere.sources.csv_passages import passages_of_scan, scan_text
 from starmere.sources.csv_records import HEADER_OK, accepted_records, typed_records
 from starmere.sources.landing import list_files, read_overlooked, with_logged_arrivals
@@ -54,9 +54,9 @@ class LandingStream(StreamJob):
         """The stream of the landing folder. A trigger takes all new files, so it never splits equal times."""
         return scan_text(self.spark, self.landing_folder, streaming=True)
 
-    def catch_up(self, source: DataFrame) -> None:
-        with default_setting(self.spark, _LISTING_TASKS, shuffle_partitions(self.spark)):
-            super().catch_up(source)
+    def catch_up(self, source: DataFrame, state_partitions: int | None = None) -> None:
+        with overridden(self.spark, _LISTING_TASKS, shuffle_partitions(self.spark)):
+            super().catch_up(source, state_partitions)
 
     def plan(self, source: DataFrame) -> DataFrame:
         return source
@@ -69,7 +69,7 @@ class LandingStream(StreamJob):
             arrivals = scratch.keep(listing.join(self.file_log.read(before=epoch), "file_path", "left_anti"))
             overlooked = read_overlooked(arrivals, self.landing_folder)
             typed = scratch.keep(typed_records(passages_of_scan(batch, overlooked, scratch)))
-            outcomes = self.file_log.commit(epoch, self._judge_files(typed).join(arrivals, "file_path", "left"))
+            outcomes = self.file_log.commit(epoch, self._file_outcomes(typed).join(arrivals, "file_path", "left"))
 
             records = accepted_records(typed).drop("is_corrupt")
             quarantine = f"{self.lake.quarantine('landing_stream')}/epoch={epoch}"
@@ -83,7 +83,7 @@ class LandingStream(StreamJob):
     def result(self) -> DataFrame:
         return self.lake.processed.read()
 
-    def _judge_files(self, typed: DataFrame) -> DataFrame:
+    def _file_outcomes(self, typed: DataFrame) -> DataFrame:
         outcome = (
             F.when(F.col("verdict") != HEADER_OK, BAD_HEADER)
             .when(self._gate.passes(F.col("raw_rows"), F.col("valid_rows")), ACCEPTED)

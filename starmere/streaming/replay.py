@@ -6,6 +6,7 @@ from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from starmere.functions.dates import epoch_seconds
+from starmere.settings import shuffle_partitions
 from starmere.sources.landing import unpack_archive
 from starmere.streaming.job import StreamJob, read_feed
 from starmere.streaming.landing import LandingStream
@@ -13,13 +14,17 @@ from starmere.streaming.landing import LandingStream
 # The fewest waves with which a job has to continue from its checkpoint.
 WAVES = 2
 
+# A feed too small to give each shuffle partition this many rows keeps its state in fewer partitions.
+_ROWS_PER_STATE_PARTITION = 25_000
+
 
 def replay_feed(job: StreamJob, feed: DataFrame, waves: int = WAVES) -> DataFrame:
     """Deliver a whole feed in `feed_id` order, restarting the job for each wave, and return its table."""
     inbox = f"{job.folder}/inbox"
+    state_partitions = min(shuffle_partitions(job.spark), 2 + feed.count() // _ROWS_PER_STATE_PARTITION)
     for number, wave in enumerate(_in_waves(feed, F.col("feed_id"), waves)):
         wave.write.parquet(f"{inbox}/wave-{number}")
-        job.catch_up(read_feed(job.spark, inbox))
+        job.catch_up(read_feed(job.spark, inbox), state_partitions)
     return job.result()
 
 

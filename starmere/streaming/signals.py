@@ -148,7 +148,7 @@ class ReviewerSessions(StreamJob):
 class ProductScoreAlerts(StreamJob):
     """Alerts while a product's mean over a sliding window of days is `min_drop` or more below its stored mean.
 
-    Only the windows that a micro-batch touches are judged again, which also withdraws an alert that later
+    Only the windows that a micro-batch touches are checked again, which also withdraws an alert that later
     reviews undo. A review counts once, as first delivered in `feed_id` order.
     """
 

@@ -56,8 +56,8 @@ def test_landing_accounts_for_every_record_and_lands_nothing_twice(spark, lake,
 
 def test_the_raw_zone_changes_no_text(lake, tmp_path):
     # Made-up texts that CSV writers and readers tend to alter.
-    texts = [" pad ", '"', '""', 'a""b', '\\"', "end\\", "a\r\nb", "\r", "\n", "#", "\0x", "\ufeffx", "null", "Id", None]
-    rows = [dict.fromkeys(review(1), text) for text in texts]
+    texts = [" pad ", '"', '""', 'a""b', '\\"', "end\\", "a\r\nb", "\r", "\n", "#", "\0x", "\ufeffx", "null", "Id"]
+    rows = [dict.fromkeys(review(1), text) for text in [*texts, None]]
     landing.land_files(lake, write_files(tmp_path / "landing", {"a.csv": csv_file(*rows)}))
     assert_same_rows(landing.read_raw_zone(lake), [row.values() for row in rows])
 
@@ -137,7 +137,7 @@ def test_a_profile_of_any_csv_layout_is_written_as_json(spark, lake, tmp_path):
         ("score_count", "5"): "1",
         ("pii_candidate", "Phone"): "true",
     }
-    (report,) = Path(lake.report("profile")).glob("*.json")
+    (report,) = Path(lake.report("profile")).rglob("*.json")
     entry = json.loads(report.read_text().splitlines()[0])
     assert (entry["input_path"], entry["format"]) == (folder, "csv") and entry["profiled_at_utc"]
 

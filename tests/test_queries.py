@@ -18,15 +18,15 @@ import starmere.queries
 from starmere import settings
 from tests.compare import assert_matches_sql
 
-_LOWERED_LIMITS = {
-    settings.BROADCAST_BYTES: 200,
-    settings.HOT_KEY_ROWS: 5,
-    settings.TILE_ROWS: 4,
-    settings.WHOLE_FILE_BYTES: 1000,
-    settings.WHOLE_TEXT_BYTES: 1000,
-    settings.PASSAGE_LINES: 3,
+_ODD_SETTINGS = {
+    settings.BROADCAST_BYTES.key: 200,
+    settings.HOT_KEY_ROWS.key: 5,
+    settings.TILE_ROWS.key: 4,
+    settings.WHOLE_FILE_BYTES.key: 1000,
+    settings.WHOLE_TEXT_BYTES.key: 1000,
+    settings.PASSAGE_LINES.key: 3,
+    "spark.sql.session.timeZone": "America/St_Johns",
 }
-_TIME_ZONE = "spark.sql.session.timeZone"
 
 
 def _find_queries() -> dict[str, tuple[Callable, str | None]]:
@@ -58,10 +58,8 @@ def checks(request: pytest.FixtureRequest, spark: SparkSession) -> Iterator[dict
     selected = [item.callspec.params for item in request.session.items if item.module is request.module]
     with ExitStack() as stack:
         if request.param == "odd":
-            for limit, value in _LOWERED_LIMITS.items():
-                stack.enter_context(settings.default_setting(spark, limit.key, value))
-            stack.callback(spark.conf.set, _TIME_ZONE, spark.conf.get(_TIME_ZONE))
-            spark.conf.set(_TIME_ZONE, "America/St_Johns")
+            for key, value in _ODD_SETTINGS.items():
+                stack.enter_context(settings.overridden(spark, key, value))
         pool = ThreadPoolExecutor(6)
         stack.callback(pool.shutdown, cancel_futures=True)
         names = [params["name"] for params in selected if params["checks"] == request.param]

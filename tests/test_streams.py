@@ -3,6 +3,7 @@
 from datetime import timedelta
 
 import pytest
+from pyspark.sql import DataFrame
 
 from starmere.queries import streams
 from starmere.sources.snapshot import SAMPLE_SALT, Snapshot
@@ -28,23 +29,27 @@ JOBS = {
 }
 
 
+def catch_up(job: StreamJob, arriving: DataFrame | None = None) -> None:
+    inbox = f"{job.folder}/inbox"
+    if arriving is not None:
+        arriving.write.mode("append").parquet(inbox)
+    job.catch_up(read_feed(job.spark, inbox), state_partitions=2)
+
+
 def deliver(job: StreamJob, *deliveries: dict) -> None:
-    feed_table(job.spark, *deliveries).write.mode("append").parquet(f"{job.folder}/inbox")
-    job.catch_up(read_feed(job.spark, f"{job.folder}/inbox"))
+    catch_up(job, feed_table(job.spark, *deliveries))
 
 
 @pytest.mark.parametrize(("make_job", "statement"), JOBS.values(), ids=JOBS)
 def test_a_stop_between_writing_and_committing_an_epoch_repeats_nothing(spark, lake, odd_dir, make_job, statement):
-    snapshot, inbox = Snapshot(spark, odd_dir), f"{lake.root}/inbox"
+    snapshot = Snapshot(spark, odd_dir)
     job = make_job(lake, snapshot.processed)
-    snapshot.feed.where("feed_id < 500").write.parquet(f"{inbox}/first")
-    job.catch_up(read_feed(spark, inbox))
-    snapshot.feed.where("feed_id >= 500").write.parquet(f"{inbox}/second")
+    catch_up(job, snapshot.feed.where("feed_id < 500"))
     with stopped_at(job, "apply", after=True):
-        job.catch_up(read_feed(spark, inbox))
+        catch_up(job, snapshot.feed.where("feed_id >= 500"))
 
     restarted = make_job(lake, snapshot.processed)
-    restarted.catch_up(read_feed(spark, inbox))
+    catch_up(restarted)
     assert not restarted.result().isEmpty()
     assert_matches_sql(restarted.result(), statement, odd_dir)
 
