@@ -5,7 +5,7 @@ from pyspark.sql import functions as F
 
 from starmere.functions.hashing import text_digest
 from starmere.functions.numbers import cell_type_index, cell_type_name, is_integer_text, strict_integer
-from starmere.operators.skew import find_hot_keys
+from starmere.operators.skew import salted_join
 from starmere.schema import REVIEWS, Layout
 from starmere.sources.csv_records import HEADER_OK, explode_records, header_is_mappable, header_verdict
 from starmere.storage.scratch import Scratch
@@ -91,9 +91,5 @@ def resent_files(archive: DataFrame) -> DataFrame:
         )
     )
     firsts = files.groupBy("digest").agg(F.min(F.struct("modified_at", "file_path"))["file_path"].alias("first_path"))
-    return (
-        find_hot_keys(files, ["digest"], counted["rows"])
-        .join(files, firsts)
-        .where(F.col("file_path") != F.col("first_path"))
-        .drop("digest")
-    )
+    compared = salted_join(files, firsts, ["digest"], row_count=counted["rows"])
+    return compared.where(F.col("file_path") != F.col("first_path")).drop("digest")

@@ -8,7 +8,7 @@ from starmere.functions.hashing import text_digest
 from starmere.functions.reviews import has_text
 from starmere.operators.components import connected_components
 from starmere.operators.overlap import overlapping_pairs
-from starmere.operators.skew import find_hot_keys
+from starmere.operators.skew import find_hot_keys, salted_join
 from starmere.storage.scratch import Scratch
 
 
@@ -51,8 +51,7 @@ def reviewer_rings(reviews: DataFrame, min_products: int = 3) -> DataFrame:
         .agg(F.count("*").alias("link_count"))
     )
     return (
-        find_hot_keys(members, ["ring_id"], 2 * counted["rows"])
-        .join(members, sizes)
+        salted_join(members, sizes, ["ring_id"], row_count=2 * counted["rows"])
         .join(link_counts, "user_id")
         .select("user_id", "ring_id", "ring_size", "link_count")
     )
@@ -87,7 +86,7 @@ def variant_groups(reviews: DataFrame) -> DataFrame:
         .agg(F.min("product_id").alias("anchor"), F.count("*").alias("copies"))
         .where(F.col("copies") > 1)
     )
-    links = find_hot_keys(postings, ["posting"], counted["rows"]).join(postings, anchors)
+    links = salted_join(postings, anchors, ["posting"], row_count=counted["rows"])
     linked = connected_components(links, "product_id", "anchor").toDF("product_id", "group_id")
 
     members, counted = scratch.keep_measured(
@@ -98,11 +97,8 @@ def variant_groups(reviews: DataFrame) -> DataFrame:
         .withColumn("group_id", F.coalesce("group_id", "product_id"))
     )
     groups = members.groupBy("group_id").agg(F.count("*").alias("group_size"), F.sum("count").alias("group_reviews"))
-    return (
-        find_hot_keys(members, ["group_id"], counted["rows"])
-        .join(members, groups)
-        .select("product_id", "group_id", "group_size", "group_reviews")
-    )
+    sized = salted_join(members, groups, ["group_id"], row_count=counted["rows"])
+    return sized.select("product_id", "group_id", "group_size", "group_reviews")
 
 
 def _comparable(reviews: DataFrame) -> DataFrame:

@@ -14,7 +14,7 @@ _WINDOWS_PER_STRETCH = 24
 
 
 def most_prolific(reviews: DataFrame, count: int = 10) -> DataFrame:
-    """The leaders of the reviewer cohort, ranked from 1."""
+    """The leaders of the reviewer cohort, ranked from 1. Each task offers only its own `count` best."""
     leaders = reviewer_cohort(reviews).orderBy(F.desc("review_count"), "user_id").limit(count)
     in_order = F.sort_array(F.collect_list(F.struct(-F.col("review_count"), *leaders.columns)))
     return (

@@ -67,6 +67,11 @@ def _process(lake: Lake, options: Namespace) -> None:
     processing.process_csv_files(lake, options.folder, SALT.get(lake.spark), rules, _gate(options))
 
 
+def _release(lake: Lake, options: Namespace) -> None:
+    """Load the quarantined reviews that only the strict rules had kept out."""
+    processing.release_quarantine(lake, SALT.get(lake.spark))
+
+
 def _curate(lake: Lake, options: Namespace) -> None:
     """Rebuild the curated tables from the processed zone."""
     curation.curate(lake)
@@ -164,6 +169,7 @@ def _parser() -> argparse.ArgumentParser:
     command("run", _run, "folder")
     command("land", _land, "folder")
     command("process", _process, "folder").add_argument("--strict", action="store_true", help="use the strict rules")
+    command("release", _release)
     command("curate", _curate)
     command("sql", _sql, "statement")
     command("export", _export, "folder")

@@ -6,6 +6,8 @@ share of accounts that go as far as it does. Bots that are alike do not hide eac
 a cluster of their own, and every score can be traced to its signals.
 """
 
+from itertools import accumulate
+
 from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
@@ -13,7 +15,7 @@ from starmere.analytics.curated import score_totals
 from starmere.functions.columns import filled
 from starmere.functions.hashing import text_digest
 from starmere.functions.reviews import has_star_score, has_text
-from starmere.operators.skew import find_hot_keys, lookup_join
+from starmere.operators.skew import salted_join
 from starmere.storage.scratch import Scratch
 
 # On each of these, a higher value is more suspicious.
@@ -51,10 +53,11 @@ def score_accounts(reviews: DataFrame, min_reviews: int = 3) -> DataFrame:
     scored = accounts.withColumns(
         {"anomaly_score": sum(surprise.values()), "main_signal": F.when(largest["bits"] > 0, largest["name"])}
     )
-    return lookup_join(scored, _ranks(scored), ["anomaly_score"]).select(*scored.columns, "anomaly_rank")
+    return scored.withColumn("anomaly_rank", _rank(scored))
 
 
 def _surprise(signal: Column, thresholds: list[float]) -> Column:
+    """Half a bit for each of the learned quantiles that the signal exceeds."""
     return _STEP_BITS * F.size(F.filter(F.lit(thresholds), lambda threshold: signal > threshold))
 
 
@@ -90,16 +93,15 @@ def _scoring(reviews: DataFrame) -> DataFrame:
         F.greatest(count - F.coalesce(usual_crowd, F.lit(1)), F.lit(0)).alias("excess"),
     )
     return (
-        find_hot_keys(rated, event)
-        .join(rated, events)
+        salted_join(rated, events, event)
         .groupBy("user_id")
         .agg((F.abs(F.avg("lean")) * F.sqrt(F.count("lean"))).alias("disagreement"), F.avg("excess").alias("lockstep"))
     )
 
 
-def _ranks(scored: DataFrame) -> DataFrame:
-    """The rank of each score. Scores are multiples of half a bit, so there are fewer than two hundred."""
-    levels = scored.groupBy("anomaly_score").count().agg(F.collect_list(F.struct("*")).alias("levels"))
-    higher = F.filter("levels", lambda level: level["anomaly_score"] > F.col("anomaly_score"))
-    rank = F.aggregate(higher, F.lit(1).cast("bigint"), lambda total, level: total + level["count"])
-    return levels.select("levels", F.inline("levels")).select("anomaly_score", rank.alias("anomaly_rank"))
+def _rank(scored: DataFrame) -> Column:
+    """Rank without sorting the accounts. Scores are multiples of half a bit, so fewer than two hundred occur."""
+    levels = sorted(scored.groupBy("anomaly_score").count().collect(), reverse=True)
+    ranks = accumulate((accounts for _, accounts in levels), initial=1)
+    position = F.array_position(F.lit([score for score, _ in levels]).cast("array<double>"), F.col("anomaly_score"))
+    return F.element_at(F.lit(list(ranks)), position.cast("int")).cast("bigint")

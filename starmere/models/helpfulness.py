@@ -7,7 +7,7 @@ from pyspark.sql import functions as F
 
 from starmere.functions.reviews import HIGHEST_SCORE, LOWEST_SCORE, has_star_score, has_usable_ratio
 from starmere.models.common import clamp, is_holdout
-from starmere.operators.skew import find_hot_keys
+from starmere.operators.skew import salted_join
 from starmere.storage.scratch import Scratch
 
 _FEWEST_TRAINING_ROWS = 30
@@ -42,11 +42,8 @@ def predict_ratios(reviews: DataFrame, damping: float = 8) -> DataFrame:
     offset = F.sum(F.col("observed_ratio") - from_content) / (F.count("*") + damping)
     reviewers = examples.where(in_training).groupBy("user_id").agg(offset.alias("offset"))
     predicted = clamp(from_content + F.zeroifnull("offset"), 0, 1).alias("predicted_ratio")
-    return (
-        find_hot_keys(examples, ["user_id"], counted["rows"])
-        .join(examples, reviewers, "left")
-        .select("id", "observed_ratio", "is_holdout", predicted)
-    )
+    with_offsets = salted_join(examples, reviewers, ["user_id"], "left", row_count=counted["rows"])
+    return with_offsets.select("id", "observed_ratio", "is_holdout", predicted)
 
 
 def _content_features() -> dict[str, Column]:

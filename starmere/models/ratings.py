@@ -7,7 +7,7 @@ from starmere.functions.columns import filled
 from starmere.functions.hashing import text_digest
 from starmere.functions.reviews import HIGHEST_SCORE, LOWEST_SCORE, NEUTRAL_SCORE, has_star_score
 from starmere.models.common import clamp, is_holdout
-from starmere.operators.skew import find_hot_keys
+from starmere.operators.skew import find_hot_keys, salted_join
 from starmere.storage.scratch import Scratch
 
 USER, PRODUCT = "user_id", "product_id"
@@ -107,7 +107,7 @@ def predict_scores(reviews: DataFrame, iterations: int = 3, damping: float = 3)
     matrix = RatingMatrix(reviews.where(~is_holdout()))
     products, reviewers = fit_offsets(matrix, iterations, damping)
     ratings = star_ratings(reviews)
-    with_product = find_hot_keys(ratings, [PRODUCT]).join(ratings, products.select(PRODUCT, "product_offset"), "left")
+    with_product = salted_join(ratings, products.select(PRODUCT, "product_offset"), [PRODUCT], "left")
     with_both = find_hot_keys(ratings, [USER]).join(with_product, reviewers, "left")
     expected = F.zeroifnull("product_offset") + F.zeroifnull("reviewer_offset") + matrix.mean
     return with_both.select(

@@ -59,17 +59,17 @@ def _complaint_words(reviews: DataFrame, negative_reviews: int, other_reviews: i
     Without this, the topics would describe what is being sold rather than what is wrong with it.
     """
     negative = in_band(NEGATIVE)
-    stop_words = F.split(F.lit(" ".join(StopWordsRemover.loadDefaultStopWords("english"))), " ")
-    words = (
-        reviews.select("sentiment_band", F.explode_outer(F.array_distinct("words")).alias("word"))
+    stop_words = set(StopWordsRemover.loadDefaultStopWords("english"))
+    commonest = (
+        reviews.select("sentiment_band", F.explode(F.array_distinct("words")).alias("word"))
         .groupBy("word")
         .agg(F.count_if(negative).alias("negative"), F.count_if(~negative).alias("others"))
         .where(F.col("negative") >= _FEWEST_REVIEWS)
         .where(F.col("negative") * float(other_reviews) >= F.col("others") * (_LEAST_LIFT * negative_reviews))
-        .withColumn("is_stop_word", F.array_contains(stop_words, F.col("word")))
+        .orderBy(F.desc("negative"), "word")
+        .take(size + len(stop_words))
     )
-    commonest = words.orderBy(F.asc_nulls_last("is_stop_word"), F.desc("negative"), "word").limit(size)
-    return [row["word"] for row in commonest.where(~F.col("is_stop_word")).collect()]
+    return [row["word"] for row in commonest if row["word"] not in stop_words][:size]
 
 
 def _assign_topics(negative: DataFrame, vocabulary: list[str], topics: int, terms: int) -> tuple[DataFrame, list[str]]:

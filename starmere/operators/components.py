@@ -7,7 +7,7 @@ chains, the number of links never grows, and no step gathers the neighbours of a
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from starmere.operators.skew import find_hot_keys
+from starmere.operators.skew import find_hot_keys, salted_join
 from starmere.storage.scratch import Scratch
 
 
@@ -36,10 +36,8 @@ def connected_components(edges: DataFrame, one_end: str, other_end: str) -> Data
 def _contract(links: DataFrame, row_count: int) -> DataFrame:
     """Point each link at its parent's least parent, then tie a node and all its parents to the least one."""
     grandparents = links.groupBy("child").agg(F.min("parent")).toDF("parent", "grandparent")
-    lifted = (
-        find_hot_keys(links, ["parent"], row_count)
-        .join(links, grandparents, "left")
-        .select("child", F.coalesce("grandparent", "parent").alias("parent"))
+    lifted = salted_join(links, grandparents, ["parent"], "left", row_count=row_count).select(
+        "child", F.coalesce("grandparent", "parent").alias("parent")
     )
     least_parents = lifted.groupBy("child").agg(F.min("parent").alias("least"))
     moved = F.when(F.col("parent") == F.col("least"), F.col("child")).otherwise(F.col("parent"))

@@ -32,8 +32,7 @@ def overlapping_pairs(
     events = rows.where(filled(owner, item, *occasion)).select(
         F.col(owner).alias("owner"), F.col(item).alias("item"), *occasion
     )
-    events, counted = scratch.keep_measured(events.distinct())
-    ranked = scratch.keep(_rank_items(events, occasion, counted["rows"], scratch))
+    ranked, counted = scratch.keep_measured(_rank_items(scratch.keep(events.distinct()), occasion, scratch))
     light = scratch.keep(_set_heaviest_aside(ranked, min_shared, counted["rows"]))
     candidates, counted = scratch.keep_measured(_candidates(light, occasion, min_shared, scratch))
 
@@ -50,20 +49,21 @@ def overlapping_pairs(
     )
 
 
-def _rank_items(events: DataFrame, occasion: Sequence[str], row_count: int, scratch: Scratch) -> DataFrame:
+def _rank_items(events: DataFrame, occasion: Sequence[str], scratch: Scratch) -> DataFrame:
     """Drop the events that nobody shares, and replace each item by a `rank` that grows with its weight."""
     event = ["item", *occasion]
     crowds = events.groupBy(*event).count().where(F.col("count") > 1)
-    ranks = scratch.keep(
+    ranks, largest = scratch.keep_measured(
         crowds.groupBy("item")
-        .agg(F.sum(F.pow("count", 2)).alias("weight"))
+        .agg(F.sum(F.pow("count", 2)).alias("weight"), F.sum("count").alias("events"))
         .orderBy("weight", "item")
-        .select("item", F.monotonically_increasing_id().alias("rank"))
+        .select("item", "events", F.monotonically_increasing_id().alias("rank")),
+        events=F.zeroifnull(F.max("events")),
     )
-    hot_items = find_hot_keys(events, ["item"], row_count)
+    hot_items = find_hot_keys(events, ["item"], largest["events"])
     if occasion:
-        events = find_hot_keys(events, event, row_count).join(events, crowds, "left_semi")
-    return hot_items.join(events, ranks).drop("item")
+        events = salted_join(events, crowds, event, "left_semi", row_count=largest["events"])
+    return hot_items.join(events, ranks.drop("events")).drop("item")
 
 
 def _set_heaviest_aside(ranked: DataFrame, min_shared: int, row_count: int) -> DataFrame:
@@ -75,7 +75,7 @@ def _set_heaviest_aside(ranked: DataFrame, min_shared: int, row_count: int) -> D
         .agg(F.sort_array(F.collect_list("rank")).alias("top"))
         .where(F.size("top") == min_shared)
     )
-    with_tops = find_hot_keys(ranked, ["owner"], row_count).join(ranked, tops)
+    with_tops = salted_join(ranked, tops, ["owner"], row_count=row_count)
     return with_tops.where(F.col("rank") <= F.get("top", 0))
 
 
@@ -130,9 +130,9 @@ def _look_up(candidates: DataFrame, ranked: DataFrame, occasion: Sequence[str],
     probes = candidates.select("owner_a", "owner_b", "holder", "other", F.explode("unchecked").alias("rank"))
     if not occasion:
         probes = probes.withColumnRenamed("other", "owner")
-        return find_hot_keys(probes, ["owner", "rank"], row_count).join(probes, ranked, "left_semi")
+        return salted_join(probes, ranked, ["owner", "rank"], "left_semi", row_count=row_count)
     probes = probes.withColumnRenamed("holder", "owner")
-    held = find_hot_keys(probes, ["owner", "rank"], row_count).join(probes, ranked)
+    held = salted_join(probes, ranked, ["owner", "rank"], row_count=row_count)
     asked = held.drop("owner").withColumnRenamed("other", "owner")
     return salted_join(asked, ranked, ["owner", "rank", *occasion], "left_semi")
 

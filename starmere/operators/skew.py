@@ -61,7 +61,7 @@ class HotKeys:
 def find_hot_keys(rows: DataFrame, columns: Sequence[str], row_count: int | None = None) -> HotKeys:
     """Find the keys with more rows than half a shuffle partition should get. Only sketches are shuffled.
 
-    A caller that knows the `row_count`, or a bound on it, saves the pass when the table is small.
+    A `row_count` that no key exceeds, such as that of the whole table, saves the pass if it is small.
     """
     spark = rows.sparkSession
     least, shares = settings.HOT_KEY_ROWS.get(spark), 2 * settings.shuffle_partitions(spark)
@@ -82,9 +82,11 @@ def find_hot_keys(rows: DataFrame, columns: Sequence[str], row_count: int | None
     return HotKeys(tuple(columns), tuple(hot), math.ceil(max(hot.values(), default=1) / limit))
 
 
-def salted_join(rows: DataFrame, lookup: DataFrame, on: Sequence[str], how: JoinType = "inner") -> DataFrame:
+def salted_join(
+    rows: DataFrame, lookup: DataFrame, on: Sequence[str], how: JoinType = "inner", *, row_count: int | None = None
+) -> DataFrame:
     """Join to a lookup that grows with the data, splitting the hot keys of `rows`."""
-    return find_hot_keys(rows, on).join(rows, lookup, how)
+    return find_hot_keys(rows, on, row_count).join(rows, lookup, how)
 
 
 class Lookup:

@@ -6,15 +6,15 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from starmere.lake import Lake
-from starmere.operators.dedup import latest_reviews
+from starmere.operators.dedup import latest_reviews, not_yet_stored
 from starmere.operators.features import to_processed_form
-from starmere.operators.quality import DEFAULT_GATE, REQUIRED_RULES, RowLossGate, Rule
+from starmere.operators.quality import DEFAULT_GATE, REQUIRED_RULES, RowLossGate, Rule, is_valid
 from starmere.schema import REVIEWS, Layout, require_schema
 from starmere.sources.csv_passages import read_passages
 from starmere.sources.csv_records import accepted_records, refused_files, typed_records
 from starmere.storage.quarantine import validate
 from starmere.storage.scratch import Scratch
-from starmere.storage.tables import write_table
+from starmere.storage.tables import read_table, write_table
 
 STAGE = "processing"
 
@@ -71,6 +71,21 @@ def load_csv_files(lake: Lake, folder: str, scratch: Scratch, layout: Layout = R
     return accepted_records(typed)
 
 
+def release_quarantine(lake: Lake, salt: str, rules: Sequence[Rule] = REQUIRED_RULES) -> DataFrame:
+    """After the rules were relaxed, load the quarantined reviews that pass them now, and return those rows.
+
+    A review that the zone holds is never replaced, so a second run adds nothing. The quarantine stays as
+    the record of what its load rejected.
+    """
+    zone = lake.processed
+    zone.recover()
+    passing = read_table(lake.spark, lake.quarantine("reviews"), REVIEWS.schema).where(is_valid(rules))
+    new = not_yet_stored(latest_reviews(passing), zone.read())
+    released = Scratch(lake.spark).keep(to_processed_form(new, salt))
+    lake.audit.record("release", {"released": zone.append(released)})
+    return released
+
+
 def deduplicate(lake: Lake, valid: DataFrame) -> DataFrame:
     """Deduplication as a step of its own: each kept review with its `copies_removed`, and the counts audited."""
     kept = latest_reviews(valid, count_as="copies_removed").withColumn("copies_removed", F.col("copies_removed") - 1)

@@ -66,6 +66,19 @@ QUARANTINE_BY_RULES_SQL = f"""
     WHERE failed_rules <> ''"""
 
 
+def release_quarantined_reviews(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Load the raw export by the strict rules and without a gate, then add the reviews that only those kept out."""
+    snapshot, lake = Snapshot(spark, data_dir), empty_lake(spark)
+    processing.process_reviews(lake, snapshot.raw, snapshot.salt, quality.STRICT_RULES, quality.RowLossGate(0))
+    return processing.release_quarantine(lake, snapshot.salt)
+
+
+RELEASE_QUARANTINED_REVIEWS_SQL = f"""
+    WITH rejected AS (SELECT {sql.RAW_COLUMNS} FROM ({QUARANTINE_BY_RULES_SQL})),
+    missing AS (FROM rejected ANTI JOIN (FROM reviews_raw EXCEPT FROM rejected) USING (id))
+    SELECT * FROM {sql.processed_form(sql.one_valid_row_per_id("missing", sql.LATEST_FIRST))}"""
+
+
 def dedup_reviews(spark: SparkSession, data_dir: str) -> DataFrame:
     """One valid raw row per id, the same on every run, with the number of copies removed."""
     return processing.deduplicate(empty_lake(spark), Snapshot(spark, data_dir).raw.where(quality.is_valid()))

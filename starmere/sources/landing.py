@@ -19,7 +19,6 @@ from pyspark import cloudpickle
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from starmere.settings import shuffle_partitions
 from starmere.storage.files import qualified
 
 # Tasks carry these few functions with them, so executors do not need the package installed.
@@ -36,7 +35,7 @@ def list_files(spark: SparkSession, folder: str) -> DataFrame:
 
     One task descends until it has found enough subfolders to share out, and all tasks walk those.
     """
-    location, tasks = qualified(spark, folder), shuffle_partitions(spark)
+    location, tasks = qualified(spark, folder), spark.sparkContext.defaultParallelism
 
     def walk_top(_: Batches) -> Batches:
         return _walk(location, [""], until_queued=4 * tasks)

@@ -9,7 +9,7 @@ from starmere.operators.features import to_processed_form
 from starmere.operators.quality import DEFAULT_GATE, RowLossGate, is_valid, rejected_rows
 from starmere.operators.ranking import top_per_group
 from starmere.schema import REVIEWS
-from starmere.settings import overridden, shuffle_partitions
+from starmere.settings import overridden
 from starmere.sources.csv_passages import passages_of_scan, scan_text
 from starmere.sources.csv_records import HEADER_OK, accepted_records, typed_records
 from starmere.sources.landing import list_files, read_overlooked, with_logged_arrivals
@@ -55,7 +55,7 @@ class LandingStream(StreamJob):
         return scan_text(self.spark, self.landing_folder, streaming=True)
 
     def catch_up(self, source: DataFrame, state_partitions: int | None = None) -> None:
-        with overridden(self.spark, _LISTING_TASKS, shuffle_partitions(self.spark)):
+        with overridden(self.spark, _LISTING_TASKS, self.spark.sparkContext.defaultParallelism):
             super().catch_up(source, state_partitions)
 
     def plan(self, source: DataFrame) -> DataFrame:

@@ -7,7 +7,7 @@ from pathlib import Path
 import pytest
 
 from starmere.analytics.curated import REVIEWER_COHORT, YEARLY_TRENDS
-from starmere.operators.quality import TooManyRowsLost
+from starmere.operators.quality import STRICT_RULES, TooManyRowsLost
 from starmere.plans import curation, landing, processing, serving
 from starmere.plans.full_run import run_lake
 from starmere.plans.profiling import profile_dataset
@@ -81,6 +81,13 @@ def test_the_gate_halts_after_the_quarantine_and_before_publishing(spark, lake):
     assert spark.read.parquet(lake.quarantine("reviews")).count() == 2
 
 
+def test_released_reviews_are_added_once_and_replace_nothing(spark, lake):
+    raw = raw_table(spark, review(1), review(2), review(3), review(1, score=9), review(4, score=9), review(None))
+    processing.process_reviews(lake, raw, SALT, STRICT_RULES)
+    assert [processing.release_quarantine(lake, SALT).count() for _ in range(2)] == [1, 0]
+    assert_same_rows(lake.processed.read().select("id", "score"), [(1, 5), (2, 5), (3, 5), (4, 9)])
+
+
 def test_a_stopped_run_continues_without_redoing_finished_stages(spark, lake, tmp_path):
     lake = replace(lake, database="restarted")
     folder = write_files(tmp_path / "landing", {"a.csv": csv_file(review(1), review(2, score=2, user_id=None))})
