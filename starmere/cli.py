@@ -28,12 +28,12 @@ log = logging.getLogger(__name__)
 _FEED_STREAMS: dict[str, Callable[[Lake], StreamJob]] = {
     CurrentReviews.name: lambda lake: CurrentReviews(lake, SALT.get(lake.spark)),
     QualityMonitor.name: QualityMonitor,
-    YearlyTrends.name: lambda lake: YearlyTrends(lake, lake.processed.read()),
-    HelpfulnessByBand.name: lambda lake: HelpfulnessByBand(lake, lake.processed.read()),
+    YearlyTrends.name: lambda lake: YearlyTrends(lake, _stored(lake)),
+    HelpfulnessByBand.name: lambda lake: HelpfulnessByBand(lake, _stored(lake)),
     DailySentiment.name: DailySentiment,
-    CohortEntries.name: lambda lake: CohortEntries(lake, lake.processed.read(), SALT.get(lake.spark)),
+    CohortEntries.name: lambda lake: CohortEntries(lake, _stored(lake), SALT.get(lake.spark)),
     ReviewerSessions.name: lambda lake: ReviewerSessions(lake, SALT.get(lake.spark)),
-    ProductScoreAlerts.name: lambda lake: ProductScoreAlerts(lake, lake.processed.read()),
+    ProductScoreAlerts.name: lambda lake: ProductScoreAlerts(lake, _stored(lake)),
 }
 
 
@@ -118,7 +118,7 @@ def _erase(lake: Lake, options: Namespace) -> None:
 def _rotate(lake: Lake, options: Namespace) -> None:
     """Write the processed zone to another lake under the next salt, given a Parquet table of accounts."""
     target, accounts = Lake(lake.spark, options.new_lake).processed, _parquet(lake, options.accounts)
-    maintenance.rotate_salt(lake.processed.read(), accounts, target, SALT.get(lake.spark), NEXT_SALT.get(lake.spark))
+    maintenance.rotate_salt(_stored(lake), accounts, target, SALT.get(lake.spark), NEXT_SALT.get(lake.spark))
 
 
 def _compact(lake: Lake, options: Namespace) -> None:
@@ -128,7 +128,7 @@ def _compact(lake: Lake, options: Namespace) -> None:
 
 def _check(lake: Lake, options: Namespace) -> None:
     """Print how many stored reviews break each promise of the processed zone."""
-    zone_violations(lake.processed.read()).show(options.rows, truncate=False)
+    zone_violations(_stored(lake)).show(options.rows, truncate=False)
 
 
 def _watch(lake: Lake, options: Namespace) -> None:
@@ -146,6 +146,10 @@ def _gate(options: Namespace) -> RowLossGate:
     return RowLossGate(options.min_valid_share)
 
 
+def _stored(lake: Lake) -> DataFrame:
+    return lake.processed.existing().read()
+
+
 def _parquet(lake: Lake, path: str) -> DataFrame:
     return lake.spark.read.parquet(path)
 

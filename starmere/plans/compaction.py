@@ -40,7 +40,7 @@ def compact(lake: Lake, target_file_bytes: int = TARGET_FILE_BYTES) -> DataFrame
 
     Returns the `year_statistics` afterwards, with the number of `files_before` and `files_after`.
     """
-    zone = lake.processed
+    zone = lake.processed.existing()
     years = year_statistics(zone).select(YEAR, "review_count", "files", "bytes").collect()
     needed = {year[YEAR]: math.ceil(year["bytes"] / target_file_bytes) for year in years}
     fragmented = [year for year in years if year["files"] > needed[year[YEAR]]]

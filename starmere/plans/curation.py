@@ -30,7 +30,7 @@ def curate(
     lake: Lake, reviews: DataFrame | None = None, tables: Sequence[CuratedTable] = CURATED_TABLES
 ) -> None:
     """Replace the curated tables, building them from `reviews` or else from the lake's processed zone."""
-    reviews = lake.processed.read() if reviews is None else reviews
+    reviews = lake.processed.existing().read() if reviews is None else reviews
     writes = [partial(publish, lake, table, table.build(reviews)) for table in tables]
     counts = concurrently(lake.spark, reviews.count, *writes)
     lake.audit.record(STAGE, dict(zip([INPUT, *(table.name for table in tables)], counts, strict=True)))

@@ -16,7 +16,7 @@ from pyspark.sql import functions as F
 from starmere import settings
 from starmere.functions.csv_text import ends_inside_quotes, header_names, split_records, without_byte_order_mark
 from starmere.operators.skew import lookup_join
-from starmere.sources.landing import list_files, read_overlooked
+from starmere.sources.landing import list_files, read_overlooked, spark_can_open
 from starmere.storage.files import qualified
 from starmere.storage.scratch import Scratch
 
@@ -51,12 +51,12 @@ def passages_of_archive(archive: DataFrame) -> DataFrame:
 def scan_text(spark: SparkSession, folder: str, *, streaming: bool = False) -> DataFrame:
     """The `text` under a folder: small files whole, and large ones line by line with their `split_start`."""
     limit = settings.WHOLE_FILE_BYTES.get(spark)
-    size = F.col("_metadata.file_size")
+    size, can_be_opened = F.col("_metadata.file_size"), spark_can_open(F.col("_metadata.file_name"))
     path = _relative_path(qualified(spark, folder)).alias("file_path")
 
     def scan(chosen: Column, split_start: Column, **options: object) -> DataFrame:
         reader = spark.readStream if streaming else spark.read
-        rows = reader.text(folder, recursiveFileLookup=True, **options).where(chosen)
+        rows = reader.text(folder, recursiveFileLookup=True, **options).where(chosen & can_be_opened)
         return rows.select(path, split_start.cast("bigint").alias("split_start"), F.col("value").alias("text"))
 
     whole_files = scan(size <= limit, F.lit(None), wholetext=True)

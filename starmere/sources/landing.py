@@ -1,8 +1,8 @@
 """The files of a landing folder, handled on the executors.
 
-Spark's file sources skip empty files and names that start with '_' or '.', and cannot write a file
-under a given name. These functions fill those gaps through Arrow's file systems (local or mounted
-folders, HDFS and the common object stores).
+Spark's file sources skip empty files and names that start with '_' or '.', fail on names with a colon, and
+cannot write a file under a given name. These functions fill those gaps through Arrow's file systems (local
+or mounted folders, HDFS and the common object stores).
 """
 
 import os
@@ -16,7 +16,7 @@ from urllib.parse import quote
 import pyarrow as pa
 from pyarrow import fs
 from pyspark import cloudpickle
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from starmere.storage.files import qualified
@@ -27,7 +27,8 @@ cloudpickle.register_pickle_by_value(sys.modules[__name__])
 Batches = Iterator[pa.RecordBatch]
 
 _ENTRY_COLUMNS = "file_path string, is_folder boolean, size_bytes bigint, modified_at timestamp_ntz"
-_HIDDEN_DELIVERY = r"(?s)(\A|/)[_.].*\.(csv|txt)\z"
+_HIDDEN = r"(\A|/)[_.]"
+_DELIVERY = r"\.(csv|txt)\z"
 
 
 def list_files(spark: SparkSession, folder: str) -> DataFrame:
@@ -78,11 +79,16 @@ def manifest(spark: SparkSession, folder: str, arrival_log: DataFrame | None = N
     )
 
 
+def spark_can_open(file_name: Column) -> Column:
+    """Hadoop takes what stands before a colon in a file name for a URL scheme."""
+    return ~file_name.contains(":")
+
+
 def read_overlooked(listing: DataFrame, folder: str) -> DataFrame:
-    """The `file_path` and `text` of the listed deliveries that Spark's own readers would skip.
+    """The `file_path` and `text` of the listed deliveries that Spark's own readers do not read.
 
-    These are the empty files, and the .csv and .txt files whose path has a part starting with '_' or '.'.
-    Other files with such paths are markers, checksums or unfinished uploads.
+    Of the files whose path has a part starting with '_' or '.', only .csv and .txt files are deliveries.
+    The others are markers, checksums or unfinished uploads.
     """
     location = qualified(listing.sparkSession, folder)
 
@@ -95,8 +101,8 @@ def read_overlooked(listing: DataFrame, folder: str) -> DataFrame:
                 yield pa.record_batch({"file_path": [path], "text": [text]})
 
     path = F.col("file_path")
-    empty = (F.col("size_bytes") == 0) & ~path.rlike(r"(\A|/)[_.]")
-    overlooked = listing.where(empty | path.rlike(_HIDDEN_DELIVERY)).select(path)
+    is_left_out = (F.col("size_bytes") == 0) | ~spark_can_open(F.substring_index(path, "/", -1))
+    overlooked = listing.where(F.when(path.rlike(_HIDDEN), path.rlike(_DELIVERY)).otherwise(is_left_out)).select(path)
     return overlooked.mapInArrow(read, "file_path string, text string")
 
 

@@ -36,7 +36,7 @@ def export_csv(rows: DataFrame, target: str, order: Sequence[Column | str]) -> N
     lines = rows.coalesce(1).sortWithinPartitions(*order).select(*cells).toDF(*titles)
     with Scratch(rows.sparkSession) as scratch:
         folder = scratch.new_path()
-        lines.write.csv(folder, **VERBATIM_CSV)
+        lines.write.csv(folder, emptyValue="", **VERBATIM_CSV)
         copy_single_part(rows.sparkSession, folder, target)
 
 

@@ -3,6 +3,7 @@
 from collections.abc import Sequence
 from dataclasses import dataclass
 
+from py4j.protocol import Py4JJavaError
 from pyspark.sql import DataFrame, Observation
 from pyspark.sql import functions as F
 
@@ -34,8 +35,11 @@ def validate(rows: DataFrame, path: str, rules: Sequence[Rule] = REQUIRED_RULES)
     counts = F.count("*").alias("rows"), nulls_per_column(rows.columns).alias("nulls")
     rejected = rejected_rows(rows.observe(observation, *counts), rules)
     quarantined_rows = write_table(rejected, path, partition_by=["rule"])["rows"]
-    # If the schema alone shows that no row can break a rule, Spark skips the pass and observes nothing.
-    counted = observation.get if quarantined_rows else rows.agg(*counts).first()
+    try:
+        counted = observation.get
+    except Py4JJavaError:
+        # If the schema alone shows that no row can break a rule, Spark skips the pass and observes nothing.
+        counted = rows.agg(*counts).first()
     return Validation(
         valid=rows.where(is_valid(rules)),
         quarantined=read_table(rows.sparkSession, path, rejected.schema),

@@ -49,6 +49,12 @@ class ProcessedZone:
     spark: SparkSession
     path: str
 
+    def existing(self) -> "ProcessedZone":
+        """This zone, if it was ever written. A mistyped path must not pass for a zone without reviews."""
+        if not files.exists(self.spark, self.path):
+            raise FileNotFoundError(f"There is no processed zone at {self.path}")
+        return self
+
     def years(self) -> set[Year]:
         """The years that have a folder."""
         values = files.partition_values(self.spark, self.path, YEAR)

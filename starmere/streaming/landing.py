@@ -51,7 +51,10 @@ class LandingStream(StreamJob):
         )
 
     def source(self) -> DataFrame:
-        """The stream of the landing folder. A trigger takes all new files, so it never splits equal times."""
+        """The stream of the landing folder. A trigger takes all new files, so it never splits equal times.
+
+        A file whose path Spark treats as hidden starts no trigger. It is loaded with the next file that does.
+        """
         return scan_text(self.spark, self.landing_folder, streaming=True)
 
     def catch_up(self, source: DataFrame, state_partitions: int | None = None) -> None:

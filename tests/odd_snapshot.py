@@ -29,6 +29,7 @@ _BAD_NUMBERS = ["4.7", "five", " 5", "+4", "05", "1e3", "-", "3000000000", "9999
 def write(folder: Path, *, with_rows: bool = True) -> str:
     random = Random(1)
     stored = [_review(random) | {"id": number, "score": _score(random)} for number in range(-5, 700)]
+    stored[::50] = [row | {"user_id": "grump", "score": 1} for row in stored[::50]]
     tables = {
         "reviews_raw": arrow_table([_review(random) for _ in range(400)] * 2 + [{}], REVIEWS.schema),
         "reviews_processed": arrow_table([processed_form(row, SAMPLE_SALT) for row in stored], PROCESSED_SCHEMA),
@@ -101,7 +102,7 @@ def _landing_files(random: Random) -> list[dict]:
         "bulk.csv": text(count=150),
         "a b/day=1/first.csv": twice,
         "a b/day=2/again+100%.txt": twice,
-        "windows.csv": "\ufeff" + text(line_end="\r\n") + "\r\n",
+        "windows [12:30].csv": "\ufeff" + text(line_end="\r\n") + "\r\n",
         "gaps.csv": "\n\n" + text(line_end="\n\n"),
         "quoted.csv": text(csv_line(REVIEWS.header, quote_all=True), quote_all=True),
         "small.csv": text(count=1),

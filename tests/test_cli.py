@@ -29,6 +29,12 @@ def test_a_halted_load_exits_with_an_error(run, tmp_path):
     assert run("process", folder, "--strict") == 1
 
 
+@pytest.mark.parametrize("job", ["curate", "compact", "check"])
+def test_a_lake_that_was_never_loaded_is_not_taken_for_an_empty_one(run, job):
+    with pytest.raises(FileNotFoundError, match="no processed zone"):
+        run(job)
+
+
 def test_upkeep_of_a_stored_zone(spark, run, tmp_path):
     feed, export, requests, rotated = (str(tmp_path / name) for name in ("feed", "export", "requests", "rotated"))
     feed_table(spark, delivery(1, 1), delivery(2, 2, user_id="bob")).write.parquet(feed)

@@ -42,6 +42,14 @@ def test_a_salted_join_spreads_the_hot_key(skewed):
     assert largest_task_share(salted_join(skewed, totals, ["key"])) < 0.12
 
 
+def test_a_row_keeps_its_shard_when_a_retry_changes_a_last_digit(skewed):
+    def tasks(mean: float) -> DataFrame:
+        joined = salted_join(skewed.withColumn("mean", F.lit(mean)), skewed.groupBy("key").count(), ["key"])
+        return joined.select("id", F.spark_partition_id())
+
+    assert_same_rows(tasks(0.1 + 0.2), tasks(0.3))
+
+
 def test_an_ordered_scan_spreads_the_hot_key(skewed):
     assert largest_task_share(scan_in_order(skewed, ["key"], "id", before=Total(F.lit(1)))) < 0.12
 

@@ -29,6 +29,11 @@ def test_a_clean_run_leaves_no_rejects_of_an_earlier_one(spark, tmp_path):
     assert (checked.raw_rows, checked.quarantined.count()) == (1, 0)
 
 
+def test_rows_are_counted_even_if_their_schema_rules_out_any_reject(spark, tmp_path):
+    checked = validate(spark.range(3).withColumn("score", F.lit(5)), str(tmp_path))
+    assert (checked.raw_rows, checked.quarantined_rows, checked.null_counts) == (3, 0, {"id": 0, "score": 0})
+
+
 def test_a_row_is_filed_once_under_the_first_rule_it_breaks(spark, tmp_path):
     rules = [Rule("shouting", "summary = upper(summary)"), Rule("low", "score < 2")]
     rows = raw_table(spark, review(1, summary="BAD", score=1), review(2, score=1), review(3, summary=None, score=None))
