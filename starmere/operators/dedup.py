@@ -11,6 +11,7 @@ from pyspark.sql import functions as F
 from starmere.functions.columns import filled, names_where
 from starmere.functions.hashing import text_digest
 from starmere.operators.skew import lookup_join
+from starmere.storage.scratch import Scratch
 
 
 def keep_greatest(
@@ -48,13 +49,16 @@ def _keep_one(
     return chosen.select(*columns, *([F.col("_rows").alias(count_as)] if count_as else []))
 
 
-def not_yet_stored(rows: DataFrame, stored: DataFrame, key: str = "id") -> DataFrame:
-    """The rows whose key is not in `stored`.
+def not_yet_stored(rows: DataFrame, stored: DataFrame, scratch: Scratch, key: str = "id") -> DataFrame:
+    """Of `rows`, which hold each key once, those whose key is not in the far larger table `stored`.
 
-    An anti join alone would shuffle every stored key. Finding the keys that match first lets Spark
-    broadcast a small `rows` table and only scan the large one.
+    An anti join alone would shuffle every stored key. So `rows` are computed once into `scratch`, which
+    tells Spark whether it can broadcast them, and the matching keys are found by a scan that skips the
+    row groups outside their range.
     """
-    known = stored.select(key).join(rows.select(key), key, "left_semi")
+    rows, span = scratch.keep_measured(rows, lowest=F.min(key), highest=F.max(key))
+    in_range = stored.select(key).where(F.col(key).between(span["lowest"], span["highest"]))
+    known = in_range.join(rows.select(key), key, "left_semi")
     return rows.join(known, key, "left_anti").select(*rows.columns)
 
 

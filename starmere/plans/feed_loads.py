@@ -39,11 +39,11 @@ def append_new_reviews(lake: Lake, feed: DataFrame, salt: str) -> DataFrame:
     """
     zone = lake.processed
     zone.recover()
-    valid = _reviews(feed.where(is_valid()))
+    valid, scratch = _reviews(feed.where(is_valid())), Scratch(lake.spark)
     quarantined, new_ids = concurrently(
         lake.spark,
         lambda: quarantine_batches(feed, lake.quarantine("feed")),
-        lambda: Scratch(lake.spark).keep(not_yet_stored(valid.select("id").distinct(), zone.read())),
+        lambda: scratch.keep(not_yet_stored(valid.select("id").distinct(), zone.read(), scratch)),
     )
     new = keep_least(valid, ["id"], ["feed_id"]).drop("feed_id").join(new_ids, "id", "left_semi")
     lake.audit.record("append", {"quarantined": quarantined, "appended": zone.append(to_processed_form(new, salt))})
@@ -60,10 +60,11 @@ def upsert_reviews(lake: Lake, feed: DataFrame, salt: str, gate: RowLossGate = D
     _, accepted = _quarantine_and_gate(lake, feed, gate)
     with Scratch(lake.spark) as scratch:
         latest = keep_greatest(_reviews(accepted), ["id"], ["feed_id"]).drop("feed_id")
-        changes, counted = scratch.keep_measured(to_processed_form(latest, salt), years=distinct_years())
-        replaced, old_years = (
-            zone.read().join(changes, "id", "left_semi").agg(F.count("*"), distinct_years()).first()
+        changes, counted = scratch.keep_measured(
+            to_processed_form(latest, salt), years=distinct_years(), lowest=F.min("id"), highest=F.max("id")
         )
+        in_range = zone.read().where(F.col("id").between(counted["lowest"], counted["highest"]))
+        replaced, old_years = in_range.join(changes, "id", "left_semi").agg(F.count("*"), distinct_years()).first()
         zone.rewrite(
             as_years(counted["years"]) | as_years(old_years),
             lambda stored: stored.join(changes, "id", "left_anti").unionByName(by_year(changes)),

@@ -80,8 +80,8 @@ def release_quarantine(lake: Lake, salt: str, rules: Sequence[Rule] = REQUIRED_R
     zone = lake.processed
     zone.recover()
     passing = read_table(lake.spark, lake.quarantine("reviews"), REVIEWS.schema).where(is_valid(rules))
-    new = not_yet_stored(latest_reviews(passing), zone.read())
-    released = Scratch(lake.spark).keep(to_processed_form(new, salt))
+    scratch = Scratch(lake.spark)
+    released = scratch.keep(to_processed_form(not_yet_stored(latest_reviews(passing), zone.read(), scratch), salt))
     lake.audit.record("release", {"released": zone.append(released)})
     return released
 

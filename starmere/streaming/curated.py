@@ -56,7 +56,7 @@ class YearlyTrends(StreamJob):
 
     def apply(self, batch: DataFrame, epoch: int) -> None:
         with Scratch(self.spark) as scratch:
-            new = not_yet_stored(scratch.keep(batch), self._stored_ids.read())
+            new = not_yet_stored(batch, self._stored_ids.read(), scratch)
             self._totals.commit(epoch, curated.yearly_totals(new))
         publish(self.lake, YEARLY_TRENDS, curated.yearly_trends_from(self._totals.read()))
 

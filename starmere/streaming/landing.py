@@ -76,12 +76,12 @@ class LandingStream(StreamJob):
 
             records = accepted_records(typed).drop("is_corrupt")
             quarantine = f"{self.lake.quarantine('landing_stream')}/epoch={epoch}"
-            chosen, _ = concurrently(
+            new, _ = concurrently(
                 self.spark,
-                lambda: scratch.keep(_first_offers(records, outcomes)),
+                lambda: not_yet_stored(_first_offers(records, outcomes), zone.read(), scratch),
                 lambda: write_table(rejected_rows(records), quarantine, partition_by=["rule"]),
             )
-            zone.append(to_processed_form(not_yet_stored(chosen, zone.read()), self._salt))
+            zone.append(to_processed_form(new, self._salt))
 
     def result(self) -> DataFrame:
         return self.lake.processed.read()

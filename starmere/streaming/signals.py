@@ -56,7 +56,7 @@ class CohortEntries(StreamJob):
 
     def apply(self, batch: DataFrame, epoch: int) -> None:
         with Scratch(self.spark) as scratch:
-            new = scratch.keep(not_yet_stored(scratch.keep(batch), self._stored_ids.read()))
+            new = scratch.keep(not_yet_stored(batch, self._stored_ids.read(), scratch))
             gains = score_totals(new, "user_id").withColumn("stored_reviews", F.lit(0))
             standing = self._reviewers.read(before=epoch, matching=new.select("user_id"))
             concurrently(

@@ -7,8 +7,9 @@ import pytest
 from pyspark.sql import DataFrame
 
 from starmere.analytics import curated, helpfulness, products, reviewers, trends
-from starmere.operators.dedup import latest_reviews
+from starmere.operators.dedup import latest_reviews, not_yet_stored
 from starmere.sources.snapshot import Snapshot
+from starmere.storage.scratch import Scratch
 
 
 @pytest.fixture
@@ -37,6 +38,12 @@ def test_copies_of_an_id_are_reduced_before_the_shuffle(snapshot, plan_of):
     assert "partial_max" in plan and plan.count("hashpartitioning") == 1
 
 
+def test_the_search_for_known_ids_skips_row_groups_outside_their_range(spark, snapshot, plan_of):
+    with Scratch(spark) as scratch:
+        plan = plan_of(not_yet_stored(spark.range(10, 20), snapshot.processed, scratch))
+    assert "GreaterThanOrEqual(id,10), LessThanOrEqual(id,19)" in plan and "hashpartitioning" not in plan
+
+
 def test_each_task_sends_only_its_own_leaders(snapshot, plan_of):
     assert re.search(r"row_number\(\), 3, Partial", plan_of(helpfulness.most_helpful(snapshot.processed)))
 
