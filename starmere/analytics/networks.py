@@ -78,18 +78,18 @@ def variant_groups(reviews: DataFrame) -> DataFrame:
     The products of one posting are each linked to the smallest of them, which connects them with one
     link per product rather than one per pair.
     """
-    scratch = Scratch(reviews.sparkSession)
     posting = text_digest(F.concat_ws(":", "review_date", F.length("user_id"), "user_id", "review_text"))
-    postings, counted = scratch.keep_measured(_comparable(reviews).select(posting.alias("posting"), "product_id"))
-    anchors = (
-        postings.groupBy("posting")
-        .agg(F.min("product_id").alias("anchor"), F.count("*").alias("copies"))
-        .where(F.col("copies") > 1)
-    )
-    links = salted_join(postings, anchors, ["posting"], row_count=counted["rows"])
-    linked = connected_components(links, "product_id", "anchor").toDF("product_id", "group_id")
+    with Scratch(reviews.sparkSession) as scratch:
+        postings, counted = scratch.keep_measured(_comparable(reviews).select(posting.alias("posting"), "product_id"))
+        anchors = (
+            postings.groupBy("posting")
+            .agg(F.min("product_id").alias("anchor"), F.count("*").alias("copies"))
+            .where(F.col("copies") > 1)
+        )
+        links = salted_join(postings, anchors, ["posting"], row_count=counted["rows"])
+        linked = connected_components(links, "product_id", "anchor").toDF("product_id", "group_id")
 
-    members, counted = scratch.keep_measured(
+    members, counted = Scratch(reviews.sparkSession).keep_measured(
         reviews.where(filled("product_id"))
         .groupBy("product_id")
         .count()

@@ -10,11 +10,11 @@ from collections.abc import Callable, Sequence
 
 from pyspark.sql import DataFrame
 
-from starmere.analytics.integrity import zone_violations
 from starmere.lake import Lake, new_run_id
 from starmere.operators.quality import DEFAULT_GATE, REQUIRED_RULES, STRICT_RULES, RowLossGate, TooManyRowsLost
 from starmere.plans import compaction, curation, feed_loads, landing, maintenance, processing, profiling, serving
 from starmere.plans.full_run import run_lake
+from starmere.plans.reporting import ZONE_REPORTS, inspect_deliveries, report_on_zone
 from starmere.session import build_session
 from starmere.settings import NEXT_SALT, SALT
 from starmere.streaming.curated import DailySentiment, HelpfulnessByBand, YearlyTrends
@@ -26,13 +26,13 @@ from starmere.streaming.signals import CohortEntries, ProductScoreAlerts, Review
 log = logging.getLogger(__name__)
 
 _FEED_STREAMS: dict[str, Callable[[Lake], StreamJob]] = {
-    CurrentReviews.name: lambda lake: CurrentReviews(lake, SALT.get(lake.spark)),
+    CurrentReviews.name: lambda lake: CurrentReviews(lake, _salt(lake)),
     QualityMonitor.name: QualityMonitor,
     YearlyTrends.name: lambda lake: YearlyTrends(lake, _stored(lake)),
     HelpfulnessByBand.name: lambda lake: HelpfulnessByBand(lake, _stored(lake)),
     DailySentiment.name: DailySentiment,
-    CohortEntries.name: lambda lake: CohortEntries(lake, _stored(lake), SALT.get(lake.spark)),
-    ReviewerSessions.name: lambda lake: ReviewerSessions(lake, SALT.get(lake.spark)),
+    CohortEntries.name: lambda lake: CohortEntries(lake, _stored(lake), _salt(lake)),
+    ReviewerSessions.name: lambda lake: ReviewerSessions(lake, _salt(lake)),
     ProductScoreAlerts.name: lambda lake: ProductScoreAlerts(lake, _stored(lake)),
 }
 
@@ -53,7 +53,12 @@ def main(arguments: Sequence[str] | None = None) -> int:
 
 def _run(lake: Lake, options: Namespace) -> None:
     """Land, process and curate a folder of delivered files, and register the curated tables."""
-    run_lake(lake, options.folder, SALT.get(lake.spark), _gate(options))
+    run_lake(lake, options.folder, _salt(lake), _gate(options))
+
+
+def _inspect(lake: Lake, options: Namespace) -> None:
+    """Report on the headers, types, bad cells and record counts of delivered CSV files."""
+    inspect_deliveries(lake, options.folder)
 
 
 def _land(lake: Lake, options: Namespace) -> None:
@@ -64,12 +69,12 @@ def _land(lake: Lake, options: Namespace) -> None:
 def _process(lake: Lake, options: Namespace) -> None:
     """Replace the processed zone by the valid reviews of a folder of CSV files."""
     rules = STRICT_RULES if options.strict else REQUIRED_RULES
-    processing.process_csv_files(lake, options.folder, SALT.get(lake.spark), rules, _gate(options))
+    processing.process_csv_files(lake, options.folder, _salt(lake), rules, _gate(options))
 
 
 def _release(lake: Lake, options: Namespace) -> None:
     """Load the quarantined reviews that only the strict rules had kept out."""
-    processing.release_quarantine(lake, SALT.get(lake.spark))
+    processing.release_quarantine(lake, _salt(lake))
 
 
 def _curate(lake: Lake, options: Namespace) -> None:
@@ -96,29 +101,30 @@ def _profile(lake: Lake, options: Namespace) -> None:
 
 def _append(lake: Lake, options: Namespace) -> None:
     """Add the reviews of a Parquet feed that the processed zone does not hold yet."""
-    feed_loads.append_new_reviews(lake, _parquet(lake, options.feed), SALT.get(lake.spark))
+    feed_loads.append_new_reviews(lake, _parquet(lake, options.feed), _salt(lake))
 
 
 def _upsert(lake: Lake, options: Namespace) -> None:
     """Merge the new and edited reviews of a Parquet feed into the processed zone."""
-    feed_loads.upsert_reviews(lake, _parquet(lake, options.feed), SALT.get(lake.spark), _gate(options))
+    feed_loads.upsert_reviews(lake, _parquet(lake, options.feed), _salt(lake), _gate(options))
 
 
 def _backfill(lake: Lake, options: Namespace) -> None:
     """Reload some years of the processed zone from a raw Parquet export."""
     raw = _parquet(lake, options.export)
-    maintenance.backfill_years(lake, raw, options.years, SALT.get(lake.spark), _gate(options))
+    maintenance.backfill_years(lake, raw, options.years, _salt(lake), _gate(options))
 
 
 def _erase(lake: Lake, options: Namespace) -> None:
     """Remove the reviews of the accounts in a Parquet table of requests."""
-    maintenance.erase_reviewers(lake, _parquet(lake, options.requests), SALT.get(lake.spark))
+    maintenance.erase_reviewers(lake, _parquet(lake, options.requests), _salt(lake))
 
 
 def _rotate(lake: Lake, options: Namespace) -> None:
     """Write the processed zone to another lake under the next salt, given a Parquet table of accounts."""
-    target, accounts = Lake(lake.spark, options.new_lake).processed, _parquet(lake, options.accounts)
-    maintenance.rotate_salt(_stored(lake), accounts, target, SALT.get(lake.spark), NEXT_SALT.get(lake.spark))
+    target, accounts = Lake(lake.spark, options.new_lake), _parquet(lake, options.accounts)
+    salts = _salt(lake), target.confirm_salt(NEXT_SALT.get(target.spark))
+    maintenance.rotate_salt(_stored(lake), accounts, target.processed, *salts)
 
 
 def _compact(lake: Lake, options: Namespace) -> None:
@@ -126,14 +132,14 @@ def _compact(lake: Lake, options: Namespace) -> None:
     compaction.compact(lake, options.file_megabytes << 20)
 
 
-def _check(lake: Lake, options: Namespace) -> None:
-    """Print how many stored reviews break each promise of the processed zone."""
-    zone_violations(_stored(lake)).show(options.rows, truncate=False)
+def _report(lake: Lake, options: Namespace) -> None:
+    """Store a report on the processed zone, and print its first rows."""
+    report_on_zone(lake, options.name).show(options.rows, truncate=False)
 
 
 def _watch(lake: Lake, options: Namespace) -> None:
     """Process the CSV files that have landed in a folder since the last start."""
-    job = LandingStream(lake, options.folder, SALT.get(lake.spark), _gate(options))
+    job = LandingStream(lake, options.folder, _salt(lake), _gate(options))
     job.catch_up(job.source())
 
 
@@ -146,6 +152,10 @@ def _gate(options: Namespace) -> RowLossGate:
     return RowLossGate(options.min_valid_share)
 
 
+def _salt(lake: Lake) -> str:
+    return lake.confirm_salt(SALT.get(lake.spark))
+
+
 def _stored(lake: Lake) -> DataFrame:
     return lake.processed.existing().read()
 
@@ -171,6 +181,7 @@ def _parser() -> argparse.ArgumentParser:
         return subparser
 
     command("run", _run, "folder")
+    command("inspect", _inspect, "folder")
     command("land", _land, "folder")
     command("process", _process, "folder").add_argument("--strict", action="store_true", help="use the strict rules")
     command("release", _release)
@@ -184,7 +195,7 @@ def _parser() -> argparse.ArgumentParser:
     command("erase", _erase, "requests")
     command("rotate", _rotate, "accounts", "new_lake")
     command("compact", _compact).add_argument("--file-megabytes", type=int, default=compaction.TARGET_FILE_BYTES >> 20)
-    command("check", _check)
+    command("report", _report).add_argument("name", choices=ZONE_REPORTS)
     command("watch", _watch, "folder")
     command("stream", _stream, "inbox").add_argument("table", choices=_FEED_STREAMS)
     return parser

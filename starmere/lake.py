@@ -1,5 +1,6 @@
 """The folders of one lake."""
 
+import hashlib
 import re
 import uuid
 from dataclasses import dataclass, field
@@ -7,6 +8,7 @@ from datetime import UTC, datetime
 
 from pyspark.sql import SparkSession
 
+from starmere.storage import files
 from starmere.storage.audit import AuditLog
 from starmere.storage.zone import ProcessedZone
 
@@ -62,3 +64,18 @@ class Lake:
 
     def stream(self, name: str) -> str:
         return f"{self.root}/streams/{name}"
+
+    def confirm_salt(self, salt: str) -> str:
+        """Return `salt` unless the lake was first used with another one.
+
+        With the wrong salt a load would split every reviewer in two, and an erasure would find nobody. The
+        lake keeps only a fingerprint that is slow to compute, so it gives no help in guessing the salt.
+        """
+        path = f"{self.root}/_salt_fingerprint"
+        fingerprint = hashlib.scrypt(salt.encode(), salt=b"starmere", n=1 << 14, r=8, p=1).hex()
+        known = files.read_marker(self.spark, path)
+        if not known:
+            files.write_marker(self.spark, path, fingerprint)
+        elif known != fingerprint:
+            raise ValueError(f"The lake at {self.root} holds pseudonyms made with another salt")
+        return salt

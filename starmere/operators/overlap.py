@@ -5,6 +5,9 @@ by how many pairs they would produce. If two owners share k items, the lightest
 k - 1 heaviest items of either. So each owner sets its k - 1 heaviest items aside, candidates come from
 the remaining items only, and the items set aside are looked up afterwards for those candidates. The k - 1
 heaviest items of the whole table, such as a shared guest account, never produce a pair.
+
+An event is an item on one occasion. It is light for an owner who has not set that item aside, and the rank
+of an owner's heaviest light item is their cut-off.
 """
 
 from collections.abc import Sequence
@@ -32,9 +35,10 @@ def overlapping_pairs(
     events = rows.where(filled(owner, item, *occasion)).select(
         F.col(owner).alias("owner"), F.col(item).alias("item"), *occasion
     )
-    ranked, counted = scratch.keep_measured(_rank_items(scratch.keep(events.distinct()), occasion, scratch))
-    light = scratch.keep(_set_heaviest_aside(ranked, min_shared, counted["rows"]))
-    candidates, counted = scratch.keep_measured(_candidates(light, occasion, min_shared, scratch))
+    with Scratch(rows.sparkSession) as interim:
+        ranked, counted = scratch.keep_measured(_rank_items(interim.keep(events.distinct()), occasion, interim))
+        light = interim.keep(_set_heaviest_aside(ranked, min_shared, counted["rows"]))
+        candidates, counted = scratch.keep_measured(_candidates(light, occasion, min_shared, interim))
 
     found_later = _count_matches(_look_up(candidates, ranked, occasion, counted["rows"]), [], occasion)
     totals = [F.sum("shared").alias("shared")]

@@ -47,6 +47,7 @@ class Layout:
         return StructType([StructField(field.name, field.data_type) for field in self.fields])
 
 
+# The ten columns of a review, with the header names that deliveries use.
 REVIEWS = Layout(
     (
         Field("id", "Id", LongType()),

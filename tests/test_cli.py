@@ -29,10 +29,26 @@ def test_a_halted_load_exits_with_an_error(run, tmp_path):
     assert run("process", folder, "--strict") == 1
 
 
-@pytest.mark.parametrize("job", ["curate", "compact", "check"])
+@pytest.mark.parametrize("job", ["curate", "compact", "report top_reviewers"])
 def test_a_lake_that_was_never_loaded_is_not_taken_for_an_empty_one(run, job):
     with pytest.raises(FileNotFoundError, match="no processed zone"):
-        run(job)
+        run(*job.split())
+
+
+def test_inspecting_a_folder_stores_reports_and_loads_nothing(spark, run, lake, tmp_path):
+    folder = write_files(tmp_path / "landing", {"a.csv": csv_file(review(1, score="five")) + "2,short", "b.csv": ""})
+    assert run("inspect", folder) == 0
+    counts = spark.read.parquet(lake.report("landing_row_count_check"))
+    assert_same_rows(counts, [("a.csv", False, 2, 1, 0, 1), ("b.csv", True, 0, 0, 0, 0)])
+    assert_same_rows(spark.read.parquet(lake.report("csv_cast_failures")), [("Score", "five", "not_integer", 1, 1)])
+    assert not lake.processed.years()
+
+
+def test_another_salt_is_refused_before_anything_is_loaded(run, lake, tmp_path):
+    lake.confirm_salt("made-up-earlier-salt")
+    with pytest.raises(ValueError, match="another salt"):
+        run("process", write_files(tmp_path / "landing", {"a.csv": csv_file(review(1))}))
+    assert not lake.processed.years()
 
 
 def test_upkeep_of_a_stored_zone(spark, run, tmp_path):
@@ -45,7 +61,7 @@ def test_upkeep_of_a_stored_zone(spark, run, tmp_path):
         ("backfill", export, 2020),
         ("erase", requests),
         ("compact",),
-        ("check",),
+        ("report", "check_processed_zone"),
         ("stream", feed, "quality_monitor"),
         ("rotate", export, rotated),
     ]
