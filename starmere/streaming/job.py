@@ -77,9 +77,14 @@ class StreamJob(ABC):
                 query.stop()
 
 
-def read_feed(spark: SparkSession, inbox: str) -> DataFrame:
-    """The stream of Parquet deliveries that arrive under `inbox`."""
-    return spark.readStream.schema(FEED_SCHEMA).parquet(inbox, recursiveFileLookup=True)
+def read_feed(spark: SparkSession, inbox: str, files_per_trigger: int | None = None) -> DataFrame:
+    """The stream of Parquet deliveries that arrive under `inbox`.
+
+    `files_per_trigger` works off a backlog in steps, oldest file first. A job that needs `feed_id` order then
+    needs the files to have landed in that order.
+    """
+    limit = {"maxFilesPerTrigger": files_per_trigger} if files_per_trigger else {}
+    return spark.readStream.schema(FEED_SCHEMA).options(**limit).parquet(inbox, recursiveFileLookup=True)
 
 
 def file_sink(rows: DataFrame, path: str, *partition_by: str) -> DataStreamWriter:

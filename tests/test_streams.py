@@ -54,6 +54,18 @@ def test_a_stop_between_writing_and_committing_an_epoch_repeats_nothing(spark, l
     assert_matches_sql(restarted.result(), statement, odd_dir)
 
 
+def test_a_backlog_taken_file_by_file_gives_the_same_table(spark, lake, odd_dir):
+    job, inbox = QualityMonitor(lake), f"{lake.root}/inbox"
+    Snapshot(spark, odd_dir).feed.repartition(4).write.parquet(inbox)
+    (query,) = job.start(read_feed(spark, inbox, files_per_trigger=1), state_partitions=2)
+    try:
+        query.processAllAvailable()
+    finally:
+        query.stop()
+    assert sum(progress["numInputRows"] > 0 for progress in query.recentProgress) == 4
+    assert_matches_sql(job.result(), streams.STREAM_QUALITY_MONITOR_SQL, odd_dir)
+
+
 def test_an_older_version_or_an_invalid_row_replaces_nothing(spark, lake):
     job = CurrentReviews(lake, SALT)
     deliver(job, delivery(5, 1, summary=None))
