@@ -160,5 +160,5 @@ def quarantine_resolution(feed: DataFrame, stored: DataFrame) -> DataFrame:
 
 
 def _content(*columns: str) -> Column:
-    """The columns and the digests of both texts, as one value in which null equals null."""
-    return F.struct(*columns, *(text_digest(F.col(name)).alias(name) for name in FREE_TEXTS))
+    """One digest of the columns and both texts, in which null equals null and differs from ''."""
+    return text_digest(F.to_json(F.struct(*columns, *FREE_TEXTS)))

@@ -9,7 +9,8 @@ from starmere.functions.columns import filled
 from starmere.functions.reviews import has_usable_ratio
 from starmere.operators.ordered import Total, scan_in_order
 from starmere.operators.ranking import top_per_group
-from starmere.operators.skew import lookup_join
+from starmere.operators.skew import find_hot_keys, lookup_join
+from starmere.storage.scratch import Scratch
 
 PROBABILITIES = (0.1, 0.25, 0.5, 0.75, 0.9, 0.99)
 
@@ -22,27 +23,33 @@ def normalised_by_band(reviews: DataFrame) -> DataFrame:
     """
     level = ["sentiment_band", "helpfulness_ratio"]
     voted = reviews.where(has_usable_ratio()).select("id", *level)
-    levels = scan_in_order(
-        voted.groupBy(*level).count(), ["sentiment_band"], "helpfulness_ratio", lower=Total(F.col("count"))
+    scratch, count = Scratch(reviews.sparkSession), F.col("count")
+    levels, counted = scratch.keep_measured(voted.groupBy(*level).count())
+    bands = levels.groupBy("sentiment_band").agg(
+        F.sum(count).alias("band_reviews"),
+        (F.sum(count * F.col("helpfulness_ratio")) / F.sum(count)).alias("band_mean"),
     )
-    standings = levels.join(_band_means(voted), "sentiment_band").select(
+    hot_bands = find_hot_keys(levels, ["sentiment_band"], counted["rows"])
+    ranked = scan_in_order(levels, ["sentiment_band"], "helpfulness_ratio", hot_keys=hot_bands, lower=Total(count))
+    standings = lookup_join(ranked, bands, ["sentiment_band"], scratch=scratch).select(
         *level,
         F.try_divide("helpfulness_ratio", "band_mean").alias("helpfulness_weight"),
-        ((F.col("lower") + F.col("count")) / F.col("band_reviews")).alias("band_percentile"),
+        ((F.col("lower") + count) / F.col("band_reviews")).alias("band_percentile"),
     )
-    return lookup_join(voted, standings, level).select("id", *standings.columns)
+    return lookup_join(voted, standings, level, scratch=scratch).select("id", *standings.columns)
 
 
 def weighted_scores(reviews: DataFrame) -> DataFrame:
     """Each product's mean score: plain, weighted by helpfulness, and weighted by helpfulness within the band."""
     voted = reviews.where(has_usable_ratio()).select("id", "product_id", "sentiment_band", "score", "helpfulness_ratio")
     ratio = F.col("helpfulness_ratio")
+    bands = voted.groupBy("sentiment_band").agg(F.avg(ratio).alias("band_mean"))
 
     def mean_score(weight: Column) -> Column:
         return F.try_divide(F.sum(weight * F.col("score")), F.sum(weight))
 
     return (
-        lookup_join(voted.where(filled("product_id")), _band_means(voted), ["sentiment_band"])
+        lookup_join(voted.where(filled("product_id")), bands, ["sentiment_band"])
         .groupBy("product_id")
         .agg(
             F.count("*").alias("voted_reviews"),
@@ -80,9 +87,3 @@ def approx_quantiles(
         .withColumn("probability", F.get(F.lit(list(probabilities)), "index"))
         .select("sentiment_band", "measure", "probability", "review_count", "quantile_value")
     )
-
-
-def _band_means(voted: DataFrame) -> DataFrame:
-    return voted.groupBy("sentiment_band").agg(
-        F.count("*").alias("band_reviews"), F.avg("helpfulness_ratio").alias("band_mean")
-    )

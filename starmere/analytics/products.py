@@ -41,8 +41,9 @@ def scorecard(reviews: DataFrame) -> DataFrame:
 
 def top_per_year(reviews: DataFrame, count: int = 10) -> DataFrame:
     """The most reviewed products of each year, with their mean score and their share of the year."""
-    totals = score_totals(reviews.where(filled("review_year", "product_id")), "review_year", "product_id")
-    years = totals.groupBy("review_year").agg(F.sum("review_count").alias("year_reviews"))
+    used = reviews.where(filled("review_year", "product_id"))
+    totals = score_totals(used, "review_year", "product_id")
+    years = used.groupBy("review_year").agg(F.count("*").alias("year_reviews"))
     leaders = top_per_group(totals, ["review_year"], [F.desc("review_count"), "product_id"], count, "product_rank")
     return leaders.join(years, "review_year").select(
         "review_year",

@@ -17,7 +17,7 @@ REVIEWER = "reviewer"
 
 # Steps within one plan share the shuffles of the matrix. Storing the values every so often bounds the
 # size of the plan and the work that a lost executor causes.
-_STEPS_PER_PLAN = 7
+_STEPS_PER_PLAN = 11
 
 
 class RatingMatrix:
@@ -37,7 +37,9 @@ class RatingMatrix:
             .toDF(USER, PRODUCT, "reviews", "score_sum", "square_sum")
             .withColumn(REVIEWER, text_digest(F.col(USER)))
         )
-        self._cells, counted = self._scratch.keep_measured(cells, mean=F.sum("score_sum") / F.sum("reviews"))
+        cells, counted = self._scratch.keep_measured(cells, mean=F.sum("score_sum") / F.sum("reviews"))
+        # Spark infers this filter for some steps only, and shares a shuffle only between identical scans.
+        self._cells = cells.where(filled(REVIEWER, PRODUCT))
         self.mean = counted["mean"] or float(NEUTRAL_SCORE)
         self._hot = {key: find_hot_keys(self._cells, [key], counted["rows"]) for key in (REVIEWER, PRODUCT)}
 
