@@ -6,27 +6,26 @@ share of accounts that go as far as it does. Bots that are alike do not hide eac
 a cluster of their own, and every score can be traced to its signals.
 """
 
-from itertools import accumulate
-
-from pyspark.sql import Column, DataFrame, Window
+from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
 from starmere.analytics.curated import score_totals
 from starmere.functions.columns import filled
 from starmere.functions.hashing import text_digest
 from starmere.functions.reviews import has_star_score, has_text
-from starmere.operators.skew import salted_join
+from starmere.operators.ordered import Total, scan_in_order
+from starmere.operators.skew import lookup_join, salted_join
 from starmere.storage.scratch import Scratch
 
 # On each of these, a higher value is more suspicious.
 SIGNALS = ("peak_day_reviews", "same_day_share", "repeated_text_share", "disagreement", "lockstep")
 
-# The tail of each signal is learned in steps of half a bit, down to one account in 2^16.
-_STEP_BITS, _MOST_BITS = 0.5, 16
+# Sums of floating-point numbers are rounded to this many decimals, so that equal accounts tie on every run.
+_DECIMALS = 9
 
 
-def score_accounts(reviews: DataFrame, min_reviews: int = 3) -> DataFrame:
-    """One row per account with at least `min_reviews` reviews, with its signals and its anomaly score.
+def score_accounts(reviews: DataFrame) -> DataFrame:
+    """One row for every account, however few its reviews, with its signals and its anomaly score.
 
     * `peak_day_reviews`: the most reviews that it wrote on one day.
     * `same_day_share`: the share of its dated reviews that follow another on the same day.
@@ -39,26 +38,39 @@ def score_accounts(reviews: DataFrame, min_reviews: int = 3) -> DataFrame:
     is 1 for the highest score.
     """
     authored = reviews.where(filled("user_id"))
-    tails = [1 - 2 ** (-step * _STEP_BITS) for step in range(1, int(_MOST_BITS / _STEP_BITS) + 1)]
-    accounts, learned = Scratch(reviews.sparkSession).keep_measured(
+    scratch = Scratch(reviews.sparkSession)
+    accounts, counted = scratch.keep_measured(
         _timing(authored)
-        .where(F.col("review_count") >= min_reviews)
         .join(_repetition(authored), "user_id", "left")
         .join(_scoring(authored), "user_id", "left")
-        .fillna(0, list(SIGNALS)),
-        **{name: F.percentile_approx(F.col(name).cast("double"), tails, 2 ** (_MOST_BITS + 1)) for name in SIGNALS},
+        .fillna(0, list(SIGNALS))
+    )
+    values = (
+        F.struct(F.lit(name).alias("signal"), F.round(F.col(name).cast("double"), _DECIMALS).alias("value"))
+        for name in SIGNALS
+    )
+    readings = _with_standing(accounts.select("*", F.inline(F.array(*values))), scratch)
+    bits = F.log2(counted["rows"] / (F.col("higher") + F.col("equal")))
+    scored = scratch.keep(
+        readings.groupBy(*accounts.columns).agg(
+            F.lit("all").alias("signal"),
+            F.round(F.sum(bits), _DECIMALS).alias("value"),
+            F.max(F.when(bits > 0, F.struct(bits, "signal")))["signal"].alias("main_signal"),
+        )
     )
-    surprise = {name: _surprise(F.col(name), learned[name] or [0.0]) for name in SIGNALS}
-    largest = F.greatest(*(F.struct(bits.alias("bits"), F.lit(name).alias("name")) for name, bits in surprise.items()))
-    scored = accounts.withColumns(
-        {"anomaly_score": sum(surprise.values()), "main_signal": F.when(largest["bits"] > 0, largest["name"])}
+    return _with_standing(scored, scratch).select(
+        *accounts.columns,
+        F.col("value").alias("anomaly_score"),
+        "main_signal",
+        (F.col("higher") + 1).alias("anomaly_rank"),
     )
-    return scored.withColumn("anomaly_rank", _rank(scored))
 
 
-def _surprise(signal: Column, thresholds: list[float]) -> Column:
-    """Half a bit for each of the learned quantiles that the signal exceeds."""
-    return _STEP_BITS * F.size(F.filter(F.lit(thresholds), lambda threshold: signal > threshold))
+def _with_standing(readings: DataFrame, scratch: Scratch) -> DataFrame:
+    """Add the exact numbers of readings of the same `signal` whose `value` is `higher` and `equal`."""
+    levels = scratch.keep(readings.groupBy("signal", "value").agg(F.count("*").alias("equal")))
+    tails = scan_in_order(levels, ["signal"], "value", higher=Total(F.col("equal"), later=True))
+    return lookup_join(readings, tails, ["signal", "value"], scratch=scratch)
 
 
 def _timing(reviews: DataFrame) -> DataFrame:
@@ -97,11 +109,3 @@ def _scoring(reviews: DataFrame) -> DataFrame:
         .groupBy("user_id")
         .agg((F.abs(F.avg("lean")) * F.sqrt(F.count("lean"))).alias("disagreement"), F.avg("excess").alias("lockstep"))
     )
-
-
-def _rank(scored: DataFrame) -> Column:
-    """Rank without sorting the accounts. Scores are multiples of half a bit, so fewer than two hundred occur."""
-    levels = sorted(scored.groupBy("anomaly_score").count().collect(), reverse=True)
-    ranks = accumulate((accounts for _, accounts in levels), initial=1)
-    position = F.array_position(F.lit([score for score, _ in levels]).cast("array<double>"), F.col("anomaly_score"))
-    return F.element_at(F.lit(list(ranks)), position.cast("int")).cast("bigint")

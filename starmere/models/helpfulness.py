@@ -10,19 +10,17 @@ from starmere.models.common import clamp, is_holdout
 from starmere.operators.skew import salted_join
 from starmere.storage.scratch import Scratch
 
-_FEWEST_TRAINING_ROWS = 30
 _RATIO_WITHOUT_EVIDENCE = 0.5
 
 
 def predict_ratios(reviews: DataFrame, damping: float = 8) -> DataFrame:
     """Each review's `predicted_ratio`, beside its `observed_ratio` if it has a usable one.
 
-    A linear model of score and length is fitted in one pass. Each reviewer then gets an offset: the mean
+    A ridge regression on score and length is fitted in one pass. Each reviewer then gets an offset: the mean
     of what that model missed on their reviews, shrunk as if they had `damping` more reviews without error.
     """
     content = _content_features()
     in_training = ~F.col("is_holdout") & F.col("observed_ratio").isNotNull()
-    label = F.when(in_training, F.col("observed_ratio"))
     examples, counted = Scratch(reviews.sparkSession).keep_measured(
         reviews.select(
             "id",
@@ -31,12 +29,10 @@ def predict_ratios(reviews: DataFrame, damping: float = 8) -> DataFrame:
             is_holdout().alias("is_holdout"),
             *(feature.cast("double").alias(name) for name, feature in content.items()),
         ),
-        training_rows=F.count(label),
-        mean=F.avg(label),
+        training_rows=F.count_if(in_training),
     )
-    if counted["training_rows"] < _FEWEST_TRAINING_ROWS:
-        from_content = F.lit(_RATIO_WITHOUT_EVIDENCE if counted["mean"] is None else counted["mean"])
-    else:
+    from_content = F.lit(_RATIO_WITHOUT_EVIDENCE)
+    if counted["training_rows"]:
         from_content = _fit_linear(examples.where(in_training), list(content))
 
     offset = F.sum(F.col("observed_ratio") - from_content) / (F.count("*") + damping)

@@ -52,7 +52,7 @@ class RatingMatrix:
         return self._step(key, PRODUCT, product_values, measures)
 
     def _step(self, by: str, other: str, values: DataFrame | None, measures: dict[str, Column]) -> DataFrame:
-        cells = self._cells if values is None else self._hot[other].join(self._cells, values.hint("shuffle_hash"))
+        cells = self._cells if values is None else self._hot[other].join(self._cells, values)
         result = cells.groupBy(by).agg(*(measure.alias(name) for name, measure in measures.items()))
         self._steps += 1
         return self._scratch.keep(result) if self._steps % _STEPS_PER_PLAN == 0 else result

@@ -1,42 +1,56 @@
 """The recurring themes of negative reviews, and what they cost each product in each year."""
 
-from pyspark.ml.clustering import LDA
-from pyspark.ml.feature import CountVectorizerModel, StopWordsRemover
-from pyspark.ml.functions import vector_to_array
+from pyspark.ml.clustering import KMeans
+from pyspark.ml.feature import HashingTF, StopWordsRemover
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from starmere.analytics.curated import score_totals
 from starmere.functions.reviews import NEGATIVE, in_band
 from starmere.models.common import SEED, with_words
+from starmere.operators.ranking import top_per_group
+from starmere.operators.skew import lookup_join
 from starmere.settings import shuffle_partitions
 from starmere.storage.scratch import Scratch
 
 # Negative reviews that use no word of complaint are counted under this topic.
 NO_TOPIC = 0
 
-# A word of complaint occurs in this many negative reviews, and this many times as often as in others.
+# A word of complaint recurs in this many negative reviews, and this many times as often as in others.
 _FEWEST_REVIEWS, _LEAST_LIFT = 3, 1.5
 
-_PASSES = 20
-_REVIEWS_PER_PASS = 5_000
+_WORD_BUCKETS = 1 << 16
+_PASSES = 15
+_REVIEW = ("id", "review_year", "product_id", "score")
 
 
-def negative_topics(reviews: DataFrame, topics: int = 8, terms: int = 6, vocabulary_size: int = 5000) -> DataFrame:
+def negative_topics(reviews: DataFrame, topics: int = 8, terms: int = 6) -> DataFrame:
     """One row per year, product and topic of its negative reviews.
 
-    The topics are learned by online latent Dirichlet allocation, and each negative review goes to its most
-    likely one. `topic_terms` are the topic's leading words. `score_drag` is how much higher the product's
-    mean score of that year would be without these reviews; it is null if there are no others.
+    The topics are clusters of reviews with similar words of complaint (spherical k-means: Dhillon and Modha, 2001).
+    Every pass reads all negative reviews, and all their words of complaint, hashed to a fixed width.
+    `topic_terms` are the words most typical of the topic; no word stands for two. `score_drag` is how much higher
+    the product's mean score of that year would be without these reviews; it is null if there are no others.
     """
+    spark = reviews.sparkSession
+    scratch = Scratch(spark)
     review_count, negative_count = reviews.agg(F.count("*"), F.count_if(in_band(NEGATIVE))).first()
-    worded = with_words(reviews, review_count)
-    negative = worded.where(in_band(NEGATIVE)).select("id", "review_year", "product_id", "score", "words")
-    vocabulary = _complaint_words(worded, negative_count, review_count - negative_count, vocabulary_size)
-    if len(vocabulary) < 2:
-        themed, labels = negative.withColumn("topic", F.lit(NO_TOPIC)), []
-    else:
-        themed, labels = _assign_topics(negative, vocabulary, topics, terms)
+    uses = with_words(reviews, review_count).select(
+        *_REVIEW, "sentiment_band", F.explode_outer(F.array_distinct("words")).alias("word")
+    )
+    vocabulary = _complaint_words(uses, negative_count, review_count - negative_count)
+    negative, counted = scratch.keep_measured(
+        lookup_join(uses.where(in_band(NEGATIVE)), vocabulary, ["word"], "left", scratch=scratch)
+        .groupBy(*_REVIEW)
+        .agg(F.collect_list(F.when(F.col("is_complaint"), F.col("word"))).alias("complaints"))
+        .repartition(shuffle_partitions(spark), *_REVIEW)
+        .sortWithinPartitions("id"),
+        complaining=F.count_if(F.size("complaints") > 0),
+    )
+    themed = negative.where(F.size("complaints") == 0).withColumn("topic", F.lit(NO_TOPIC))
+    if counted["complaining"]:
+        themed = themed.unionByName(_clustered(negative.where(F.size("complaints") > 0), topics))
+    labels = _leading_words(themed, terms)
 
     cell = F.struct("review_year", "product_id").alias("cell")
     by_topic = score_totals(themed, cell, "topic").toDF("cell", "topic", "negative_reviews", "negative_sum")
@@ -45,7 +59,7 @@ def negative_topics(reviews: DataFrame, topics: int = 8, terms: int = 6, vocabul
     return by_topic.join(score_totals(reviews, cell), "cell").select(
         "cell.*",
         "topic",
-        F.get(F.lit(["", *labels]), "topic").alias("topic_terms"),
+        F.get(F.lit([", ".join(labels.get(topic, [])) for topic in range(topics + 1)]), "topic").alias("topic_terms"),
         "negative_reviews",
         "review_count",
         (total / count).alias("avg_score"),
@@ -53,42 +67,43 @@ def negative_topics(reviews: DataFrame, topics: int = 8, terms: int = 6, vocabul
     )
 
 
-def _complaint_words(reviews: DataFrame, negative_reviews: int, other_reviews: int, size: int) -> list[str]:
-    """The vocabulary of the model: the commonest words among those that are typical of negative reviews.
+def _complaint_words(uses: DataFrame, negative_reviews: int, other_reviews: int) -> DataFrame:
+    """All words that are typical of negative reviews.
 
     Without this, the topics would describe what is being sold rather than what is wrong with it.
     """
     negative = in_band(NEGATIVE)
-    stop_words = set(StopWordsRemover.loadDefaultStopWords("english"))
-    commonest = (
-        reviews.select("sentiment_band", F.explode(F.array_distinct("words")).alias("word"))
-        .groupBy("word")
+    return (
+        uses.groupBy("word")
         .agg(F.count_if(negative).alias("negative"), F.count_if(~negative).alias("others"))
         .where(F.col("negative") >= _FEWEST_REVIEWS)
         .where(F.col("negative") * float(other_reviews) >= F.col("others") * (_LEAST_LIFT * negative_reviews))
-        .orderBy(F.desc("negative"), "word")
-        .take(size + len(stop_words))
+        .where(~F.col("word").isin(StopWordsRemover.loadDefaultStopWords("english")))
+        .select("word", F.lit(True).alias("is_complaint"))
     )
-    return [row["word"] for row in commonest if row["word"] not in stop_words][:size]
 
 
-def _assign_topics(negative: DataFrame, vocabulary: list[str], topics: int, terms: int) -> tuple[DataFrame, list[str]]:
-    """The reviews with their `topic`, counted from 1, and the leading words of each topic."""
-    spark = negative.sparkSession
-    counter = CountVectorizerModel.from_vocabulary(vocabulary, inputCol="words", outputCol="features")
-    complains = F.size(F.unwrap_udt("features")["values"]) > 0
-    counted_words = counter.transform(negative).withColumn("complains", complains).drop("words")
-    documents, counted = Scratch(spark).keep_measured(
-        counted_words.repartition(shuffle_partitions(spark), "id").sortWithinPartitions("id")
-    )
-    share_per_pass = min(1.0, max(1 / _PASSES, _REVIEWS_PER_PASS / counted["rows"]))
-    model = LDA(k=topics, maxIter=_PASSES, subsamplingRate=share_per_pass, learningOffset=2.0, seed=SEED).fit(
-        documents.where("complains")
-    )
-    leading = model.topicsMatrix().toArray().T.argsort(axis=1)[:, ::-1][:, :terms]
-    labels = [", ".join(vocabulary[index] for index in indices) for indices in leading]
+def _clustered(complaining: DataFrame, topics: int) -> DataFrame:
+    """The reviews with their `topic`, counted from 1."""
+    hashing = HashingTF(numFeatures=_WORD_BUCKETS, binary=True, inputCol="complaints", outputCol="features")
+    vectors = hashing.transform(complaining)
+    model = KMeans(k=topics, distanceMeasure="cosine", maxIter=_PASSES, seed=SEED).fit(vectors)
+    return model.transform(vectors).select(*complaining.columns, (F.col("prediction") + 1).alias("topic"))
+
 
-    weights = F.col("weights")
-    likeliest = F.array_position(weights, F.array_max(weights)).cast("int")
-    weighted = model.transform(documents).withColumn("weights", vector_to_array("topicDistribution"))
-    return weighted.withColumn("topic", F.when(F.col("complains"), likeliest).otherwise(NO_TOPIC)), labels
+def _leading_words(themed: DataFrame, terms: int) -> dict[int, list[str]]:
+    """A word belongs to the topic that uses it most, and ranks by those uses times their share of all its uses."""
+    homes = (
+        themed.select("topic", F.explode("complaints").alias("word"))
+        .groupBy("word", "topic")
+        .count()
+        .groupBy("word")
+        .agg(
+            F.max(F.struct("count", "topic"))["topic"].alias("topic"),
+            (F.pow(F.max("count"), 2) / F.sum("count")).alias("weight"),
+        )
+    )
+    labels = {}
+    for row in top_per_group(homes, ["topic"], [F.desc("weight"), "word"], terms, "place").orderBy("place").collect():
+        labels.setdefault(row["topic"], []).append(row["word"])
+    return labels

@@ -109,6 +109,33 @@ def test_planted_bots_rank_first(spark):
     assert (ranked[0]["anomaly_rank"], ranked[3]["anomaly_rank"]) == (1, 4)
 
 
+def test_a_wave_of_accounts_with_one_review_each_ranks_first(spark):
+    honest = [review(n, user_id=f"person{n}", product_id=f"p{n % 5}", review_time=n * 86_400) for n in range(200)]
+    wave = [review(1000 + n, user_id=f"throwaway{n}", product_id="p0", score=1) for n in range(8)]
+    ranked = bots.score_accounts(processed_table(spark, *honest, *wave)).collect()
+    first = [row for row in ranked if row["anomaly_rank"] == 1]
+    assert len(ranked) == 208
+    assert {row["user_id"] for row in first} == {hashed(row["user_id"]) for row in wave}
+    assert first[0]["anomaly_score"] == pytest.approx(2 * math.log2(208 / 8))
+
+
+def test_helpfulness_is_learnt_from_a_handful_of_rows(spark):
+    reviews = [review(n, score=1 + 4 * (n % 2), helpfulness_numerator=2 * (n % 2)) for n in (1, 2, 3, 4, 5, 10)]
+    rows = helpfulness.predict_ratios(processed_table(spark, *reviews))
+    predicted = dict(rows.select("id", "predicted_ratio").collect())
+    assert predicted[5] > 0.9 and predicted[10] < 0.1
+    assert helpfulness.predict_ratios(processed_table(spark, review(1))).first()["predicted_ratio"] == 0.5
+
+
+def test_a_rare_theme_gets_a_topic_beside_thousands_of_commoner_words(spark):
+    common = ["stale bitter " + " ".join(f"w{(n * 1500 + step) % 6000}" for step in range(4500)) for n in range(40)]
+    texts = [*common, *["glass splinter"] * 3]
+    reviews = [review(n, product_id=text[:5], score=1, summary=None, review_text=text) for n, text in enumerate(texts)]
+    found = topics.negative_topics(processed_table(spark, review(-1), *reviews), topics=5, terms=2)
+    assert_same_rows(found.select("product_id", "negative_reviews"), [*[("stale", 10)] * 4, ("glass", 3)])
+    assert found.where("product_id = 'glass'").first()["topic_terms"] == "glass, splinter"
+
+
 def test_topics_tell_planted_complaints_apart(spark):
     random = Random(6)
     themes = {"jam": ["mouldy", "rancid", "sour", "stale"], "mug": ["cracked", "crushed", "dented", "late"]}
