@@ -48,13 +48,10 @@ def mask_identifiers(
 ) -> DataFrame:
     """Mask each row's own identifiers in its texts. Run this before `pseudonymise` removes them.
 
-    A pattern is compiled only for the few texts that hold the identifier.
+    All identifiers are looked for in the original text, and every character that one of them covers is
+    masked. Mentions that overlap share one mask.
     """
-    for name in identifiers:
-        literal = F.concat(F.lit("(?iu)"), F.regexp_replace(F.trim(name), r"\p{Punct}", r"\\$0"))
-        masked = {text: F.when(_mentions(text, name), F.regexp_replace(text, literal, MASK)) for text in texts}
-        rows = rows.withColumns({text: value.otherwise(F.col(text)) for text, value in masked.items()})
-    return rows
+    return rows.withColumns({text: _masked(text, identifiers) for text in texts})
 
 
 def anonymity_levels(
@@ -80,6 +77,36 @@ def anonymity_levels(
     )
 
 
+def _masked(text: str, identifiers: Sequence[str]) -> Column:
+    """Patterns are compiled only for the few texts that hold an identifier."""
+
+    def mask(done: Column, mention: Column) -> Column:
+        between = F.substr(text, done["end"] + 1, mention["start"] - done["end"])
+        longer = F.when(mention["start"] >= done["end"], F.concat(done["text"], between, F.lit(MASK)))
+        end = F.greatest(done["end"], mention["end"])
+        return F.struct(longer.otherwise(done["text"]).alias("text"), end.alias("end"))
+
+    mentions = F.sort_array(F.concat(*(_places(text, name) for name in identifiers)))
+    nothing = F.struct(F.lit("").alias("text"), F.lit(0).alias("end"))
+    masked = F.aggregate(mentions, nothing, mask, lambda done: F.concat(done["text"], F.substr(text, done["end"] + 1)))
+    return F.when(any_of(_mentions(text, name) for name in identifiers), masked).otherwise(F.col(text))
+
+
+def _places(text: str, identifier: str) -> Column:
+    """The `start` and `end` of every mention, from 0. The text is cut before each, and the lengths are summed."""
+    needle = F.trim(identifier)
+    ahead = F.concat(F.lit("(?iu)(?="), F.regexp_replace(needle, r"\p{Punct}", r"\\$0"), F.lit(")"))
+    # Nothing is cut off before the first character, so the text gets a leading space, which starts no needle.
+    pieces = F.when(_mentions(text, identifier), F.split(F.concat(F.lit(" "), text), ahead)).otherwise(F.lit([""]))
+    starts = F.aggregate(
+        pieces,
+        F.lit([-1]),
+        lambda cuts, piece: F.array_append(cuts, F.element_at(cuts, -1) + F.length(piece)),
+        lambda cuts: F.slice(cuts, 2, F.size(cuts) - 2),
+    )
+    return F.transform(starts, lambda start: F.struct(start.alias("start"), (start + F.length(needle)).alias("end")))
+
+
 def _mentions(text: str, identifier: str) -> Column:
     """Whether a text holds an identifier, whatever the case of either. Never null."""
     needle = F.trim(identifier)

@@ -38,18 +38,15 @@ def mask_identifier_leaks(spark: SparkSession, data_dir: str) -> DataFrame:
     return privacy.pseudonymise(privacy.mask_identifiers(snapshot.raw), snapshot.salt)
 
 
-def _masked_sql(source: str, identifier: str) -> str:
-    needle = f"trim({identifier}, ' ')"
-    texts = ", ".join(
-        f"if(length({needle}) >= 4, regexp_replace({text}, regexp_escape({needle}), '***', 'gi'), {text}) AS {text}"
-        for text in ("summary", "review_text")
-    )
-    return f"(SELECT * REPLACE ({texts}) FROM {source})"
-
-
-MASK_IDENTIFIER_LEAKS_SQL = (
-    f"SELECT * FROM {sql.pseudonymised(_masked_sql(_masked_sql('reviews_raw', 'user_id'), 'profile_name'))}"
+# The longer identifier is tried first. That is the same result unless two mentions overlap only in part.
+_EITHER_IDENTIFIER = """nullif(array_to_string([regexp_escape(entry.needle) FOR entry IN list_reverse_sort([
+    {'size': length(needle), 'needle': needle} FOR needle IN [trim(user_id, ' '), trim(profile_name, ' ')]
+    IF length(needle) >= 4])], '|'), '')"""
+_MASKED_TEXTS = ", ".join(
+    f"coalesce(regexp_replace({text}, {_EITHER_IDENTIFIER}, '***', 'gi'), {text}) AS {text}"
+    for text in ("summary", "review_text")
 )
+MASK_IDENTIFIER_LEAKS_SQL = f"FROM {sql.pseudonymised(f'(SELECT * REPLACE ({_MASKED_TEXTS}) FROM reviews_raw)')}"
 
 
 def reidentification_risk(spark: SparkSession, data_dir: str) -> DataFrame:

@@ -102,6 +102,17 @@ def test_masking_leaves_nothing_for_the_leak_audit(spark):
     assert identifier_leaks(masked).isEmpty()
 
 
+def test_masking_covers_all_of_an_account_and_a_name_that_overlap(spark):
+    rows = raw_table(
+        spark,
+        review(1, user_id="anna", profile_name="Anna Kowalski", review_text="Regards, Anna Kowalski"),
+        review(2, user_id="x_mary", profile_name="Mary Lee", review_text="x_Mary Lee 😀 x_maryx_mary"),
+        review(3, user_id="abab", profile_name=None, review_text="ababab, aba"),
+    )
+    masked = mask_identifiers(rows).select("review_text")
+    assert_same_rows(masked, [("Regards, ***",), ("*** 😀 ******",), ("***, aba",)])
+
+
 def test_the_zone_check_finds_each_kind_of_damage(spark):
     damages = [
         {"id": None},
