@@ -9,8 +9,9 @@ from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
 from starmere.operators.skew import HotKeys, find_hot_keys, lookup_join
+from starmere.storage.scratch import Scratch
 
-_SLICE = "_slice"
+_SLICE, _ID = "_slice", "_id"
 _MOST_SLICES = 4096
 
 
@@ -92,6 +93,21 @@ def scan_in_order(
     return joined.withColumns(merged).drop(_SLICE, *carried.values())
 
 
+def numbered_in_order(sorted_rows: DataFrame, number_as: str) -> DataFrame:
+    """Number the rows of a sorted table from 1. Each task numbers its own, and only their counts meet."""
+    scratch = Scratch(sorted_rows.sparkSession)
+    places = {_SLICE: F.spark_partition_id(), _ID: F.monotonically_increasing_id()}
+    placed = scratch.keep(sorted_rows.withColumns(places))
+    rows_so_far = F.sum("count").over(Window.orderBy(_SLICE))
+    shifts = (
+        placed.groupBy(_SLICE)
+        .agg(F.count("*").alias("count"), F.max(_ID).alias("last"))
+        .select(_SLICE, (rows_so_far - F.col("last")).alias(number_as))
+    )
+    numbered = lookup_join(placed, shifts, [_SLICE], scratch=scratch)
+    return numbered.select(*sorted_rows.columns, (F.col(_ID) + F.col(number_as)).alias(number_as))
+
+
 def _fold(measure: Nearest | Total, values: Column, keys: Sequence[str], order: str) -> Column:
     """Looking ahead sorts backwards, because a frame that ends at the last row costs quadratic time."""
     window = Window.partitionBy(*keys).orderBy(F.desc(order) if measure.later else F.asc(order))

@@ -1,6 +1,9 @@
 """Pairs of owners that share several items, found exactly without pairing up the owners of popular items.
 
-This is an overlap join with prefix filtering (Chaudhuri, Ganti and Kaushik, ICDE 2006). Items are ranked
+Most owners have few events. Two of them share k items exactly if they share a set of k events, so they are joined
+on those sets. That yields no pair which is not in the result, however popular each single item is.
+
+Pairs with a busy owner come from prefix filtering (Chaudhuri, Ganti and Kaushik, ICDE 2006). Items are ranked
 by how many pairs they would produce. If two owners share k items, the lightest of those is not among the
 k - 1 heaviest items of either. So each owner sets its k - 1 heaviest items aside, candidates come from
 the remaining items only, and the items set aside are looked up afterwards for those candidates. The k - 1
@@ -10,7 +13,9 @@ An event is an item on one occasion. It is light for an owner who has not set th
 of an owner's heaviest light item is their cut-off.
 """
 
+import math
 from collections.abc import Sequence
+from itertools import count
 
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
@@ -20,6 +25,7 @@ from starmere.functions.columns import filled
 from starmere.operators.ranking import top_per_group
 from starmere.operators.skew import find_hot_keys, lookup_join, salted_join
 from starmere.storage.scratch import Scratch
+from starmere.storage.tables import concurrently
 
 
 def overlapping_pairs(
@@ -37,8 +43,14 @@ def overlapping_pairs(
     )
     with Scratch(rows.sparkSession) as interim:
         ranked, counted = scratch.keep_measured(_rank_items(interim.keep(events.distinct()), occasion, interim))
-        light = interim.keep(_set_heaviest_aside(ranked, min_shared, counted["rows"]))
-        candidates, counted = scratch.keep_measured(_candidates(light, occasion, min_shared, interim))
+        owners = _owners_with_enough_items(ranked, min_shared)
+        held = interim.keep(salted_join(ranked, owners, ["owner"], row_count=counted["rows"]))
+        light = held.where(F.col("rank") <= F.get("top", 0))
+        quiet_pairs, (candidates, counted) = concurrently(
+            rows.sparkSession,
+            lambda: scratch.keep(_pairs_by_event_sets(held.where("NOT is_busy"), occasion, min_shared, interim)),
+            lambda: scratch.keep_measured(_candidates(light, occasion, min_shared, interim)),
+        )
 
     found_later = _count_matches(_look_up(candidates, ranked, occasion, counted["rows"]), [], occasion)
     totals = [F.sum("shared").alias("shared")]
@@ -50,6 +62,7 @@ def overlapping_pairs(
         .groupBy("owner_a", "owner_b")
         .agg(*totals)
         .where(F.col("shared") >= min_shared)
+        .unionByName(quiet_pairs)
     )
 
 
@@ -70,26 +83,45 @@ def _rank_items(events: DataFrame, occasion: Sequence[str], scratch: Scratch) ->
     return hot_items.join(events, ranks.drop("events")).drop("item")
 
 
-def _set_heaviest_aside(ranked: DataFrame, min_shared: int, row_count: int) -> DataFrame:
-    """The events that may produce candidates, each with its owner's `min_shared` `top` ranks, ascending."""
+def _owners_with_enough_items(ranked: DataFrame, min_shared: int) -> DataFrame:
+    """Each with its `min_shared` `top` ranks, ascending. One that `is_busy` has too many sets of events to list."""
+    most_sets = settings.EVENT_SETS.get(ranked.sparkSession)
+    fewest_busy = next(events for events in count(min_shared) if math.comb(events, min_shared) > most_sets)
     holdings = ranked.select("owner", "rank").distinct()
-    tops = (
+    return (
         top_per_group(holdings, ["owner"], [F.desc("rank")], min_shared, "place")
         .groupBy("owner")
         .agg(F.sort_array(F.collect_list("rank")).alias("top"))
         .where(F.size("top") == min_shared)
+        .join(ranked.groupBy("owner").agg((F.count("*") >= fewest_busy).alias("is_busy")), "owner")
+    )
+
+
+def _pairs_by_event_sets(events: DataFrame, occasion: Sequence[str], min_shared: int, scratch: Scratch) -> DataFrame:
+    """The pairs among owners with few events. The sets that a pair shares hold all the events that it shares."""
+    sets = events.groupBy("owner").agg(
+        F.sort_array(F.collect_list(F.struct("rank", *occasion))).alias("later"), F.array().alias("chosen")
     )
-    with_tops = salted_join(ranked, tops, ["owner"], row_count=row_count)
-    return with_tops.where(F.col("rank") <= F.get("top", 0))
+    for _ in range(min_shared):
+        sets = sets.withColumn("event", F.explode("later")).select(
+            "owner",
+            F.filter("later", lambda event: event["rank"] > F.col("event.rank")).alias("later"),
+            F.concat("chosen", F.array("event")).alias("chosen"),
+        )
+    sets = sets.drop("later")
+    repeated = sets.groupBy("chosen").count().where(F.col("count") > 1).select("chosen")
+    shared = scratch.keep(lookup_join(sets, repeated, ["chosen"], "left_semi", scratch=scratch))
+    matches = _match_in_tiles(shared, ["chosen"], F.lit(True), scratch)
+    return _count_matches(matches.select("owner_a", "owner_b", F.inline("chosen")), [], occasion)
 
 
 def _candidates(light: DataFrame, occasion: Sequence[str], min_shared: int, scratch: Scratch) -> DataFrame:
-    """The pairs that meet on light items and could still reach `min_shared` through `unchecked` ones.
+    """The pairs with a busy owner that meet on light items and could reach `min_shared` through `unchecked` ones.
 
     All shared items up to the earlier of the two cut-offs have been counted. So only what the owner with
     that cut-off, the `holder`, set aside remains to be looked up for the `other`.
     """
-    matches = _match_in_tiles(light, ["rank", *occasion], scratch)
+    matches = _match_in_tiles(light, ["rank", *occasion], F.col("is_busy"), scratch)
     counted = _count_matches(matches, ["top_a", "top_b"], occasion)
     a_holds = F.get("top_a", 0) <= F.get("top_b", 0)
 
@@ -106,27 +138,40 @@ def _candidates(light: DataFrame, occasion: Sequence[str], min_shared: int, scra
     )
 
 
-def _match_in_tiles(light: DataFrame, event: Sequence[str], scratch: Scratch) -> DataFrame:
-    """Join owners on their light events. An event with many owners is spread over a grid of tasks."""
-    spark = light.sparkSession
+def _match_in_tiles(rows: DataFrame, event: Sequence[str], leads: Column, scratch: Scratch) -> DataFrame:
+    """Pair the owners of each event, of whom at least one `leads`. A crowded event is spread over a grid of tasks.
+
+    The columns beside the `event` get the suffix `_a` for the smaller owner and `_b` for the other.
+    """
+    spark, own = rows.sparkSession, [name for name in rows.columns if name not in event]
+    side = settings.TILE_ROWS.get(spark)
     crowded = (
-        light.groupBy(*event)
-        .agg(F.ceil(F.count("*") / settings.TILE_ROWS.get(spark)).alias("strips"))
-        .where(F.col("strips") > 1)
+        rows.groupBy(*event)
+        .agg(F.ceil(F.count_if(leads) / side).alias("leader_strips"), F.ceil(F.count("*") / side).alias("other_strips"))
+        .where(F.col("other_strips") > 1)
     )
-    sized = lookup_join(light, crowded, event, "left", scratch=scratch).fillna({"strips": 1})
-    tile = [*event, "strip_a", "strip_b"]
+    sized = lookup_join(rows, crowded, event, "left", scratch=scratch).fillna({"leader_strips": 1, "other_strips": 1})
+    tile = [*event, "leader_strip", "other_strip"]
 
-    def side(own: str, opposite: str) -> DataFrame:
-        return sized.select(
+    def dealt(members: DataFrame, role: str, opposite: str) -> DataFrame:
+        return members.select(
             *event,
-            F.col("owner").alias(f"owner_{own}"),
-            F.col("top").alias(f"top_{own}"),
-            F.pmod(F.xxhash64("owner"), "strips").alias(f"strip_{own}"),
-            F.explode(F.sequence(F.lit(0), F.col("strips") - 1)).alias(f"strip_{opposite}"),
+            F.struct(*own, leads.alias("leads")).alias(role),
+            F.pmod(F.xxhash64("owner"), f"{role}_strips").alias(f"{role}_strip"),
+            F.explode(F.sequence(F.lit(0), F.col(f"{opposite}_strips") - 1)).alias(f"{opposite}_strip"),
         ).repartition(settings.shuffle_partitions(spark), *tile)
 
-    return side("a", "b").hint("merge").join(side("b", "a"), tile).where(F.col("owner_a") < F.col("owner_b"))
+    leaders = dealt(sized.where(leads), "leader", "other")
+    others = dealt(sized.where(F.col("leader_strips") > 0), "other", "leader")
+    leader, other = F.col("leader"), F.col("other")
+    in_order = leader["owner"] < other["owner"]
+    ends = {"a": F.when(in_order, leader).otherwise(other), "b": F.when(in_order, other).otherwise(leader)}
+    return (
+        leaders.hint("merge")
+        .join(others, tile)
+        .where(in_order | ~other["leads"])
+        .select(*event, *(end[name].alias(f"{name}_{suffix}") for suffix, end in ends.items() for name in own))
+    )
 
 
 def _look_up(candidates: DataFrame, ranked: DataFrame, occasion: Sequence[str], row_count: int) -> DataFrame:
@@ -142,11 +187,6 @@ def _look_up(candidates: DataFrame, ranked: DataFrame, occasion: Sequence[str],
 
 
 def _count_matches(matches: DataFrame, carried: Sequence[str], occasion: Sequence[str]) -> DataFrame:
+    span = [F.min(F.struct(*occasion)).alias("first_occasion"), F.max(F.struct(*occasion)).alias("last_occasion")]
     pairs = matches.groupBy("owner_a", "owner_b", *carried)
-    if not occasion:
-        return pairs.agg(F.count("*").alias("shared"))
-    return pairs.agg(
-        F.count_distinct("rank").alias("shared"),
-        F.min(F.struct(*occasion)).alias("first_occasion"),
-        F.max(F.struct(*occasion)).alias("last_occasion"),
-    )
+    return pairs.agg(F.count_distinct("rank").alias("shared"), *(span if occasion else []))

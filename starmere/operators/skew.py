@@ -6,6 +6,7 @@ themselves.
 """
 
 import math
+import re
 from collections import Counter
 from collections.abc import Sequence
 from dataclasses import dataclass
@@ -50,11 +51,12 @@ class HotKeys:
         The rows of a hot key are dealt to shards, and its lookup rows are copied to each. The shard
         is a hash of the row rather than a random number, so a retried task deals them the same way.
         Floating-point columns are left out of it, because a sum can differ in its last digit on a retry.
+        So are maps and variants, which Spark cannot hash.
         """
         if not self:
             return _join_on(rows, lookup, self.columns, how, match_nulls)
         shards = F.when(self.is_hot(), self.shards).otherwise(1)
-        exact = [name for name, data_type in rows.dtypes if "double" not in data_type and "float" not in data_type]
+        exact = [name for name, data_type in rows.dtypes if not re.search("double|float|map<|variant", data_type)]
         dealt = rows.withColumn(_SHARD, F.pmod(F.xxhash64(*self.columns, *exact), shards).cast("int"))
         copied = lookup.withColumn(_SHARD, F.explode(F.sequence(F.lit(0), shards - 1)))
         return _join_on(dealt, copied, [*self.columns, _SHARD], how, match_nulls).drop(_SHARD)

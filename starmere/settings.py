@@ -42,6 +42,8 @@ BROADCAST_BYTES = Limit("spark.starmere.broadcastBytes", 32 << 20)
 HOT_KEY_ROWS = Limit("spark.starmere.hotKeyRows", 25_000)
 # The members of a group are compared in tiles of about this many on each side.
 TILE_ROWS = Limit("spark.starmere.tileRows", 500)
+# In an overlap join, an owner whose events make up to this many sets of the required size is joined on those sets.
+EVENT_SETS = Limit("spark.starmere.eventSets", 256)
 # A CSV file up to this size is parsed by one task; a larger one is cut into passages.
 WHOLE_FILE_BYTES = Limit("spark.starmere.csv.wholeFileBytes", 32 << 20)
 # A CSV file that a table holds in one row has its records shared out to all tasks beyond this size.

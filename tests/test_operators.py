@@ -12,10 +12,11 @@ from pyspark.sql import functions as F
 
 from starmere import settings
 from starmere.operators.components import connected_components
-from starmere.operators.ordered import Nearest, Total, scan_in_order
+from starmere.operators.ordered import Nearest, Total, numbered_in_order, scan_in_order
 from starmere.operators.overlap import overlapping_pairs
 from starmere.operators.sampling import stratified_sample
 from starmere.operators.skew import find_hot_keys, lookup_join, salted_join
+from starmere.storage.scratch import Scratch
 from tests.compare import assert_same_rows
 from tests.rows import table
 
@@ -118,6 +119,30 @@ def test_the_owners_of_the_most_popular_items_are_not_paired_up(spark):
     assert_same_rows(overlapping_pairs(holdings, "who", "what", 3), [(5, 6, 3)])
 
 
+def test_the_work_on_several_popular_items_grows_only_with_the_owners(spark, monkeypatch):
+    stored_rows, keep_measured = [], Scratch.keep_measured
+
+    def counting(scratch: Scratch, rows: DataFrame, **measures: object) -> tuple:
+        stored, measured = keep_measured(scratch, rows, **measures)
+        stored_rows.append(measured["rows"])
+        return stored, measured
+
+    def intermediate_rows(owners: int) -> int:
+        stored_rows.clear()
+        everyone = spark.range(owners).select(F.col("id").alias("who"), F.explode(F.lit([1, 2, 3, 4])).alias("what"))
+        dated = everyone.withColumn("day", F.pmod(F.xxhash64(F.greatest("who", F.lit(1)), "what"), F.lit(365)))
+        assert (0, 1, 4) in [row[:3] for row in overlapping_pairs(dated, "who", "what", 3, ["day"]).collect()]
+        return sum(stored_rows)
+
+    monkeypatch.setattr(Scratch, "keep_measured", counting)
+    assert intermediate_rows(20_000) < 2.1 * intermediate_rows(10_000)
+
+
+def test_rows_are_numbered_across_tasks(spark):
+    numbered = numbered_in_order(spark.range(0, 3000, 3, numPartitions=7), "number")
+    assert_same_rows(numbered, [(3 * index, index + 1) for index in range(1000)])
+
+
 def test_components_follow_chains_of_any_length(spark):
     chain = Random(4).sample(range(100), 100)
     star, loop = [(200, node) for node in range(101, 130)], [(300, 301), (301, 302), (302, 300), (301, 300)]

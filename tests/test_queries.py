@@ -22,6 +22,7 @@ _ODD_SETTINGS = {
     settings.BROADCAST_BYTES.key: 200,
     settings.HOT_KEY_ROWS.key: 5,
     settings.TILE_ROWS.key: 4,
+    settings.EVENT_SETS.key: 40,
     settings.WHOLE_FILE_BYTES.key: 1000,
     settings.WHOLE_TEXT_BYTES.key: 1000,
     settings.PASSAGE_LINES.key: 3,
