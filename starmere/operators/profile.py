@@ -43,6 +43,7 @@ class Digest:
     columns: DataFrame
     records: DataFrame
     other_counts: Mapping[str, int] = field(default_factory=dict)
+    files_left_out: DataFrame | None = None
 
 
 def digest_table(table: DataFrame, roles: Roles = LAKE_ROLES) -> Digest:

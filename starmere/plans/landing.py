@@ -1,6 +1,6 @@
 """From delivered files to the raw zone."""
 
-from pyspark.sql import DataFrame
+from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 from pyspark.sql.types import StringType, StructField, StructType
 
@@ -34,14 +34,12 @@ def land_files(lake: Lake, landing_folder: str, layout: Layout = REVIEWS) -> Non
             copied=F.count_if(outcome == COPIED),
             skipped=F.count_if(outcome == MALFORMED_ROW),
         )
-        copied = parsed.where(outcome == COPIED).select(*layout.columns).toDF(*layout.header)
-        writer = copied.write.mode("overwrite").option("maxRecordsPerFile", _RECORDS_PER_FILE)
         entries = parsed.select("file_path", "detail", outcome.alias("rule"))
         skipped, refused = (entries.where(F.col("rule") == rule) for rule in (MALFORMED_ROW, REFUSED_FILE))
         log = evenly_sized(skipped.unionByName(refused.distinct()), "rule")
         _, logged = concurrently(
             lake.spark,
-            lambda: writer.csv(lake.raw, quoteAll=True, **VERBATIM_CSV),
+            lambda: write_raw(lake, parsed.where(outcome == COPIED), layout),
             lambda: write_table(log, lake.quarantine("landing"), partition_by=["rule"]),
         )
     lake.audit.record(
@@ -54,6 +52,12 @@ def land_files(lake: Lake, landing_folder: str, layout: Layout = REVIEWS) -> Non
     )
 
 
+def write_raw(lake: Lake, records: DataFrame, layout: Layout = REVIEWS) -> None:
+    """Replace the raw zone by `records`, as fully quoted CSV with the header of deliveries."""
+    writer = records.select(*layout.columns).toDF(*layout.header).write.option("maxRecordsPerFile", _RECORDS_PER_FILE)
+    writer.csv(lake.raw, mode="overwrite", quoteAll=True, **VERBATIM_CSV)
+
+
 def read_raw_zone(lake: Lake, layout: Layout = REVIEWS) -> DataFrame:
     """The raw zone as it was landed, with every column as text."""
     schema = StructType([StructField(name, StringType()) for name in layout.header])
@@ -62,19 +66,32 @@ def read_raw_zone(lake: Lake, layout: Layout = REVIEWS) -> DataFrame:
 
 
 def read_typed_raw_zone(lake: Lake, layout: Layout = REVIEWS) -> DataFrame:
-    """The raw zone with the layout's types. A cell that is no valid number is null."""
+    return with_numbers(read_raw_zone(lake, layout), layout)
+
+
+def with_numbers(cells: DataFrame, layout: Layout = REVIEWS) -> DataFrame:
+    """Give columns of text the layout's types. A cell that is no valid number is null."""
     numbers = {f.name: strict_integer(F.col(f.name), f.data_type) for f in layout.fields if not f.is_text}
-    return read_raw_zone(lake, layout).withColumns(numbers)
+    return cells.withColumns(numbers)
 
 
-def _map_columns(passages: DataFrame, layout: Layout) -> DataFrame:
-    """One row per record or refused passage: its `outcome`, the `detail` to log, and the mapped cells."""
+def with_column_positions(passages: DataFrame, layout: Layout = REVIEWS) -> DataFrame:
+    """Add whether a passage's header is `mappable`, and the `positions` of the layout's columns in it."""
     positions = F.transform(F.lit(layout.header), lambda name: F.array_position("header", name).cast("int") - 1)
-    mapped = passages.withColumns({"mappable": header_is_mappable(layout), "positions": positions})
-    is_refused, is_malformed = ~F.col("mappable"), F.array_size("cells") != F.size("header")
-    outcome = F.when(is_refused, REFUSED_FILE).when(is_malformed, MALFORMED_ROW).when(~is_malformed, COPIED)
-    detail = F.when(is_refused, F.array_join("header", ",")).when(is_malformed, F.col("record"))
+    return passages.withColumns({"mappable": header_is_mappable(layout), "positions": positions})
+
+
+def landed_columns(layout: Layout = REVIEWS) -> list[Column]:
+    """For a record of a passage `with_column_positions`: its `outcome`, and its cells under the layout's names."""
+    is_malformed = F.array_size("cells") != F.size("header")
+    outcome = F.when(~F.col("mappable"), REFUSED_FILE).when(is_malformed, MALFORMED_ROW).when(~is_malformed, COPIED)
     cells = [F.get("cells", F.get("positions", index)).alias(name) for index, name in enumerate(layout.columns)]
-    return explode_records(mapped, only_if=F.col("mappable")).select(
-        "file_path", outcome.alias("outcome"), detail.alias("detail"), *cells
-    )
+    return [outcome.alias("outcome"), *cells]
+
+
+def _map_columns(passages: DataFrame, layout: Layout) -> DataFrame:
+    """One row per record or refused passage: the `detail` to log, its `outcome` and the mapped cells."""
+    records = explode_records(with_column_positions(passages, layout), only_if=F.col("mappable"))
+    is_malformed = F.array_size("cells") != F.size("header")
+    detail = F.when(~F.col("mappable"), F.array_join("header", ",")).when(is_malformed, F.col("record"))
+    return records.select("file_path", detail.alias("detail"), *landed_columns(layout))

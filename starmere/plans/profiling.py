@@ -1,6 +1,7 @@
 """Profiling a dataset before it is loaded."""
 
 from collections.abc import Sequence
+from dataclasses import replace
 from datetime import UTC, datetime
 
 from pyspark.sql import DataFrame, SparkSession
@@ -30,13 +31,18 @@ def profile_dataset(
 
     The report has one JSON object per metric, each with the input path, format and UTC time of the run.
     `roles` names the key, score and time columns if they are not those of reviews. Of CSV files, those
-    with `csv_header` are profiled, or by default those with the most common header.
+    with `csv_header` are profiled. By default it is the header that most files have, and every other file
+    is listed with its own header under the metric 'file_left_out'.
     """
     if file_format not in FORMATS:
         raise ValueError(f"Unsupported file_format: {file_format}")
     report_path = f"{report_folder}/run_id={new_run_id()}"
     with Scratch(spark) as scratch:
-        metrics = profile.profile_metrics(_digest(path, file_format, roles, csv_header, scratch))
+        digest = _digest(path, file_format, roles, csv_header, scratch)
+        metrics = profile.profile_metrics(digest)
+        if digest.files_left_out is not None:
+            header = F.concat_ws(",", "header")
+            metrics = metrics.union(digest.files_left_out.select(F.lit("file_left_out"), "file_path", header))
         report = evenly_sized(metrics).sortWithinPartitions("metric", "item").select(
             F.lit(path).alias("input_path"),
             F.lit(file_format).alias("format"),
@@ -58,13 +64,11 @@ def _digest(
     if file_format == "json":
         return profile.digest_json(read_lines(spark, path), roles or DELIVERED_ROLES, scratch)
     passages = read_passages(spark, path, scratch)
-    header = csv_header or _most_common_header(passages)
-    return profile.digest_csv(passages, header, roles or DELIVERED_ROLES, scratch)
-
-
-def _most_common_header(passages: DataFrame) -> list[str]:
-    headers = passages.where(F.size("header") > 0).groupBy("header").count()
-    most_common = headers.orderBy(F.desc("count"), "header").first()
-    if most_common is None:
+    if csv_header:
+        return profile.digest_csv(passages, csv_header, roles or DELIVERED_ROLES, scratch)
+    headers = scratch.keep(passages.select("file_path", "header").distinct())
+    usual = headers.where(F.size("header") > 0).groupBy("header").count().orderBy(F.desc("count"), "header").first()
+    if usual is None:
         raise ValueError("There is no CSV file with a header to profile")
-    return most_common["header"]
+    digest = profile.digest_csv(passages, usual["header"], roles or DELIVERED_ROLES, scratch)
+    return replace(digest, files_left_out=headers.where(~F.col("header").eqNullSafe(F.lit(usual["header"]))))

@@ -1,7 +1,8 @@
 """Reading CSV files of any size and any header as passages.
 
 A passage is a run of whole records from one file. Its columns are `file_path`, `header` (the names in the
-file's first record) and `records` (its data records as text). Every file gives at least one passage.
+file's first record) and `records` (its data records as text). Every file gives at least one passage; that of
+a file which is not opened has a null header. The passages of a large file in a folder sort by the column `passage`.
 
 A small file is one passage and costs no shuffle. A large file is read in splits like plain text, and its
 lines are regrouped so that no passage starts inside a quoted cell. So even a single file with line
@@ -16,17 +17,27 @@ from pyspark.sql import functions as F
 from starmere import settings
 from starmere.functions.csv_text import ends_inside_quotes, header_names, split_records, without_byte_order_mark
 from starmere.operators.skew import lookup_join
-from starmere.sources.landing import list_files, read_overlooked, spark_can_open
-from starmere.storage.files import qualified
+from starmere.sources.landing import list_files, read_overlooked, spark_reads
+from starmere.storage.files import is_file, qualified
 from starmere.storage.scratch import Scratch
 
 _SCHEME_AND_AUTHORITY = r"^[\w+.-]+:(//[^/]*)?"
 _ALL_REMAINING = 1 << 30
+_BLOCK_START = "_metadata.file_block_start"
+_PASSAGE = "struct<split_start: bigint, run: bigint>"
 
 
 def read_passages(spark: SparkSession, folder: str, scratch: Scratch | None = None) -> DataFrame:
-    """The passages of all files under `folder`, at any depth. Folder names add no columns."""
-    return passages_of_scan(scan_text(spark, folder), read_overlooked(list_files(spark, folder), folder), scratch)
+    """The passages of all files under `folder`, at any depth, each file once. Folder names add no columns.
+
+    One listing shows whether any file is large or is not read by Spark. If none is, one plain scan reads them all.
+    """
+    scratch, size = scratch or Scratch(spark), F.col("size_bytes")
+    is_ordinary = spark_reads(F.col("file_path"), size) & (size <= settings.WHOLE_FILE_BYTES.get(spark))
+    others, measured = scratch.keep_measured(list_files(spark, folder).where(~is_ordinary), largest=F.max(size))
+    has_large = is_file(spark, folder) or (measured["largest"] or 0) > settings.WHOLE_FILE_BYTES.get(spark)
+    scan = scan_text(spark, folder) if has_large else _scan(spark, folder, whole=True)
+    return passages_of_scan(scan, others if measured["rows"] else None, folder, has_large, scratch)
 
 
 def passages_of_archive(archive: DataFrame) -> DataFrame:
@@ -50,32 +61,37 @@ def passages_of_archive(archive: DataFrame) -> DataFrame:
 
 def scan_text(spark: SparkSession, folder: str, *, streaming: bool = False) -> DataFrame:
     """The `text` under a folder: small files whole, and large ones line by line with their `split_start`."""
-    limit = settings.WHOLE_FILE_BYTES.get(spark)
-    size, can_be_opened = F.col("_metadata.file_size"), spark_can_open(F.col("_metadata.file_name"))
-    path = _relative_path(qualified(spark, folder)).alias("file_path")
+    whole_files, lines = (_scan(spark, folder, whole=whole, streaming=streaming) for whole in (True, False))
+    return whole_files.unionByName(lines)
 
-    def scan(chosen: Column, split_start: Column, **options: object) -> DataFrame:
-        reader = spark.readStream if streaming else spark.read
-        rows = reader.text(folder, recursiveFileLookup=True, **options).where(chosen & can_be_opened)
-        return rows.select(path, split_start.cast("bigint").alias("split_start"), F.col("value").alias("text"))
 
-    whole_files = scan(size <= limit, F.lit(None), wholetext=True)
-    return whole_files.unionByName(scan(size > limit, F.col("_metadata.file_block_start"), lineSep="\n"))
+def passages_of_scan(
+    scan: DataFrame, listing: DataFrame | None, folder: str, has_large_files: bool, scratch: Scratch
+) -> DataFrame:
+    """The passages of a `scan_text`, or of one micro-batch of it, and of the files in `listing` that it passes over."""
+    if listing is not None:
+        scan = scan.unionByName(read_overlooked(listing, folder, settings.WHOLE_FILE_BYTES.get(scan.sparkSession)))
+    is_line = F.col("split_start").isNotNull()
+    passages = _passages_of_texts(scan.where(~is_line)).withColumn("passage", F.lit(None).cast(_PASSAGE))
+    return passages.unionByName(_passages_of_lines(scan.where(is_line), scratch)) if has_large_files else passages
 
 
-def passages_of_scan(scan: DataFrame, overlooked: DataFrame, scratch: Scratch | None = None) -> DataFrame:
-    """The passages of a `scan_text`, or of one micro-batch of it, and of the files that it `overlooked`."""
-    is_line = F.col("split_start").isNotNull()
-    passages = _passages_of_texts(scan.where(~is_line).drop("split_start").unionByName(overlooked))
-    lines = scan.where(is_line)
-    if lines.isEmpty():
-        return passages
-    return passages.unionByName(_passages_of_lines(lines, scratch or Scratch(scan.sparkSession)))
+def _scan(spark: SparkSession, folder: str, *, whole: bool, streaming: bool = False) -> DataFrame:
+    reader = spark.readStream if streaming else spark.read
+    path, size = _relative_path(qualified(spark, folder)), F.col("_metadata.file_size")
+    is_small = size <= settings.WHOLE_FILE_BYTES.get(spark)
+    options, split_start = ({"wholetext": True}, F.lit(None)) if whole else ({"lineSep": "\n"}, F.col(_BLOCK_START))
+    return (
+        reader.text(folder, recursiveFileLookup=True, **options)
+        .where(spark_reads(path, size) & (is_small if whole else ~is_small))
+        .select(path.alias("file_path"), split_start.cast("bigint").alias("split_start"), F.col("value").alias("text"))
+    )
 
 
 def _passages_of_texts(files: DataFrame) -> DataFrame:
     text = without_byte_order_mark(F.col("text"))
-    return files.select("file_path", header_names(text).alias("header"), _data_records(text, F.lit(True)))
+    header = F.when(F.col("text").isNotNull(), header_names(text))
+    return files.select("file_path", header.alias("header"), _data_records(text, F.lit(True)))
 
 
 def _passages_of_lines(lines: DataFrame, scratch: Scratch) -> DataFrame:
@@ -111,6 +127,7 @@ def _passages_of_lines(lines: DataFrame, scratch: Scratch) -> DataFrame:
         "file_path",
         F.coalesce("header", F.array().cast("array<string>")).alias("header"),
         _data_records(text, F.col("passage") == F.col("first_passage")),
+        "passage",
     )
 
 

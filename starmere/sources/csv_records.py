@@ -12,10 +12,11 @@ HEADER_OK = "ok"
 
 
 def header_verdict(layout: Layout = REVIEWS) -> Column:
-    """How a passage's header compares with the layout: 'empty', 'ok', 'reordered' or 'mismatch'."""
+    """How a passage's header compares with the layout: 'not_opened', 'empty', 'ok', 'reordered' or 'mismatch'."""
     header = F.col("header")
     return (
-        F.when(F.size(header) == 0, "empty")
+        F.when(header.isNull(), "not_opened")
+        .when(F.size(header) == 0, "empty")
         .when(header == F.lit(layout.header), HEADER_OK)
         .when(F.sort_array(header) == F.sort_array(F.lit(layout.header)), "reordered")
         .otherwise("mismatch")
@@ -25,17 +26,17 @@ def header_verdict(layout: Layout = REVIEWS) -> Column:
 def header_is_mappable(layout: Layout = REVIEWS) -> Column:
     """Whether a passage's header holds every expected name exactly once, in any order and among any others."""
     known = F.filter("header", lambda name: name.isin(layout.header))
-    return F.sort_array(known) == F.sort_array(F.lit(layout.header))
+    return F.sort_array(known).eqNullSafe(F.sort_array(F.lit(layout.header)))
 
 
 def explode_records(passages: DataFrame, only_if: Column | None = None) -> DataFrame:
-    """One row per data `record`, with its `cells`.
+    """One row per data `record`, with its `cells` and its `record_index` in the passage.
 
     A passage without records, or one that fails `only_if`, gives one row with a null record, so that the
     same pass over the files can also report on them.
     """
     records = F.col("records") if only_if is None else F.when(only_if, F.col("records"))
-    exploded = passages.withColumn("record", F.explode_outer(records)).drop("records")
+    exploded = passages.select("*", F.posexplode_outer(records).alias("record_index", "record")).drop("records")
     return exploded.withColumn("cells", split_cells(F.col("record")))
 
 

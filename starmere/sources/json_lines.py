@@ -11,8 +11,11 @@ from starmere.schema import REVIEWS, Layout
 
 _STRICT = {"allowSingleQuotes": "false", "allowNonNumericNumbers": "false", "columnNameOfCorruptRecord": "damage"}
 
-# A key that no delivered line can know.
-_END_KEY = f"end_{uuid.uuid4().hex}"
+# Keys that no delivered line can know.
+_ITEMS_KEY, _END_KEY = (f"{name}_{uuid.uuid4().hex}" for name in ("items", "end"))
+
+# Without this setting, a nested object that repeats a key fails its whole line. Spark reads it when tasks run.
+_ALLOW_REPEATED_KEYS = "spark.sql.variant.allowDuplicateKeys"
 
 
 def read_lines(spark: SparkSession, path: str) -> DataFrame:
@@ -72,12 +75,14 @@ def _with_object(lines: DataFrame, shape: DataType) -> DataFrame:
     array, ahead of an object with `_END_KEY`, turns such trailing text into a syntax error or an extra
     element. The `shape` must be able to hold that key.
     """
-    envelope = StructType().add("items", ArrayType(shape)).add("damage", StringType())
-    embedded = F.concat(F.lit('{"items":['), "json_line", F.lit(',{"' + _END_KEY + '":""}]}'))
-    is_one_object = F.col("envelope.damage").isNull() & F.get("envelope.items", 1)[_END_KEY].isNotNull()
+    lines.sparkSession.conf.set(_ALLOW_REPEATED_KEYS, "true")
+    items = F.col("envelope")[_ITEMS_KEY]
+    envelope = StructType().add(_ITEMS_KEY, ArrayType(shape)).add("damage", StringType())
+    embedded = F.concat(F.lit('{"' + _ITEMS_KEY + '":['), "json_line", F.lit(',{"' + _END_KEY + '":""}]}'))
+    is_one_object = F.col("envelope.damage").isNull() & F.get(items, 1)[_END_KEY].isNotNull()
     return (
         lines.where(F.col("json_line").rlike(r"(?U)\S"))
         .withColumn("envelope", F.from_json(embedded, envelope, _STRICT))
-        .withColumn("object", F.when(is_one_object, F.get("envelope.items", 0)))
+        .withColumn("object", F.when(is_one_object, F.get(items, 0)))
         .drop("json_line", "envelope")
     )

@@ -5,16 +5,21 @@ cannot write a file under a given name. These functions fill those gaps through
 or mounted folders, HDFS and the common object stores).
 """
 
+import codecs
+import io
 import os
 import posixpath
 import re
 import sys
-from collections import deque
-from collections.abc import Iterable, Iterator
+from collections.abc import Iterator
+from contextlib import suppress
+from functools import partial
+from itertools import islice
 from urllib.parse import quote
 
 import pyarrow as pa
 from pyarrow import fs
+from pyarrow.parquet import read_schema
 from pyspark import cloudpickle
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
@@ -26,34 +31,30 @@ cloudpickle.register_pickle_by_value(sys.modules[__name__])
 
 Batches = Iterator[pa.RecordBatch]
 
+# The paths that Spark's readers pass over. A part that starts with '_' is hidden only if it holds no '='.
+HIDDEN_PATH = r"(^|/)(\.|_[^/=]*(/|$))|\._COPYING_(/|$)"
+
+_ENTRIES = pa.schema(
+    {"file_path": pa.string(), "is_folder": pa.bool_(), "size_bytes": pa.int64(), "modified_at": pa.timestamp("us")}
+)
 _ENTRY_COLUMNS = "file_path string, is_folder boolean, size_bytes bigint, modified_at timestamp_ntz"
-_HIDDEN = r"(\A|/)[_.]"
-_DELIVERY = r"\.(csv|txt)\z"
+_TEXTS = pa.schema({"file_path": pa.string(), "split_start": pa.int64(), "text": pa.string()})
+_TEXT_COLUMNS = "file_path string, split_start bigint, text string"
+_DELIVERY = r"(?i)\.(csv|txt)\z"
+_ENTRIES_PER_BATCH = 10_000
+_SHARED_OUT_LEVELS = 2
 
 
 def list_files(spark: SparkSession, folder: str) -> DataFrame:
     """Every file under `folder`: its relative `file_path`, `size_bytes` and `modified_at` in UTC.
 
-    One task descends until it has found enough subfolders to share out, and all tasks walk those.
+    The entries of the first two levels are each dealt to all tasks, which look them up and walk what lies below.
     """
     location, tasks = qualified(spark, folder), spark.sparkContext.defaultParallelism
-
-    def walk_top(_: Batches) -> Batches:
-        return _walk(location, [""], until_queued=4 * tasks)
-
-    def walk_rest(batches: Batches) -> Batches:
-        for batch in batches:
-            yield batch
-            yield from _walk(location, batch.filter(batch["is_folder"])["file_path"].to_pylist())
-
-    return (
-        spark.range(1, numPartitions=1)
-        .mapInArrow(walk_top, _ENTRY_COLUMNS)
-        .repartition(tasks, "file_path")
-        .mapInArrow(walk_rest, _ENTRY_COLUMNS)
-        .where(~F.col("is_folder"))
-        .drop("is_folder")
-    )
+    entries = spark.range(1, numPartitions=1).select(F.lit("").alias("file_path"), F.lit(True).alias("is_folder"))
+    for _ in range(_SHARED_OUT_LEVELS):
+        entries = entries.mapInArrow(partial(_expand, location, 1), _ENTRY_COLUMNS).repartition(tasks, "file_path")
+    return entries.mapInArrow(partial(_expand, location, sys.maxsize), _ENTRY_COLUMNS).drop("is_folder")
 
 
 def with_logged_arrivals(listing: DataFrame, arrival_log: DataFrame | None) -> DataFrame:
@@ -79,31 +80,57 @@ def manifest(spark: SparkSession, folder: str, arrival_log: DataFrame | None = N
     )
 
 
-def spark_can_open(file_name: Column) -> Column:
-    """Hadoop takes what stands before a colon in a file name for a URL scheme."""
-    return ~file_name.contains(":")
+def spark_reads(file_path: Column, size_bytes: Column) -> Column:
+    """Whether a file is left to Spark's own readers. Exactly the others are left to `read_overlooked`.
+
+    Hadoop takes what stands before a colon in a file name for a URL scheme.
+    """
+    return (size_bytes > 0) & ~file_path.rlike(HIDDEN_PATH) & ~F.substring_index(file_path, "/", -1).contains(":")
 
 
-def read_overlooked(listing: DataFrame, folder: str) -> DataFrame:
-    """The `file_path` and `text` of the listed deliveries that Spark's own readers do not read.
+def read_overlooked(listing: DataFrame, folder: str, whole_file_bytes: int) -> DataFrame:
+    """The `text` of the listed files that Spark does not read: whole, or line by line with their `split_start`.
 
-    Of the files whose path has a part starting with '_' or '.', only .csv and .txt files are deliveries.
-    The others are markers, checksums or unfinished uploads.
+    A hidden file that is not named .csv or .txt, in any case, is a marker, a checksum or an unfinished upload.
+    It is not opened and has a null text, so that jobs can log it.
     """
+    spark, location = listing.sparkSession, qualified(listing.sparkSession, folder)
+    path, size, split_bytes = F.col("file_path"), F.col("size_bytes"), max(whole_file_bytes, 1)
+
+    def read(batches: Batches) -> Batches:
+        file_system, root = _connect(location)
+        for split in (row for batch in batches for row in batch.to_pylist()):
+            texts = [None]
+            if split["is_delivery"]:
+                with file_system.open_input_file(f"{root}/{split['file_path']}") as source:
+                    start = split["split_start"]
+                    pieces = [source.read()] if start is None else _lines(source, start, start + split_bytes)
+                    texts = [piece.decode(errors="replace") for piece in pieces]
+            yield pa.RecordBatch.from_pylist([split | {"text": text} for text in texts], _TEXTS)
+
+    is_delivery = ~path.rlike(HIDDEN_PATH) | path.rlike(_DELIVERY)
+    starts = F.when(is_delivery & (size > whole_file_bytes), F.sequence(F.lit(0), size - 1, F.lit(split_bytes)))
+    return (
+        listing.where(~spark_reads(path, size))
+        .select(path, is_delivery.alias("is_delivery"), F.explode_outer(starts).alias("split_start"))
+        .repartition(spark.sparkContext.defaultParallelism, "file_path", "split_start")
+        .mapInArrow(read, _TEXT_COLUMNS)
+    )
+
+
+def with_parquet_columns(listing: DataFrame, folder: str) -> DataFrame:
+    """Each listed `file_path` with the `columns` that its footer names; none if it is not a Parquet file."""
     location = qualified(listing.sparkSession, folder)
 
     def read(batches: Batches) -> Batches:
         file_system, root = _connect(location)
-        for batch in batches:
-            for path in batch["file_path"].to_pylist():
-                with file_system.open_input_file(f"{root}/{path}") as source:
-                    text = source.read().decode(errors="replace")
-                yield pa.record_batch({"file_path": [path], "text": [text]})
+        for path in (path for batch in batches for path in batch["file_path"].to_pylist()):
+            names = []
+            with suppress(pa.ArrowInvalid):
+                names = read_schema(f"{root}/{path}", filesystem=file_system).names
+            yield pa.record_batch({"file_path": [path], "columns": pa.array([names], pa.list_(pa.string()))})
 
-    path = F.col("file_path")
-    is_left_out = (F.col("size_bytes") == 0) | ~spark_can_open(F.substring_index(path, "/", -1))
-    overlooked = listing.where(F.when(path.rlike(_HIDDEN), path.rlike(_DELIVERY)).otherwise(is_left_out)).select(path)
-    return overlooked.mapInArrow(read, "file_path string, text string")
+    return listing.select("file_path").mapInArrow(read, "file_path string, columns array<string>")
 
 
 def unpack_archive(archive: DataFrame, folder: str) -> None:
@@ -142,30 +169,51 @@ def _connect(location: str) -> tuple[fs.FileSystem, str]:
     return fs.FileSystem.from_uri(f"{'s3' if scheme == 's3a' else scheme}:{authority}{quote(path)}")
 
 
-def _walk(location: str, folders: Iterable[str], until_queued: int = sys.maxsize) -> Batches:
-    """List breadth first. Once `until_queued` folders wait, they are handed on instead of listed."""
-    queue = deque(folders)
-    if not queue:
-        return
+def _lines(source: pa.NativeFile, start: int, end: int) -> Iterator[bytes]:
+    """The lines that begin from byte `start` up to `end`, without their line feed or a byte-order mark."""
+    reader = io.BufferedReader(source, 1 << 20)
+    if start:
+        reader.seek(start - 1)
+        start += len(reader.readline()) - 1
+    while start < end and (line := reader.readline()):
+        yield (line if start else line.removeprefix(codecs.BOM_UTF8)).removesuffix(b"\n")
+        start += len(line)
+
+
+def _expand(location: str, levels: int, batches: Batches) -> Batches:
+    """Replace each folder among the entries by what it holds, so many `levels` deep, in batches of bounded size."""
     file_system, root = _connect(location)
-    if file_system.get_file_info(root).is_file:
+
+    def walk(entry: dict, levels_left: int) -> Iterator[dict]:
+        path = posixpath.join(root, entry["file_path"])
+        if levels_left and entry.get("is_folder") is None:
+            entry = _entry(entry["file_path"], file_system.get_file_info(path))
+        if entry and levels_left and entry["is_folder"]:
+            for child in _children(file_system, path, entry["file_path"]):
+                yield from walk(child, levels_left - 1)
+        elif entry:
+            yield entry
+
+    given = (entry for batch in batches for entry in batch.to_pylist())
+    found = (entry for top in given for entry in walk(top, levels))
+    while entries := list(islice(found, _ENTRIES_PER_BATCH)):
+        yield pa.RecordBatch.from_pylist(entries, _ENTRIES)
+
+
+def _children(file_system: fs.FileSystem, folder: str, relative: str) -> Iterator[dict]:
+    """A mounted folder streams bare names, which any task can look up. Other stores give the details at once."""
+    if not relative and file_system.get_file_info(folder.rstrip("/")).is_file:
         return
-    while queue and len(queue) < until_queued:
-        entries = file_system.get_file_info(fs.FileSelector(posixpath.join(root, queue.popleft())))
-        relative = {posixpath.relpath(entry.path, root): entry for entry in entries}
-        queue.extend(path for path, entry in relative.items() if entry.type == fs.FileType.Directory)
-        yield _entries({path: entry for path, entry in relative.items() if entry.is_file})
-    yield _entries(dict.fromkeys(queue))
-
-
-def _entries(files: dict[str, fs.FileInfo | None]) -> pa.RecordBatch:
-    """Listing rows; a path without file details is a folder."""
-    details = files.values()
-    return pa.record_batch(
-        {
-            "file_path": pa.array(files.keys(), pa.string()),
-            "is_folder": pa.array([info is None for info in details], pa.bool_()),
-            "size_bytes": pa.array([info and info.size for info in details], pa.int64()),
-            "modified_at": pa.array([info and info.mtime_ns // 1000 for info in details], pa.timestamp("us")),
-        }
-    )
+    if isinstance(file_system, fs.LocalFileSystem):
+        with os.scandir(folder) as found:
+            yield from ({"file_path": posixpath.join(relative, child.name)} for child in found)
+    else:
+        listed = file_system.get_file_info(fs.FileSelector(folder))
+        yield from filter(None, (_entry(posixpath.join(relative, info.base_name), info) for info in listed))
+
+
+def _entry(path: str, info: fs.FileInfo) -> dict | None:
+    """A row of the listing, or None for what is neither a file nor a folder, or is gone."""
+    if info.is_file:
+        return {"file_path": path, "is_folder": False, "size_bytes": info.size, "modified_at": info.mtime_ns // 1000}
+    return {"file_path": path, "is_folder": True} if info.type == fs.FileType.Directory else None

@@ -1,11 +1,15 @@
 """A snapshot: one folder that holds each table of a lake as `<name>.parquet`."""
 
+import logging
+
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql.types import StructType
 
 from starmere import settings
 from starmere.schema import FEED_SCHEMA, PROCESSED_SCHEMA, REVIEWS
 
+log = logging.getLogger(__name__)
+
 # The salt of the pseudonyms in the sample snapshots, and the one that they are rotated to. A session that
 # configures its own salts overrides both.
 SAMPLE_SALT, SAMPLE_NEXT_SALT = "pepper", "paprika"
@@ -56,8 +60,13 @@ class Snapshot:
 
     @property
     def salt(self) -> str:
-        return settings.SALT.get(self.spark, SAMPLE_SALT)
+        return self._secret(settings.SALT, SAMPLE_SALT)
 
     @property
     def next_salt(self) -> str:
-        return settings.NEXT_SALT.get(self.spark, SAMPLE_NEXT_SALT)
+        return self._secret(settings.NEXT_SALT, SAMPLE_NEXT_SALT)
+
+    def _secret(self, setting: settings.Secret, of_the_samples: str) -> str:
+        if not self.spark.conf.get(setting.key, None):
+            log.warning("%s is not set: using the salt of the sample snapshots, which protects nobody", setting.key)
+        return setting.get(self.spark, of_the_samples)

@@ -19,19 +19,33 @@ def exists(spark: SparkSession, path: str) -> bool:
     return file_system.exists(location)
 
 
+def is_file(spark: SparkSession, path: str) -> bool:
+    file_system, location = _resolve(spark, path)
+    return file_system.isFile(location)
+
+
 def is_committed(spark: SparkSession, folder: str) -> bool:
     """Whether a Spark write to this folder ran to its end."""
     return exists(spark, f"{folder}/_SUCCESS")
 
 
-def partition_values(spark: SparkSession, folder: str, column: str) -> list[str]:
-    """The values of the `column=value` folders directly under `folder`."""
+def names_in(spark: SparkSession, folder: str) -> list[str]:
+    """The names directly under `folder`; none if it does not exist."""
     file_system, location = _resolve(spark, folder)
     if not file_system.exists(location):
         return []
+    return [status.getPath().getName() for status in file_system.listStatus(location)]
+
+
+def partition_values(spark: SparkSession, folder: str, column: str) -> list[str]:
+    """The values of the `column=value` folders directly under `folder`."""
     prefix = f"{column}="
-    names = [status.getPath().getName() for status in file_system.listStatus(location)]
-    return [name.removeprefix(prefix) for name in names if name.startswith(prefix)]
+    return [name.removeprefix(prefix) for name in names_in(spark, folder) if name.startswith(prefix)]
+
+
+def count_files(spark: SparkSession, folder: str) -> int:
+    file_system, location = _resolve(spark, folder)
+    return file_system.getContentSummary(location).getFileCount() if file_system.exists(location) else 0
 
 
 def read_marker(spark: SparkSession, path: str) -> str:

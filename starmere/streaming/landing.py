@@ -3,16 +3,18 @@
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from starmere.lake import Lake
+from starmere.lake import Lake, new_run_id
 from starmere.operators.dedup import not_yet_stored
 from starmere.operators.features import to_processed_form
 from starmere.operators.quality import DEFAULT_GATE, RowLossGate, is_valid, rejected_rows
 from starmere.operators.ranking import top_per_group
+from starmere.operators.skew import lookup_join
 from starmere.schema import REVIEWS
-from starmere.settings import overridden
+from starmere.settings import WHOLE_FILE_BYTES, overridden
 from starmere.sources.csv_passages import passages_of_scan, scan_text
 from starmere.sources.csv_records import HEADER_OK, accepted_records, typed_records
-from starmere.sources.landing import list_files, read_overlooked, with_logged_arrivals
+from starmere.sources.landing import list_files, with_logged_arrivals
+from starmere.storage.files import write_marker
 from starmere.storage.scratch import Scratch
 from starmere.storage.tables import concurrently, write_table
 from starmere.streaming.epoch_table import EpochTable
@@ -53,9 +55,14 @@ class LandingStream(StreamJob):
     def source(self) -> DataFrame:
         """The stream of the landing folder. A trigger takes all new files, so it never splits equal times.
 
-        A file whose path Spark treats as hidden starts no trigger. It is loaded with the next file that does.
+        Files that Spark passes over start no trigger, but every trigger loads those that are not yet logged. So each
+        start also puts an empty file into a folder of the job's own, which makes sure of at least one trigger.
         """
-        return scan_text(self.spark, self.landing_folder, streaming=True)
+        starts = f"{self.folder}/starts"
+        write_marker(self.spark, f"{starts}/{new_run_id()}", "")
+        wake_ups = self.spark.readStream.text(starts).toDF("text")
+        landed = scan_text(self.spark, self.landing_folder, streaming=True)
+        return landed.unionByName(wake_ups, allowMissingColumns=True)
 
     def catch_up(self, source: DataFrame, state_partitions: int | None = None) -> None:
         with overridden(self.spark, _LISTING_TASKS, self.spark.sparkContext.defaultParallelism):
@@ -69,16 +76,19 @@ class LandingStream(StreamJob):
         zone.recover()
         with Scratch(self.spark) as scratch:
             listing = with_logged_arrivals(list_files(self.spark, self.landing_folder), self._arrival_log)
-            arrivals = scratch.keep(listing.join(self.file_log.read(before=epoch), "file_path", "left_anti"))
-            overlooked = read_overlooked(arrivals, self.landing_folder)
-            typed = scratch.keep(typed_records(passages_of_scan(batch, overlooked, scratch)))
+            arrivals, measured = scratch.keep_measured(
+                listing.join(self.file_log.read(before=epoch), "file_path", "left_anti"), largest=F.max("size_bytes")
+            )
+            has_large = (measured["largest"] or 0) > WHOLE_FILE_BYTES.get(self.spark)
+            passages = passages_of_scan(batch, arrivals, self.landing_folder, has_large, scratch)
+            typed = scratch.keep(typed_records(passages))
             outcomes = self.file_log.commit(epoch, self._file_outcomes(typed).join(arrivals, "file_path", "left"))
 
             records = accepted_records(typed).drop("is_corrupt")
             quarantine = f"{self.lake.quarantine('landing_stream')}/epoch={epoch}"
             new, _ = concurrently(
                 self.spark,
-                lambda: not_yet_stored(_first_offers(records, outcomes), zone.read(), scratch),
+                lambda: not_yet_stored(_first_offers(records, outcomes, scratch), zone.read(), scratch),
                 lambda: write_table(rejected_rows(records), quarantine, partition_by=["rule"]),
             )
             zone.append(to_processed_form(new, self._salt))
@@ -99,9 +109,9 @@ class LandingStream(StreamJob):
         )
 
 
-def _first_offers(records: DataFrame, outcomes: DataFrame) -> DataFrame:
+def _first_offers(records: DataFrame, outcomes: DataFrame, scratch: Scratch) -> DataFrame:
     """One valid row per id: the one written last, in the first accepted file that holds the id."""
     accepted = outcomes.where(F.col("outcome") == ACCEPTED).select("file_path", "modified_at")
     order = ["modified_at", "file_path", *map(F.desc, ["review_time", *REVIEWS.columns])]
-    offered = records.where(is_valid()).join(accepted, "file_path")
+    offered = lookup_join(records.where(is_valid()), accepted, ["file_path"], scratch=scratch)
     return top_per_group(offered, ["id"], order, 1, "rank").select(*REVIEWS.columns)

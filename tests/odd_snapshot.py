@@ -115,6 +115,8 @@ def _landing_files(random: Random) -> list[dict]:
         "header_only.csv": HEADER,
         "blank.csv": "\ufeff\r\n",
         "empty.csv": "",
+        "_src=web/a.csv": twice,
+        "_in/LARGE.CSV": twice,
     }
     return [
         {"file_path": path, "modified_at": _FIRST_ARRIVAL + timedelta(hours=random.randrange(4)), "file_text": text}

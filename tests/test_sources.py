@@ -6,11 +6,13 @@ from random import Random
 import pytest
 from pyspark.errors import PythonException
 from pyspark.sql import DataFrame
+from pyspark.sql import functions as F
 
 from starmere import settings
+from starmere.sources import landing
 from starmere.sources.csv_passages import passages_of_archive, read_passages
 from starmere.sources.csv_records import accepted_records, explode_records, refused_files, typed_records
-from starmere.sources.json_lines import typed_objects
+from starmere.sources.json_lines import typed_objects, untyped_objects
 from starmere.sources.landing import manifest, unpack_archive
 from tests.compare import assert_same_rows
 from tests.rows import HEADER, csv_line, table, write_files
@@ -53,6 +55,19 @@ def test_a_quote_inside_a_plain_cell_opens_nothing(spark, tmp_path, set_setting,
     assert_same_rows(cells, [("a.csv", ["1", '9" pan']), ("a.csv", ["2", "b\nc"]), ("a.csv", ["3", "d"])])
 
 
+@pytest.mark.parametrize("whole_file_bytes", [1, 7, 1000])
+def test_every_file_is_read_once_or_reported_whatever_its_path(spark, tmp_path, set_setting, whole_file_bytes):
+    set_setting(settings.WHOLE_FILE_BYTES.key, whole_file_bytes)
+    deliveries = ["a.csv", "_src=web/a.csv", ".x/b.csv", ".k=v/c.txt", "_in/A.CSV", "_metadata.csv", "12:30.csv"]
+    others = ["_SUCCESS", ".a.csv.partial", "b.csv._COPYING_"]
+    folder = write_files(tmp_path, dict.fromkeys(deliveries + others, '\ufeffx,y\r\n1,"é\n\nb"\n\n2,c'))
+    passages = read_passages(spark, folder)
+    expected = [(path, ["x", "y"], cells) for path in deliveries for cells in (["1", "é\n\nb"], ["2", "c"])]
+    assert_same_rows(records_of(passages), expected)
+    unopened = refused_files(typed_records(passages)).where("verdict = 'not_opened'")
+    assert_same_rows(unopened.select("file_path"), zip(others))
+
+
 def test_a_huge_cell_is_read_whole(spark):
     text = 'a "quote",\n' * 100_000
     records = records_of(passages_of_archive(archived(spark, {"a.csv": "x,y\n" + csv_line([1, text])})))
@@ -85,12 +100,17 @@ def test_json_values_must_have_the_type_of_their_column(spark):
         '{"Id": 1} trailing': (None, None, None, True),
         '{"Id": 1},{}]} trailing': (None, None, None, True),
         '[{"Id": 1}]': (None, None, None, True),
+        '{"Id":1}],"items":[{"Id":2,"Score":5}': (None, None, None, True),
+        '{"Id":3,"Meta":{"a":1,"a":2}}': (3, None, None, False),
+        '{"Id":4,"Score":{"a":1,"a":2}}': (4, None, None, True),
     }
     lines = table(spark, enumerate([*expected, "", " \t"]), "line_id bigint, json_line string")
     assert_same_rows(
         typed_objects(lines).select("line_id", "id", "score", "review_text", "is_corrupt"),
         [(number, *values) for number, values in enumerate(expected.values())],
     )
+    objects = untyped_objects(lines).where("object IS NOT NULL").select("line_id")
+    assert_same_rows(objects, [(number,) for number, values in enumerate(expected.values()) if any(values[:3])])
 
 
 def test_the_manifest_lists_empty_and_hidden_files_with_their_times(spark, tmp_path):
@@ -101,6 +121,16 @@ def test_the_manifest_lists_empty_and_hidden_files_with_their_times(spark, tmp_p
     assert_same_rows(manifest(spark, str(tmp_path)), expected)
 
 
+@pytest.mark.parametrize("pattern", ["{}.csv", "one/{}.csv", "one/{}/deep/a.csv"])
+def test_a_tree_of_few_folders_is_listed_by_all_tasks(spark, tmp_path, monkeypatch, pattern):
+    monkeypatch.setattr(landing, "_ENTRIES_PER_BATCH", 7)
+    paths = [pattern.format(number) for number in range(400)]
+    listed = landing.list_files(spark, write_files(tmp_path, dict.fromkeys(paths, "x")))
+    tasks = dict(listed.where("size_bytes = 1").select("file_path", F.spark_partition_id()).collect())
+    assert sorted(tasks) == sorted(paths)
+    assert len(set(tasks.values())) >= min(spark.sparkContext.defaultParallelism, 8)
+
+
 def test_an_archive_cannot_write_outside_its_folder(spark, tmp_path):
     with pytest.raises(PythonException, match="leads out of the landing folder"):
         unpack_archive(archived(spark, {"../outside.csv": "x"}), str(tmp_path / "landing"))
