@@ -1,7 +1,7 @@
 """Writing and reading Parquet folders, with counts taken while the rows are written."""
 
 import secrets
-from collections.abc import Callable, Sequence
+from collections.abc import Callable, Mapping, Sequence
 from concurrent.futures import ThreadPoolExecutor
 from typing import Any, Literal
 
@@ -23,6 +23,7 @@ def write_table(
     *,
     mode: WriteMode = "replace",
     partition_by: Sequence[str] = (),
+    options: Mapping[str, object] | None = None,
     **measures: Column,
 ) -> dict[str, Any]:
     """Write Parquet and return the `rows` written, along with any other aggregates in `measures`.
@@ -37,6 +38,7 @@ def write_table(
         .write.mode("append" if mode == "append" else "overwrite")
         .option("partitionOverwriteMode", "dynamic" if mode == "replace_partitions" else "static")
         .option(_COMMIT_ATTEMPT, secrets.randbelow(2**31))
+        .options(**(options or {}))
         .partitionBy(*partition_by)
         .parquet(path)
     )

@@ -14,7 +14,7 @@ from starmere.functions.columns import filled
 from starmere.functions.dates import utc_date, utc_timestamp
 from starmere.functions.reviews import sentiment_band
 from starmere.lake import Lake
-from starmere.operators.dedup import keep_greatest, not_yet_stored
+from starmere.operators.dedup import keep_greatest
 from starmere.operators.features import derive_features
 from starmere.operators.privacy import REDACTED
 from starmere.operators.quality import is_valid
@@ -34,7 +34,7 @@ class YearlyTrends(StreamJob):
     def __init__(self, lake: Lake, stored: DataFrame):
         super().__init__(lake)
         self._stored = stored
-        self._stored_ids = EpochTable(self.spark, f"{self.folder}/stored_ids", "id bigint")
+        self._stored_ids = EpochTable(self.spark, f"{self.folder}/stored_ids", "id bigint", sorted_by="id")
         self._totals = EpochTable(
             self.spark,
             f"{self.folder}/totals",
@@ -56,7 +56,7 @@ class YearlyTrends(StreamJob):
 
     def apply(self, batch: DataFrame, epoch: int) -> None:
         with Scratch(self.spark) as scratch:
-            new = not_yet_stored(batch, self._stored_ids.read(), scratch)
+            new = self._stored_ids.missing_of(scratch.keep(batch))
             self._totals.commit(epoch, curated.yearly_totals(new))
         publish(self.lake, YEARLY_TRENDS, curated.yearly_trends_from(self._totals.read()))
 
@@ -78,6 +78,7 @@ class HelpfulnessByBand(StreamJob):
             f"{self.folder}/versions",
             "id bigint, feed_id bigint, sentiment_band string, score int, helpfulness_ratio double",
             lambda versions: keep_greatest(versions, ["id"], ["feed_id"]),
+            sorted_by="id",
         )
         self._totals = EpochTable(
             self.spark,

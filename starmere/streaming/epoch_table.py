@@ -1,10 +1,10 @@
-"""A stored table that each micro-batch changes at a cost that depends on the batch, not on the table."""
+"""A stored table that each micro-batch changes by writing only its own changes."""
 
 import sys
 from collections.abc import Callable, Iterator
-from dataclasses import dataclass
+from dataclasses import dataclass, field
 
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql.types import StructType
 
@@ -13,7 +13,10 @@ from starmere.storage.tables import empty_table, write_table
 
 Merge = Callable[[DataFrame], DataFrame]
 
+PAGE_ROWS = 1000
+
 _TIERS = 6
+_MOST_LISTED_KEYS = 256
 
 
 def summed_by(*keys: str) -> Merge:
@@ -34,6 +37,9 @@ class EpochTable:
     micro-batch that is run again changes nothing twice. Every `fan_in` folders are merged into one, and
     so on, which keeps the number that a reader opens logarithmic. `merge` must therefore give the same
     rows whether it sees changes one by one or already merged.
+
+    Files are `sorted_by` one column, in pages of `PAGE_ROWS`. Looking up a few hundred values of it reads one page
+    for each, however long the history is. More values read the range between the least and the greatest.
     """
 
     spark: SparkSession
@@ -41,30 +47,56 @@ class EpochTable:
     columns: str
     merge: Merge = lambda changes: changes
     fan_in: int = 16
+    sorted_by: str | None = None
+    _own_folders: dict[str, files.OwnFolder] = field(default_factory=dict, init=False, repr=False, compare=False)
 
     def seed(self, rows: DataFrame) -> None:
         """Store the rows that the table starts from, unless an earlier start has."""
         if not files.is_committed(self.spark, self._seed_folder):
-            self._write(rows, self._seed_folder)
+            self._write(rows, self._seed_folder, across_files=True)
 
     def commit(self, epoch: int, changes: DataFrame) -> DataFrame:
         """Store the changes of an epoch, and return the stored copy."""
         self._write(changes, self._folder(epoch, 1))
-        for tier in range(1, _TIERS):
-            span, part = self.fan_in**tier, self.fan_in ** (tier - 1)
-            if (epoch + 1) % span == 0:
-                first = epoch + 1 - span
-                parts = [self._folder(start, part) for start in range(first, epoch + 1, part)]
-                self._write(self.merge(self._read(parts)), self._folder(first, span))
+        for merged, parts in self._merges_at(epoch):
+            self._write(self.merge(self._read(parts)), merged, across_files=True)
         return self._read([self._folder(epoch, 1)])
 
-    def read(self, *, before: int = sys.maxsize, matching: DataFrame | None = None) -> DataFrame:
-        """The current rows, or those as they were `before` an epoch, optionally only of the keys `matching`."""
+    def read(
+        self, *, before: int = sys.maxsize, matching: DataFrame | None = None, where: Column | None = None
+    ) -> DataFrame:
+        """The current rows, or those as they were `before` an epoch.
+
+        `matching` keeps the keys of a stored table, and `where` those that pass a condition. Both let the scan
+        skip what lies elsewhere in the order of `sorted_by`.
+        """
         changes = self._read(list(self._committed_folders(before)))
+        if where is not None:
+            changes = changes.where(where)
         if matching is not None:
+            if self.sorted_by in matching.columns:
+                changes = changes.where(_among(matching, self.sorted_by))
             changes = changes.join(matching.distinct(), matching.columns, "left_semi").select(*changes.columns)
         return self.merge(changes)
 
+    def missing_of(self, rows: DataFrame) -> DataFrame:
+        """Those of some stored `rows` whose value of `sorted_by` this table does not hold."""
+        return rows.join(self.read(matching=rows.select(self.sorted_by)), self.sorted_by, "left_anti")
+
+    def free_merged_parts(self, finished_epoch: int) -> None:
+        """Remove the folders that an epoch merged, as far as this object wrote them, once it cannot be run again."""
+        for _, parts in self._merges_at(finished_epoch):
+            for part in self._own_folders.keys() & parts:
+                self._own_folders.pop(part).remove()
+
+    def _merges_at(self, epoch: int) -> Iterator[tuple[str, list[str]]]:
+        """The folders that an epoch completes, each with its parts."""
+        for tier in range(1, _TIERS):
+            span, part = self.fan_in**tier, self.fan_in ** (tier - 1)
+            if epoch >= 0 and (epoch + 1) % span == 0:
+                first = epoch + 1 - span
+                yield self._folder(first, span), [self._folder(start, part) for start in range(first, epoch + 1, part)]
+
     @property
     def _schema(self) -> StructType:
         return StructType.fromDDL(self.columns)
@@ -85,10 +117,26 @@ class EpochTable:
                 yield self._folder(first, span)
                 first += span
 
-    def _write(self, rows: DataFrame, folder: str) -> None:
-        write_table(rows.to(self._schema), folder)
+    def _write(self, rows: DataFrame, folder: str, *, across_files: bool = False) -> None:
+        if not files.exists(self.spark, folder):
+            self._own_folders[folder] = files.OwnFolder(self.spark, folder)
+        rows = rows.to(self._schema)
+        if self.sorted_by:
+            rows = rows.orderBy(self.sorted_by) if across_files else rows.sortWithinPartitions(self.sorted_by)
+        write_table(rows, folder, options={"parquet.page.row.count.limit": PAGE_ROWS} if self.sorted_by else None)
 
     def _read(self, folders: list[str]) -> DataFrame:
         if not folders:
             return empty_table(self.spark, self._schema)
         return self.spark.read.schema(self.columns).parquet(*folders)
+
+
+def _among(keys: DataFrame, column: str) -> Column:
+    """A condition that all values of `column` in `keys` pass, and that Parquet can test on the bounds of its pages."""
+    data_type, values = keys.schema[column].dataType.simpleString(), keys.select(column).dropna()
+    listed = values.distinct().select(F.hex(F.col(column).cast("string"))).take(_MOST_LISTED_KEYS + 1)
+    if len(listed) > _MOST_LISTED_KEYS:
+        return F.col(column).between(*values.agg(F.min(column), F.max(column)).first())
+    # Parquet tests a long IN list only by its two ends, but each term of an OR on its own.
+    terms = [f"{column} = CAST(CAST(X'{value}' AS STRING) AS {data_type})" for (value,) in listed]
+    return F.expr(" OR ".join(terms) or "false")

@@ -12,6 +12,7 @@ from pyspark.sql.streaming import DataStreamWriter, StreamingQuery
 from starmere.lake import Lake
 from starmere.schema import FEED_SCHEMA
 from starmere.settings import SHUFFLE_PARTITIONS, overridden, shuffle_partitions
+from starmere.streaming.epoch_table import EpochTable
 
 # A query copies the session's settings as it starts, so jobs that override one start in turn.
 _STARTING = Lock()
@@ -56,7 +57,7 @@ class StreamJob(ABC):
         partitions. Every one of them writes to the checkpoint in every trigger, however few rows arrive.
         """
         self.prepare()
-        main = self.plan(source).writeStream.outputMode("update").foreachBatch(self.apply)
+        main = self.plan(source).writeStream.outputMode("update").foreachBatch(self._run_epoch)
         writers = {"main": main, **self.side_outputs(source)}
         with _STARTING, overridden(self.spark, SHUFFLE_PARTITIONS, state_partitions or shuffle_partitions(self.spark)):
             return [
@@ -76,6 +77,12 @@ class StreamJob(ABC):
             for query in queries:
                 query.stop()
 
+    def _run_epoch(self, batch: DataFrame, epoch: int) -> None:
+        for table in vars(self).values():
+            if isinstance(table, EpochTable):
+                table.free_merged_parts(epoch - 1)
+        self.apply(batch, epoch)
+
 
 def read_feed(spark: SparkSession, inbox: str, files_per_trigger: int | None = None) -> DataFrame:
     """The stream of Parquet deliveries that arrive under `inbox`.

@@ -1,6 +1,6 @@
 """Streams that watch reviewers and products: cohort entries, posting sessions and falling scores."""
 
-from pyspark.sql import DataFrame, Window
+from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
 from starmere.analytics.curated import score_totals
@@ -10,7 +10,7 @@ from starmere.functions.hashing import pseudonym
 from starmere.functions.numbers import exact_product
 from starmere.functions.reviews import COHORT_REVIEWS
 from starmere.lake import Lake
-from starmere.operators.dedup import keep_greatest, not_yet_stored
+from starmere.operators.dedup import keep_greatest
 from starmere.operators.quality import is_valid
 from starmere.operators.ranking import top_per_group
 from starmere.storage.scratch import Scratch
@@ -18,6 +18,8 @@ from starmere.storage.tables import concurrently
 from starmere.streaming.epoch_table import EpochTable, summed_by
 from starmere.streaming.job import StreamJob, first_arrivals
 
+_WEEK = 7 * 24 * 3600
+
 
 class CohortEntries(StreamJob):
     """Announces each reviewer once, at the review that takes them into the cohort. Needs `feed_id` order."""
@@ -27,12 +29,13 @@ class CohortEntries(StreamJob):
     def __init__(self, lake: Lake, stored: DataFrame, salt: str, min_reviews: int = COHORT_REVIEWS):
         super().__init__(lake)
         self._stored, self._salt, self._min_reviews = stored, salt, min_reviews
-        self._stored_ids = EpochTable(self.spark, f"{self.folder}/stored_ids", "id bigint")
+        self._stored_ids = EpochTable(self.spark, f"{self.folder}/stored_ids", "id bigint", sorted_by="id")
         self._reviewers = EpochTable(
             self.spark,
             f"{self.folder}/reviewers",
             "user_id string, stored_reviews bigint, review_count bigint, score_sum bigint",
             summed_by("user_id"),
+            sorted_by="user_id",
         )
         self._entries = EpochTable(
             self.spark,
@@ -56,7 +59,7 @@ class CohortEntries(StreamJob):
 
     def apply(self, batch: DataFrame, epoch: int) -> None:
         with Scratch(self.spark) as scratch:
-            new = scratch.keep(not_yet_stored(batch, self._stored_ids.read(), scratch))
+            new = scratch.keep(self._stored_ids.missing_of(scratch.keep(batch)))
             gains = score_totals(new, "user_id").withColumn("stored_reviews", F.lit(0))
             standing = self._reviewers.read(before=epoch, matching=new.select("user_id"))
             concurrently(
@@ -105,6 +108,7 @@ class ReviewerSessions(StreamJob):
             f"{self.folder}/sessions",
             "user_id string, session_start int, session_end int, post_count bigint",
             lambda changes: summed_by(*self._SESSION)(changes).where(F.col("post_count") != 0),
+            sorted_by="session_start",
         )
 
     def plan(self, source: DataFrame) -> DataFrame:
@@ -120,7 +124,7 @@ class ReviewerSessions(StreamJob):
         )
         with Scratch(self.spark) as scratch:
             arrived = scratch.keep(slots.drop("slot"))
-            known = self._sessions.read(before=epoch, matching=arrived.select("user_id"))
+            known = self._sessions.read(before=epoch, matching=arrived.select("user_id"), where=self._near(arrived))
             taken_back = known.withColumn("post_count", -F.col("post_count"))
             changes = self._joined(known.unionByName(arrived)).unionByName(taken_back)
             self._sessions.commit(epoch, self._sessions.merge(changes))
@@ -128,6 +132,16 @@ class ReviewerSessions(StreamJob):
     def result(self) -> DataFrame:
         return self._sessions.read()
 
+    def _near(self, arrived: DataFrame) -> Column:
+        """Whether a session comes within the gap of a week that has new posts. No other session can change."""
+        weeks = arrived.select(F.explode(F.array("session_start", "session_end")).alias("time"))
+        starts = [week * _WEEK for (week,) in weeks.select(F.floor(F.col("time") / _WEEK)).distinct().collect()]
+        firsts = sorted(set(starts) - {start + _WEEK for start in starts})
+        ends = sorted({start + _WEEK for start in starts} - set(starts))
+        spans = zip(firsts, ends, strict=True)
+        terms = [f"session_end >= {first - self._gap} AND session_start < {end + self._gap}" for first, end in spans]
+        return F.expr(" OR ".join(terms) or "false")
+
     def _joined(self, spans: DataFrame) -> DataFrame:
         """Join the spans of an account that overlap or lie within the gap of each other."""
         in_time = Window.partitionBy("user_id").orderBy("session_start")
@@ -159,13 +173,17 @@ class ProductScoreAlerts(StreamJob):
         super().__init__(lake)
         self._stored, self._days, self._min_reviews, self._min_drop = stored, days, min_reviews, min_drop
         self._baselines = EpochTable(
-            self.spark, f"{self.folder}/baselines", "product_id string, stored_count bigint, stored_sum bigint"
+            self.spark,
+            f"{self.folder}/baselines",
+            "product_id string, stored_count bigint, stored_sum bigint",
+            sorted_by="product_id",
         )
         self._windows = EpochTable(
             self.spark,
             f"{self.folder}/windows",
             "product_id string, window_start date, review_count bigint, score_sum bigint",
             summed_by(*self._WINDOW),
+            sorted_by="window_start",
         )
         self._alerts = EpochTable(
             self.spark,
@@ -198,7 +216,7 @@ class ProductScoreAlerts(StreamJob):
         verdicts = (
             self._windows.read(before=epoch + 1, matching=touched)
             .where(count >= self._min_reviews)
-            .join(self._baselines.read(), "product_id")
+            .join(self._baselines.read(matching=touched.select("product_id")), "product_id")
             .withColumns(
                 {"avg_score": total / count, "baseline_score": stored_sum / stored_count, "is_active": has_dropped}
             )

@@ -9,7 +9,7 @@ from starmere.queries import streams
 from starmere.sources.snapshot import SAMPLE_SALT, Snapshot
 from starmere.streaming.curated import DailySentiment, HelpfulnessByBand, YearlyTrends
 from starmere.streaming.deliveries import CurrentReviews, QualityMonitor
-from starmere.streaming.epoch_table import EpochTable, summed_by
+from starmere.streaming.epoch_table import PAGE_ROWS, EpochTable, summed_by
 from starmere.streaming.job import StreamJob, read_feed
 from starmere.streaming.landing import LandingStream
 from starmere.streaming.signals import CohortEntries, ProductScoreAlerts, ReviewerSessions
@@ -121,6 +121,29 @@ def test_landed_files_are_judged_alone_and_loaded_once(spark, lake, tmp_path):
     )
 
 
+def test_a_last_wave_of_only_hidden_files_is_loaded(spark, lake, tmp_path):
+    job = LandingStream(lake, write_files(tmp_path / "landing", {"_src=web/a.csv": csv_file(review(1))}), SALT)
+    job.catch_up(job.source())
+    write_files(tmp_path / "landing", {"_late/b.csv": csv_file(review(2)), ".x/c.csv": csv_file(review(3)), "_OK": "x"})
+    job.catch_up(job.source())
+    assert_same_rows(job.result(), processed_table(spark, review(1), review(2), review(3)))
+    logged = job.file_log.read().select("verdict", "raw_rows")
+    assert_same_rows(logged, [*[("ok", 1)] * 3, ("not_opened", 0)])
+
+
+@pytest.mark.parametrize("key", ["id", "sha2(string(id), 256)"])
+def test_looking_up_a_batch_reads_as_many_rows_with_ten_times_the_history(spark, tmp_path, set_setting, key):
+    set_setting("spark.sql.adaptive.enabled", "false")
+    batch = spark.range(0, 50_000, 10_000).selectExpr(f"{key} AS key")
+    for history in (50_000, 500_000):
+        known = EpochTable(spark, str(tmp_path / str(history)), batch.schema.toDDL(), sorted_by="key")
+        known.seed(spark.range(history).selectExpr(f"{key} AS key"))
+        found = known.read(matching=batch)
+        assert_same_rows(found, batch)
+        scan = found._jdf.queryExecution().executedPlan().collectLeaves().head()
+        assert scan.metrics().apply("numOutputRows").value() <= 5 * PAGE_ROWS
+
+
 def test_an_epoch_table_reads_few_folders_and_ignores_unfinished_ones(spark, tmp_path):
     totals = EpochTable(spark, str(tmp_path), "key string, total bigint", summed_by("key"), fan_in=2)
     for epoch in (0, 1, 2, 3, 3, 4, 5, 6):
@@ -129,3 +152,8 @@ def test_an_epoch_table_reads_few_folders_and_ignores_unfinished_ones(spark, tmp
     assert totals.read().collect() == [("a", 111_111)]
     assert totals.read(before=3).collect() == [("a", 111)]
     assert len(totals.read().inputFiles()) == 2
+
+    for epoch in range(6):
+        totals.free_merged_parts(epoch)
+    assert totals.read().collect() == [("a", 111_111)]
+    assert len(list(tmp_path.iterdir())) == 3
