@@ -10,7 +10,7 @@ from pyspark.sql import functions as F
 
 from starmere.functions.columns import filled, names_where
 from starmere.functions.hashing import text_digest
-from starmere.operators.skew import lookup_join
+from starmere.operators.skew import Lookup
 from starmere.storage.scratch import Scratch
 
 
@@ -36,6 +36,18 @@ def latest_reviews(reviews: DataFrame, within: Sequence[str] = (), count_as: str
     return keep_greatest(reviews, [*within, "id"], ["review_time"], count_as)
 
 
+def latest_of_few_repeats(reviews: DataFrame, scratch: Scratch, count_as: str | None = None) -> DataFrame:
+    """`latest_reviews` for a stored table in which most ids occur once. Only the rows of the others are shuffled."""
+    repeated = repeated_keys(reviews, "id", scratch)
+    single = repeated.join(reviews, "left_anti", match_nulls=True).withColumns({count_as: F.lit(1)} if count_as else {})
+    return latest_reviews(repeated.join(reviews, "left_semi", match_nulls=True), count_as=count_as).unionByName(single)
+
+
+def repeated_keys(rows: DataFrame, key: str, scratch: Scratch | None = None) -> Lookup:
+    """The values of `key` that several rows have, found from that column alone."""
+    return Lookup(rows.groupBy(key).count().where(F.col("count") > 1).select(key), [key], scratch)
+
+
 def _keep_one(
     rows: DataFrame,
     keys: Sequence[str],
@@ -70,9 +82,8 @@ def key_conflicts(rows: DataFrame, key: str, long_texts: Sequence[str] = ()) ->
     """
     others = [name for name in rows.columns if name != key]
     keyed = rows.where(filled(key))
-    repeated = keyed.groupBy(key).count().where(F.col("count") > 1).select(key)
     digested = keyed.withColumns({name: text_digest(F.col(name)) for name in long_texts})
-    copies = lookup_join(digested, repeated, [key], "left_semi")
+    copies = repeated_keys(keyed, key).join(digested, "left_semi")
     versions = copies.groupBy(key, *others).agg(F.count("*").alias("_rows"))
     differs = {name: F.min(F.struct(name)) != F.max(F.struct(name)) for name in others}
     return versions.groupBy(key).agg(

@@ -7,6 +7,7 @@ from starmere.lake import Lake
 from starmere.operators.dedup import keep_greatest, keep_least, latest_reviews, not_yet_stored
 from starmere.operators.features import to_processed_form
 from starmere.operators.quality import DEFAULT_GATE, RowLossGate, gate_report, is_valid
+from starmere.operators.skew import lookup_join
 from starmere.schema import REVIEWS
 from starmere.storage.quarantine import quarantine_batches
 from starmere.storage.scratch import Scratch
@@ -81,7 +82,8 @@ def _quarantine_and_gate(lake: Lake, feed: DataFrame, gate: RowLossGate) -> tupl
         lambda: write_table(report, path),
     )
     verdicts = read_table(lake.spark, path, report.schema)
-    return verdicts, feed.where(is_valid()).join(verdicts.where("passed"), "batch_id", "left_semi")
+    passed = verdicts.where("passed").select("batch_id")
+    return verdicts, lookup_join(feed.where(is_valid()), passed, ["batch_id"], "left_semi")
 
 
 def _reviews(feed: DataFrame) -> DataFrame:

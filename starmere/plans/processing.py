@@ -6,7 +6,7 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from starmere.lake import Lake
-from starmere.operators.dedup import latest_reviews, not_yet_stored
+from starmere.operators.dedup import latest_of_few_repeats, latest_reviews, not_yet_stored
 from starmere.operators.features import to_processed_form
 from starmere.operators.quality import DEFAULT_GATE, REQUIRED_RULES, RowLossGate, Rule, is_valid
 from starmere.schema import REVIEWS, Layout, require_schema
@@ -30,12 +30,14 @@ def process_reviews(
 
     Invalid rows go to the quarantine 'reviews' first. If the gate then finds too many lost, this raises
     and the zone stays as it was. Row counts and the nulls of each column go to the audit table.
+    `raw` is scanned several times, so it should be a stored table.
     """
     require_schema(raw.schema, REVIEWS.schema)
     checked = validate(raw.select(*REVIEWS.columns), lake.quarantine("reviews"), rules)
     lake.audit.record("null_counts", checked.null_counts)
     gate.enforce(checked.raw_rows, checked.valid_rows)
-    written = lake.processed.replace(to_processed_form(latest_reviews(checked.valid), salt))
+    with Scratch(lake.spark) as scratch:
+        written = lake.processed.replace(to_processed_form(latest_of_few_repeats(checked.valid, scratch), salt))
     lake.audit.record(
         STAGE,
         {
@@ -88,8 +90,10 @@ def release_quarantine(lake: Lake, salt: str, rules: Sequence[Rule] = REQUIRED_R
 
 def deduplicate(lake: Lake, valid: DataFrame) -> DataFrame:
     """Deduplication as a step of its own: each kept review with its `copies_removed`, and the counts audited."""
-    kept = latest_reviews(valid, count_as="copies_removed").withColumn("copies_removed", F.col("copies_removed") - 1)
-    kept, counted = Scratch(lake.spark).keep_measured(kept, removed=F.zeroifnull(F.sum("copies_removed")))
+    scratch = Scratch(lake.spark)
+    kept = latest_of_few_repeats(valid, scratch, count_as="copies_removed")
+    kept = kept.withColumn("copies_removed", F.col("copies_removed") - 1)
+    kept, counted = scratch.keep_measured(kept, removed=F.zeroifnull(F.sum("copies_removed")))
     after, removed = counted["rows"], counted["removed"]
     lake.audit.record("deduplication", {"before": after + removed, "after": after, "removed": removed})
     return kept

@@ -7,7 +7,7 @@ import pytest
 from pyspark.sql import DataFrame
 
 from starmere.analytics import curated, helpfulness, products, reviewers, trends
-from starmere.operators.dedup import latest_reviews, not_yet_stored
+from starmere.operators.dedup import latest_of_few_repeats, latest_reviews, not_yet_stored
 from starmere.sources.snapshot import Snapshot
 from starmere.storage.scratch import Scratch
 
@@ -38,6 +38,13 @@ def test_copies_of_an_id_are_reduced_before_the_shuffle(snapshot, plan_of):
     assert "partial_max" in plan and plan.count("hashpartitioning") == 1
 
 
+def test_rows_with_an_id_of_their_own_skip_the_aggregate(spark, snapshot, plan_of):
+    with Scratch(spark) as scratch:
+        plan = plan_of(latest_of_few_repeats(snapshot.raw, scratch))
+    assert re.search(r"Union.*Exchange.*BroadcastHashJoin LeftSemi.*BroadcastHashJoin LeftAnti", plan, re.DOTALL)
+    assert plan.count("hashpartitioning") == 1
+
+
 def test_the_search_for_known_ids_skips_row_groups_outside_their_range(spark, snapshot, plan_of):
     with Scratch(spark) as scratch:
         plan = plan_of(not_yet_stored(spark.range(10, 20), snapshot.processed, scratch))
