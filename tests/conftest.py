@@ -53,6 +53,8 @@ def set_setting(spark: SparkSession) -> Iterator[Callable[[str, object], None]]:
 
 @pytest.fixture(scope="session")
 def sample_dir() -> str:
+    if "TEST_DATA_DIR" not in os.environ:
+        pytest.fail("Set TEST_DATA_DIR to the folder that holds the sample snapshot sf0.01", pytrace=False)
     return f"{os.environ['TEST_DATA_DIR']}/sf0.01"
 
 
