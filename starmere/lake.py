@@ -10,6 +10,7 @@ from pyspark.sql import SparkSession
 
 from starmere.storage import files
 from starmere.storage.audit import AuditLog
+from starmere.storage.switched import SwitchedTable
 from starmere.storage.zone import ProcessedZone
 
 
@@ -53,8 +54,13 @@ class Lake:
     def audit(self) -> AuditLog:
         return AuditLog(self.spark, f"{self.root}/audit", self.run_id)
 
-    def curated(self, table: str) -> str:
-        return f"{self.root}/curated/{table}"
+    @property
+    def report_database(self) -> str:
+        """Where the curated tables have views with the column titles that reports use."""
+        return f"{self.database}_reports"
+
+    def curated(self, table: str) -> SwitchedTable:
+        return SwitchedTable(self.spark, f"{self.root}/curated/{table}")
 
     def quarantine(self, source: str) -> str:
         return f"{self.root}/quarantine/{source}"

@@ -19,8 +19,10 @@ from starmere.lake import Lake
 from starmere.operators.dedup import keep_greatest
 from starmere.operators.quality import is_valid
 from starmere.operators.skew import lookup_join
+from starmere.plans.catalog import follow_current_version
 from starmere.storage.scratch import Scratch
 from starmere.storage.tables import concurrently, read_table, write_table
+from starmere.storage.zone import ProcessedZone
 
 STAGE = "curation"
 INPUT = "input"
@@ -36,21 +38,45 @@ def curate(
     lake.audit.record(STAGE, dict(zip([INPUT, *(table.name for table in tables)], counts, strict=True)))
 
 
+def curate_adopted_zone(lake: Lake, path: str) -> DataFrame:
+    """Build the curated tables from a zone that other tools wrote at `path`, and return its reviews.
+
+    Its files stay as they are. An unknown layout, or a file that lacks a column, is refused before anything
+    is published.
+    """
+    reviews = ProcessedZone(lake.spark, path).existing().read(check_files=True)
+    curate(lake, reviews)
+    return reviews
+
+
 def publish(lake: Lake, table: CuratedTable, rows: DataFrame) -> int:
-    """Replace one curated table by `rows`, in its declared column types."""
+    """Replace one curated table by `rows`, in its declared column types. Until that succeeds, the old rows are served.
+
+    The catalog is brought up to date first: after a stop it may still name the folder that is about to be reused.
+    """
     typed = rows.select(*(F.col(name).cast(data_type) for name, data_type in table.column_types.items()))
-    return write_table(typed, lake.curated(table.name))["rows"]
+    follow_current_version(lake, table)
+    written = lake.curated(table.name).replace(typed)
+    follow_current_version(lake, table)
+    return written
+
+
+def supersede_earlier_versions(lake: Lake) -> None:
+    """Publish each table once more, so that both of its folders hold the current rows."""
+    for table in CURATED_TABLES:
+        publish(lake, table, read_curated(lake, table))
 
 
 def read_curated(lake: Lake, table: CuratedTable) -> DataFrame:
-    return lake.spark.read.schema(table.ddl).parquet(lake.curated(table.name))
+    """The current version. A table that was never written to its end is an error, not an empty table."""
+    return lake.spark.read.schema(table.ddl).parquet(lake.curated(table.name).current_folder())
 
 
 def summarise_months(lake: Lake, reviews: DataFrame) -> DataFrame:
     """Store one reviewer sketch per month, from which `trends.rolling_reviewers` answers for any span."""
-    sketches, path = trends.monthly_reviewer_sketches(reviews), lake.curated("monthly_reviewer_sketches")
-    write_table(sketches, path)
-    return read_table(lake.spark, path, sketches.schema)
+    sketches, stored = trends.monthly_reviewer_sketches(reviews), lake.curated("monthly_reviewer_sketches")
+    stored.replace(sketches)
+    return read_table(lake.spark, stored.current_folder(), sketches.schema)
 
 
 def refresh_cohort(lake: Lake, stored: DataFrame, feed: DataFrame, salt: str) -> DataFrame:

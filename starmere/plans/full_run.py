@@ -2,10 +2,10 @@
 
 import logging
 
-from starmere.analytics.curated import CURATED_TABLES
 from starmere.lake import Lake
 from starmere.operators.quality import DEFAULT_GATE, RowLossGate
 from starmere.plans import curation, landing, processing, serving
+from starmere.storage.scratch import Scratch
 
 log = logging.getLogger(__name__)
 
@@ -15,13 +15,11 @@ def run_lake(lake: Lake, landing_folder: str, salt: str, gate: RowLossGate = DEF
 
     A stage is finished once its counts are in the audit table. Calling this again under the same run id
     skips the finished stages and does the others from their start. No stage reads the output of an
-    unfinished one, and no table is registered before all three are written.
+    unfinished one, and a served table switches to its new rows only when all of them are written.
     """
     stages = {
         landing.STAGE: lambda: landing.land_files(lake, landing_folder),
-        processing.STAGE: lambda: processing.process_reviews(
-            lake, landing.read_typed_raw_zone(lake), salt, gate=gate
-        ),
+        processing.STAGE: lambda: _process_raw_zone(lake, salt, gate),
         curation.STAGE: lambda: curation.curate(lake),
     }
     for name, run_stage in stages.items():
@@ -29,5 +27,10 @@ def run_lake(lake: Lake, landing_folder: str, salt: str, gate: RowLossGate = DEF
             log.info("run %s, stage %s: finished earlier", lake.run_id, name)
         else:
             run_stage()
-    for table in CURATED_TABLES:
-        serving.register(lake, table)
+    serving.register_all(lake)
+
+
+def _process_raw_zone(lake: Lake, salt: str, gate: RowLossGate) -> None:
+    """The CSV files are parsed once, into a table whose columns can be read one by one."""
+    with Scratch(lake.spark) as scratch:
+        processing.process_reviews(lake, scratch.keep(landing.read_typed_raw_zone(lake)), salt, gate=gate)

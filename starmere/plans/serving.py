@@ -1,13 +1,15 @@
 """Serving the curated tables: as external SQL tables, and as views and CSV files for reports."""
 
-from functools import partial
+from functools import partial, reduce
 
-from pyspark.sql import DataFrame
+from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import functions as F
 
 from starmere.analytics.curated import CURATED_TABLES, HELPFULNESS_BY_BAND, YEARLY_TRENDS, CuratedTable
 from starmere.lake import Lake
+from starmere.operators.ordered import numbered_in_order
+from starmere.plans.catalog import register, register_report_view
 from starmere.plans.curation import read_curated
-from starmere.storage import files
 from starmere.storage.export import export_csv, report_title
 from starmere.storage.tables import concurrently
 
@@ -15,31 +17,43 @@ from starmere.storage.tables import concurrently
 REPORT_TABLES = (YEARLY_TRENDS, HELPFULNESS_BY_BAND)
 
 
-def register(lake: Lake, table: CuratedTable) -> str:
-    """Declare an external table over a curated folder that is completely written, and return its name."""
-    spark, name = lake.spark, f"`{lake.database}`.`{table.name}`"
-    folder = lake.curated(table.name)
-    if not files.is_committed(spark, folder):
-        raise FileNotFoundError(f"The curated table has not been written: {folder}")
-    location = _location(lake, folder)
-    spark.sql(f"CREATE DATABASE IF NOT EXISTS `{lake.database}` {_location(lake, f'{lake.root}/catalog')}")
-    spark.sql(f"CREATE TABLE IF NOT EXISTS {name} ({table.ddl}) USING PARQUET {location}")
-    spark.sql(f"ALTER TABLE {name} SET {location}")
-    spark.catalog.refreshTable(name)
-    return name
-
-
 def serve(lake: Lake, table: CuratedTable) -> DataFrame:
     """Register a curated table and answer its query by SQL, in the order that readers expect."""
     name = register(lake, table)
     return lake.spark.sql(f"SELECT {', '.join(table.column_types)} FROM {name} ORDER BY {', '.join(table.order_by)}")
 
 
-def register_report_views(lake: Lake) -> None:
-    """Give each curated table a session view of the same name whose columns carry their report titles."""
+def register_all(lake: Lake) -> None:
+    """Enter the curated tables and their report views in the catalog. From then on they follow every publication."""
     for table in CURATED_TABLES:
-        titled = lake.spark.table(register(lake, table)).toDF(*map(report_title, table.column_types))
-        titled.createOrReplaceTempView(table.name)
+        register_report_view(lake, table)
+
+
+def answer_report(spark: SparkSession, report_database: str, table: CuratedTable) -> DataFrame:
+    """Query a report view as any session that shares the catalog can, without knowing where the lake is."""
+    terms = (term.partition(" ") for term in table.order_by)
+    order = ", ".join(f"{report_title(column)} {direction}" for column, _, direction in terms)
+    columns = ", ".join(map(report_title, table.column_types))
+    return spark.sql(f"SELECT {columns} FROM `{report_database}`.{table.name} ORDER BY {order}")
+
+
+def report_cells(spark: SparkSession, report_database: str) -> DataFrame:
+    """The answers of all report views as one table of cells, in which two lakes or two releases can be compared."""
+
+    def cells(table: CuratedTable) -> DataFrame:
+        answer = answer_report(spark, report_database, table)
+        values = [
+            F.struct(
+                F.lit(name).alias("column_name"),
+                (F.col(name) if data_type == "string" else F.lit(None)).cast("string").alias("text_value"),
+                (F.lit(None) if data_type == "string" else F.col(name)).cast("double").alias("number_value"),
+            )
+            for name, data_type in answer.dtypes
+        ]
+        rows = numbered_in_order(answer, "row_no")
+        return rows.select(F.lit(table.name).alias("table_name"), "row_no", F.inline(F.array(*values)))
+
+    return reduce(DataFrame.unionByName, map(cells, CURATED_TABLES))
 
 
 def export_reports(lake: Lake, folder: str) -> None:
@@ -49,8 +63,3 @@ def export_reports(lake: Lake, folder: str) -> None:
         for table in REPORT_TABLES
     ]
     concurrently(lake.spark, *exports)
-
-
-def _location(lake: Lake, folder: str) -> str:
-    escaped = files.qualified(lake.spark, folder).replace("\\", "\\\\").replace("'", "\\'")
-    return f"LOCATION '{escaped}'"

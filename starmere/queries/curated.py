@@ -15,8 +15,10 @@ from starmere.analytics.curated import (
 from starmere.plans import curation, serving
 from starmere.queries import sql_parts as sql
 from starmere.queries.sandbox import empty_lake
+from starmere.settings import SHUFFLE_PARTITIONS, shuffle_partitions
 from starmere.sources.snapshot import Snapshot
-from starmere.storage.export import exported_lines
+from starmere.storage.export import exported_lines, report_title
+from starmere.storage.scratch import Scratch
 
 
 def yearly_review_trends(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -78,6 +80,33 @@ PROCESSED_TO_CURATED_SQL = f"""
         UNION ALL BY NAME SELECT 'top_reviewer_cohort' AS table_name, * FROM ({TOP_REVIEWER_COHORT_SQL}))"""
 
 
+def serve_lasting_tables(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Publish and register the curated tables, and return the cells that a new session gets from their report views."""
+    lake = empty_lake(spark)
+    curation.curate(lake, Snapshot(spark, data_dir).processed)
+    serving.register_all(lake)
+    reader = spark.newSession()
+    reader.conf.set(SHUFFLE_PARTITIONS, shuffle_partitions(spark))
+    return Scratch(spark).keep(serving.report_cells(reader, lake.report_database))
+
+
+def _cells_sql(table: CuratedTable, statement: str) -> str:
+    order = ", ".join(f"{term} NULLS FIRST" for term in table.order_by)
+    return " UNION ALL ".join(
+        f"""
+        SELECT '{table.name}' AS table_name, row_number() OVER (ORDER BY {order}) AS row_no,
+            '{report_title(name)}' AS column_name, {name if data_type == "STRING" else "NULL"}::VARCHAR AS text_value,
+            {"NULL" if data_type == "STRING" else name}::DOUBLE AS number_value
+        FROM ({statement})"""
+        for name, data_type in table.column_types.items()
+    )
+
+
+SERVE_LASTING_TABLES_SQL = " UNION ALL ".join(
+    map(_cells_sql, CURATED_TABLES, [YEARLY_REVIEW_TRENDS_SQL, HELPFULNESS_BY_SCORE_BAND_SQL, TOP_REVIEWER_COHORT_SQL])
+)
+
+
 def export_curated_csv(spark: SparkSession, data_dir: str) -> DataFrame:
     """Export the yearly and the helpfulness table as CSV files, and return the lines of both."""
     lake = empty_lake(spark)

@@ -1,7 +1,11 @@
 """Lakes in the shared scratch folder, in which jobs run on the tables of a snapshot."""
 
+import atexit
 import uuid
+from contextlib import suppress
 
+from py4j.protocol import Py4JError
+from pyspark.errors import PySparkException
 from pyspark.sql import SparkSession
 
 from starmere.lake import Lake
@@ -11,8 +15,10 @@ from starmere.storage.scratch import Scratch
 
 
 def empty_lake(spark: SparkSession) -> Lake:
-    """A new lake with a database of its own, so that runs side by side do not meet."""
-    return Lake(spark, Scratch(spark).new_path(), database=f"sandbox_{uuid.uuid4().hex}")
+    """A new lake with databases of its own, so that runs side by side do not meet. All of it goes at exit."""
+    lake = Lake(spark, Scratch(spark).new_path(), database=f"sandbox_{uuid.uuid4().hex}")
+    atexit.register(_drop_databases, lake)
+    return lake
 
 
 def restored_lake(snapshot: Snapshot) -> Lake:
@@ -27,3 +33,11 @@ def restored_landing_folder(snapshot: Snapshot) -> str:
     folder = Scratch(snapshot.spark).new_path()
     unpack_archive(snapshot.landing_archive, folder)
     return folder
+
+
+def _drop_databases(lake: Lake) -> None:
+    """The session may have been stopped by then, and its catalog with it."""
+    with suppress(Py4JError, PySparkException, OSError):
+        for database in (lake.report_database, lake.database):
+            if lake.spark.catalog.databaseExists(database):
+                lake.spark.sql(f"DROP DATABASE {database} CASCADE")

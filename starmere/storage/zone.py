@@ -11,12 +11,7 @@ from pyspark.sql import functions as F
 from starmere.schema import PROCESSED_SCHEMA, require_schema
 from starmere.storage import files
 from starmere.storage.tables import WriteMode, empty_table, evenly_sized, read_table, write_table
-
-YEAR = "review_year"
-Year = int | None
-
-# The name that Spark gives to the folder of a null partition value.
-_NULL_FOLDER = "__HIVE_DEFAULT_PARTITION__"
+from starmere.storage.zone_layout import OWN_LAYOUT, YEAR, UnknownLayout, Year, ZoneLayout, recognise
 
 
 class RowCountMismatch(RuntimeError):
@@ -57,16 +52,22 @@ class ProcessedZone:
 
     def years(self) -> set[Year]:
         """The years that have a folder."""
-        values = files.partition_values(self.spark, self.path, YEAR)
-        return {None if value == _NULL_FOLDER else int(value) for value in values}
+        return recognise(self.spark, self.path)[1]
+
+    def read(self, years: Collection[Year] | None = None, *, check_files: bool = False) -> DataFrame:
+        """The reviews of the given years, or of all. The folders of other years are not even listed.
 
-    def read(self, years: Collection[Year] | None = None) -> DataFrame:
-        """The reviews of the given years, or of all. The folders of other years are not even listed."""
+        A zone in the layout of earlier tools gets this library's column names, and always has its files checked
+        for missing columns. Any other content raises `UnknownLayout`.
+        """
+        layout, stored = recognise(self.spark, self.path)
+        if check_files or layout != OWN_LAYOUT:
+            layout.check_files(self.spark, self.path)
         pending = self._pending_years()
-        settled = self.years() - pending
+        settled = stored - pending
         if years is not None:
             settled, pending = settled & set(years), pending & set(years)
-        reviews = self._read_folders(settled)
+        reviews = self._read_folders(layout, settled)
         return reviews.unionByName(self._staged.read(pending)) if pending else reviews
 
     def read_with_files(self) -> DataFrame:
@@ -113,12 +114,14 @@ class ProcessedZone:
             self._clear_staged()
             raise RowCountMismatch(f"Expected {expected_rows} rows but staged {staged['rows']}")
         affected = set(years) | as_years(staged["years"])
-        is_scattered = len(self._staged.read().inputFiles()) > 2 * (len(stored.inputFiles()) + len(affected))
+        is_scattered = self._staged._count_files(affected) > 2 * (self._count_files(affected) + len(affected))
         files.write_marker(self.spark, self._pending_marker, json.dumps(list(affected)))
         return self._publish_staged(affected, arrange or (by_year if is_scattered else None))
 
     def recover(self) -> None:
         """Finish a rewrite that was stopped. Call it before reading the zone in order to change it."""
+        if recognise(self.spark, self.path)[0] != OWN_LAYOUT:
+            raise UnknownLayout(f"{self.path} was written by other tools and is only read. Copy it into a new lake")
         if years := self._pending_years():
             self._publish_staged(years, by_year)
 
@@ -156,11 +159,15 @@ class ProcessedZone:
         ordered = reviews.select(*PROCESSED_SCHEMA.names)
         return write_table(ordered, self.path, mode=mode, partition_by=[YEAR], years=distinct_years())
 
-    def _read_folders(self, years: set[Year]) -> DataFrame:
+    def _read_folders(self, layout: ZoneLayout, years: set[Year]) -> DataFrame:
         if not years:
             return empty_table(self.spark, PROCESSED_SCHEMA)
-        reader = self.spark.read.schema(PROCESSED_SCHEMA).option("basePath", self.path)
-        return reader.parquet(*map(self._folder, years))
+        reader = self.spark.read.schema(layout.schema).option("basePath", self.path)
+        reviews = reader.parquet(*(f"{self.path}/{layout.folder(year)}" for year in years))
+        return reviews if layout == OWN_LAYOUT else reviews.toDF(*PROCESSED_SCHEMA.names)
 
     def _folder(self, year: Year) -> str:
-        return f"{self.path}/{YEAR}={_NULL_FOLDER if year is None else year}"
+        return f"{self.path}/{OWN_LAYOUT.folder(year)}"
+
+    def _count_files(self, years: set[Year]) -> int:
+        return sum(files.count_files(self.spark, self._folder(year)) for year in years)

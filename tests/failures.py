@@ -4,6 +4,10 @@ from collections.abc import Iterator
 from contextlib import contextmanager
 
 import pytest
+from pyspark.sql import DataFrame
+from pyspark.sql import functions as F
+
+from starmere.storage import switched
 
 _MESSAGE = "stopped on purpose"
 
@@ -21,3 +25,16 @@ def stopped_at(owner: object, name: str, *, after: bool = False) -> Iterator[Non
     with pytest.MonkeyPatch.context() as patch, pytest.raises(Exception, match=_MESSAGE):
         patch.setattr(owner, name, stop)
         yield
+
+
+@contextmanager
+def failing_writes() -> Iterator[None]:
+    """Expect the block to be stopped by a task that fails while a curated table is being written."""
+    original = switched.write_table
+
+    def write(rows: DataFrame, path: str) -> None:
+        original(rows.where(F.assert_true(F.spark_partition_id() < 0, _MESSAGE).isNull()), path)
+
+    with pytest.MonkeyPatch.context() as patch, pytest.raises(Exception, match=_MESSAGE):
+        patch.setattr(switched, "write_table", write)
+        yield

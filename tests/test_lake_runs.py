@@ -6,13 +6,14 @@ from pathlib import Path
 
 import pytest
 
+from starmere import settings
 from starmere.analytics.curated import REVIEWER_COHORT, YEARLY_TRENDS
 from starmere.operators.quality import STRICT_RULES, TooManyRowsLost
 from starmere.plans import curation, landing, processing, serving
 from starmere.plans.full_run import run_lake
 from starmere.plans.profiling import profile_dataset
 from tests.compare import assert_same_rows
-from tests.failures import stopped_at
+from tests.failures import failing_writes, stopped_at
 from tests.rows import (
     HEADER,
     SALT,
@@ -118,9 +119,27 @@ def test_the_cohort_is_served_in_order_and_a_rerun_replaces_it(spark, lake):
     assert audited(lake, "curation") == counts
 
 
+def test_other_sessions_get_the_old_rows_until_a_publication_succeeds(spark, lake):
+    def answer() -> list:
+        return spark.newSession().sql("SELECT ReviewYear, AvgScore FROM lasting_reports.yearly_review_trends").collect()
+
+    lake = replace(lake, database="lasting")
+    curation.curate(lake, processed_table(spark, review(1, score=1)))
+    serving.register_all(lake)
+    for score in (2, 3):
+        rows = YEARLY_TRENDS.build(processed_table(spark, review(1, score=score)))
+        with failing_writes():
+            curation.publish(lake, YEARLY_TRENDS, rows)
+        assert answer() == [(2024, score - 1)]
+        curation.publish(lake, YEARLY_TRENDS, rows)
+        assert answer() == [(2024, score)]
+
+
 def test_a_table_that_was_not_written_is_not_served(lake):
     with pytest.raises(FileNotFoundError):
         serving.serve(lake, YEARLY_TRENDS)
+    with pytest.raises(FileNotFoundError):
+        curation.read_curated(lake, YEARLY_TRENDS)
 
 
 def test_an_export_is_one_ordered_file_with_a_byte_order_mark(spark, lake, tmp_path):
@@ -149,6 +168,16 @@ def test_a_profile_of_any_csv_layout_is_written_as_json(spark, lake, tmp_path):
     assert (entry["input_path"], entry["format"]) == (folder, "csv") and entry["profiled_at_utc"]
 
 
+@pytest.mark.parametrize("whole_file_bytes", [10, 1 << 20])
+def test_a_profile_takes_the_usual_header_and_names_the_other_files(spark, tmp_path, set_setting, whole_file_bytes):
+    set_setting(settings.WHOLE_FILE_BYTES.key, whole_file_bytes)
+    set_setting(settings.PASSAGE_LINES.key, 5)
+    folder = write_files(tmp_path / "in", {"a.csv": "Id\n1", "b.csv": "Id\n2", "large.csv": "x,y" + "\n1,2" * 100})
+    metrics = profile_dataset(spark, folder, "csv", str(tmp_path / "report"))
+    found = metrics.where("metric IN ('row_count', 'file_left_out')")
+    assert_same_rows(found, [("row_count", "", "2"), ("file_left_out", "large.csv", "x,y")])
+
+
 def test_the_profiler_refuses_other_formats(spark):
     with pytest.raises(ValueError, match="Unsupported file_format: orc"):
         profile_dataset(spark, "in", "orc", "out")
