@@ -13,10 +13,14 @@ from pyspark.sql import DataFrame
 from starmere.lake import Lake, new_run_id
 from starmere.operators.quality import DEFAULT_GATE, REQUIRED_RULES, STRICT_RULES, RowLossGate, TooManyRowsLost
 from starmere.plans import compaction, curation, feed_loads, landing, maintenance, processing, profiling, serving
+from starmere.plans.erasure import erase_everywhere
 from starmere.plans.full_run import run_lake
 from starmere.plans.reporting import ZONE_REPORTS, inspect_deliveries, report_on_zone
+from starmere.plans.tracing import trace_records
+from starmere.plans.withdrawal import withdraw_batch
 from starmere.session import build_session
 from starmere.settings import NEXT_SALT, SALT
+from starmere.storage.zone import ProcessedZone
 from starmere.streaming.curated import DailySentiment, HelpfulnessByBand, YearlyTrends
 from starmere.streaming.deliveries import CurrentReviews, QualityMonitor
 from starmere.streaming.job import StreamJob, read_feed
@@ -82,10 +86,28 @@ def _curate(lake: Lake, options: Namespace) -> None:
     curation.curate(lake)
 
 
+def _adopt(lake: Lake, options: Namespace) -> None:
+    """Build the curated tables from a processed zone that other tools wrote."""
+    curation.curate_adopted_zone(lake, options.zone)
+
+
+def _trace(lake: Lake, options: Namespace) -> None:
+    """Report what a load does with every record of the delivered CSV files."""
+    trace_records(lake, options.folder)
+
+
+def _withdraw(lake: Lake, options: Namespace) -> None:
+    """Take one batch of a merged Parquet feed back, given a copy of the zone from before the merge."""
+    baseline = ProcessedZone(lake.spark, options.baseline).existing().read()
+    withdraw_batch(lake, options.batch_id, _parquet(lake, options.feed), baseline, _salt(lake), _gate(options))
+
+
 def _sql(lake: Lake, options: Namespace) -> None:
     """Print the answer to a SQL query on the curated tables."""
-    serving.register_report_views(lake)
-    lake.spark.sql(options.statement).show(options.rows, truncate=False)
+    serving.register_all(lake)
+    reader = lake.spark.newSession()
+    reader.catalog.setCurrentDatabase(lake.report_database)
+    reader.sql(options.statement).show(options.rows, truncate=False)
 
 
 def _export(lake: Lake, options: Namespace) -> None:
@@ -116,8 +138,8 @@ def _backfill(lake: Lake, options: Namespace) -> None:
 
 
 def _erase(lake: Lake, options: Namespace) -> None:
-    """Remove the reviews of the accounts in a Parquet table of requests."""
-    maintenance.erase_reviewers(lake, _parquet(lake, options.requests), _salt(lake))
+    """Remove the reviews of the accounts in a Parquet table of requests from all zones."""
+    erase_everywhere(lake, _parquet(lake, options.requests), _salt(lake))
 
 
 def _rotate(lake: Lake, options: Namespace) -> None:
@@ -186,6 +208,9 @@ def _parser() -> argparse.ArgumentParser:
     command("process", _process, "folder").add_argument("--strict", action="store_true", help="use the strict rules")
     command("release", _release)
     command("curate", _curate)
+    command("adopt", _adopt, "zone")
+    command("trace", _trace, "folder")
+    command("withdraw", _withdraw, "feed", "baseline").add_argument("batch_id", type=int)
     command("sql", _sql, "statement")
     command("export", _export, "folder")
     command("profile", _profile, "path").add_argument("--format", choices=profiling.FORMATS, default="csv")

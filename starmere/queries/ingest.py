@@ -3,7 +3,7 @@
 from pyspark.sql import DataFrame, SparkSession
 
 from starmere.analytics import deliveries
-from starmere.plans import landing, processing
+from starmere.plans import landing, processing, tracing
 from starmere.queries import sql_parts as sql
 from starmere.queries.sandbox import empty_lake, restored_landing_folder
 from starmere.schema import REVIEWS, Field
@@ -123,6 +123,26 @@ LANDING_ROW_COUNT_CHECK_SQL = f"""
     GROUP BY file_path, refused"""
 
 
+def trace_delivered_records(spark: SparkSession, data_dir: str) -> DataFrame:
+    """What becomes of every delivered record, and which record is published in the place of a duplicate."""
+    return tracing.trace_records(empty_lake(spark), restored_landing_folder(Snapshot(spark, data_dir)))
+
+
+TRACE_DELIVERED_RECORDS_SQL = f"""
+    WITH {sql.CSV_TABLES},
+    typed AS (
+        SELECT file_path, record_no - 1 AS record_no, {sql.cells_by_name(typed=True)},
+            CASE WHEN NOT {sql.MAPPABLE_HEADER} THEN 'refused_file' WHEN len(cells) <> len(header) THEN 'skipped'
+                WHEN NOT {sql.VALID} THEN 'quarantined' END AS fate
+        FROM csv_files JOIN csv_cells USING (file_path) WHERE csv_cells.record_no > 1)
+    SELECT file_path, record_no, if(row_number() OVER best = 1, 'published', 'duplicate') AS fate, id,
+        first(file_path) OVER best AS kept_file_path, first(record_no) OVER best AS kept_record_no
+    FROM typed WHERE typed.fate IS NULL
+    WINDOW best AS (PARTITION BY id ORDER BY {sql.LATEST_FIRST}, file_path, record_no)
+    UNION ALL SELECT file_path, record_no, fate, if(fate = 'quarantined', id, NULL), NULL, NULL
+    FROM typed WHERE fate IS NOT NULL"""
+
+
 def resent_landing_files(spark: SparkSession, data_dir: str) -> DataFrame:
     """The files whose whole content had been delivered before."""
     return deliveries.resent_files(Snapshot(spark, data_dir).landing_archive)

@@ -4,11 +4,13 @@ from pyspark.sql import DataFrame, SparkSession
 
 from starmere.analytics import feed
 from starmere.analytics.curated import REVIEWER_COHORT
-from starmere.plans import curation, feed_loads
+from starmere.plans import curation, feed_loads, withdrawal
 from starmere.queries import sql_parts as sql
 from starmere.queries.sandbox import empty_lake, restored_lake
 from starmere.sources.snapshot import Snapshot
 
+WITHDRAWN_BATCH = 17
+
 
 def gated_batch_runs(spark: SparkSession, data_dir: str) -> DataFrame:
     """Validate and publish each delivery on its own, and return the counts and verdict of each."""
@@ -48,6 +50,29 @@ UPSERT_PROCESSED_REVIEWS_SQL = f"""
     SELECT * FROM {sql.merged_zone("passing")}"""
 
 
+def withdraw_delivery(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Merge the deliveries, take one of them back, and return the zone with what became of each review."""
+    snapshot = Snapshot(spark, data_dir)
+    lake, salt = restored_lake(snapshot), snapshot.salt
+    feed_loads.upsert_reviews(lake, snapshot.feed, salt)
+    curation.curate(lake)
+    return withdrawal.withdraw_batch(lake, WITHDRAWN_BATCH, snapshot.feed, snapshot.processed, salt)
+
+
+WITHDRAW_DELIVERY_SQL = f"""
+    WITH passing AS (FROM review_feed QUALIFY avg({sql.VALID}::INT) OVER (PARTITION BY batch_id) >= 0.5),
+    standing AS (FROM passing WHERE batch_id <> {WITHDRAWN_BATCH}),
+    delivered AS (
+        SELECT id, arg_max(batch_id, feed_id) AS last_batch,
+            max(feed_id) FILTER (batch_id <> {WITHDRAWN_BATCH}) AS source_feed_id
+        FROM passing WHERE {sql.VALID} GROUP BY id)
+    SELECT * EXCLUDE (last_batch, source_feed_id),
+        CASE WHEN last_batch IS DISTINCT FROM {WITHDRAWN_BATCH} THEN 'kept' WHEN score IS NULL THEN 'removed'
+            ELSE 'restored' END AS outcome,
+        source_feed_id
+    FROM {sql.merged_zone("standing")} FULL JOIN delivered USING (id)"""
+
+
 def refresh_reviewer_cohort(spark: SparkSession, data_dir: str) -> DataFrame:
     """Update the curated cohort with the feed, and return who entered, left or stayed."""
     snapshot, lake = Snapshot(spark, data_dir), empty_lake(spark)

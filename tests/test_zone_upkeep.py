@@ -2,15 +2,16 @@
 
 from pathlib import Path
 
+import pyarrow.parquet as pq
 import pytest
 
-from starmere.analytics.curated import REVIEWER_COHORT
-from starmere.plans import curation, feed_loads, maintenance
+from starmere.analytics.curated import REVIEWER_COHORT, YEARLY_TRENDS
+from starmere.plans import curation, erasure, feed_loads, landing, maintenance, processing, withdrawal
 from starmere.plans.compaction import compact
 from starmere.storage.scratch import Scratch
 from starmere.storage.zone import ProcessedZone, RowCountMismatch
 from tests.compare import assert_same_rows
-from tests.failures import stopped_at
+from tests.failures import failing_writes, stopped_at
 from tests.rows import SALT, data_files, delivery, epoch, feed_table, hashed, processed_table, raw_table, review, table
 
 OLD = review(1, review_time=epoch(2020), user_id="old")
@@ -95,19 +96,64 @@ def test_a_backfill_replaces_only_the_years_that_it_has_reviews_for(spark, lake,
 
 def test_erasure_leaves_no_trace_in_any_file_of_the_zone(spark, lake, zone):
     requests = table(spark, enumerate(["bob", "bob", "OLD", None]), "request_id bigint, user_id string")
-    maintenance.erase_reviewers(lake, requests, SALT)
+    erasure.erase_reviewers(lake, requests, SALT)
     assert_holds(zone, OLD, UNDATED)
     assert_same_rows(spark.read.parquet(*map(str, data_files(zone.path))).select("id"), [(1,), (3,)])
-    assert_same_rows(spark.read.parquet(lake.report("erasures")).drop("run_id"), [(0, 1), (1, 1), (2, 0), (3, 0)])
+    log = spark.read.parquet(lake.report("erasures"))
+    assert_same_rows(log.drop("run_id", "zone"), [(0, 1), (1, 1), (2, 0), (3, 0)])
 
 
 def test_a_restarted_erasure_keeps_its_log(spark, lake, zone):
     requests = table(spark, [(0, "bob")], "request_id bigint, user_id string")
     with stopped_at(ProcessedZone, "_publish", after=True):
-        maintenance.erase_reviewers(lake, requests, SALT)
-    maintenance.erase_reviewers(lake, requests, SALT)
+        erasure.erase_reviewers(lake, requests, SALT)
+    erasure.erase_reviewers(lake, requests, SALT)
     assert_holds(zone, OLD, UNDATED)
-    assert_same_rows(spark.read.parquet(lake.report("erasures")).drop("run_id"), [(0, 1)])
+    assert_same_rows(spark.read.parquet(lake.report("erasures")).drop("run_id", "zone"), [(0, 1)])
+
+
+def test_erasure_from_all_zones_survives_a_stop_and_leaves_no_copy(spark, lake):
+    theirs = [review(number, user_id="bob") for number in range(10, 20)]
+    raw = raw_table(spark, OLD, *theirs, review(None, user_id="bob"), review(None))
+    landing.write_raw(lake, raw)
+    processing.process_reviews(lake, raw, SALT)
+    curation.curate(lake)
+    requests = table(spark, [(7, "bob")], "request_id bigint, user_id string")
+    with stopped_at(landing, "write_raw"):
+        erasure.erase_everywhere(lake, requests, SALT)
+    for path in data_files(lake.raw):
+        path.unlink()
+
+    erasure.erase_everywhere(lake, requests, SALT)
+    assert_same_rows(landing.read_typed_raw_zone(lake), raw_table(spark, OLD, review(None)))
+    assert_same_rows(spark.read.parquet(lake.quarantine("reviews")).select("user_id"), [("ann",)])
+    log = spark.read.parquet(lake.report("erasures")).drop("run_id")
+    assert_same_rows(log, [(7, 11, "raw"), (7, 1, "quarantine_reviews"), (7, 10, "processed")])
+    for path in data_files(lake.root):
+        content = path.read_text() if path.suffix == ".csv" else str(pq.ParquetFile(path).read().to_pylist())
+        assert "bob" not in content and hashed("bob") not in content
+
+
+def test_withdrawals_restore_earlier_versions_once_and_survive_a_stop(spark, lake, zone):
+    baseline = processed_table(spark, OLD, RECENT, UNDATED)
+    second = [delivery(number, number, batch_id=2, score=1) for number in (2, 4, 5, 6)]
+    feed = feed_table(spark, delivery(1, 4), *second, delivery(9, 6, batch_id=3))
+    feed_loads.upsert_reviews(lake, feed, SALT)
+    untouched = files_of(zone, 2020)
+    with stopped_at(ProcessedZone, "_publish", after=True):
+        withdrawal.withdraw_batch(lake, 2, feed, baseline, SALT)
+    outcomes = withdrawal.withdraw_batch(lake, 2, feed, baseline, SALT).where("id NOT IN (1, 3)")
+    expected = [(2, "restored", None), (4, "restored", 1), (5, "removed", None), (6, "kept", 9)]
+    assert_same_rows(outcomes.select("id", "outcome", "source_feed_id"), expected)
+    assert_holds(zone, OLD, RECENT, UNDATED, review(4), review(6))
+
+    withdrawal.withdraw_batch(lake, 3, feed, baseline, SALT)
+    assert_holds(zone, OLD, RECENT, UNDATED, review(4))
+    assert_same_rows(curation.read_curated(lake, YEARLY_TRENDS), YEARLY_TRENDS.build(zone.read()))
+    written = data_files(zone.path)
+    for batch_id in (2, 99):
+        withdrawal.withdraw_batch(lake, batch_id, feed, baseline, SALT)
+    assert untouched < data_files(zone.path) == written
 
 
 def test_rotation_changes_nothing_but_the_pseudonyms(spark, zone, tmp_path):
@@ -130,6 +176,8 @@ def test_a_refreshed_cohort_equals_a_rebuild_also_after_a_rerun(spark, lake):
     stored, feed = processed_table(spark, *reviews), feed_table(spark, delivery(1, 0, user_id="enters"))
     rebuilt = REVIEWER_COHORT.build(processed_table(spark, review(0, user_id="enters"), *reviews[1:]))
     curation.publish(lake, REVIEWER_COHORT, REVIEWER_COHORT.build(stored))
+    with failing_writes():
+        curation.refresh_cohort(lake, stored, feed, SALT)
     for _ in range(2):
         report = curation.refresh_cohort(lake, stored, feed, SALT).select("user_id", "membership")
         assert_same_rows(report, zip(map(hashed, ["leaves", "enters", "stays"]), ["left", "entered", "stayed"]))
