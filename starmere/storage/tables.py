@@ -10,6 +10,8 @@ from pyspark.sql import Column, DataFrame, Observation, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql.types import StructType
 
+from starmere.functions.columns import named
+
 WriteMode = Literal["replace", "replace_partitions", "append"]
 
 # Hadoop's committer publishes whatever lies in the folder of its attempt number, which is always 0 by
@@ -47,7 +49,7 @@ def write_table(
 
 def read_table(spark: SparkSession, path: str, schema: StructType) -> DataFrame:
     """Read a folder back in the column order and types of `schema`, also if it holds no rows."""
-    return spark.read.schema(schema).parquet(path).select(*schema.names)
+    return spark.read.schema(schema).parquet(path).select(*map(named, schema.names))
 
 
 def empty_table(spark: SparkSession, schema: StructType) -> DataFrame:

@@ -93,6 +93,7 @@ def test_an_ordered_scan_equals_a_walk_through_each_key(spark, set_setting, hot_
 def test_overlapping_pairs_equal_a_comparison_of_all_pairs(spark, set_setting, min_shared, occasion):
     set_setting(settings.HOT_KEY_ROWS.key, 5)
     set_setting(settings.TILE_ROWS.key, 3)
+    set_setting(settings.EVENT_SETS.key, math.comb(7, min_shared))
     random = Random(min_shared)
     rows = [(random.randrange(40), int(random.expovariate(0.2)), random.randrange(2)) for _ in range(400)]
     events = defaultdict(set)
