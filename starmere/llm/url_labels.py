@@ -12,7 +12,7 @@ _UNWANTED_NAMES = """
     verify-account secure-login-update warez keygen cracked-apps torrents
 """
 
-# Typical names of ordinary sites.
+# Typical names of ordinary sites: subjects, people, places and brands.
 _ORDINARY_NAMES = """
     news daily-news city-herald the-observer weather science science-weekly nature-notes history art-history museum
     library public-library university north-college school-board research open-data statistics mathematics physics
@@ -23,6 +23,8 @@ _ORDINARY_NAMES = """
     small-business careers education languages translation philosophy community volunteers charity parenting pets
     football athletics cycling chess forum journal magazine archive foundation institute association international
     zeitung wissenschaft gesundheit bibliothek stadtwerke actualites bibliotheque recherche cuisine noticias ciencia
+    anna ben carmen david elena felix hugo ines jan karin leo martin nina olga paul rosa simon tom vera yuki
+    berlin dublin lyon oslo porto rome turin york acme apex atlas delta echo iris luna nova orion pine terra zen
 """
 
 # Both kinds of name appear in the same shapes, so that the shape itself says nothing.
