@@ -47,7 +47,7 @@ def drop_contaminated(documents: DataFrame, benchmark: DataFrame, overlap: Overl
     clean, scratch = documents, Scratch(documents.sparkSession)
     for number, items in enumerate(_blocks(benchmark)):
         index = BenchmarkIndex(items, overlap)
-        remaining = unwrapped(scratch.keep(wrapped(clean))) if number else clean
+        remaining = scratch.keep(clean) if number else clean
         clean = remaining.where(F.size(per_text(index.leaks, index.leak_type, F.col("text"))) == 0)
     return clean
 

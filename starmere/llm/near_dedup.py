@@ -14,11 +14,12 @@ end up in the leader's group. Only the others are then compared with the rest of
 
 import numpy as np
 import pyarrow as pa
+import pyarrow.compute as pc
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from starmere.llm.rows import document_key, text_or_empty, unwrapped, wrapped
-from starmere.llm.shingle_sets import SKETCH, Similarity, digests, first_reachable
+from starmere.llm.shingle_sets import SKETCH, Similarity, first_reachable
 from starmere.llm.tasks import per_text, releasing_shuffles
 from starmere.operators.components import connected_components
 from starmere.operators.skew import Lookup, lookup_join
@@ -53,22 +54,21 @@ def drop_near_duplicates(documents: DataFrame, similarity: Similarity = Similari
 
 
 def _groups(documents: DataFrame, similarity: Similarity) -> DataFrame:
-    """A `node` is the smallest id of a set of shingles, with the set's digest. A `member` numbers a stored row."""
+    """`member` numbers the stored rows. It stands for a document in the inverted lists, which makes them narrow."""
     spark = documents.sparkSession
-    sketched = documents.select(
-        document_key().alias("document"), per_text(similarity.sketches, SKETCH, F.col("text")).alias("set")
-    )
+    texts = documents.select(document_key().alias("document"), F.make_valid_utf8(text_or_empty()).alias("text"))
+    sketched = texts.select("document", per_text(similarity.sketches, SKETCH, F.col("text")).alias("set"))
     takes_part = F.col("document.doc_id").isNotNull() & (F.col("n_shingles") > 0)
     with Scratch(spark) as scratch, releasing_shuffles(spark):
         rows = scratch.keep(
-            sketched.select("document", "set.*", F.monotonically_increasing_id().alias("member")).withColumn(
-                "digest", F.when(takes_part, F.col("digest"))
+            sketched.select("document", "set.*").withColumns(
+                {"digest": F.when(takes_part, F.col("digest")), "member": F.monotonically_increasing_id()}
             )
         )
         sets = rows.where(F.col("digest").isNotNull())
         first_copies = Lookup(
             sets.groupBy("digest")
-            .agg(F.min(F.struct("document.doc_id", "member")).alias("first"), F.count("*").alias("copies"))
+            .agg(F.min(F.struct("document", "member")).alias("first"), F.count("*").alias("copies"))
             .where(F.col("copies") > 1)
             .drop("copies"),
             ["digest"],
@@ -77,13 +77,13 @@ def _groups(documents: DataFrame, similarity: Similarity) -> DataFrame:
         distinct_sets = (
             first_copies.join(sets, "left")
             .where(F.col("member") == F.coalesce("first.member", "member"))
-            .select("member", "document.doc_id", "digest", "n_shingles", "sketch")
+            .select("member", "document", "n_shingles", "sketch")
         )
-        texts = documents.select("doc_id", text_or_empty().alias("text"))
         components = _Search(distinct_sets, texts, similarity, scratch).components()
 
-        node = F.struct(F.coalesce("first.doc_id", "document.doc_id").alias("doc_id"), "digest")
-        nodes = first_copies.join(rows.drop("sketch"), "left").select("document", "n_shingles", node.alias("node"))
+        nodes = first_copies.join(rows.drop("sketch"), "left").select(
+            "document", "n_shingles", F.coalesce("first.document", "document").alias("node")
+        )
         component_id = F.coalesce("component.doc_id", "node.doc_id")
         return Scratch(spark).keep(
             lookup_join(nodes, components, ["node"], "left", scratch=scratch).select(
@@ -100,7 +100,6 @@ class _Search:
 
     def __init__(self, sketches: DataFrame, texts: DataFrame, similarity: Similarity, scratch: Scratch):
         self._sketches, self._texts, self._similarity, self._scratch = sketches, texts, similarity, scratch
-        self._id_type = texts.schema["doc_id"].dataType.simpleString()
         self._tile_documents = TILE_DOCUMENTS.get(texts.sparkSession)
 
     def components(self) -> DataFrame:
@@ -149,7 +148,7 @@ class _Search:
 
     def _unsettled_tiles(self, crowds: DataFrame, components: DataFrame) -> DataFrame:
         """Pair every tile of members outside their leader's group with every other tile of the crowd."""
-        nodes = self._sketches.select("member", F.struct("doc_id", "digest").alias("node"))
+        nodes = self._sketches.select("member", F.col("document").alias("node"))
         groups = nodes.join(components, "node").select("member", "component")
         own = lookup_join(crowds, groups, ["member"], "left", scratch=self._scratch)
         leading = own.where(F.col("member") == F.col("leader")).select("leader", F.col("component").alias("leading"))
@@ -173,33 +172,32 @@ class _Search:
 
     def _links(self, tiles: DataFrame) -> DataFrame:
         """Links that connect whatever is linked within a tile."""
-        similarity, node = self._similarity, f"struct<doc_id: {self._id_type}, digest: binary>"
+        similarity, key = self._similarity, self._texts.schema["document"].dataType.simpleString()
 
         def estimate(tile: pa.Table) -> pa.Table:
             tile = tile.sort_by("member")
             sketches = [sketch.values.to_numpy() for sketch in tile["sketch"]]
             firsts = first_reachable(similarity.could_be_linked(sketches, tile["n_shingles"].to_numpy()))
-            candidates = tile.select(["leader", "tile", "doc_id"]).append_column("first", tile["member"].take(firsts))
+            candidates = tile.select(["leader", "tile", "document"]).append_column("first", tile["member"].take(firsts))
             return candidates.filter(np.bincount(firsts)[firsts] > 1)
 
         def verify(candidates: pa.Table) -> pa.Table:
-            candidates = candidates.sort_by([("doc_id", "ascending"), ("text", "ascending")])
-            sets = similarity.sets(candidates["text"].combine_chunks())
-            firsts = first_reachable(similarity.are_linked(sets))
-            nodes = pa.table({"doc_id": candidates["doc_id"], "digest": digests(sets)}).to_struct_array()
-            return pa.table({"node": nodes, "other": nodes.take(firsts)}).filter(firsts != np.arange(len(sets)))
+            candidates = candidates.take(pc.sort_indices(pc.struct_field(candidates["document"], "doc_id")))
+            firsts = first_reachable(similarity.are_linked(similarity.sets(candidates["text"].combine_chunks())))
+            links = pa.table({"node": candidates["document"], "other": candidates["document"].take(firsts)})
+            return links.filter(firsts != np.arange(len(firsts)))
 
         places = tiles.select("member", "leader", F.col("tile").cast("bigint"))
         candidates = (
             lookup_join(self._sketches, places, ["member"], scratch=self._scratch)
             .groupBy("leader", "tile")
-            .applyInArrow(estimate, f"leader bigint, tile bigint, doc_id {self._id_type}, first bigint")
+            .applyInArrow(estimate, f"leader bigint, tile bigint, document {key}, first bigint")
         )
         return (
-            lookup_join(self._texts, candidates, ["doc_id"], scratch=self._scratch)
+            lookup_join(self._texts, candidates, ["document"], scratch=self._scratch)
             .distinct()
             .groupBy("leader", "tile", "first")
-            .applyInArrow(verify, f"node {node}, other {node}")
+            .applyInArrow(verify, f"node {key}, other {key}")
         )
 
     def _tiles_for(self, is_counted: Column) -> Column:

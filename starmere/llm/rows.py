@@ -11,8 +11,12 @@ def text_or_empty(name: str = "text") -> Column:
 
 
 def document_key() -> Column:
-    """What tells documents apart even if ids are null or repeat. Keys sort by id, with nulls first."""
-    return F.struct(F.col("doc_id"), F.xxhash64(text_or_empty()).alias("text_hash"))
+    """What tells documents apart even if ids are null or repeat. Keys sort by id, with nulls first.
+
+    Both fields are declared nullable, so that a key has the same type before and after it is stored.
+    """
+    text_hash = F.when(F.col("text").isNotNull(), F.xxhash64("text"))
+    return F.struct(F.when(F.col("doc_id").isNotNull(), F.col("doc_id")).alias("doc_id"), text_hash.alias("text_hash"))
 
 
 def wrapped(rows: DataFrame, **working: Column) -> DataFrame:

@@ -60,8 +60,9 @@ class Similarity:
     def sketches(self, texts: pa.Array) -> pa.StructArray:
         sets = self.sets(texts)
         sizes = pa.array(map(len, sets), pa.int64())
+        digests = pa.array(map(xxhash.xxh3_128_digest, sets), pa.binary())
         smallest = list_array([values[: self.sketch_size] for values in sets], np.int64)
-        return pa.StructArray.from_arrays([sizes, digests(sets), smallest], type=SKETCH)
+        return pa.StructArray.from_arrays([sizes, digests, smallest], type=SKETCH)
 
     def could_be_linked(self, sketches: Sequence[np.ndarray], set_sizes: np.ndarray) -> np.ndarray:
         """Estimate each similarity from the union of two sketches, cut off where the first of them ends."""
@@ -77,10 +78,6 @@ class Similarity:
         return shared * least.denominator >= least.numerator * (sizes[:, None] + sizes - shared)
 
 
-def digests(sets: Sequence[np.ndarray]) -> pa.Array:
-    return pa.array([xxhash.xxh3_128_digest(values) for values in sets], pa.binary())
-
-
 def first_reachable(linked: np.ndarray) -> np.ndarray:
     """For each row of a symmetric matrix of links, the first row that it is connected to."""
     firsts = np.full(len(linked), -1)
