@@ -1,6 +1,5 @@
 """The pipeline on a made-up corpus with one planted case for each stage."""
 
-import pytest
 from pyspark.sql import functions as F
 
 import corpus_pipeline

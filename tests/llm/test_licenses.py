@@ -42,7 +42,7 @@ def test_notices_are_recognised_through_comments_and_edits(spark):
         NOTICES["lgpl"]: "gpl,lgpl",
         f"{prose(2, 100_000)} {NOTICES['isc']} {prose(3, 20)} {NOTICES['mpl']}": "isc,mpl",
         "Licensed under CC BY-NC-SA 4.0.": "cc-by-nc-sa",
-        "a licensed driver, in general public": "",
+        "a licensed pilot, in general public": "",
     }
     scanned = with_licenses(with_clashing_columns(documents(spark, enumerate(labels))))
     assert [row[0] for row in scanned.select(labels_of(scanned["license_spans"])).collect()] == list(labels.values())
