@@ -5,6 +5,8 @@ Each stage takes the session, the documents that the stage before it kept, and t
 Null and empty texts pass every filter, and an empty table stays empty.
 """
 
+import argparse
+
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
@@ -14,6 +16,7 @@ from starmere.llm.mixing import levelled_weights, mix_sources
 from starmere.llm.near_dedup import drop_near_duplicates
 from starmere.llm.rows import unwrapped, wrapped
 from starmere.llm.toxicity import drop_toxic, fit_toxicity
+from starmere.session import build_session
 from starmere.sources.snapshot import Snapshot
 from starmere.storage.scratch import Scratch
 
@@ -68,3 +71,15 @@ def run(spark: SparkSession, sf_dir: str) -> DataFrame:
             previous.remove()
         previous = scratch
     return docs
+
+
+def main() -> None:
+    parser = argparse.ArgumentParser(description="Turn the documents of a snapshot into a training order.")
+    parser.add_argument("snapshot", help="folder with documents.parquet, labels.parquet and benchmark.parquet")
+    parser.add_argument("output", help="a new folder for the result")
+    options = parser.parse_args()
+    run(build_session(), options.snapshot).orderBy("slot", "block_offset").write.parquet(options.output)
+
+
+if __name__ == "__main__":
+    main()
