@@ -109,15 +109,16 @@ class BackoffAutomaton:
                 backoff = 1 - counts * mass
                 failures.append(shorter)
                 failure_weights.append(np.log10(backoff))
-            has_arc = (counts > 0) | (length == 1)
-            keys.append(_arc_keys(sources, labels)[has_arc])
-            weights.append(np.log10(probabilities[has_arc]))
-            targets.append(np.where(labels == END, start, states)[has_arc].astype(np.int32))
+            arcs = np.argsort(_arc_keys(sources, labels))
+            arcs = arcs[(counts[arcs] > 0) | (length == 1)]
+            keys.append(_arc_keys(sources[arcs], labels[arcs]))
+            weights.append(np.log10(probabilities[arcs]))
+            targets.append(np.where(labels == END, start, states)[arcs].astype(np.int32, copy=False))
 
         self._order = order
         self._failures, self._failure_weights = np.concatenate(failures), np.concatenate(failure_weights)
-        by_key = np.argsort(np.concatenate(keys))
-        self._keys, self._weights, self._targets = (np.concatenate(arcs)[by_key] for arcs in (keys, weights, targets))
+        # States are numbered by rising length, so the arcs of all levels together are in the order of their keys.
+        self._keys, self._weights, self._targets = map(_joined, (keys, weights, targets))
 
     def log_probabilities(self, tokens: np.ndarray) -> np.ndarray:
         """Read the tokens once from left to right, and return the log10 probability of each.
@@ -149,5 +150,12 @@ class BackoffAutomaton:
         return states, weights
 
 
+def _joined(parts: list[np.ndarray]) -> np.ndarray:
+    """Concatenate the parts and let go of them."""
+    whole = np.concatenate(parts)
+    parts.clear()
+    return whole
+
+
 def _arc_keys(states: np.ndarray, labels: np.ndarray) -> np.ndarray:
     return states.astype(np.int64) << 32 | labels

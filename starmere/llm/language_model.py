@@ -24,7 +24,7 @@ from starmere.llm.words import spaced_words
 from starmere.settings import Limit
 from starmere.storage.scratch import Scratch
 
-# A block is closed when it holds this much text. Its automaton takes about 25 times as much memory.
+# A block takes batches of texts while they fit in this size. Its automaton takes about 25 times as much memory.
 BLOCK_BYTES = Limit("spark.starmere.llm.blockBytes", 6 << 20)
 
 _BLOCK_COLUMNS = "is_training array<boolean>, token_hashes binary, tokens binary, train_tokens bigint"
@@ -79,12 +79,14 @@ def score_texts(
 def _encode(block_bytes: int, batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
     waiting = []
     for batch in batches:
-        waiting.append(batch)
-        if sum(part.nbytes for part in waiting) >= block_bytes:
+        if waiting and sum(part.nbytes for part in [*waiting, batch]) > block_bytes:
             yield _block_of(pa.concat_batches(waiting))
             waiting = []
+        waiting.append(batch)
     if waiting:
         yield _block_of(pa.concat_batches(waiting))
+    # The worker is reused for the later steps, whose NumPy arrays cannot use what Arrow's allocator holds on to.
+    pa.default_memory_pool().release_unused()
 
 
 def _block_of(rows: pa.RecordBatch) -> pa.RecordBatch:
