@@ -23,7 +23,8 @@ from pyspark.sql import functions as F
 
 from starmere.llm.rows import document_key, let, unwrapped, wrapped
 from starmere.llm.tasks import per_text, releasing_shuffles
-from starmere.operators.skew import lookup_join
+from starmere.operators.dedup import repeated_keys
+from starmere.operators.skew import lookup_join, salted_join
 from starmere.storage.scratch import Scratch
 
 # A line that is not blank: its hash, its number, and the number of the last blank line after it.
@@ -128,23 +129,19 @@ def _winnow(text: bytes, shortest: ShortestRun) -> list[tuple]:
 
 
 def _extended_matches(places: DataFrame, scratch: Scratch) -> DataFrame:
-    """Every later place of a hash, with how many lines `back` and `forward` agree with its first place."""
-    first_places = (
-        places.groupBy("hash")
-        .agg(
-            F.count("*").alias("places"),
-            F.min(F.struct("document", "line", "before", "after")).alias("first"),
-        )
-        .where(F.col("places") > 1)
-        .drop("places")
-    )
+    """Every later place of a hash, with how many lines `back` and `forward` agree with its first place.
+
+    Most hashes occur once. Those are found from the hash column alone, before any neighbours are shuffled.
+    """
+    repeated, counted = scratch.keep_measured(repeated_keys(places, "hash", scratch).join(places, "left_semi"))
+    first_places = repeated.groupBy("hash").agg(F.min(F.struct("document", "line", "before", "after")).alias("first"))
 
     def agreeing(side: str) -> Column:
         same = F.zip_with(f"{side}.hash", f"first.{side}.hash", lambda own, other: (own == other).eqNullSafe(True))
         return (F.array_position(F.array_append(same, False), False) - 1).cast("int")
 
     return (
-        lookup_join(places, first_places, ["hash"], scratch=scratch)
+        salted_join(repeated, first_places, ["hash"], row_count=counted["rows"])
         .where((F.col("document") != F.col("first.document")) | (F.col("line") != F.col("first.line")))
         .select(
             *places.columns,
