@@ -10,12 +10,12 @@ from pyspark.sql.pandas.types import from_arrow_type
 
 from starmere.settings import overridden
 
-_BATCH_BYTES_KEY, _BATCH_BYTES = "spark.sql.execution.arrow.maxBytesPerBatch", 4 << 20
+_BATCH_BYTES_KEY, _BATCH_BYTES = "spark.sql.execution.arrow.maxBytesPerBatch", 2 << 20
 _RELEASE_SHUFFLES_KEY = "spark.sql.classic.shuffleDependency.fileCleanup.enabled"
 
 
 def use_small_batches(spark: SparkSession) -> None:
-    """Send Python about 4 MB at a time, unless the session names a size. A longer text is a batch of its own.
+    """Send Python about 2 MB at a time, unless the session names a size. A longer text is a batch of its own.
 
     Splitting and hashing take some twenty times the memory of the text. The setting stays in the session,
     because Spark reads it only when the result is computed.
