@@ -68,7 +68,7 @@ def with_mix_slots(
         raise ValueError(f"Give a block size of 1 or more, and up to {MOST_SOURCES} weights of 0 or more")
     spark = documents.sparkSession
     sources = sorted((source for source in weights if weights[source]), key=lambda source: (source is None, source))
-    rank = F.xxhash64(F.lit(seed), "doc_id", text_or_empty())
+    rank = F.xxhash64(F.lit(seed), "doc_id", "text")
     rows = wrapped(documents, stream=_index_in(sources, documents), size=_sizes(size), rank=rank)
     rows = rows.withColumn("slice", F.shiftright("rank", 64 - (4 * shuffle_partitions(spark)).bit_length()))
 
@@ -79,7 +79,7 @@ def with_mix_slots(
     timetable = _Timetable(spark, shares)
     first_gaps = [timetable.slot_of(stream, -(-total // block_size)) for stream, total in totals.items()]
 
-    start = F.col("slice_start") + _size_before(["stream", "slice"], "rank", "row.doc_id", "row.text", "size")
+    start = F.col("slice_start") + _size_before(["stream", "slice"], "rank", "row.doc_id", "size")
     slice_starts = slices.select("stream", "slice", _size_before(["stream"], "slice").alias("slice_start"))
     placed = (
         lookup_join(rows, slice_starts, ["stream", "slice"], "left")
