@@ -10,7 +10,9 @@ each document finds its slot by arithmetic. A source that holds most of the rows
 """
 
 import math
+from collections import defaultdict
 from collections.abc import Hashable, Mapping, Sequence
+from enum import Enum
 from fractions import Fraction
 
 from pyspark.sql import Column, DataFrame, SparkSession, Window
@@ -21,24 +23,38 @@ from starmere.operators.skew import lookup_join
 from starmere.settings import shuffle_partitions
 from starmere.storage.scratch import Scratch
 
-MOST_SOURCES = 1_000
+MOST_WEIGHTS = 1_000
 LONGEST_PERIOD = 20_000
 
 _SLOTS_PER_AVERAGE_SOURCE = 100
 
 
+class Sources(Enum):
+    """As a key of the weights, `OTHERS` makes one source of all those that have no key of their own."""
+
+    OTHERS = "others"
+
+
 def levelled_weights(documents: DataFrame, size: Column | None = None) -> dict[Hashable, int]:
     """Target weights in proportion to each `source`'s size, except that none counts for more than the average one.
 
-    Weights are rounded down, so that all sources last about equally long. One with under a hundredth of the average
-    size gets 0. Null is a source like any other. More than `MOST_SOURCES` are refused: group them first.
+    Weights are rounded down, so that all sources last about equally long. Null is a source like any other. Every
+    document gets a weight, however many sources there are: those too small for a weight of 1, and those after the
+    999 largest, share `Sources.OTHERS` by their joint size. If that is still too small, the next smallest joins them.
     """
-    totals = documents.groupBy("source").agg(F.sum(_sizes(size))).limit(MOST_SOURCES + 1).collect()
-    if len(totals) > MOST_SOURCES:
-        raise ValueError(f"A mix has at most {MOST_SOURCES} sources")
-    whole = sum(total for _, total in totals)
-    full = min(_SLOTS_PER_AVERAGE_SOURCE, LONGEST_PERIOD // max(len(totals), 1))
-    return {source: min(full * total * len(totals) // whole, full) for source, total in totals}
+    with Scratch(documents.sparkSession) as scratch:
+        totals, measured = scratch.keep_measured(
+            documents.groupBy("source").agg(F.sum(_sizes(size)).alias("size")), size=F.sum("size")
+        )
+        largest = dict(totals.orderBy(F.desc("size"), "source").take(MOST_WEIGHTS - 1))
+    if not largest:
+        return {}
+    slots, whole = min(_SLOTS_PER_AVERAGE_SOURCE * measured["rows"], LONGEST_PERIOD), measured["size"]
+    full = max(slots // measured["rows"], 1)
+    weights = {source: min(total * slots // whole, full) for source, total in largest.items() if total * slots >= whole}
+    if rest := whole - sum(largest[source] for source in weights):
+        weights[Sources.OTHERS] = rest * slots // whole or weights.popitem()[1]
+    return weights
 
 
 def with_mix_slots(
@@ -61,15 +77,15 @@ def with_mix_slots(
       proportions among the sources that remain.
 
     All rows are returned. Those of a source without weight are not in the mix and have no place. Weights of sources
-    without documents are ignored; the key None stands for a null source. Equal deadlines go to the source that sorts
-    first, and repeated rows follow each other.
+    without documents are ignored. The key None stands for a null source, and `Sources.OTHERS` for all that are not
+    listed. Equal deadlines go to the source that sorts first, and repeated rows follow each other.
     """
-    if block_size < 1 or len(weights) > MOST_SOURCES or any(weight < 0 for weight in weights.values()):
-        raise ValueError(f"Give a block size of 1 or more, and up to {MOST_SOURCES} weights of 0 or more")
+    if block_size < 1 or len(weights) > MOST_WEIGHTS or any(weight < 0 for weight in weights.values()):
+        raise ValueError(f"Give a block size of 1 or more, and up to {MOST_WEIGHTS} weights of 0 or more")
     spark = documents.sparkSession
-    sources = sorted((source for source in weights if weights[source]), key=lambda source: (source is None, source))
+    sources = sorted(weights, key=lambda source: (source is Sources.OTHERS, source is None, source))
     rank = F.xxhash64(F.lit(seed), "doc_id", "text")
-    rows = wrapped(documents, stream=_index_in(sources, documents), size=_sizes(size), rank=rank)
+    rows = wrapped(documents, stream=_stream_of(documents, sources, weights), size=_sizes(size), rank=rank)
     rows = rows.withColumn("slice", F.shiftright("rank", 64 - (4 * shuffle_partitions(spark)).bit_length()))
 
     weighted = rows.where(F.col("stream").isNotNull())
@@ -131,23 +147,30 @@ class _Timetable:
         return periods * self._period + self._slots_by_stream[self._stream_starts[stream] + remainder]
 
     def _earliest_deadline_first(self, spark: SparkSession) -> list[int]:
-        """The stream that each slot of one period serves."""
+        """The stream that each slot of one period serves.
+
+        Streams with equal shares take turns, so of each such group only the one whose turn it is bids for a slot.
+        """
+        by_share = defaultdict(list)
+        for stream, share in enumerate(self._share_list):
+            if share:
+                by_share[share].append(stream)
+        groups = F.array(*map(_integers, by_share.values()))
 
         def fill(state: Column, slot: Column) -> Column:
-            def bid(block: Column, stream: Column) -> Column:
-                is_released = F.when(F.get(self._shares, stream) > 0, self.release(stream, block) <= slot)
-                return F.when(is_released, F.struct(self.deadline(stream, block), stream.alias("stream")))
+            def bid(turn: Column, group: Column) -> Column:
+                members = F.get(groups, group)
+                stream, block = F.get(members, (turn % F.size(members)).cast("int")), _quotient(turn, F.size(members))
+                offer = F.struct(self.deadline(stream, block), stream.alias("stream"), group.alias("group"))
+                return F.when(self.release(stream, block) <= slot, offer)
 
-            def serve(chosen: Column) -> Column:
-                next_blocks = F.transform(state["next_blocks"], lambda block, at: block + (at == chosen).cast("int"))
-                served = F.array_append(state["served"], chosen)
-                return F.struct(next_blocks.alias("next_blocks"), served.alias("served"))
+            def serve(winner: Column) -> Column:
+                turns = F.transform(state["turns"], lambda turn, group: turn + (group == winner["group"]).cast("int"))
+                return F.struct(turns.alias("turns"), F.array_append(state["served"], winner["stream"]).alias("served"))
 
-            return let(F.array_min(F.transform(state["next_blocks"], bid))["stream"], serve)
+            return let(F.array_min(F.transform(state["turns"], bid)), serve)
 
-        nothing_served = F.struct(
-            _integers([0] * len(self._share_list)).alias("next_blocks"), F.array().cast("array<int>").alias("served")
-        )
+        nothing_served = F.struct(_integers([0] * len(by_share)).alias("turns"), _integers([]).alias("served"))
         period = F.aggregate(F.sequence(F.lit(0), F.lit(self._period - 1)), nothing_served, fill)
         return spark.range(1, numPartitions=1).select(period["served"]).first()[0]
 
@@ -163,13 +186,16 @@ def _whole_numbers(weights: Sequence[float]) -> list[int]:
     return shares
 
 
-def _index_in(sources: Sequence[Hashable], documents: DataFrame) -> Column:
-    """The index of a row's source, or null. None, if it is listed, is last."""
-    source = F.col("source")
-    named = F.array(*(F.lit(name) for name in sources if name is not None))
-    position = F.array_position(named.cast(f"array<{documents.schema['source'].dataType.simpleString()}>"), source)
-    for_null = len(sources) if None in sources else 0
-    return (F.nullif(F.coalesce(position, F.lit(for_null)), F.lit(0)) - 1).cast("int")
+def _stream_of(documents: DataFrame, sources: Sequence[Hashable], weights: Mapping[Hashable, float]) -> Column:
+    """The index of a row's source, or null if it has no weight. None and `Sources.OTHERS` come after the names."""
+    source, streams = F.col("source"), {name: stream for stream, name in enumerate(sources)}
+    names = F.array(*(F.lit(name) for name in sources if name not in (None, Sources.OTHERS)))
+    position = F.array_position(names.cast(f"array<{documents.schema['source'].dataType.simpleString()}>"), source)
+    stream = F.coalesce(
+        F.when(source.isNull(), streams.get(None)), F.nullif(position, F.lit(0)) - 1, F.lit(streams.get(Sources.OTHERS))
+    )
+    weighted = _integers([streams[name] if weights[name] else None for name in sources])
+    return F.get(weighted, stream.cast("int")).cast("int")
 
 
 def _sizes(size: Column | None) -> Column:
@@ -185,5 +211,6 @@ def _quotient(dividend: Column, divisor: Column) -> Column:
     return F.call_function("div", dividend, divisor)
 
 
-def _integers(values: Sequence[int]) -> Column:
-    return F.expr(f"array({', '.join(map(str, values))})").cast("array<bigint>")
+def _integers(values: Sequence[int | None]) -> Column:
+    listed = ", ".join("NULL" if value is None else str(value) for value in values)
+    return F.expr(f"array({listed})").cast("array<bigint>")

@@ -9,7 +9,7 @@ import pytest
 from pyspark.sql import functions as F
 
 from starmere.llm import queries
-from starmere.llm.mixing import levelled_weights, mix_sources, with_mix_slots
+from starmere.llm.mixing import MOST_WEIGHTS, Sources, levelled_weights, mix_sources, with_mix_slots
 from tests.compare import assert_same_rows
 from tests.llm.corpus import ODD_TEXTS, prose, with_clashing_columns
 
@@ -58,9 +58,35 @@ def test_documents_lie_end_to_end_however_the_work_is_split(spark, set_setting):
 
 
 def test_levelled_weights_cap_large_sources_at_the_average(spark):
+    sizes = {"huge": 3090, "medium": 600, None: 300, "small": 10}
+    given = sourced(spark, [(1, source, "x" * size) for source, size in sizes.items()])
+    assert levelled_weights(given) == {"huge": 100, "medium": 60, None: 30, "small": 1}
+
+
+def test_a_source_too_small_for_a_weight_shares_that_of_the_next_smallest(spark):
     sizes = {"huge": 3099, "medium": 600, None: 300, "tiny": 1}
     given = sourced(spark, [(1, source, "x" * size) for source, size in sizes.items()])
-    assert levelled_weights(given) == {"huge": 100, "medium": 60, None: 30, "tiny": 0}
+    weights = levelled_weights(given)
+    assert weights == {"huge": 100, "medium": 60, Sources.OTHERS: 30}
+    assert with_mix_slots(given, weights).where("slot IS NULL").isEmpty()
+
+
+def test_other_sources_are_one_stream_without_those_of_weight_zero(spark):
+    rows = [(doc_id, ["a", "b", None, "excluded", "c"][doc_id % 5], "x") for doc_id in range(50)]
+    mixed = mix_sources(sourced(spark, rows), {"a": 1, "excluded": 0, Sources.OTHERS: 3}, block_size=1).collect()
+    assert [row["source"] == "a" for row in mixed] == [False, False, True, False] * 10
+    assert Counter(row["source"] for row in mixed) == {"a": 10, "b": 10, None: 10, "c": 10}
+
+
+def test_every_document_is_placed_however_many_sources_there_are(spark):
+    rows = [(doc_id, f"host{doc_id}" if doc_id % 3 else "hot", "x" * 10) for doc_id in range(4500)]
+    weights = levelled_weights(sourced(spark, rows))
+    assert len(weights) == MOST_WEIGHTS
+    placed = with_mix_slots(sourced(spark, rows), weights, block_size=1).collect()
+    assert len({row["slot"] for row in placed} - {None}) == len(rows)
+    assert all(row["release"] <= row["slot"] < row["deadline"] for row in placed)
+    mixed = Counter(row["source"] for row in placed if row["in_mix"])
+    assert len(mixed) > 2700 and mixed["hot"] <= 2
 
 
 def test_no_documents_and_weights_that_are_too_fine(spark):
