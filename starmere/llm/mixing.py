@@ -63,12 +63,15 @@ def with_mix_slots(
     *,
     block_size: int = 16_384,
     size: Column | None = None,
+    shuffle_by: Sequence[str] = ("doc_id", "text"),
     seed: int = 0,
 ) -> DataFrame:
     """Give every document its place in a mix of the values of `source` with these relative `weights`.
 
     `size` measures a document, in the unit of the weights and of `block_size`: characters by default, or a column
-    of token counts, or 1 to mix by documents. Null and sizes below 1 count as 1. These columns are added or replaced:
+    of token counts, or 1 to mix by documents. Null and sizes below 1 count as 1. A hash of `seed` and the columns
+    `shuffle_by` orders the documents of a source. With these and a `size`, a manifest without texts can be mixed,
+    which moves far less data. These columns are added or replaced:
 
     * `block`, the block of its source in which the document starts, and `block_offset`, where in it. Documents are
       not cut, so one that is longer than a block also uses up the slots of the blocks that it runs through;
@@ -84,7 +87,7 @@ def with_mix_slots(
         raise ValueError(f"Give a block size of 1 or more, and up to {MOST_WEIGHTS} weights of 0 or more")
     spark = documents.sparkSession
     sources = sorted(weights, key=lambda source: (source is Sources.OTHERS, source is None, source))
-    rank = F.xxhash64(F.lit(seed), "doc_id", "text")
+    rank = F.xxhash64(F.lit(seed), *shuffle_by)
     rows = wrapped(documents, stream=_stream_of(documents, sources, weights), size=_sizes(size), rank=rank)
     rows = rows.withColumn("slice", F.shiftright("rank", 64 - (4 * shuffle_partitions(spark)).bit_length()))
 

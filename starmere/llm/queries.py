@@ -9,11 +9,13 @@ from starmere.llm.licenses import labels_of, with_licenses
 from starmere.llm.line_dedup import remove_repeated_runs
 from starmere.llm.mixing import levelled_weights, with_mix_slots
 from starmere.llm.near_dedup import near_duplicate_groups
+from starmere.llm.rows import text_or_empty
 from starmere.llm.shingle_sets import Similarity
 from starmere.llm.toxicity import REJECT_FROM, fit_toxicity, with_toxicity
 from starmere.llm.url_filter import Rule, fit_url_model, with_url_verdicts
 from starmere.llm.url_labels import starter_labels
 from starmere.sources.snapshot import Snapshot
+from starmere.storage.scratch import Scratch
 
 # The allow list and the block list of the sample crawl.
 URL_RULES = (
@@ -113,9 +115,11 @@ NEAR_DUPLICATE_GROUPS_SQL = f"""
 
 def source_mix(spark: SparkSession, data_dir: str) -> DataFrame:
     """The place of every document in a training order in which no source outweighs the average one."""
-    documents = _documents(spark, data_dir).select("doc_id", "source", "text")
-    weights = levelled_weights(documents)
-    return with_mix_slots(documents, weights).drop("text")
+    measures = F.length(text_or_empty()).cast("bigint").alias("n_chars"), F.xxhash64("text").alias("text_hash")
+    manifest = Scratch(spark).keep(_documents(spark, data_dir).select("doc_id", "source", *measures))
+    size = F.col("n_chars")
+    placed = with_mix_slots(manifest, levelled_weights(manifest, size), size=size, shuffle_by=["doc_id", "text_hash"])
+    return placed.drop("text_hash")
 
 
 def toxicity_scores(spark: SparkSession, data_dir: str) -> DataFrame:
