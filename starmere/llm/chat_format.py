@@ -46,7 +46,8 @@ def format_chats(
     * `conv_id` and `first_turn`, the position from 0 of the first turn that no earlier window has;
     * `repeated_turns` and `new_turns`: how many of its turns an earlier window has, and how many follow them;
     * `n_tokens`, and the formatted `text`;
-    * `loss_spans`: the `start`, from 0, and `length` of each new assistant text, in code points.
+    * `loss_spans`: the `start`, from 0, and `length` of each new assistant text, in code points;
+    * `total_turns`: the number of turns of the whole conversation, to which its windows' `new_turns` add up.
 
     `text_tokens` is the token count of a row's text. By default words and signs are counted. No text is ever cut: a
     turn that does not fit beside the system turn gets a window of its own, whose `n_tokens` exceeds the budget.
@@ -73,31 +74,36 @@ def read_back(windows: DataFrame) -> DataFrame:
 
     `turns_sha256` covers role, line break, text and line break of each of the `n_turns`. `loss_sha256` covers the
     `loss_chars` under the mask. `formatted_chars` and `n_windows` measure the output. SHA-256 cannot be split, so
-    this audit, unlike the formatting, has the whole text of a conversation in one row.
+    this audit, unlike the formatting, has the whole text of a conversation in one row. A conversation of one window
+    is digested where it lies, so only the texts of longer ones are shuffled.
     """
     new_turns = F.slice(chat_template.read_turns(F.col("text")), F.col("repeated_turns") + 1, F.col("new_turns"))
     written = F.transform(new_turns, lambda turn: F.concat(turn["role"], F.lit("\n"), turn["text"], F.lit("\n")))
+    targets = chat_template.read_targets(F.col("text"), F.col("loss_spans"))
+    is_whole = F.col("new_turns") == F.col("total_turns")
     parts = windows.select(
         "conv_id",
-        "first_turn",
         F.length("text").alias("chars"),
-        written.alias("turns"),
-        chat_template.read_targets(F.col("text"), F.col("loss_spans")).alias("targets"),
+        F.when(is_whole, let(written, lambda turns: _digests(turns, targets))).alias("digests"),
+        F.when(~is_whole, F.struct("first_turn", written.alias("turns"), targets.alias("targets"))).alias("part"),
     )
     gathered = parts.groupBy("conv_id").agg(
-        F.sort_array(F.collect_list(F.struct("first_turn", "turns", "targets"))).alias("parts"),
+        F.max("digests").alias("digests"),
+        F.sort_array(F.collect_list("part")).alias("parts"),
         F.sum("chars").alias("formatted_chars"),
         F.count("*").alias("n_windows"),
     )
-    turns, targets = F.flatten("parts.turns"), F.array_join(F.flatten("parts.targets"), "")
-    return gathered.select(
-        "conv_id",
+    digests = F.coalesce("digests", _digests(F.flatten("parts.turns"), F.flatten("parts.targets")))
+    return gathered.select("conv_id", F.inline(F.array(digests)), "formatted_chars", "n_windows")
+
+
+def _digests(turns: Column, targets: Column) -> Column:
+    under_mask = F.array_join(targets, "")
+    return F.struct(
         F.size(turns).cast("bigint").alias("n_turns"),
         F.sha2(F.array_join(turns, ""), 256).alias("turns_sha256"),
-        F.length(targets).cast("bigint").alias("loss_chars"),
-        F.sha2(targets, 256).alias("loss_sha256"),
-        "formatted_chars",
-        "n_windows",
+        F.length(under_mask).cast("bigint").alias("loss_chars"),
+        F.sha2(under_mask, 256).alias("loss_sha256"),
     )
 
 
@@ -123,6 +129,7 @@ def _sections(turns: DataFrame, budget: Budget) -> DataFrame:
         .agg(
             F.sort_array(F.collect_list(F.when(~is_system, turn))).alias("turns"),
             F.max(F.when(is_system, F.struct("text", "tokens"))).alias("own_system"),
+            F.coalesce(F.max("total_turns"), F.count("*")).alias("total_turns"),
         )
     )
     systems = (
@@ -131,7 +138,8 @@ def _sections(turns: DataFrame, budget: Budget) -> DataFrame:
         .select("conv_id", F.struct("text", "tokens").alias("far_system"))
     )
     with_system = lookup_join(sections, systems, ["conv_id"], "left", match_nulls=True)
-    return with_system.select("conv_id", "section", "turns", F.coalesce("own_system", "far_system").alias("system"))
+    system = F.coalesce("own_system", "far_system")
+    return with_system.select("conv_id", "section", "turns", "total_turns", system.alias("system"))
 
 
 def _slices_of_long_conversations(turns: DataFrame, section_tokens: int) -> DataFrame:
@@ -146,6 +154,7 @@ def _slices_of_long_conversations(turns: DataFrame, section_tokens: int) -> Data
             "slice",
             F.zeroifnull(F.sum("turns").over(earlier)).alias("turns_before"),
             F.zeroifnull(F.sum("tokens").over(earlier)).alias("tokens_before"),
+            F.sum("turns").over(conversation).alias("total_turns"),
             (F.sum("tokens").over(conversation) > section_tokens).alias("is_long"),
         )
         .where("is_long")
@@ -224,6 +233,7 @@ def _rendered(windows: DataFrame) -> DataFrame:
         "conv_id",
         F.when(F.col("is_first"), 0).otherwise(F.col("span.position")).alias("first_turn"),
         F.inline(F.array(let(F.concat(opening, F.transform("turns", turn_piece)), _window_of))),
+        "total_turns",
     )
 
 

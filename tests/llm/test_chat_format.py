@@ -36,8 +36,8 @@ def test_the_form_of_two_windows(spark):
     tokens = F.when(F.col("turn") == 1, 10).otherwise(5)
     windows = format_chats(conversations(spark, rows), Budget(40, 10), text_tokens=tokens).orderBy("first_turn")
     assert windows.collect() == [
-        (1, 0, 0, 3, 35, system + first + answer, [((system + first + answer).index("A1"), 2)]),
-        (1, 3, 2, 2, 40, system + answer + rest, [((system + answer + rest).index("😀2"), 2)]),
+        (1, 0, 0, 3, 35, system + first + answer, [((system + first + answer).index("A1"), 2)], 5),
+        (1, 3, 2, 2, 40, system + answer + rest, [((system + answer + rest).index("😀2"), 2)], 5),
     ]
 
 
@@ -48,7 +48,7 @@ def test_windows_keep_the_budget_the_system_turn_and_all_history_that_fits(spark
     windows = format_chats(conversations(spark, rows), Budget(80, 25)).withColumn("turns", read_turns(F.col("text")))
     position = 0
     for window in windows.orderBy("first_turn").collect():
-        assert window["first_turn"] == position
+        assert (window["first_turn"], window["total_turns"]) == (position, len(rows))
         first_new, position = max(position, 1), position + window["new_turns"]
         start, own_tokens = first_new, tokens[0] + sum(tokens[first_new:position])
         while start > 1 and sum(tokens[start - 1 : first_new]) <= min(25, 80 - own_tokens):
