@@ -13,6 +13,7 @@ from pyspark.sql import functions as F
 
 from starmere.llm.arrays import numbered
 from starmere.llm.rows import text_or_empty, unwrapped, wrapped
+from starmere.llm.shingle_sets import SKETCH, Similarity
 from starmere.llm.tasks import per_text, use_small_batches
 from starmere.llm.toxicity_model import CLASSES, SCORES, Tokens, ToxicityModel
 from starmere.operators.skew import lookup_join
@@ -25,6 +26,9 @@ REJECT_FROM = 0.3
 # difference is this large. One text gives it at most three votes, so that a single rant proves nothing.
 _LEAST_RATIO, _LEAST_G, _VOTES_PER_TEXT = 4.0, 25.0, 3
 
+# Examples are compared by this many of their five-word shingles.
+_COMPARED_SHINGLES = 32
+
 _MEASURES = ("count", "pair_votes", "token_votes")
 _PAIR_COUNTS = "previous bigint, token bigint, " + ", ".join(f"{c}_{m} bigint" for c in CLASSES for m in _MEASURES)
 
@@ -36,8 +40,8 @@ def fit_toxicity(
 
     Each class contributes at most `max_examples` different texts and `max_example_bytes` bytes. The texts are
     whole and chosen by hash, and the two bounds also bound the model. Labels with a null id or value are ignored.
-    Copies of a text are one example, which is toxic if at least half of its labels say so. Unless both classes
-    have an example, the model gives every text a toxicity of 0.
+    Copies of a text are one example, which is toxic if at least half of its labels say so. Near copies within a
+    class count once too. Unless both classes have an example, the model gives every text a toxicity of 0.
     """
     spark = documents.sparkSession
     use_small_batches(spark)
@@ -91,7 +95,24 @@ def _examples(
         .agg(F.make_valid_utf8(F.min("text")).alias("text"))
         .repartition(min(shuffle_partitions(documents.sparkSession), 16), "text_hash")
     )
-    return scratch.keep(examples), measured["toxic_share"] or 0.0
+    return _without_near_copies(scratch.keep(examples), scratch), measured["toxic_share"] or 0.0
+
+
+def _without_near_copies(examples: DataFrame, scratch: Scratch) -> DataFrame:
+    """Leave out the examples whose shingles mostly stand in earlier ones of their class.
+
+    One toxic text that is pasted with small changes would otherwise make each of its harmless words telling.
+    """
+    sketch = per_text(Similarity(sketch_size=_COMPARED_SHINGLES).sketches, SKETCH, F.col("text"))["sketch"]
+    first_holder = F.min("text_hash").over(Window.partitionBy("is_toxic", "shingle"))
+    copies = (
+        examples.select("text_hash", "is_toxic", F.explode(sketch).alias("shingle"))
+        .withColumn("is_repeat", F.col("text_hash") > first_holder)
+        .groupBy("text_hash")
+        .agg((2 * F.count_if("is_repeat") > F.count("*")).alias("is_copy"))
+        .where("is_copy")
+    )
+    return lookup_join(examples, copies, ["text_hash"], "left_anti", scratch=scratch)
 
 
 def _counts(examples: DataFrame, scratch: Scratch) -> tuple[pa.Table, pa.Table]:

@@ -7,7 +7,7 @@ from pyspark.sql import functions as F
 from starmere.llm import queries
 from starmere.llm.toxicity import drop_toxic, fit_toxicity, with_toxicity
 from starmere.sources.snapshot import Snapshot
-from tests.llm.corpus import ODD_TEXTS, documents, prose, with_clashing_columns
+from tests.llm.corpus import ODD_TEXTS, documents, edited, prose, with_clashing_columns
 
 
 def text_of(doc_id: int) -> str:
@@ -39,6 +39,16 @@ def test_unseen_forms_and_phrases_are_caught(spark, model):
     assert [row["doc_id"] for row in kept.collect()] == [doc_id for doc_id in range(1000, 1200) if doc_id % 5]
 
 
+def test_near_copies_of_a_toxic_text_do_not_condemn_its_harmless_words(spark):
+    harmless = " ".join(f"h{number}" for number in range(100))
+    texts = {doc_id: text_of(doc_id) for doc_id in range(400)}
+    copies = {doc_id: f"{edited(harmless, doc_id, 1)} grobble and grobble" for doc_id in range(400, 700, 5)}
+    labels = labels_for(spark, [(doc_id, int(doc_id % 5 == 0)) for doc_id in texts | copies])
+    model = fit_toxicity(documents(spark, (texts | copies).items()), labels)
+    kept = drop_toxic(documents(spark, enumerate([harmless, copies[400], text_of(1000), text_of(1001)])), model)
+    assert [row["doc_id"] for row in kept.collect()] == [0, 3]
+
+
 def test_both_models_are_distributions_in_every_context(model):
     assert len(model.pairs) and model.unigrams.min() > 0 and model.backoff.min() > 0
     for unigrams, backoff, masses in zip(model.unigrams, model.backoff, model.pair_masses, strict=True):
