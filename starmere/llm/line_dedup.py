@@ -8,52 +8,22 @@
 4. The first place of a common line may lie among other neighbours. Windows that their match did not cover go
    through steps 2 and 3 once more, joined on all of their lines, which makes the result exact.
 
-Only line hashes are shuffled to find the runs. Lines are told apart by 64-bit hashes.
-"""
+A passage that is pasted into the middle of a long line shares no whole line with its source. For such texts,
+`remove_pasted_passages` takes the same steps with each sentence as a line.
 
-from collections import defaultdict
-from collections.abc import Sequence
-from dataclasses import dataclass
-from itertools import pairwise
+Only hashes are shuffled to find the runs. Lines and sentences are told apart by 64-bit hashes.
+"""
 
-import pyarrow as pa
-import xxhash
 from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
 from starmere.llm.rows import document_key, let, unwrapped, wrapped
+from starmere.llm.run_fingerprints import FINGERPRINTS, ShortestPassage, ShortestRun
 from starmere.llm.tasks import per_text, releasing_shuffles
 from starmere.operators.dedup import repeated_keys
 from starmere.operators.skew import lookup_join, salted_join
 from starmere.storage.scratch import Scratch
 
-# A line that is not blank: its hash, its number, and the number of the last blank line after it.
-_LINE = {"hash": pa.int64(), "line": pa.int32(), "until": pa.int32()}
-_NEIGHBOURS = pa.list_(pa.struct(_LINE))
-_WINDOWS = pa.list_(pa.struct({"back": pa.int32(), "forward": pa.int32()}))
-_FINGERPRINTS = pa.list_(pa.struct(_LINE | {"before": _NEIGHBOURS, "after": _NEIGHBOURS, "windows": _WINDOWS}))
-
-
-@dataclass(frozen=True)
-class ShortestRun:
-    """A repeated run counts if it has this many `lines`, or this many `words`. With `lines=1` every line counts."""
-
-    lines: int = 3
-    words: int = 30
-
-    def windows(self, word_counts: Sequence[int]) -> set[range]:
-        """The shortest run that counts and starts at each line, and the shortest that ends there."""
-        found = set()
-        for anchor in range(len(word_counts)):
-            for reach in (range(anchor, len(word_counts)), range(anchor, -1, -1)):
-                words = 0
-                for lines, other in enumerate(reach, 1):
-                    words += word_counts[other]
-                    if lines >= self.lines or words >= self.words:
-                        found.add(range(anchor, other + 1) if anchor < other else range(other, anchor + 1))
-                        break
-        return found
-
 
 def remove_repeated_runs(documents: DataFrame, shortest: ShortestRun = ShortestRun()) -> DataFrame:
     """Delete from each `text` the lines that lie in a run which counts and which also starts at an earlier place.
@@ -66,11 +36,7 @@ def remove_repeated_runs(documents: DataFrame, shortest: ShortestRun = ShortestR
     names. Null and empty texts stay as they are. Different texts under one id are ordered by their hash. Rows with
     the same id and text are one document and get the same result.
     """
-    spark = documents.sparkSession
-    rows = wrapped(documents, document=document_key())
-    with Scratch(spark) as scratch, releasing_shuffles(spark):
-        runs = _merged(_repeated_runs(documents, shortest, scratch))
-        joined = lookup_join(rows, runs, ["document"], "left")
+    joined = _with_runs(documents, shortest, "line")
     removed = F.coalesce("runs", F.array())
     lines = F.flatten(F.transform(removed, lambda run: F.sequence(run["first_line"], run["last_line"])))
     text = F.col("row.text")
@@ -82,11 +48,35 @@ def remove_repeated_runs(documents: DataFrame, shortest: ShortestRun = ShortestR
     )
 
 
-def _repeated_runs(documents: DataFrame, shortest: ShortestRun, scratch: Scratch) -> DataFrame:
-    def fingerprints(texts: pa.Array) -> pa.Array:
-        return pa.array([_winnow(text, shortest) for text in texts.cast(pa.binary()).to_pylist()], _FINGERPRINTS)
+def remove_pasted_passages(documents: DataFrame, shortest: ShortestPassage = ShortestPassage()) -> DataFrame:
+    """Delete from each `text` the sentences that lie in a run which counts and which also starts at an earlier place.
+
+    Only whole sentences go, so the start of a passage stays if it was pasted into the middle of one. White space
+    between sentences does not matter, and goes with the sentence before it. Lines are never joined: if a deleted
+    stretch starts within a line and holds a line break, the white space before it ends with one.
+
+    All rows are returned, with `removed_passages`: the `first_byte` and `last_byte` of each deleted stretch in UTF-8,
+    from 0, and its `source_id`. It replaces a column of that name. The order of places, null and empty texts and
+    repeated rows are treated as in `remove_repeated_runs`.
+    """
+    text = F.col("row.text")
+    return unwrapped(
+        _with_runs(documents, shortest, "byte"),
+        text=F.when(F.col("runs").isNull(), text).otherwise(_without_bytes(text, F.col("runs"))),
+        removed_passages=F.coalesce("runs", F.array()),
+    )
 
-    chosen = F.inline(per_text(fingerprints, _FINGERPRINTS, F.col("text")))
+
+def _with_runs(documents: DataFrame, shortest: ShortestRun | ShortestPassage, unit: str) -> DataFrame:
+    """The wrapped rows, with the `runs` to delete from each, or null. `unit` names what their places count."""
+    spark = documents.sparkSession
+    with Scratch(spark) as scratch, releasing_shuffles(spark):
+        runs = _merged(_repeated_runs(documents, shortest, scratch), unit)
+        return lookup_join(wrapped(documents, document=document_key()), runs, ["document"], "left")
+
+
+def _repeated_runs(documents: DataFrame, shortest: ShortestRun | ShortestPassage, scratch: Scratch) -> DataFrame:
+    chosen = F.inline(per_text(shortest.fingerprints, FINGERPRINTS, F.col("text")))
     places = scratch.keep(documents.select(document_key().alias("document"), chosen))
     matches = scratch.keep(_extended_matches(places, scratch))
 
@@ -103,38 +93,20 @@ def _repeated_runs(documents: DataFrame, shortest: ShortestRun, scratch: Scratch
         .where(F.exists("windows", _is_covered))
         .groupBy(
             "document",
-            farthest("before", "back", "line").alias("first_line"),
-            farthest("after", "forward", "until").alias("last_line"),
+            farthest("before", "back", "start").alias("start"),
+            farthest("after", "forward", "until").alias("until"),
         )
         .agg(F.min("source_id").alias("source_id"))
     )
 
 
-def _winnow(text: bytes, shortest: ShortestRun) -> list[tuple]:
-    """The fingerprints of a text, each with its neighbours, nearest first, and the windows that chose it."""
-    stripped = [line.strip() for line in text.split(b"\n")]
-    numbers = [number for number, line in enumerate(stripped) if line]
-    hashes = [xxhash.xxh3_64_intdigest(stripped[number]) - 2**63 for number in numbers]
-    chosen_by = defaultdict(list)
-    for window in shortest.windows([len(stripped[number].split(None, shortest.words)) for number in numbers]):
-        at = min(reversed(window), key=hashes.__getitem__)
-        chosen_by[at].append((at - window[0], window[-1] - at))
-    extents = pairwise([*numbers, len(stripped)])
-    lines = [(value, number, following - 1) for value, (number, following) in zip(hashes, extents, strict=True)]
-    reach = shortest.lines - 1
-    return [
-        (*lines[at], lines[max(at - reach, 0) : at][::-1], lines[at + 1 : at + 1 + reach], sorted(windows))
-        for at, windows in sorted(chosen_by.items())
-    ]
-
-
 def _extended_matches(places: DataFrame, scratch: Scratch) -> DataFrame:
     """Every later place of a hash, with how many lines `back` and `forward` agree with its first place.
 
     Most hashes occur once. Those are found from the hash column alone, before any neighbours are shuffled.
     """
     repeated, counted = scratch.keep_measured(repeated_keys(places, "hash", scratch).join(places, "left_semi"))
-    first_places = repeated.groupBy("hash").agg(F.min(F.struct("document", "line", "before", "after")).alias("first"))
+    first_places = repeated.groupBy("hash").agg(F.min(F.struct("document", "start", "before", "after")).alias("first"))
 
     def agreeing(side: str) -> Column:
         same = F.zip_with(f"{side}.hash", f"first.{side}.hash", lambda own, other: (own == other).eqNullSafe(True))
@@ -142,7 +114,7 @@ def _extended_matches(places: DataFrame, scratch: Scratch) -> DataFrame:
 
     return (
         salted_join(repeated, first_places, ["hash"], row_count=counted["rows"])
-        .where((F.col("document") != F.col("first.document")) | (F.col("line") != F.col("first.line")))
+        .where((F.col("document") != F.col("first.document")) | (F.col("start") != F.col("first.start")))
         .select(
             *places.columns,
             F.col("first.document.doc_id").alias("source_id"),
@@ -156,21 +128,18 @@ def _is_covered(window: Column) -> Column:
     return (window["back"] <= F.col("back")) & (window["forward"] <= F.col("forward"))
 
 
-def _merged(runs: DataFrame) -> DataFrame:
+def _merged(runs: DataFrame, unit: str) -> DataFrame:
     """One row per document, whose `runs` neither overlap nor touch."""
-    in_order = Window.partitionBy("document").orderBy("first_line", "last_line")
-    reached = F.max("last_line").over(in_order.rowsBetween(Window.unboundedPreceding, -1))
+    first, last = f"first_{unit}", f"last_{unit}"
+    in_order = Window.partitionBy("document").orderBy("start", "until")
+    reached = F.max("until").over(in_order.rowsBetween(Window.unboundedPreceding, -1))
     return (
-        runs.withColumn("follows_gap", F.col("first_line") > reached + 1)
+        runs.withColumn("follows_gap", F.col("start") > reached + 1)
         .withColumn("stretch", F.count_if("follows_gap").over(in_order))
         .groupBy("document", "stretch")
-        .agg(
-            F.min("first_line").alias("first_line"),
-            F.max("last_line").alias("last_line"),
-            F.min("source_id").alias("source_id"),
-        )
+        .agg(F.min("start").alias(first), F.max("until").alias(last), F.min("source_id").alias("source_id"))
         .groupBy("document")
-        .agg(F.sort_array(F.collect_list(F.struct("first_line", "last_line", "source_id"))).alias("runs"))
+        .agg(F.sort_array(F.collect_list(F.struct(first, last, "source_id"))).alias("runs"))
     )
 
 
@@ -179,3 +148,20 @@ def _without_lines(text: Column, numbers: Column) -> Column:
         return F.transform(F.array_except(F.sequence(F.lit(0), F.size(lines) - 1), numbers), lambda at: lines[at])
 
     return F.array_join(let(F.split(text, "\n"), remaining), "\n")
+
+
+def _without_bytes(text: Column, runs: Column) -> Column:
+    starts = F.array_prepend(F.transform(runs, lambda run: run["last_byte"] + 1), 0)
+
+    def remaining(data: Column) -> Column:
+        def between(start: Column, end: Column) -> Column:
+            return F.substring(data, start + 1, end - start).cast("string")
+
+        def up_to(start: Column, run: Column) -> Column:
+            piece = between(start, F.coalesce(run["first_byte"], F.length(data)))
+            ends_line = between(run["first_byte"], run["last_byte"] + 1).contains("\n")
+            return F.when(ends_line, F.regexp_replace(piece, r"\s\z", "\n")).otherwise(piece)
+
+        return F.zip_with(starts, runs, up_to)
+
+    return F.array_join(let(F.make_valid_utf8(text).cast("binary"), remaining), "")

@@ -6,7 +6,7 @@ from pyspark.sql import functions as F
 from starmere.llm.decontamination import with_leaks
 from starmere.llm.language_model import score_texts
 from starmere.llm.licenses import labels_of, with_licenses
-from starmere.llm.line_dedup import remove_repeated_runs
+from starmere.llm.line_dedup import remove_pasted_passages, remove_repeated_runs
 from starmere.llm.mixing import levelled_weights, with_mix_slots
 from starmere.llm.near_dedup import near_duplicate_groups
 from starmere.llm.rows import text_or_empty
@@ -70,9 +70,10 @@ URL_RULE_MATCHES_SQL = f"""
 
 
 def deduplicated_lines(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Every document without the runs of lines that stood earlier in the corpus, and what was taken out of it."""
-    cleaned = remove_repeated_runs(_documents(spark, data_dir).select("doc_id", "text"))
-    return cleaned.withColumn("removed_runs", F.to_json("removed_runs"))
+    """Every document without the runs of lines, and then of sentences, that stood earlier, and what was taken out."""
+    without_lines = Scratch(spark).keep(remove_repeated_runs(_documents(spark, data_dir).select("doc_id", "text")))
+    cleaned = remove_pasted_passages(without_lines)
+    return cleaned.withColumns({name: F.to_json(name) for name in ("removed_runs", "removed_passages")})
 
 
 def benchmark_leaks(spark: SparkSession, data_dir: str) -> DataFrame:

@@ -1,12 +1,15 @@
-"""Deleting repeated runs of lines, against a search of all runs."""
+"""Deleting repeated runs of lines and of sentences, against a search of all runs."""
 
 import random
+import re
 
+import pyarrow as pa
 import pytest
 
 from starmere import settings
 from starmere.llm import queries
-from starmere.llm.line_dedup import ShortestRun, remove_repeated_runs
+from starmere.llm.line_dedup import remove_pasted_passages, remove_repeated_runs
+from starmere.llm.run_fingerprints import ShortestPassage, ShortestRun
 from starmere.sources.snapshot import Snapshot
 from tests.compare import assert_same_rows
 from tests.llm.corpus import ODD_TEXTS, documents, prose, with_clashing_columns
@@ -32,6 +35,29 @@ def without_any_repeated_run(rows: list[tuple], shortest: ShortestRun) -> list[t
     return cleaned
 
 
+def without_any_repeated_passage(rows: list[tuple], shortest: ShortestPassage) -> list[tuple]:
+    """Every run of sentences gets a number, from that of the run without its last sentence."""
+    numbers, cleaned = {}, []
+    for doc_id, text, *others in sorted(rows):
+        sentences = list(re.finditer(r"(?a)(\S.*?)(?:(?<=[.!?])\s|\s*\n|\s*\Z)\s*", text or ""))
+        counts, removed = [len(sentence[1].encode().split()) for sentence in sentences], set()
+        for first in range(len(sentences)):
+            number, words = None, 0
+            for last in range(first, len(sentences)):
+                run, words = (number, sentences[last][1]), words + counts[last]
+                if run in numbers and words >= shortest.words:
+                    removed.update(range(first, last + 1))
+                number = numbers.setdefault(run, len(numbers))
+        remaining = text[: sentences[0].start()] if sentences else text
+        for place, sentence in enumerate(sentences):
+            if place not in removed:
+                remaining += sentence[0]
+            elif remaining and "\n" in sentence[0]:
+                remaining = remaining[:-1] + "\n"
+        cleaned.append((doc_id, remaining, *others))
+    return cleaned
+
+
 @pytest.mark.parametrize("shortest", [ShortestRun(), ShortestRun(lines=1), ShortestRun(lines=5, words=45)])
 def test_exactly_the_later_runs_go(spark, shortest):
     chooser = random.Random(1)
@@ -63,11 +89,52 @@ def test_runs_of_hot_lines_null_ids_repeated_rows_and_a_long_text(spark, set_set
     ]
 
 
-def test_no_documents(spark):
-    assert remove_repeated_runs(documents(spark, [])).collect() == []
+@pytest.mark.parametrize("shortest", [ShortestPassage(), ShortestPassage(words=4)])
+def test_exactly_the_later_passages_go(spark, shortest):
+    chooser = random.Random(2)
+    sentences = ["Né.", "Oh 😀!", "no end", "a.b c?", *(f"{prose(length, length)}." for length in [5, 8, 14, 29, 30])]
+    texts = [
+        "".join(chooser.choice(sentences) + chooser.choice([" ", " ", "  ", "\n", " \r\n\n "]) for _ in range(count))
+        for count in chooser.choices(range(25), k=80)
+    ]
+    rows = list(enumerate([*texts, *ODD_TEXTS, *ODD_TEXTS]))
+    cleaned = remove_pasted_passages(with_clashing_columns(documents(spark, rows)), shortest)
+    assert_same_rows(cleaned.select("doc_id", "text"), without_any_repeated_passage(rows, shortest))
+
+
+def test_passages_within_lines_null_ids_repeated_rows_and_a_long_text(spark, set_setting):
+    set_setting(settings.BROADCAST_BYTES.key, 0)
+    set_setting(settings.HOT_KEY_ROWS.key, 5)
+    body, own = f"{prose(1, 25)}. {prose(2, 25)}!", f"{prose(3, 40)}."
+    rows = [
+        (None, f"First. {body} and so on"),
+        (1, f"Déjà vu First. {body} the rest"),
+        (2, own),
+        (2, own),
+        (3, "again. " * 20_000 + "last"),
+    ]
+    cleaned = remove_pasted_passages(documents(spark, rows)).orderBy("doc_id").collect()
+    assert [(row["text"], list(map(tuple, row["removed_passages"]))) for row in cleaned] == [
+        (f"First. {body} and so on", []),
+        ("Déjà vu First. the rest", [(17, 17 + len(body), None)]),
+        (own, []),
+        (own, []),
+        ("again. last", [(7, 139_999, 3)]),
+    ]
+
+
+@pytest.mark.parametrize("remove", [remove_repeated_runs, remove_pasted_passages])
+def test_no_documents(spark, remove):
+    assert remove(documents(spark, [])).collect() == []
+
+
+@pytest.mark.parametrize("texts", [[], [""], [" \n", "too short."]])
+def test_a_batch_without_a_window_has_no_fingerprints(texts):
+    assert ShortestPassage().fingerprints(pa.array(texts, pa.string())).to_pylist() == [[] for _ in texts]
 
 
 def test_the_sample(spark, sample_dir):
     rows = list(map(tuple, Snapshot(spark, sample_dir).table("documents").select("doc_id", "text").collect()))
-    cleaned = queries.deduplicated_lines(spark, sample_dir).drop("removed_runs")
-    assert_same_rows(cleaned, without_any_repeated_run(rows, ShortestRun()))
+    cleaned = queries.deduplicated_lines(spark, sample_dir).drop("removed_runs", "removed_passages")
+    without_lines = without_any_repeated_run(rows, ShortestRun())
+    assert_same_rows(cleaned, without_any_repeated_passage(without_lines, ShortestPassage()))
