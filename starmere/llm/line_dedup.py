@@ -14,6 +14,8 @@ A passage that is pasted into the middle of a long line shares no whole line wit
 Only hashes are shuffled to find the runs. Lines and sentences are told apart by 64-bit hashes.
 """
 
+from functools import reduce
+
 from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
@@ -78,50 +80,56 @@ def _with_runs(documents: DataFrame, shortest: ShortestRun | ShortestPassage, un
 def _repeated_runs(documents: DataFrame, shortest: ShortestRun | ShortestPassage, scratch: Scratch) -> DataFrame:
     chosen = F.inline(per_text(shortest.fingerprints, FINGERPRINTS, F.col("text")))
     places = scratch.keep(documents.select(document_key().alias("document"), chosen))
-    matches = scratch.keep(_extended_matches(places, scratch))
+    settled = places.where(F.col("hash").isNull()).withColumn("source_id", F.col("document.doc_id"))
+    matches = scratch.keep(_extended_matches(places.where(F.col("hash").isNotNull()), scratch))
+    extended = matches.where(F.exists("windows", _is_covered)).withColumns(_extent(F.col("back"), F.col("forward")))
 
     back, forward = F.col("window.back"), F.col("window.forward")
     whole_window = F.xxhash64("hash", back, F.slice("before.hash", 1, back), F.slice("after.hash", 1, forward))
-    uncovered = matches.withColumn("window", F.explode(F.filter("windows", lambda window: ~_is_covered(window))))
-    retried = uncovered.withColumns({"hash": whole_window, "windows": F.array("window")}).select(*places.columns)
-
-    def farthest(neighbours: str, count: str, number: str) -> Column:
-        return F.coalesce(F.get(neighbours, F.col(count) - 1)[number], number)
-
+    uncovered = scratch.keep(
+        matches.withColumn("window", F.explode(F.filter("windows", lambda window: ~_is_covered(window))))
+        .withColumns({"hash": whole_window, **_extent(back, forward)})
+        .select("document", "hash", "start", "until")
+    )
+    found = (settled, extended, _later_places(uncovered, scratch))
     return (
-        matches.unionByName(_extended_matches(retried, scratch))
-        .where(F.exists("windows", _is_covered))
-        .groupBy(
-            "document",
-            farthest("before", "back", "start").alias("start"),
-            farthest("after", "forward", "until").alias("until"),
-        )
+        reduce(DataFrame.unionByName, (runs.select("document", "start", "until", "source_id") for runs in found))
+        .groupBy("document", "start", "until")
         .agg(F.min("source_id").alias("source_id"))
     )
 
 
-def _extended_matches(places: DataFrame, scratch: Scratch) -> DataFrame:
-    """Every later place of a hash, with how many lines `back` and `forward` agree with its first place.
+def _later_places(places: DataFrame, scratch: Scratch, *compared: str) -> DataFrame:
+    """Every later place of a hash, with the `source_id` of its first place, whose `compared` columns are in `first`.
 
-    Most hashes occur once. Those are found from the hash column alone, before any neighbours are shuffled.
+    Most hashes occur once. Those are found from the hash column alone, before anything else is shuffled.
     """
     repeated, counted = scratch.keep_measured(repeated_keys(places, "hash", scratch).join(places, "left_semi"))
-    first_places = repeated.groupBy("hash").agg(F.min(F.struct("document", "start", "before", "after")).alias("first"))
+    first_places = repeated.groupBy("hash").agg(F.min(F.struct("document", "start", *compared)).alias("first"))
+    return (
+        salted_join(repeated, first_places, ["hash"], row_count=counted["rows"])
+        .where((F.col("document") != F.col("first.document")) | (F.col("start") != F.col("first.start")))
+        .withColumn("source_id", F.col("first.document.doc_id"))
+    )
+
+
+def _extended_matches(places: DataFrame, scratch: Scratch) -> DataFrame:
+    """Every later place of a hash, with how many neighbours `back` and `forward` agree with its first place."""
 
     def agreeing(side: str) -> Column:
         same = F.zip_with(f"{side}.hash", f"first.{side}.hash", lambda own, other: (own == other).eqNullSafe(True))
         return (F.array_position(F.array_append(same, False), False) - 1).cast("int")
 
-    return (
-        salted_join(repeated, first_places, ["hash"], row_count=counted["rows"])
-        .where((F.col("document") != F.col("first.document")) | (F.col("start") != F.col("first.start")))
-        .select(
-            *places.columns,
-            F.col("first.document.doc_id").alias("source_id"),
-            agreeing("before").alias("back"),
-            agreeing("after").alias("forward"),
-        )
-    )
+    later = _later_places(places, scratch, "before", "after")
+    return later.withColumns({"back": agreeing("before"), "forward": agreeing("after")}).drop("first")
+
+
+def _extent(back: Column, forward: Column) -> dict[str, Column]:
+    """Where a place starts and ends if it takes in this many of its neighbours."""
+    return {
+        "start": F.coalesce(F.get("before", back - 1)["start"], "start"),
+        "until": F.coalesce(F.get("after", forward - 1)["until"], "until"),
+    }
 
 
 def _is_covered(window: Column) -> Column:
