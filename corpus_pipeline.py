@@ -27,7 +27,10 @@ def remove_toxic_documents(spark: SparkSession, docs: DataFrame, sf_dir: str) ->
 
 
 def remove_repeated_lines(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
-    """Delete repeated runs of lines and correct `n_chars`. A document that loses all of its text is dropped."""
+    """Delete repeated runs of lines and correct `n_chars`. A document that loses all of its text is dropped.
+
+    Only whole lines go. Cutting within lines would break up benchmark items, so that their stage no longer saw them.
+    """
     cleaned = remove_repeated_runs(wrapped(docs, doc_id=F.col("doc_id"), text=F.col("text")))
     is_changed = F.col("removed_lines") > 0
     return unwrapped(
