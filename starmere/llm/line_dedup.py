@@ -9,18 +9,21 @@
    through steps 2 and 3 once more, joined on all of their lines, which makes the result exact.
 
 A passage that is pasted into the middle of a long line shares no whole line with its source. For such texts,
-`remove_pasted_passages` takes the same steps with each sentence as a line.
+`remove_pasted_passages` takes the same steps with windows of words, whose fingerprints are grams of words. There is a
+window for every word, so they are hashed only in the stretches of text whose fingerprints occur more than once.
 
-Only hashes are shuffled to find the runs. Lines and sentences are told apart by 64-bit hashes.
+Runs are matched by their hashes alone. Lines and windows are told apart by 64-bit hashes.
 """
 
-from functools import reduce
+from collections.abc import Callable
+from functools import partial, reduce
 
 from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
+from starmere.llm.passage_fingerprints import SPANS, WINDOWS, ShortestPassage
 from starmere.llm.rows import document_key, let, unwrapped, wrapped
-from starmere.llm.run_fingerprints import FINGERPRINTS, ShortestPassage, ShortestRun
+from starmere.llm.run_fingerprints import FINGERPRINTS, ShortestRun
 from starmere.llm.tasks import per_text, releasing_shuffles
 from starmere.operators.dedup import repeated_keys
 from starmere.operators.skew import lookup_join, salted_join
@@ -38,7 +41,7 @@ def remove_repeated_runs(documents: DataFrame, shortest: ShortestRun = ShortestR
     names. Null and empty texts stay as they are. Different texts under one id are ordered by their hash. Rows with
     the same id and text are one document and get the same result.
     """
-    joined = _with_runs(documents, shortest, "line")
+    joined = _with_runs(documents, partial(_repeated_runs, documents, shortest), "line")
     removed = F.coalesce("runs", F.array())
     lines = F.flatten(F.transform(removed, lambda run: F.sequence(run["first_line"], run["last_line"])))
     text = F.col("row.text")
@@ -51,10 +54,10 @@ def remove_repeated_runs(documents: DataFrame, shortest: ShortestRun = ShortestR
 
 
 def remove_pasted_passages(documents: DataFrame, shortest: ShortestPassage = ShortestPassage()) -> DataFrame:
-    """Delete from each `text` the sentences that lie in a run which counts and which also starts at an earlier place.
+    """Delete from each `text` the words that lie in a passage which counts and which also starts at an earlier place.
 
-    Only whole sentences go, so the start of a passage stays if it was pasted into the middle of one. White space
-    between sentences does not matter, and goes with the sentence before it. Lines are never joined: if a deleted
+    A passage may start and end at any word, whatever its punctuation, and may run over several lines. White space
+    between words does not matter, and goes with the word before it. Lines are never joined: if a deleted
     stretch starts within a line and holds a line break, the white space before it ends with one.
 
     All rows are returned, with `removed_passages`: the `first_byte` and `last_byte` of each deleted stretch in UTF-8,
@@ -63,25 +66,24 @@ def remove_pasted_passages(documents: DataFrame, shortest: ShortestPassage = Sho
     """
     text = F.col("row.text")
     return unwrapped(
-        _with_runs(documents, shortest, "byte"),
+        _with_runs(documents, partial(_repeated_passages, documents, shortest), "byte"),
         text=F.when(F.col("runs").isNull(), text).otherwise(_without_bytes(text, F.col("runs"))),
         removed_passages=F.coalesce("runs", F.array()),
     )
 
 
-def _with_runs(documents: DataFrame, shortest: ShortestRun | ShortestPassage, unit: str) -> DataFrame:
+def _with_runs(documents: DataFrame, find: Callable[[Scratch], DataFrame], unit: str) -> DataFrame:
     """The wrapped rows, with the `runs` to delete from each, or null. `unit` names what their places count."""
     spark = documents.sparkSession
     with Scratch(spark) as scratch, releasing_shuffles(spark):
-        runs = _merged(_repeated_runs(documents, shortest, scratch), unit)
+        runs = _merged(find(scratch), unit, "source_id")
         return lookup_join(wrapped(documents, document=document_key()), runs, ["document"], "left")
 
 
-def _repeated_runs(documents: DataFrame, shortest: ShortestRun | ShortestPassage, scratch: Scratch) -> DataFrame:
+def _repeated_runs(documents: DataFrame, shortest: ShortestRun, scratch: Scratch) -> DataFrame:
     chosen = F.inline(per_text(shortest.fingerprints, FINGERPRINTS, F.col("text")))
     places = scratch.keep(documents.select(document_key().alias("document"), chosen))
-    settled = places.where(F.col("hash").isNull()).withColumn("source_id", F.col("document.doc_id"))
-    matches = scratch.keep(_extended_matches(places.where(F.col("hash").isNotNull()), scratch))
+    matches = scratch.keep(_extended_matches(places, scratch))
     extended = matches.where(F.exists("windows", _is_covered)).withColumns(_extent(F.col("back"), F.col("forward")))
 
     back, forward = F.col("window.back"), F.col("window.forward")
@@ -91,7 +93,54 @@ def _repeated_runs(documents: DataFrame, shortest: ShortestRun | ShortestPassage
         .withColumns({"hash": whole_window, **_extent(back, forward)})
         .select("document", "hash", "start", "until")
     )
-    found = (settled, extended, _later_places(uncovered, scratch))
+    return _distinct_runs(extended, _later_places(uncovered, scratch))
+
+
+def _repeated_passages(documents: DataFrame, shortest: ShortestPassage, scratch: Scratch) -> DataFrame:
+    def in_document(start: Column, until: Column) -> dict[str, Column]:
+        return {"start": F.col("offset") + start, "until": F.col("offset") + until}
+
+    def is_shared(window: Column) -> Column:
+        return F.array_contains("first.hashes", window["hash"])
+
+    moved = in_document(F.col("start"), F.col("until"))
+    with Scratch(documents.sparkSession) as screening:
+        stretches = _suspect_stretches(documents, shortest, screening)
+        chosen = F.inline(per_text(shortest.windows, WINDOWS, F.col("text")))
+        places = scratch.keep(stretches.select("document", "offset", chosen).withColumns(moved))
+    settled = places.where(F.col("hash").isNull()).withColumn("source_id", F.col("document.doc_id"))
+    unsettled = places.where(F.col("hash").isNotNull()).withColumn("hashes", F.col("windows.hash"))
+    shared = F.col("shared")
+    matches = scratch.keep(
+        _later_places(unsettled, scratch, "hashes")
+        .withColumn("shared", F.filter("windows", is_shared))
+        .withColumns(in_document(F.array_min(shared["start"]), F.array_max(shared["until"])))
+        .withColumn("windows", F.filter("windows", lambda window: ~is_shared(window)))
+        .select("document", "offset", "start", "until", "source_id", "windows")
+    )
+    extended = matches.where(F.col("start").isNotNull())
+    uncovered = matches.select("document", "offset", F.inline("windows")).withColumns(moved).drop("offset")
+    return _distinct_runs(settled, extended, _later_places(uncovered, scratch))
+
+
+def _suspect_stretches(documents: DataFrame, shortest: ShortestPassage, scratch: Scratch) -> DataFrame:
+    """The `text` and byte `offset` of each stretch whose fingerprints recur. Every copy of a passage lies in one."""
+    texts = documents.select(document_key().alias("document"), "text")
+    places = scratch.keep(texts.select("document", F.inline(per_text(shortest.fingerprints, SPANS, F.col("text")))))
+    suspects = _merged(repeated_keys(places, "hash", scratch).join(places, "left_semi"), "byte")
+
+    def cut_out(data: Column) -> Column:
+        def stretch(run: Column) -> Column:
+            text = F.substring(data, run["first_byte"] + 1, run["last_byte"] - run["first_byte"] + 1)
+            return F.struct(run["first_byte"].alias("offset"), text.alias("text"))
+
+        return F.transform("runs", stretch)
+
+    stretches = let(F.make_valid_utf8("text").cast("binary"), cut_out)
+    return lookup_join(texts, suspects, ["document"], scratch=scratch).select("document", F.inline(stretches))
+
+
+def _distinct_runs(*found: DataFrame) -> DataFrame:
     return (
         reduce(DataFrame.unionByName, (runs.select("document", "start", "until", "source_id") for runs in found))
         .groupBy("document", "start", "until")
@@ -136,8 +185,8 @@ def _is_covered(window: Column) -> Column:
     return (window["back"] <= F.col("back")) & (window["forward"] <= F.col("forward"))
 
 
-def _merged(runs: DataFrame, unit: str) -> DataFrame:
-    """One row per document, whose `runs` neither overlap nor touch."""
+def _merged(runs: DataFrame, unit: str, *carried: str) -> DataFrame:
+    """One row per document, whose `runs` neither overlap nor touch. Each has the least of its `carried` values."""
     first, last = f"first_{unit}", f"last_{unit}"
     in_order = Window.partitionBy("document").orderBy("start", "until")
     reached = F.max("until").over(in_order.rowsBetween(Window.unboundedPreceding, -1))
@@ -145,9 +194,9 @@ def _merged(runs: DataFrame, unit: str) -> DataFrame:
         runs.withColumn("follows_gap", F.col("start") > reached + 1)
         .withColumn("stretch", F.count_if("follows_gap").over(in_order))
         .groupBy("document", "stretch")
-        .agg(F.min("start").alias(first), F.max("until").alias(last), F.min("source_id").alias("source_id"))
+        .agg(F.min("start").alias(first), F.max("until").alias(last), *(F.min(name).alias(name) for name in carried))
         .groupBy("document")
-        .agg(F.sort_array(F.collect_list(F.struct(first, last, "source_id"))).alias("runs"))
+        .agg(F.sort_array(F.collect_list(F.struct(first, last, *carried))).alias("runs"))
     )
 
 

@@ -70,7 +70,7 @@ URL_RULE_MATCHES_SQL = f"""
 
 
 def deduplicated_lines(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Every document without the runs of lines, and then of sentences, that stood earlier, and what was taken out."""
+    """Every document without the runs of lines, and then of words, that stood earlier, and what was taken out."""
     without_lines = Scratch(spark).keep(remove_repeated_runs(_documents(spark, data_dir).select("doc_id", "text")))
     cleaned = remove_pasted_passages(without_lines)
     return cleaned.withColumns({name: F.to_json(name) for name in ("removed_runs", "removed_passages")})

@@ -1,28 +1,21 @@
-"""What one task of line dedup does: winnow the lines, or the sentences, of a batch of texts."""
+"""What one task of line dedup does: winnow the lines of a batch of texts."""
 
 from collections import defaultdict
 from collections.abc import Sequence
 from dataclasses import dataclass
 from itertools import pairwise
 
-import numpy as np
 import pyarrow as pa
 import xxhash
 
-from starmere.llm.arrays import GOLDEN, bounds_of, scrambled, spelled_out, starts_run
-
-# A line or a sentence: its hash, and the lines or bytes that it takes up together with the blank ones after it.
+# A line: its hash, and the lines that it takes up together with the blank ones after it.
 _UNIT = {"hash": pa.int64(), "start": pa.int32(), "until": pa.int32()}
 _NEIGHBOURS = pa.list_(pa.struct(_UNIT))
 _WINDOWS = pa.list_(pa.struct({"back": pa.int32(), "forward": pa.int32()}))
 
 # The chosen units of a text, each with its neighbours, nearest first, and the windows that chose it.
-# An entry without a hash is a stretch that is already known to repeat an earlier one of the same text.
 FINGERPRINTS = pa.list_(pa.struct(_UNIT | {"before": _NEIGHBOURS, "after": _NEIGHBOURS, "windows": _WINDOWS}))
 
-_IS_IN_WORD = np.array([not bytes([byte]).isspace() for byte in range(256)])
-_SENTENCE_ENDS = list(b".!?")
-
 
 @dataclass(frozen=True)
 class ShortestRun:
@@ -62,122 +55,3 @@ class ShortestRun:
                         found.add(range(anchor, other + 1) if anchor < other else range(other, anchor + 1))
                         break
         return found
-
-
-@dataclass(frozen=True)
-class _Sentences:
-    """The sentences of a batch, end to end. `words_before` has one entry more, for the end of the last one."""
-
-    texts: np.ndarray
-    hashes: np.ndarray
-    starts: np.ndarray
-    untils: np.ndarray
-    words_before: np.ndarray
-
-    @classmethod
-    def of(cls, texts: pa.Array) -> "_Sentences":
-        ended = [text + b"\n" for text in texts.cast(pa.binary()).to_pylist()]
-        joined, text_bounds = b"".join(ended), bounds_of(list(map(len, ended)))
-        data = np.frombuffer(joined, np.uint8)
-        edges = np.flatnonzero(np.diff(_IS_IN_WORD[data], prepend=False))
-        word_starts, word_ends = edges[::2], edges[1::2]
-        is_bound = np.append(True, np.isin(data[word_ends - 1], _SENTENCE_ENDS))
-        is_bound[np.searchsorted(word_starts, np.flatnonzero(data == ord("\n")))] = True
-        bounds = np.flatnonzero(is_bound)
-
-        starts, ends = word_starts[bounds[:-1]], word_ends[bounds[1:] - 1]
-        sentences = (joined[start:end] for start, end in zip(starts.tolist(), ends.tolist(), strict=True))
-        hashes = np.fromiter(map(xxhash.xxh3_64_intdigest, sentences), np.uint64).view(np.int64)
-        owners = np.searchsorted(text_bounds, starts, "right") - 1
-        following = np.minimum(np.append(starts, len(data))[1:], text_bounds[owners + 1] - 1)
-        return cls(owners, hashes, starts - text_bounds[owners], following - 1 - text_bounds[owners], bounds)
-
-    def units(self, numbers: np.ndarray) -> list[np.ndarray]:
-        return [self.hashes[numbers], self.starts[numbers], self.untils[numbers]]
-
-
-@dataclass(frozen=True)
-class ShortestPassage:
-    """A repeated run of sentences counts if it has this many `words`.
-
-    A sentence ends with its line, or with a word whose last character is `.`, `!` or `?`.
-    """
-
-    words: int = 30
-
-    def __post_init__(self) -> None:
-        if not 1 <= self.words <= 10_000:
-            raise ValueError("Give from 1 to 10,000 words")
-
-    def fingerprints(self, texts: pa.Array) -> pa.Array:
-        """Windows that repeat within a text are settled here, so a text that says one thing over and over is cheap."""
-        sentences = _Sentences.of(texts)
-        firsts, lasts = self._windows(sentences)
-        minima, contents = _minima_and_contents(sentences, firsts, lasts)
-        is_new = np.zeros(len(firsts), bool)
-        is_new[np.unique(contents, return_index=True)[1]] = True
-        chosen, fingerprints = _fingerprints(sentences, minima[is_new], firsts[is_new], lasts[is_new])
-        repeating, repeats = _stretches(sentences, firsts[~is_new], lasts[~is_new])
-        owners = sentences.texts[np.append(chosen, repeating)]
-        entries = pa.concat_arrays([fingerprints, repeats]).take(np.argsort(owners, kind="stable"))
-        return _lists(bounds_of(np.bincount(owners, minlength=len(texts))), entries)
-
-    def _windows(self, sentences: _Sentences) -> tuple[np.ndarray, np.ndarray]:
-        """The first and the last sentence of the shortest run that counts and starts, or ends, at each sentence."""
-        before, anchors = sentences.words_before, np.arange(len(sentences.texts))
-        firsts = np.append(anchors, np.searchsorted(before, before[1:] - self.words, "right") - 1)
-        lasts = np.append(np.searchsorted(before, before[:-1] + self.words) - 1, anchors)
-        texts = np.append(sentences.texts, -1)
-        windows = np.sort((firsts << 32 | lasts)[texts[firsts] == texts[lasts]])
-        return np.divmod(windows[starts_run(windows)], 1 << 32)
-
-
-def _minima_and_contents(sentences: _Sentences, firsts: np.ndarray, lasts: np.ndarray) -> tuple[np.ndarray, np.ndarray]:
-    """The least sentence of each window, the rightmost if several tie, and a hash of its text and all its sentences.
-
-    Long sentences rank before small hashes: short ones recur by chance, and would all have to be joined.
-    """
-    ranks = (sentences.hashes >> 8) - (np.minimum(np.diff(sentences.words_before), 127) << 56)
-    minima, contents = firsts.copy(), sentences.texts[firsts].astype(np.uint64)
-    windows, places = np.arange(len(firsts)), firsts
-    while len(windows):
-        contents[windows] = scrambled(contents[windows] + GOLDEN) + sentences.hashes[places].view(np.uint64)
-        is_least = ranks[places] <= ranks[minima[windows]]
-        minima[windows[is_least]] = places[is_least]
-        goes_on = places < lasts[windows]
-        windows, places = windows[goes_on], places[goes_on] + 1
-    return minima, contents
-
-
-def _fingerprints(
-    sentences: _Sentences, minima: np.ndarray, firsts: np.ndarray, lasts: np.ndarray
-) -> tuple[np.ndarray, pa.StructArray]:
-    """The sentences that these windows chose, and an entry for each."""
-    minima, backs, forwards = np.stack([minima, minima - firsts, lasts - minima])[:, np.argsort(minima, kind="stable")]
-    groups = np.flatnonzero(starts_run(minima))
-    chosen = minima[groups]
-
-    def neighbours(reaches: np.ndarray, direction: int) -> pa.ListArray:
-        counts = np.maximum.reduceat(reaches, groups)
-        owners, steps = spelled_out(np.ones_like(counts), counts + 1)
-        return _lists(bounds_of(counts), _entries(_NEIGHBOURS, *sentences.units(chosen[owners] + direction * steps)))
-
-    windows = _lists(np.append(groups, len(minima)), _entries(_WINDOWS, backs, forwards))
-    before, after = neighbours(backs, -1), neighbours(forwards, 1)
-    return chosen, _entries(FINGERPRINTS, *sentences.units(chosen), before, after, windows)
-
-
-def _stretches(sentences: _Sentences, firsts: np.ndarray, lasts: np.ndarray) -> tuple[np.ndarray, pa.StructArray]:
-    """Merge the windows, which come in order, where they overlap. Returns the first sentence and the entry of each."""
-    groups = np.flatnonzero(firsts > np.append(-1, np.maximum.accumulate(lasts))[:-1])
-    starts, untils = sentences.starts[firsts[groups]], sentences.untils[np.maximum.reduceat(lasts, groups)]
-    nothing = pa.nulls(len(groups))
-    return firsts[groups], _entries(FINGERPRINTS, nothing, starts, untils, nothing, nothing, nothing)
-
-
-def _entries(list_type: pa.ListType, *columns: np.ndarray | pa.Array) -> pa.StructArray:
-    return pa.record_batch(list(columns), schema=pa.schema(list_type.value_type)).to_struct_array()
-
-
-def _lists(bounds: np.ndarray, entries: pa.StructArray) -> pa.ListArray:
-    return pa.ListArray.from_arrays(pa.array(bounds, pa.int32()), entries)

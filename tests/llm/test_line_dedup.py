@@ -1,4 +1,4 @@
-"""Deleting repeated runs of lines and of sentences, against a search of all runs."""
+"""Deleting repeated runs of lines and of words, against a search of all runs."""
 
 import random
 import re
@@ -9,7 +9,8 @@ import pytest
 from starmere import settings
 from starmere.llm import queries
 from starmere.llm.line_dedup import remove_pasted_passages, remove_repeated_runs
-from starmere.llm.run_fingerprints import ShortestPassage, ShortestRun
+from starmere.llm.passage_fingerprints import ShortestPassage
+from starmere.llm.run_fingerprints import ShortestRun
 from starmere.sources.snapshot import Snapshot
 from tests.compare import assert_same_rows
 from tests.llm.corpus import ODD_TEXTS, documents, prose, with_clashing_columns
@@ -36,23 +37,21 @@ def without_any_repeated_run(rows: list[tuple], shortest: ShortestRun) -> list[t
 
 
 def without_any_repeated_passage(rows: list[tuple], shortest: ShortestPassage) -> list[tuple]:
-    """Every run of sentences gets a number, from that of the run without its last sentence."""
-    numbers, cleaned = {}, []
+    """A longer run that repeats consists of shortest runs that repeat, so those are all that is compared."""
+    seen, cleaned = set(), []
     for doc_id, text, *others in sorted(rows):
-        sentences = list(re.finditer(r"(?a)(\S.*?)(?:(?<=[.!?])\s|\s*\n|\s*\Z)\s*", text or ""))
-        counts, removed = [len(sentence[1].encode().split()) for sentence in sentences], set()
-        for first in range(len(sentences)):
-            number, words = None, 0
-            for last in range(first, len(sentences)):
-                run, words = (number, sentences[last][1]), words + counts[last]
-                if run in numbers and words >= shortest.words:
-                    removed.update(range(first, last + 1))
-                number = numbers.setdefault(run, len(numbers))
-        remaining = text[: sentences[0].start()] if sentences else text
-        for place, sentence in enumerate(sentences):
+        words = list(re.finditer(r"(?a)(\S+)\s*", text or ""))
+        spellings, removed = [word[1] for word in words], set()
+        for first in range(len(words) - shortest.words + 1):
+            run = " ".join(spellings[first : first + shortest.words])
+            if run in seen:
+                removed.update(range(first, first + shortest.words))
+            seen.add(run)
+        remaining = text[: words[0].start()] if words else text
+        for place, word in enumerate(words):
             if place not in removed:
-                remaining += sentence[0]
-            elif remaining and "\n" in sentence[0]:
+                remaining += word[0]
+            elif remaining and "\n" in word[0]:
                 remaining = remaining[:-1] + "\n"
         cleaned.append((doc_id, remaining, *others))
     return cleaned
@@ -116,13 +115,23 @@ def test_passages_within_lines_null_ids_repeated_rows_and_a_long_text(spark, set
     cleaned = remove_pasted_passages(documents(spark, rows)).orderBy("doc_id").collect()
     assert [(row["text"], list(map(tuple, row["removed_passages"]))) for row in cleaned] == [
         (f"First. {body} and so on", []),
-        ("Déjà vu First. the rest", [(17, 17 + len(body), None)]),
+        ("Déjà vu the rest", [(10, 17 + len(body), None)]),
         (own, []),
         (own, []),
         ("again. last", [(7, 139_999, 3)]),
     ]
 
 
+def test_a_passage_without_sentence_ends_goes_from_its_first_word_to_its_last(spark):
+    rows, expected = [], []
+    for length in [29, 30, 31, *range(51, 121)]:
+        passage, before, after = prose(length, length), prose(f"before {length}", length % 40), prose(-length, 35)
+        source, copy = (length, f"source {passage} ends"), (1000 + length, f"{before} here {passage} there {after}")
+        rows += [source, copy]
+        expected += [source, (copy[0], f"{before} here there {after}") if length >= 30 else copy]
+    assert_same_rows(remove_pasted_passages(documents(spark, rows)).select("doc_id", "text"), expected)
+
+
 @pytest.mark.parametrize("remove", [remove_repeated_runs, remove_pasted_passages])
 def test_no_documents(spark, remove):
     assert remove(documents(spark, [])).collect() == []
@@ -131,6 +140,7 @@ def test_no_documents(spark, remove):
 @pytest.mark.parametrize("texts", [[], [""], [" \n", "too short."]])
 def test_a_batch_without_a_window_has_no_fingerprints(texts):
     assert ShortestPassage().fingerprints(pa.array(texts, pa.string())).to_pylist() == [[] for _ in texts]
+    assert ShortestPassage().windows(pa.array(texts, pa.string())).to_pylist() == [[] for _ in texts]
 
 
 def test_the_sample(spark, sample_dir):
