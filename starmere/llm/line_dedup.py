@@ -7,6 +7,7 @@
 3. The match is extended backwards and forwards over the neighbouring lines. Matches that touch are merged.
 4. The first place of a common line may lie among other neighbours. Windows that their match did not cover go
    through steps 2 and 3 once more, joined on all of their lines, which makes the result exact.
+5. A line too short to be a window still goes from its later places if an exact count finds it in many documents.
 
 A passage that is pasted into the middle of a long line shares no whole line with its source. For such texts,
 `remove_pasted_passages` takes the same steps with windows of words, whose fingerprints are grams of words. There is a
@@ -93,7 +94,17 @@ def _repeated_runs(documents: DataFrame, shortest: ShortestRun, scratch: Scratch
         .withColumns({"hash": whole_window, **_extent(back, forward)})
         .select("document", "hash", "start", "until")
     )
-    return _distinct_runs(extended, _later_places(uncovered, scratch))
+    found = [extended, _later_places(uncovered, scratch)]
+    if shortest.documents is not None:
+        found.append(_of_frequent_lines(matches, shortest.documents, scratch))
+    return _distinct_runs(*found)
+
+
+def _of_frequent_lines(matches: DataFrame, documents: int, scratch: Scratch) -> DataFrame:
+    """The later places of the lines that at least this many documents hold, the first of them included."""
+    others = matches.where("in_other_document").select("hash", "document").distinct().groupBy("hash").count()
+    frequent = others.where(F.col("count") + 1 >= documents).select("hash")
+    return lookup_join(matches, frequent, ["hash"], "left_semi", scratch=scratch)
 
 
 def _repeated_passages(documents: DataFrame, shortest: ShortestPassage, scratch: Scratch) -> DataFrame:
@@ -170,6 +181,7 @@ def _extended_matches(places: DataFrame, scratch: Scratch) -> DataFrame:
         return (F.array_position(F.array_append(same, False), False) - 1).cast("int")
 
     later = _later_places(places, scratch, "before", "after")
+    later = later.withColumn("in_other_document", F.col("document") != F.col("first.document"))
     return later.withColumns({"back": agreeing("before"), "forward": agreeing("after")}).drop("first")
 
 

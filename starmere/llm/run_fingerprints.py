@@ -1,6 +1,5 @@
 """What one task of line dedup does: winnow the lines of a batch of texts."""
 
-from collections import defaultdict
 from collections.abc import Sequence
 from dataclasses import dataclass
 from itertools import pairwise
@@ -13,16 +12,20 @@ _UNIT = {"hash": pa.int64(), "start": pa.int32(), "until": pa.int32()}
 _NEIGHBOURS = pa.list_(pa.struct(_UNIT))
 _WINDOWS = pa.list_(pa.struct({"back": pa.int32(), "forward": pa.int32()}))
 
-# The chosen units of a text, each with its neighbours, nearest first, and the windows that chose it.
+# The lines of a text, each with its neighbours, nearest first, and the windows that chose it, if any.
 FINGERPRINTS = pa.list_(pa.struct(_UNIT | {"before": _NEIGHBOURS, "after": _NEIGHBOURS, "windows": _WINDOWS}))
 
 
 @dataclass(frozen=True)
 class ShortestRun:
-    """A repeated run counts if it has this many `lines`, or this many `words`. With `lines=1` every line counts."""
+    """A repeated run counts if it has this many `lines`, or this many `words`. With `lines=1` every line counts.
+
+    A line that stands in this many `documents` counts by itself, however short it is. `None` turns that off.
+    """
 
     lines: int = 3
     words: int = 30
+    documents: int | None = 5
 
     def fingerprints(self, texts: pa.Array) -> pa.Array:
         return pa.array([self._winnow(text) for text in texts.cast(pa.binary()).to_pylist()], FINGERPRINTS)
@@ -31,7 +34,7 @@ class ShortestRun:
         stripped = [line.strip() for line in text.split(b"\n")]
         numbers = [number for number, line in enumerate(stripped) if line]
         hashes = [xxhash.xxh3_64_intdigest(stripped[number]) - 2**63 for number in numbers]
-        chosen_by = defaultdict(list)
+        chosen_by = [[] for _ in numbers]
         for window in self._windows([len(stripped[number].split(None, self.words)) for number in numbers]):
             at = min(reversed(window), key=hashes.__getitem__)
             chosen_by[at].append((at - window[0], window[-1] - at))
@@ -40,7 +43,8 @@ class ShortestRun:
         reach = self.lines - 1
         return [
             (*lines[at], lines[max(at - reach, 0) : at][::-1], lines[at + 1 : at + 1 + reach], sorted(windows))
-            for at, windows in sorted(chosen_by.items())
+            for at, windows in enumerate(chosen_by)
+            if windows or self.documents is not None
         ]
 
     def _windows(self, word_counts: Sequence[int]) -> set[range]:

@@ -2,6 +2,7 @@
 
 import random
 import re
+from collections import Counter
 
 import pyarrow as pa
 import pytest
@@ -17,6 +18,8 @@ from tests.llm.corpus import ODD_TEXTS, documents, prose, with_clashing_columns
 
 
 def without_any_repeated_run(rows: list[tuple], shortest: ShortestRun) -> list[tuple]:
+    holders = Counter(line for _, text in rows for line in set(map(bytes.strip, (text or "").encode().split(b"\n"))))
+    frequent = {(line,) for line, count in holders.items() if shortest.documents and count >= shortest.documents}
     seen, cleaned = set(), []
     for doc_id, text in sorted(rows):
         lines = (text or "").encode().split(b"\n")
@@ -25,7 +28,7 @@ def without_any_repeated_run(rows: list[tuple], shortest: ShortestRun) -> list[t
             run, words = (), 0
             for last in filled[start:]:
                 run, words = (*run, lines[last].strip()), words + len(lines[last].split())
-                if run in seen and (len(run) >= shortest.lines or words >= shortest.words):
+                if run in seen and (len(run) >= shortest.lines or words >= shortest.words or run in frequent):
                     removed.update(range(first, last + 1))
                 seen.add(run)
         for number, line in enumerate(lines):
@@ -57,7 +60,16 @@ def without_any_repeated_passage(rows: list[tuple], shortest: ShortestPassage) -
     return cleaned
 
 
-@pytest.mark.parametrize("shortest", [ShortestRun(), ShortestRun(lines=1), ShortestRun(lines=5, words=45)])
+@pytest.mark.parametrize(
+    "shortest",
+    [
+        ShortestRun(),
+        ShortestRun(lines=1),
+        ShortestRun(documents=None),
+        ShortestRun(lines=5, words=45, documents=None),
+        ShortestRun(lines=5, words=45, documents=48),
+    ],
+)
 def test_exactly_the_later_runs_go(spark, shortest):
     chooser = random.Random(1)
     lines = ["", "  ", *(prose(seed, length) for seed, length in enumerate([1, 2, 3, 5, 8, 14, 16, 29, 30]))]
@@ -68,6 +80,16 @@ def test_exactly_the_later_runs_go(spark, shortest):
     assert_same_rows(cleaned.select("doc_id", "text", "removed_lines"), without_any_repeated_run(rows, shortest))
 
 
+def test_a_short_line_goes_only_if_many_documents_hold_it(spark):
+    def text(doc_id: int, *middle: str) -> str:
+        return "\n".join([f"top {doc_id}", *middle, f"bottom {doc_id}"])
+
+    footed = [(doc_id, text(doc_id, "All rights reserved.")) for doc_id in range(5)]
+    by_chance = [(doc_id, text(doc_id, "Yes.", f"why {doc_id}", "Yes.")) for doc_id in [5, 6, 7, 8, 8]]
+    cleaned = remove_repeated_runs(documents(spark, footed + by_chance)).select("doc_id", "text")
+    assert_same_rows(cleaned, [footed[0], *((doc_id, text(doc_id)) for doc_id in range(1, 5)), *by_chance])
+
+
 def test_runs_of_hot_lines_null_ids_repeated_rows_and_a_long_text(spark, set_setting):
     set_setting(settings.BROADCAST_BYTES.key, 0)
     set_setting(settings.HOT_KEY_ROWS.key, 5)
