@@ -7,15 +7,16 @@ Null and empty texts pass every filter, and an empty table stays empty.
 
 import argparse
 
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from starmere.llm.decontamination import drop_contaminated
-from starmere.llm.line_dedup import remove_repeated_runs
+from starmere.llm.decontamination import drop_contaminated, with_leaks
+from starmere.llm.line_dedup import remove_pasted_passages, remove_repeated_runs
 from starmere.llm.mixing import levelled_weights, mix_sources
-from starmere.llm.near_dedup import drop_near_duplicates
+from starmere.llm.near_dedup import drop_near_duplicates, with_originals
 from starmere.llm.rows import unwrapped, wrapped
 from starmere.llm.toxicity import drop_toxic, fit_toxicity
+from starmere.operators.skew import lookup_join
 from starmere.session import build_session
 from starmere.sources.snapshot import Snapshot
 from starmere.storage.scratch import Scratch
@@ -27,12 +28,30 @@ def remove_toxic_documents(spark: SparkSession, docs: DataFrame, sf_dir: str) ->
 
 
 def remove_repeated_lines(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
-    """Delete repeated runs of lines and correct `n_chars`. A document that loses all of its text is dropped.
+    """Delete repeated lines, then passages within lines, and correct `n_chars`. A document left empty is dropped.
 
-    Only whole lines go. Cutting within lines would break up benchmark items, so that their stage no longer saw them.
+    Cutting up a benchmark item or a near copy would hide it from its own stage and leave its shreds in the corpus.
+    Such documents are passed on whole for those stages to drop. A near copy whose original loses a passage is
+    dropped here, since the two may no longer look alike.
     """
-    cleaned = remove_repeated_runs(wrapped(docs, doc_id=F.col("doc_id"), text=F.col("text")))
-    is_changed = F.col("removed_lines") > 0
+    searched = with_leaks(_editable(docs), Snapshot(spark, sf_dir).table("benchmark"))
+    is_leak = F.size("leaks") > 0
+    without_lines = _edited(remove_repeated_runs(searched.where(~is_leak)), F.col("removed_lines") > 0)
+
+    grouped = with_originals(_editable(Scratch(spark).keep(without_lines)))
+    is_copy, is_cut = F.col("original_id").isNotNull(), F.size("removed_passages") > 0
+    originals = remove_pasted_passages(grouped.where(~is_copy))
+    cut_ids = originals.where(is_cut).select(F.col("doc_id").alias("original_id")).distinct()
+    copies = lookup_join(grouped.where(is_copy), cut_ids, ["original_id"], "left_anti")
+    return _edited(originals, is_cut).union(unwrapped(copies)).union(unwrapped(searched.where(is_leak)))
+
+
+def _editable(docs: DataFrame) -> DataFrame:
+    return wrapped(docs, doc_id=F.col("doc_id"), text=F.col("text"))
+
+
+def _edited(cleaned: DataFrame, is_changed: Column) -> DataFrame:
+    """The rows that `_editable` wrapped, with their new `text` and `n_chars`, unless no text is left."""
     return unwrapped(
         cleaned.where(~is_changed | F.col("text").rlike(r"\S")),
         text=F.col("text"),

@@ -53,6 +53,13 @@ def drop_near_duplicates(documents: DataFrame, similarity: Similarity = Similari
     return unwrapped(affected.join(rows, "left_anti").unionByName(repeated))
 
 
+def with_originals(documents: DataFrame, similarity: Similarity = Similarity()) -> DataFrame:
+    """Add or replace `original_id`: the document that `near_duplicate_groups` keeps instead, or null if it is kept."""
+    copies = _groups(documents, similarity).where(~F.col("kept")).select("document", "component_id").distinct()
+    joined = lookup_join(wrapped(documents, document=document_key()), copies, ["document"], "left")
+    return unwrapped(joined, original_id=F.col("component_id"))
+
+
 def _groups(documents: DataFrame, similarity: Similarity) -> DataFrame:
     """`member` numbers the stored rows. It stands for a document in the inverted lists, which makes them narrow."""
     spark = documents.sparkSession

@@ -56,6 +56,15 @@ def test_each_stage_takes_out_its_own_cases_and_nothing_else(spark, tmp_path):
     assert places == sorted(set(places)) and len(places) > len(remaining) / 2
 
 
+def test_a_passage_within_a_line_goes_and_a_near_copy_leaves_no_shreds(spark, tmp_path):
+    passage, before, after = prose("passage", 55), prose("before", 60), prose("after", 60)
+    source, pasted = f"{prose(1, 70)} {passage} end", f"{before} {passage} {after}"
+    folder = write_snapshot(spark, tmp_path, {1: source, 2: pasted, 3: edited(pasted, 1, 1)})
+    cleaned = corpus_pipeline.remove_repeated_lines(spark, spark.read.parquet(f"{folder}/documents.parquet"), folder)
+    expected = [(doc_id, text, len(text)) for doc_id, text in [(1, source), (2, f"{before} {after}")]]
+    assert sorted(cleaned.select("doc_id", "text", "n_chars").collect()) == expected
+
+
 def test_an_empty_corpus(spark, tmp_path):
     assert corpus_pipeline.run(spark, write_snapshot(spark, tmp_path, {})).collect() == []
 
