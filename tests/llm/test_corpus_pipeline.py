@@ -21,7 +21,7 @@ PLANTED = {
 SCHEMA = "doc_id bigint, text string, lang string, source string, n_chars bigint"
 
 
-def write_snapshot(spark, folder, texts) -> str:
+def write_snapshot(spark, folder, texts, item=ITEM) -> str:
     rows = [
         (doc_id, text, None, ["web", "books", None][(doc_id or 0) % 3], text and len(text) or None)
         for doc_id, text in texts.items()
@@ -29,7 +29,7 @@ def write_snapshot(spark, folder, texts) -> str:
     tables = {
         "documents": (rows, SCHEMA),
         "labels": ([(doc_id, int(doc_id in TOXIC)) for doc_id in range(5, 180)], "doc_id bigint, toxic int"),
-        "benchmark": ([(1, ITEM)], "item_id bigint, text string"),
+        "benchmark": ([(1, item)], "item_id bigint, text string"),
     }
     for name, table in tables.items():
         spark.createDataFrame(*table).write.parquet(f"{folder}/{name}.parquet")
@@ -65,6 +65,15 @@ def test_a_passage_within_a_line_goes_and_a_near_copy_leaves_no_shreds(spark, tm
     assert sorted(cleaned.select("doc_id", "text", "n_chars").collect()) == expected
 
 
+def test_line_dedup_does_not_hide_an_item_of_several_lines(spark, tmp_path):
+    item = f"{prose('opening', 15)}\n{ITEM}\n{prose('closing', 15)}"
+    texts = {doc_id: f"{prose(doc_id, 80)} {item} {prose(-doc_id, 80)}" for doc_id in (1, 2)}
+    folder = write_snapshot(spark, tmp_path, texts, item)
+    cleaned = corpus_pipeline.remove_repeated_lines(spark, spark.read.parquet(f"{folder}/documents.parquet"), folder)
+    assert dict(cleaned.select("doc_id", "text").collect()) == texts
+    assert corpus_pipeline.remove_benchmark_leaks(spark, cleaned, folder).collect() == []
+
+
 def test_an_empty_corpus(spark, tmp_path):
     assert corpus_pipeline.run(spark, write_snapshot(spark, tmp_path, {})).collect() == []
 
