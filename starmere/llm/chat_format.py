@@ -7,18 +7,28 @@ No task gets more than a *section* of a conversation: 32 budgets' worth of turns
 section and are shuffled once. Longer ones first get their prefix sums, slice by slice, which place each turn.
 """
 
+from collections.abc import Iterator
 from dataclasses import dataclass
+from hashlib import sha256
+from itertools import groupby
 
+import pyarrow as pa
 from pyspark.sql import Column, DataFrame, Window, WindowSpec
 from pyspark.sql import functions as F
+from pyspark.sql.pandas.types import to_arrow_schema
+from pyspark.sql.types import StructType
 
 from starmere.llm import chat_template
 from starmere.llm.rows import let, text_or_empty
+from starmere.llm.tasks import use_small_batches
 from starmere.operators.skew import Lookup, lookup_join
 from starmere.settings import Limit
+from starmere.storage.scratch import Scratch
 
 # The prefix sums of a long conversation are taken over this many turn numbers at a time.
 SLICE_TURNS = Limit("spark.starmere.llm.sliceTurns", 4096)
+# A conversation whose windows hold more than this is digested as a stream rather than in one row.
+DIGEST_BYTES = Limit("spark.starmere.llm.digestBytes", 16 << 20)
 
 _BUDGETS_PER_SECTION = 32
 # The start marker, the role, the end marker and their line breaks.
@@ -73,9 +83,9 @@ def read_back(windows: DataFrame) -> DataFrame:
     """Digest each conversation as its windows' texts and masks give it, to prove that formatting lost nothing.
 
     `turns_sha256` covers role, line break, text and line break of each of the `n_turns`. `loss_sha256` covers the
-    `loss_chars` under the mask. `formatted_chars` and `n_windows` measure the output. SHA-256 cannot be split, so
-    this audit, unlike the formatting, has the whole text of a conversation in one row. A conversation of one window
-    is digested where it lies, so only the texts of longer ones are shuffled.
+    `loss_chars` under the mask. `formatted_chars` and `n_windows` measure the output. A conversation of one window
+    is digested where it lies, so only the texts of longer ones are shuffled. Spark's SHA-256 needs a whole text in
+    one row, so a conversation above `DIGEST_BYTES` goes through Python's instead, window by window.
     """
     new_turns = F.slice(chat_template.read_turns(F.col("text")), F.col("repeated_turns") + 1, F.col("new_turns"))
     written = F.transform(new_turns, lambda turn: F.concat(turn["role"], F.lit("\n"), turn["text"], F.lit("\n")))
@@ -84,9 +94,53 @@ def read_back(windows: DataFrame) -> DataFrame:
     parts = windows.select(
         "conv_id",
         F.length("text").alias("chars"),
+        F.when(~is_whole, F.octet_length("text")).alias("part_bytes"),
         F.when(is_whole, let(written, lambda turns: _digests(turns, targets))).alias("digests"),
         F.when(~is_whole, F.struct("first_turn", written.alias("turns"), targets.alias("targets"))).alias("part"),
     )
+    scratch = Scratch(windows.sparkSession)
+    parts = scratch.keep(parts)
+    sizes = parts.groupBy("conv_id").agg(F.sum("part_bytes").alias("bytes"))
+    too_large, counted = scratch.keep_measured(sizes.where(F.col("bytes") > DIGEST_BYTES.get(windows.sparkSession)))
+    if not counted["rows"]:
+        return _gathered_digests(parts)
+    large = Lookup(too_large.select("conv_id"), ["conv_id"], scratch)
+    small = _gathered_digests(large.join(parts, "left_anti", match_nulls=True))
+    return small.unionByName(_streamed_digests(large.join(parts, "left_semi", match_nulls=True), small.schema))
+
+
+def _streamed_digests(parts: DataFrame, schema: StructType) -> DataFrame:
+    """Spark sorts the windows, on disk if need be, and Python holds one batch of them at a time."""
+    arrow_schema = to_arrow_schema(schema)
+
+    def digest(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        rows = (row for batch in batches for row in batch.to_pylist())
+        for conv_id, windows in groupby(rows, lambda row: row["conv_id"]):
+            hashes = {"turns_sha256": sha256(), "loss_sha256": sha256()}
+            totals = dict.fromkeys(["n_turns", "loss_chars", "formatted_chars", "n_windows"], 0)
+            for window in windows:
+                for name, running in hashes.items():
+                    running.update(window[name])
+                for name in totals:
+                    totals[name] += window[name]
+            digests = {name: running.hexdigest() for name, running in hashes.items()}
+            yield pa.RecordBatch.from_pylist([{"conv_id": conv_id, **totals, **digests}], arrow_schema)
+
+    use_small_batches(parts.sparkSession)
+    pieces = parts.select(
+        "conv_id",
+        "part.first_turn",
+        F.array_join("part.turns", "").cast("binary").alias("turns_sha256"),
+        F.array_join("part.targets", "").cast("binary").alias("loss_sha256"),
+        F.size("part.turns").alias("n_turns"),
+        F.length(F.array_join("part.targets", "")).alias("loss_chars"),
+        F.col("chars").alias("formatted_chars"),
+        F.lit(1).alias("n_windows"),
+    )
+    return pieces.repartition("conv_id").sortWithinPartitions("conv_id", "first_turn").mapInArrow(digest, schema)
+
+
+def _gathered_digests(parts: DataFrame) -> DataFrame:
     gathered = parts.groupBy("conv_id").agg(
         F.max("digests").alias("digests"),
         F.sort_array(F.collect_list("part")).alias("parts"),

@@ -8,7 +8,7 @@ from itertools import groupby
 import pytest
 from pyspark.sql import functions as F
 
-from starmere.llm.chat_format import SLICE_TURNS, Budget, format_chats, read_back
+from starmere.llm.chat_format import DIGEST_BYTES, SLICE_TURNS, Budget, format_chats, read_back
 from starmere.llm.chat_template import read_turns
 from tests.compare import assert_same_rows
 from tests.llm.corpus import ODD_TEXTS, prose, with_clashing_columns
@@ -84,6 +84,20 @@ def test_everything_is_read_back_and_each_target_once(spark, set_setting, budget
     assert_same_rows(read_back(windows).drop("formatted_chars", "n_windows"), expected)
 
 
+def test_only_large_conversations_are_streamed_and_their_digests_are_the_same(spark, set_setting, capsys):
+    rows = [*dialogue(1, 2), *dialogue(2, 9), *dialogue(3, 300), *((None, *row[1:]) for row in dialogue(4, 300))]
+    windows = format_chats(conversations(spark, [*rows, (3, 1000, "assistant", "é😀")]), Budget(80, 25))
+    gathered = read_back(windows)
+    gathered.explain()
+    assert "MapInArrow" not in capsys.readouterr().out
+    set_setting(DIGEST_BYTES.key, 10_000)
+    set_setting("spark.sql.execution.arrow.maxBytesPerBatch", 2000)
+    streamed = read_back(windows)
+    streamed.explain()
+    assert "MapInArrow" in capsys.readouterr().out
+    assert_same_rows(streamed, list(map(tuple, gathered.collect())))
+
+
 def test_no_conversations_and_no_python(spark, capsys):
     windows = format_chats(conversations(spark, []))
     windows.explain()
