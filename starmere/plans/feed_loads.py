@@ -6,13 +6,14 @@ from pyspark.sql import functions as F
 from starmere.lake import Lake
 from starmere.operators.dedup import keep_greatest, keep_least, latest_reviews, not_yet_stored
 from starmere.operators.features import to_processed_form
+from starmere.operators.id_filter import split_by_ids
 from starmere.operators.quality import DEFAULT_GATE, RowLossGate, gate_report, is_valid
 from starmere.operators.skew import lookup_join
 from starmere.schema import REVIEWS
 from starmere.storage.quarantine import quarantine_batches
 from starmere.storage.scratch import Scratch
 from starmere.storage.tables import concurrently, evenly_sized, read_table, write_table
-from starmere.storage.zone import as_years, by_year, distinct_years
+from starmere.storage.zone import YEAR, as_years, by_year, distinct_years
 
 
 def publish_gated_batches(lake: Lake, feed: DataFrame, salt: str, gate: RowLossGate = DEFAULT_GATE) -> DataFrame:
@@ -60,17 +61,36 @@ def upsert_reviews(lake: Lake, feed: DataFrame, salt: str, gate: RowLossGate = D
     zone.recover()
     _, accepted = _quarantine_and_gate(lake, feed, gate)
     with Scratch(lake.spark) as scratch:
-        latest = keep_greatest(_reviews(accepted), ["id"], ["feed_id"]).drop("feed_id")
-        changes, counted = scratch.keep_measured(
-            to_processed_form(latest, salt), years=distinct_years(), lowest=F.min("id"), highest=F.max("id")
+        changes = to_processed_form(_last_deliveries(_reviews(accepted), scratch), salt)
+        delivered, years, lowest, highest = changes.agg(
+            F.count("*"), distinct_years(), F.min("id"), F.max("id")
+        ).first()
+        in_range = zone.read().select("id", YEAR).where(F.col("id").between(lowest, highest))
+        replaced, counted = scratch.keep_measured(
+            in_range.join(changes.select("id"), "id", "left_semi"), years=distinct_years()
         )
-        in_range = zone.read().where(F.col("id").between(counted["lowest"], counted["highest"]))
-        replaced, old_years = in_range.join(changes, "id", "left_semi").agg(F.count("*"), distinct_years()).first()
         zone.rewrite(
-            as_years(counted["years"]) | as_years(old_years),
-            lambda stored: stored.join(changes, "id", "left_anti").unionByName(by_year(changes)),
+            as_years(years) | as_years(counted["years"]),
+            lambda stored: exchange_reviews(stored, replaced, counted["rows"], changes),
         )
-    lake.audit.record("upsert", {"inserted": counted["rows"] - replaced, "replaced": replaced})
+    lake.audit.record("upsert", {"inserted": delivered - counted["rows"], "replaced": counted["rows"]})
+
+
+def exchange_reviews(stored: DataFrame, ids: DataFrame, id_count: int, arriving: DataFrame) -> DataFrame:
+    """The `stored` reviews without the `id_count` `ids`, and with the `arriving` ones.
+
+    Nearly all reviews that stay are not shuffled, so they also remain together by year.
+    """
+    candidates, untouched = split_by_ids(stored, ids, id_count)
+    staying = candidates.join(ids.select("id"), "id", "left_anti")
+    return untouched.unionByName(by_year(staying.unionByName(arriving)))
+
+
+def _last_deliveries(reviews: DataFrame, scratch: Scratch) -> DataFrame:
+    """The last delivery of each review. Nearly all of those delivered only once are neither shuffled nor stored."""
+    repeated, counted = scratch.keep_measured(reviews.groupBy("id").count().where(F.col("count") > 1).select("id"))
+    contenders, single = split_by_ids(reviews, repeated, counted["rows"])
+    return scratch.keep(keep_greatest(contenders, ["id"], ["feed_id"])).unionByName(single).drop("feed_id")
 
 
 def _quarantine_and_gate(lake: Lake, feed: DataFrame, gate: RowLossGate) -> tuple[DataFrame, DataFrame]:

@@ -5,14 +5,16 @@ from pyspark.sql import functions as F
 
 from starmere.lake import Lake
 from starmere.operators.features import to_processed_form
+from starmere.operators.id_filter import split_by_ids
 from starmere.operators.quality import DEFAULT_GATE, RowLossGate, gate_report, is_valid
 from starmere.operators.skew import Lookup, lookup_join
 from starmere.plans import curation
+from starmere.plans.feed_loads import exchange_reviews
 from starmere.schema import PROCESSED_SCHEMA, REVIEWS
 from starmere.storage import files
 from starmere.storage.scratch import Scratch
 from starmere.storage.tables import write_table
-from starmere.storage.zone import YEAR, as_years, by_year, distinct_years
+from starmere.storage.zone import YEAR, as_years, distinct_years
 
 KEPT, RESTORED, REMOVED = "kept", "restored", "removed"
 
@@ -46,8 +48,9 @@ def withdraw_batch(
     if not files.exists(spark, f"{path}/_FINISHED"):
         _carry_out(lake, plan.where(F.col("outcome") != KEPT), feed, baseline, salt)
         files.write_marker(spark, f"{path}/_FINISHED", lake.run_id)
-    outcomes = zone.read().join(plan.drop(YEAR), "id", "full").fillna({"outcome": KEPT})
-    return outcomes.select(*PROCESSED_SCHEMA.names, "outcome", "source_feed_id")
+    delivered, others = split_by_ids(zone.read(), plan, plan.count())
+    outcomes = delivered.join(plan.drop(YEAR), "id", "full").unionByName(others, allowMissingColumns=True)
+    return outcomes.fillna({"outcome": KEPT}).select(*PROCESSED_SCHEMA.names, "outcome", "source_feed_id")
 
 
 def _plan(versions: DataFrame, batch_id: int, baseline: DataFrame, stored: DataFrame) -> DataFrame:
@@ -80,7 +83,7 @@ def _carry_out(lake: Lake, changes: DataFrame, feed: DataFrame, baseline: DataFr
         withdrawn, old_years = changes.agg(F.count("*"), distinct_years()).first()
         lake.processed.rewrite(
             as_years(counted["years"]) | as_years(old_years),
-            lambda stored: changed.join(stored, "left_anti").unionByName(by_year(restored)),
+            lambda stored: exchange_reviews(stored, changes, withdrawn, restored),
         )
     if withdrawn:
         curation.curate(lake)
